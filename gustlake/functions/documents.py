@@ -1,7 +1,8 @@
 """Strict JSON parsing, and navigation in the parsed values.
 
-Spark's parsers stop after the first value and ignore what follows it. Both functions here put the
-text into an envelope that ends with a marker, so that text with a tail fails like cut-off text.
+Spark's parsers stop after the first value and ignore what follows it. So the text is parsed as the
+first element of an array whose second is the text's own hash: the hash comes out in that place only
+if the text is exactly one value.
 """
 
 from __future__ import annotations
@@ -16,29 +17,34 @@ from gustlake.schemas import Schema, ddl
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _enveloped(text: Column) -> Column:
-    return F.concat(F.lit('{"content":'), text, F.lit(',"is_whole":true}'))
-
-
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate the value a single time, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _content(envelope: Column) -> Column:
-    return _once(envelope, lambda found: F.when(found["is_whole"], found["content"]))
+def _parse_whole(
+    text: Column, parse_array: Callable[[Column], Column], seal_in: Callable[[Column], Column]
+) -> Column:
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    return _once(parse_array(sealed), lambda pair: F.when(seal_in(F.get(pair, 1)) == seal, pair[0]))
 
 
 def parse_object(text: Column, schema: Schema) -> Column:
     """A complete JSON object as a struct, else null. A member of the wrong type is null."""
-    envelope = f"content struct<{ddl(schema)}>, is_whole boolean"
-    return _content(F.from_json(_enveloped(text), envelope, STRICT))
+    objects = f"array<struct<{ddl(schema)}, seal bigint>>"
+    return _parse_whole(
+        text, lambda sealed: F.from_json(sealed, objects, STRICT), lambda last: last["seal"]
+    )
 
 
 def parse_document(text: Column) -> Column:
     """A complete JSON document of any shape as a variant, else null."""
-    envelope = "struct<content: variant, is_whole: boolean>"
-    return _content(F.try_parse_json(_enveloped(text)).try_cast(envelope))
+    return _parse_whole(
+        text,
+        lambda sealed: elements(F.try_parse_json(sealed)),
+        lambda last: F.try_variant_get(last, "$.seal", "bigint"),
+    )
 
 
 def members(value: Column) -> Column:

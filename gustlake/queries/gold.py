@@ -14,8 +14,14 @@ from gustlake.operators.selection import Selection
 from gustlake.plans.gold import GoldOptions, build_gold, refresh_gold
 from gustlake.plans.schedule import rebuild_lake, run_day
 from gustlake.plans.together import together
-from gustlake.queries.silver import lake_with
-from gustlake.queries.stages import daily_rows, hourly_rows, new_lake, silver_rows, stored_in_gold
+from gustlake.queries.stages import (
+    daily_rows,
+    hourly_rows,
+    lake_with,
+    new_lake,
+    silver_rows,
+    stored_in_gold,
+)
 from gustlake.schemas import DAILY_MEASURES, DIM_CITY, HOURLY_MEASURES, SILVER_KEY
 from gustlake.sources.inputs import read_table
 from gustlake.sources.lake import COMPARISON, GOLD_TABLES, Gold

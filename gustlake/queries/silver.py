@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.operators import enrich, quality, timeline
 from gustlake.operators.selection import Selection
 from gustlake.plans.schedule import load_everything
-from gustlake.plans.silver import LoadReport, Mode, adopt_silver, with_outcomes
-from gustlake.plans.together import together
-from gustlake.queries.stages import new_lake, silver_rows
+from gustlake.plans.silver import LoadReport, Mode, with_outcomes
+from gustlake.queries.stages import lake_with, silver_rows
 from gustlake.schemas import SILVER_KEY
-from gustlake.sources.api_files import land_api_readings
 from gustlake.sources.inputs import read_table
-from gustlake.sources.lake import Lake, SilverLayout, silver_table
-from gustlake.sources.upload_files import land_uploads
+from gustlake.sources.lake import SilverLayout, silver_table
 
 MAIN_COLUMNS = (
     *SILVER_KEY,
@@ -35,23 +30,6 @@ SELECTIONS = {
 }
 
 
-def lake_with(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
-    """A new lake that holds the named input tables: feeds as bronze, observations as silver."""
-    lake = new_lake(spark)
-    placements = {
-        "api_readings": (land_api_readings, lake.bronze),
-        "history_uploads": (land_uploads, lake.bronze),
-        "observations": (adopt_silver, lake.silver),
-    }
-
-    def place(name: str) -> None:
-        write, location = placements[name]
-        write(read_table(spark, data_dir, name), location)
-
-    together(spark, *(partial(place, name) for name in tables))
-    return lake
-
-
 def _load(
     spark: SparkSession, data_dir: str, mode: Mode, *tables: str
 ) -> tuple[DataFrame, LoadReport]:

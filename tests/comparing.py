@@ -60,3 +60,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = _without_zones(result.toArrow()), _without_zones(run_sql(sql, data_dir))
     assert actual.schema == expected.schema
     assert_rows(as_tuples(actual), as_tuples(expected))
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never reuses a name, so equal sets mean no rewrite."""
+    return set(Path(folder).rglob("*.parquet"))
