@@ -1,4 +1,4 @@
-"""Strict JSON parsing, and navigation in the parsed values.
+"""Strict JSON parsing.
 
 Spark's parsers stop after the first value and ignore what follows it. So the text is parsed as the
 first element of an array whose second is the text's own hash: the hash comes out in that place only
@@ -22,60 +22,33 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_whole(
-    text: Column, parse_array: Callable[[Column], Column], seal_in: Callable[[Column], Column]
-) -> Column:
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    return _once(parse_array(sealed), lambda pair: F.when(seal_in(F.get(pair, 1)) == seal, pair[0]))
+def _sealed(text: Column) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
 
 
 def parse_object(text: Column, schema: Schema) -> Column:
     """A complete JSON object as a struct, else null. A member of the wrong type is null."""
-    objects = f"array<struct<{ddl(schema)}, seal bigint>>"
-    return _parse_whole(
-        text, lambda sealed: F.from_json(sealed, objects, STRICT), lambda last: last["seal"]
-    )
+    parsed = F.from_json(_sealed(text), f"array<struct<{ddl(schema)}, seal bigint>>", STRICT)
+    return _once(parsed, lambda pair: F.when(F.get(pair, 1)["seal"] == F.xxhash64(text), pair[0]))
 
 
-def parse_document(text: Column) -> Column:
-    """A complete JSON document of any shape as a variant, else null."""
-    return _parse_whole(
-        text,
-        lambda sealed: elements(F.try_parse_json(sealed)),
-        lambda last: F.try_variant_get(last, "$.seal", "bigint"),
-    )
+def parse_records(text: Column, schema: Schema) -> Column:
+    """The records of a complete JSON document as an array of structs, else null.
 
+    They are the objects in an array, or in a wrapper whose only member is an array; any other
+    object is one record. Going through a variant, a value of the wrong kind is null by itself and
+    spoils nothing around it.
+    """
+    record = f"struct<{ddl(schema)}>"
 
-def members(value: Column) -> Column:
-    """A JSON object's members as a map; null for any other value."""
-    return value.try_cast("map<string, variant>")
+    def candidates(pair: Column) -> Column:
+        def document_as(data_type: str) -> Column:
+            return F.try_variant_get(pair, "$[0]", data_type)
 
+        members = F.map_values(document_as(f"map<string, array<{record}>>"))
+        wrapped = _once(members, lambda values: F.when(F.size(values) == 1, values[0]))
+        found = F.coalesce(document_as(f"array<{record}>"), wrapped, F.array(document_as(record)))
+        return F.when(F.try_variant_get(pair, "$[1].seal", "bigint") == F.xxhash64(text), found)
 
-def elements(value: Column) -> Column:
-    """A JSON array's elements; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
-def kind(value: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
-    type_name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(type_name.isin("object", "array", "string", "boolean"), type_name)
-        .when(type_name == "void", "null")
-        .otherwise("number")
-    )
-
-
-def records(document: Column) -> Column:
-    """The objects in an array, in a wrapper whose only member is an array, or a lone object."""
-
-    def candidates(root: Column) -> Column:
-        inside = F.map_values(members(root))
-        wrapped = F.when(F.size(inside) == 1, elements(F.get(inside, 0)))
-        return F.coalesce(elements(root), wrapped, F.array(root))
-
-    def is_object(value: Column) -> Column:
-        return value.try_cast("struct<any_member: variant>").isNotNull()
-
-    return F.filter(_once(document, candidates), is_object)
+    return F.array_compact(_once(F.try_parse_json(_sealed(text)), candidates))

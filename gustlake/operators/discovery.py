@@ -2,74 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from gustlake.functions import documents
-from gustlake.operators.records import unwrap_uploads
-
-STRING_REST = r'(?:[^"\\]++|\\.)*+"'
-# In compact JSON: a member name (kept), a string (its opening quote is kept) or a number.
-NAME_OR_VALUE = rf'("{STRING_REST}:)|("){STRING_REST}|-?\d[\d.eE+-]*+'
-
-
-def _outline(record: Column) -> Column:
-    """The record's text without its values. Records of one outline have the same fields."""
-    return F.regexp_replace(F.to_json(record), NAME_OR_VALUE, "$1$2#")
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
-
-
-def _children(node: Column) -> Column:
-    path, value = node["path"], node["value"]
-    members = F.transform(
-        F.map_entries(documents.members(value)),
-        lambda member: _node(F.concat_ws(".", path, member["key"]), member["value"]),
-    )
-    elements = F.transform(
-        documents.elements(value), lambda element: _node(F.concat(path, F.lit("[]")), element)
-    )
-    return F.coalesce(members, elements, F.array())
-
-
-def _fields(record: Column, max_depth: Column) -> Column:
-    """The distinct paths and kinds of all values in a record, found level by level."""
+import json
+from collections import Counter
+from collections.abc import Iterator
+from typing import Any
 
-    def describe(node: Column) -> Column:
-        return F.struct(node["path"].alias("path"), documents.kind(node["value"]).alias("kind"))
-
-    def descend(walk: Column, _: Column) -> Column:
-        return F.struct(
-            F.flatten(F.transform(walk["level"], _children)).alias("level"),
-            F.array_union(walk["seen"], F.transform(walk["level"], describe)).alias("seen"),
-        )
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-    start = F.struct(
-        _children(_node(F.lit(None).cast("string"), record)).alias("level"),
-        F.array().cast("array<struct<path: string, kind: string>>").alias("seen"),
-    )
-    return F.aggregate(F.sequence(F.lit(1), max_depth), start, descend, lambda walk: walk["seen"])
+KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+TALLY = pa.schema(
+    {
+        "path": pa.string(),
+        "kind": pa.string(),
+        "ingest_date": pa.date32(),
+        "records": pa.int64(),
+        "files": pa.int64(),
+    }
+)
 
 
 def discover_fields(uploads: DataFrame) -> DataFrame:
     """Every path and kind of value in the uploads' records, with how often and since when.
 
-    A file's records mostly look alike, so only one record per file and outline is walked.
+    Spark has no expression that descends to any depth, so tasks walk their files in Python and
+    emit one tally per batch. The walk is nested in this function so that it travels with the job
+    and executors need not have the package installed.
     """
-    outlines = (
-        unwrap_uploads(uploads, ["file_id", "ingest_date"])
-        .groupBy("file_id", "ingest_date", _outline(F.col("record")).alias("outline"))
-        .agg(F.count("*").alias("records"), F.any_value("record").alias("example"))
-    )
-    openings = F.regexp_count("outline", F.lit(r"[\[{]"))
+
+    def records_in(body: str) -> list[dict]:
+        try:
+            # int() refuses NaN and Infinity, which are not JSON.
+            document = json.loads(body, parse_constant=int)
+        except (ValueError, RecursionError):
+            return []
+        if isinstance(document, dict) and len(document) == 1:
+            (member,) = document.values()
+            document = member if isinstance(member, list) else document
+        candidates = document if isinstance(document, list) else [document]
+        return [candidate for candidate in candidates if isinstance(candidate, dict)]
+
+    def fields_in(record: dict) -> set[tuple[str, str]]:
+        values: list[tuple[str, Any]] = list(record.items())
+        for path, value in values:
+            if isinstance(value, dict):
+                values += [(f"{path}.{name}", member) for name, member in value.items()]
+            elif isinstance(value, list):
+                values += [(f"{path}[]", element) for element in value]
+        return {(path, KINDS.get(type(value), "number")) for path, value in values}
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records, files = Counter(), Counter()
+            for date, body in zip(batch["ingest_date"].to_pylist(), batch["body"], strict=True):
+                in_file = Counter()
+                for record in records_in(body.as_py()):
+                    in_file.update(fields_in(record))
+                for (path, kind), count in in_file.items():
+                    key = path.encode(errors="replace").decode(), kind, date
+                    records[key] += count
+                    files[key] += 1
+            rows = [(*key, count, files[key]) for key, count in records.items()]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(TALLY)))
+
     return (
-        outlines.select("*", F.inline(_fields(F.col("example"), openings)))
+        uploads.select("ingest_date", "body")
+        .mapInArrow(tally, from_arrow_schema(TALLY))
         .groupBy("path", "kind")
         .agg(
             F.sum("records").alias("record_count"),
-            F.count_distinct("file_id").alias("file_count"),
+            F.sum("files").alias("file_count"),
             F.min("ingest_date").alias("first_ingest_date"),
         )
     )

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from gustlake.functions import clock, documents
 from gustlake.functions.numeric import finite, parse_number
-from gustlake.schemas import SILVER
+from gustlake.schemas import SILVER, UPLOADED_RECORD
 
 # The src_system of API readings and of uploaded history.
 API_SOURCE = "airbyte"
@@ -65,25 +65,7 @@ class StructFields:
         return self._find(name)[0].isNotNull()
 
 
-@dataclass(frozen=True)
-class JsonFields:
-    """Members of a parsed JSON record."""
-
-    record: Column
-
-    def text(self, *path: str | int) -> Column:
-        steps = "".join(f"[{step}]" if isinstance(step, int) else f".{step}" for step in path)
-        return F.try_variant_get(self.record, f"${steps}", "string")
-
-    def number(self, *path: str) -> Column:
-        # Going by the text takes quoted numbers in and keeps booleans out.
-        return parse_number(self.text(*path))
-
-    def has(self, name: str) -> Column:
-        return self.text(name).isNotNull()
-
-
-def _reading(fields: StructFields | JsonFields, source: str) -> list[Column]:
+def _reading(fields: StructFields, source: str) -> list[Column]:
     def measure(data_type: str, *path: str) -> Column:
         number = fields.number(*path)
         return finite(number) if data_type == "double" else number.try_cast(data_type)
@@ -116,14 +98,9 @@ def flatten_api(readings: DataFrame, keep: Sequence[str]) -> DataFrame:
     return readings.select(*keep, *_reading(StructFields(readings.schema), API_SOURCE))
 
 
-def unwrap_uploads(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record in each ``body``: its ``position`` from 1 and the parsed ``record``."""
-    found = documents.records(documents.parse_document(F.col("body")))
-    numbered = uploads.select(*keep, F.posexplode(found).alias("position", "record"))
-    return numbered.withColumn("position", F.col("position") + 1)
-
-
 def flatten_uploads(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One flat reading per uploaded record, after the columns to keep and its position."""
-    reading = _reading(JsonFields(F.col("record")), UPLOAD_SOURCE)
-    return unwrap_uploads(uploads, keep).select(*keep, "position", *reading)
+    """One flat reading per record in each ``body``, after the columns to keep and its position."""
+    found = documents.parse_records(F.col("body"), UPLOADED_RECORD)
+    numbered = uploads.select(*keep, F.posexplode(found).alias("index", "record"))
+    records = numbered.select(*keep, (F.col("index") + 1).alias("position"), "record.*")
+    return records.select(*keep, "position", *_reading(StructFields(records.schema), UPLOAD_SOURCE))

@@ -67,8 +67,8 @@ FROM kept
 UPLOAD_DELIVERIES = f"""
 SELECT file_id, position, city, ingest_date, {_event_ts(_whole("dt", "BIGINT"))} AS event_ts,
     coalesce({_whole("timezone")}, 0) AS timezone_off,
-    if((record ->> 'coord') IS NULL, {_number("lat")}, {_number("coord.lat")}) AS lat,
-    if((record ->> 'coord') IS NULL, {_number("lon")}, {_number("coord.lon")}) AS lon,
+    if(json_type(record, 'coord') = 'OBJECT', {_number("coord.lat")}, {_number("lat")}) AS lat,
+    if(json_type(record, 'coord') = 'OBJECT', {_number("coord.lon")}, {_number("lon")}) AS lon,
     {_number("main.temp")} AS temp, {_number("main.feels_like")} AS feels_like,
     {_whole("main.humidity")} AS humidity, {_whole("main.pressure")} AS pressure,
     {_number("wind.speed")} AS wind_speed, {_whole("wind.deg")} AS wind_deg,

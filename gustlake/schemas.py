@@ -29,6 +29,23 @@ API_READINGS: Schema = {
     "uv_index": "double",
 }
 
+# The same record in uploaded JSON. Numbers are read as text, which takes quoted ones in and keeps
+# booleans out.
+UPLOADED_RECORD: Schema = {
+    "dt": "string",
+    "timezone": "string",
+    "coord": "struct<lat: string, lon: string>",
+    "lat": "string",
+    "lon": "string",
+    "main": "struct<temp: string, feels_like: string, humidity: string, pressure: string>",
+    "wind": "struct<speed: string, deg: string>",
+    "clouds": "struct<all: string>",
+    "weather": "array<struct<main: string, description: string>>",
+    "rain": "struct<`1h`: string, _1h: string>",
+    "snow": "struct<`1h`: string, _1h: string>",
+    "uv_index": "string",
+}
+
 MESSAGE_LOG: Schema = {"message_id": "bigint", "received_at": "timestamp", "payload": "string"}
 
 # The members of a live message: ts is the poll time in epoch milliseconds, datetime_utc the time

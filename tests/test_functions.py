@@ -108,8 +108,8 @@ def test_json_is_whole_exactly_when_a_strict_parser_says_so(spark):
             return False
 
     def verdicts(candidate):
-        parsed = documents.parse_object(candidate, PAYLOAD), documents.parse_document(candidate)
-        return F.array(*(value.isNotNull() for value in parsed))
+        parsers = documents.parse_object, documents.parse_records
+        return F.array(*(parse(candidate, PAYLOAD).isNotNull() for parse in parsers))
 
     found = dict(zip(damaged, apply(spark, verdicts, "text string", damaged), strict=True))
     assert found == {candidate: [is_valid(candidate)] * 2 for candidate in damaged}
