@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,10 @@ from gustlake.operators.answers import TOP_DAYS
 from gustlake.operators.scoring import Scoring, exact_bounds
 from gustlake.operators.selection import Selection, split_list
 from gustlake.plans.gold import ANSWERS, GoldOptions, build_gold, refresh_gold
-from gustlake.plans.report import build_reports, write_reports
+from gustlake.plans.report import build_reports, export_by_city, write_reports
 from gustlake.plans.schedule import RETRY_SECONDS, rebuild_lake, run_day
 from gustlake.plans.silver import Mode, adopt_silver, load_silver, parse_date
+from gustlake.queries.catalog import CATALOG
 from gustlake.session import session_builder
 from gustlake.sources.bronze import CityChoice
 from gustlake.sources.inputs import preview, read_tree
@@ -57,7 +57,7 @@ def _gold_options(args: Namespace) -> GoldOptions:
 
 def _source(args: Namespace) -> MessageSource:
     if args.log:
-        return MessageLog(args.log, skip_backlog=not args.from_start)
+        return MessageLog(args.log, not args.from_start, args.files_per_batch)
     if not args.topic:
         raise ValueError("--kafka needs a --topic")
     return KafkaTopic(args.kafka, args.topic, skip_backlog=not args.from_start)
@@ -107,6 +107,11 @@ def report(spark: SparkSession, args: Namespace) -> None:
     write_reports(spark, built, args.output)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy some cities' answers into one folder per city, year and month."""
+    export_by_city(spark, args.gold, args.cities, args.output)
+
+
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Archive the live feed, or keep a table current from it."""
     supervise(CONSUMERS[args.job](spark, _source(args), args.output, args.trigger_seconds))
@@ -128,8 +133,8 @@ def live_wind(spark: SparkSession, args: Namespace) -> None:
 
 def watch_api(spark: SparkSession, args: Namespace) -> None:
     """Keep daily weather figures current as API files land."""
-    job = api_days.keep_api_daily_weather
-    supervise(job(spark, args.files, args.output, _cities(spark, args), args.trigger_seconds))
+    cities, pace = _cities(spark, args), (args.trigger_seconds, args.files_per_batch)
+    supervise(api_days.keep_api_daily_weather(spark, args.files, args.output, cities, *pace))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +143,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     archive.compact_archive(live, args.output, args.max_records_per_file)
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of the input tables; store or print its result."""
+    result = CATALOG[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows)
+
+
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print the columns, the row count and some rows of any Parquet table."""
     rows = read_tree(spark, args.table, args.plain_folders)
@@ -173,6 +187,7 @@ def _gold_job_options(compare_date: bool = True) -> ArgumentParser:
 
 def _trigger_options() -> ArgumentParser:
     group = _options("output")
+    group.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     group.add_argument("--trigger-seconds", type=int, default=DAILY)
     group.add_argument(
         "--once", dest="trigger_seconds", action="store_const", const=None, help="catch up and stop"
@@ -194,7 +209,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gustlake", description="Jobs of the weather lake.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[..., None], *groups: ArgumentParser) -> Callable[..., argparse.Action]:
+    def command(run: Callable[..., None], *groups: ArgumentParser) -> Callable[..., Action]:
         name = run.__name__.replace("_", "-")
         own = commands.add_parser(name, parents=groups, help=run.__doc__, description=run.__doc__)
         own.add_argument("--shuffle-partitions", type=int)
@@ -227,6 +242,9 @@ def build_parser() -> ArgumentParser:
     add("--compare", type=split_list, default=(), metavar="A,B", help="the pivots' cities")
     add("--month", type=lambda text: parse_date(f"{text}-01"), metavar="YYYY-MM")
 
+    add = command(export, _options("gold", "output"))
+    add("--cities", required=True, type=split_list, metavar="A,B")
+
     command(consume, _feed_options())("job", choices=CONSUMERS)
     command(live_silver, _feed_options(), _options("silver", "cities-table"))
     command(live_wind, _feed_options(), _options("silver"))
@@ -235,6 +253,11 @@ def build_parser() -> ArgumentParser:
     add = command(compact, _options("archive", "output"))
     add("--max-records-per-file", type=int, default=ROWS_PER_FILE)
 
+    add = command(query, _options("data"))
+    add("name", choices=CATALOG, metavar="NAME", help="one of: %(choices)s")
+    add("--output", metavar="PATH", help="a new folder for the result; default: print some rows")
+    add("--rows", type=int, default=20)
+
     add = command(show, _options("table"))
     add("--rows", type=int, default=5)
     add("--last-by", type=split_list, default=(), metavar="A,B", help="show the last rows by these")
@@ -246,6 +269,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("gustlake").setLevel(logging.INFO)
     spark = session_builder(f"gustlake {args.run.__name__}", args.shuffle_partitions).getOrCreate()
     try:
         args.run(spark, args)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustlake.functions.numeric import finite
+from gustlake.functions.numeric import finite, unit_scale
 
 # Dry air as a slightly compressible gas: kg/mol, J/(mol K), K and K/Pa.
 MOLAR_MASS = 0.0289644
@@ -17,6 +19,12 @@ COMPRESSIBILITY = 1e-7
 POWER_COEFFICIENT = 0.4
 DRIVETRAIN_EFFICIENCY = 0.9
 
+# The air for which power curves are stated, in kg per cubic metre; the height in metres at which
+# weather stations measure wind; and the exponent by which its speed grows above open land.
+STANDARD_DENSITY = 1.225
+MAST_HEIGHT = 10.0
+WIND_SHEAR = 1 / 7
+
 
 def clear_sky_share(clouds_pct: Column) -> Column:
     return 1.0 - clouds_pct / 100.0
@@ -35,3 +43,27 @@ def usable_wind_power(density: Column, speed: Column) -> Column:
     in_the_wind = 0.5 * density * (speed * speed * speed)
     usable = in_the_wind * POWER_COEFFICIENT * DRIVETRAIN_EFFICIENCY
     return F.when(speed > 0, finite(usable)).otherwise(0.0)
+
+
+@dataclass(frozen=True)
+class Turbine:
+    """A wind turbine; by default a common onshore one. Heights are in metres, speeds in m/s."""
+
+    rated_mw: float = 3.0
+    hub_height: float = 100.0
+    cut_in_speed: float = 3.0
+    rated_speed: float = 12.0
+    cut_out_speed: float = 25.0
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.cut_in_speed < self.rated_speed <= self.cut_out_speed:
+            raise ValueError("the cut-in, rated and cut-out speeds must ascend")
+
+    def hub_speed(self, measured: Column) -> Column:
+        return measured * (self.hub_height / MAST_HEIGHT) ** WIND_SHEAR
+
+    def load(self, hub_speed: Column, density: Column) -> Column:
+        """Output as a share of rated power. It follows the wind's power, until a storm stops it."""
+        cube = density / STANDARD_DENSITY * hub_speed * hub_speed * hub_speed
+        running = unit_scale(cube, F.lit(self.cut_in_speed**3), F.lit(self.rated_speed**3))
+        return F.when(hub_speed < self.cut_out_speed, running).otherwise(0.0)

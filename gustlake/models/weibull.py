@@ -73,10 +73,11 @@ def _improve(speeds: DataFrame) -> DataFrame:
     mean = mean_drop + F.col("log_max") - F.col("log_mean")
     variance = F.abs(F.col("square_drop") - mean_drop * mean_drop)
     intercept = mean - variance * shape
+    discriminant = intercept * intercept + 4 * variance
     is_too_low = mean * shape < 1
     bracketed = sums.withColumns(
         {
-            "root": F.try_divide(F.lit(2.0), intercept + F.sqrt(intercept * intercept + 4 * variance)),
+            "root": F.try_divide(F.lit(2.0), intercept + F.sqrt(discriminant)),
             "low": F.when(is_too_low, shape).otherwise(low),
             "high": F.when(is_too_low, high).otherwise(shape),
         }

@@ -1,4 +1,8 @@
-"""The business questions that gold answers, from hourly or daily facts with city names."""
+"""The business questions that gold answers, from hourly or daily facts.
+
+``city`` names the column that tells cities apart. Stored facts are aggregated by their key, and
+only the few resulting rows are given names.
+"""
 
 from __future__ import annotations
 
@@ -11,18 +15,15 @@ from pyspark.sql import functions as F
 from gustlake.functions import clock
 from gustlake.functions.numeric import comparable, member_bits, percent_change
 from gustlake.operators.ranking import top_per_group
-from gustlake.schemas import CITY_MONTH, DAILY_MEASURES, DAY_VS_LAST_YEAR
+from gustlake.schemas import DAILY_MEASURES
 
 TOP_DAYS = 5
+BY_NAME = "city_name"
 
 
-def city_month() -> list[Column]:
+def city_month(city: str = BY_NAME) -> list[Column]:
     """A fact's city, UTC year and month under the names that the answers use."""
-    return [
-        F.col("city_name"),
-        F.col("event_year").alias("year"),
-        F.col("event_month").alias("month"),
-    ]
+    return [F.col(city), F.col("event_year").alias("year"), F.col("event_month").alias("month")]
 
 
 def days_in_group() -> Column:
@@ -30,11 +31,11 @@ def days_in_group() -> Column:
     return F.bit_count(member_bits(F.day("event_date"))).cast("bigint")
 
 
-def solar_hour_by_month(hourly: DataFrame) -> DataFrame:
+def solar_hour_by_month(hourly: DataFrame, city: str = BY_NAME) -> DataFrame:
     """The course of solar potential over the daylight hours, per city and month."""
     return (
         hourly.where(F.col("is_daylight") == 1)
-        .groupBy(*city_month(), "local_hour")
+        .groupBy(*city_month(city), "local_hour")
         .agg(
             F.avg("solar_norm").alias("solar_idx_mean"),
             F.avg("clouds_pct").alias("avg_clouds"),
@@ -44,14 +45,29 @@ def solar_hour_by_month(hourly: DataFrame) -> DataFrame:
     )
 
 
-def wind_hour_by_month(hourly: DataFrame) -> DataFrame:
+def wind_hour_by_month(hourly: DataFrame, city: str = BY_NAME) -> DataFrame:
     """The course of wind potential over day and night, per city and month."""
-    return hourly.groupBy(*city_month(), "local_hour").agg(
+    return hourly.groupBy(*city_month(city), "local_hour").agg(
         F.avg("wind_norm").alias("wind_idx_mean"),
         F.avg("wind_power_wm2").alias("wind_power_wm2_mean"),
     )
 
 
+def sun_and_wind_by_hour(hourly: DataFrame) -> DataFrame:
+    """The solar index, null at night, and the wind power of the two profiles, from one pass."""
+    solar = F.when(F.col("is_daylight") == 1, F.col("solar_norm"))
+    return hourly.groupBy(*city_month(), "local_hour").agg(
+        F.avg(solar).alias("solar_idx_mean"), F.avg("wind_power_wm2").alias("wind_power_wm2_mean")
+    )
+
+
+def daily_temperatures(hourly: DataFrame) -> DataFrame:
+    """Each city-day's extremes, for which the rows need not be scored."""
+    return hourly.groupBy(*city_month(), F.col("event_date").alias("date")).agg(
+        F.max("temp").alias("max_temp"), F.min("temp").alias("min_temp")
+    )
+
+
 def score_totals() -> list[Column]:
     """The aggregates that :func:`against_baseline` starts from."""
     return [F.count("*").alias("row_count"), F.sum("rps_hour").alias("rps_sum")]
@@ -71,19 +87,19 @@ def against_baseline(totals: DataFrame, whole: Sequence[str]) -> DataFrame:
     return totals.withColumns(means).withColumn("rps_delta_pct", delta).drop("rps_sum")
 
 
-def score_by_condition(hourly: DataFrame) -> DataFrame:
+def score_by_condition(hourly: DataFrame, city: str = BY_NAME) -> DataFrame:
     """How far each weather condition moves the score from its city's monthly baseline."""
-    totals = hourly.groupBy(*city_month(), "weather_main").agg(*score_totals())
-    return against_baseline(totals, [*CITY_MONTH]).drop("row_count")
+    totals = hourly.groupBy(*city_month(city), "weather_main").agg(*score_totals())
+    return against_baseline(totals, [city, "year", "month"]).drop("row_count")
 
 
-def every_day_vs_last_year(daily: DataFrame) -> DataFrame:
+def every_day_vs_last_year(daily: DataFrame, city: str = BY_NAME) -> DataFrame:
     """Each city-day's score beside that of the same date a year earlier.
 
     That date's key is lower by 10,000, or by 10,001 for a leap day, so a window over the city's
-    days finds it and the daily facts are computed once, not for both sides of a join.
+    calendar month finds it and the daily facts are computed once, not for both sides of a join.
     """
-    days = Window.partitionBy("city_name").orderBy("date_key")
+    days = Window.partitionBy(city, "event_month").orderBy("date_key")
 
     def score_at(key_offset: int) -> Column:
         return F.max("rps_day").over(days.rangeBetween(key_offset, key_offset))
@@ -91,7 +107,7 @@ def every_day_vs_last_year(daily: DataFrame) -> DataFrame:
     is_leap_day = F.col("date_key") % 10_000 == 229
     today, last_year = F.col("rps_today"), F.col("rps_last_year")
     return daily.select(
-        "city_name",
+        city,
         F.col("event_date").alias("date"),
         clock.year_earlier(F.col("event_date")).alias("last_year_date"),
         F.col("rps_day").alias("rps_today"),
@@ -99,7 +115,9 @@ def every_day_vs_last_year(daily: DataFrame) -> DataFrame:
     ).withColumns({"diff_abs": today - last_year, "diff_pct": percent_change(today, last_year)})
 
 
-def day_vs_last_year(daily: DataFrame, compare_date: dt.date | None = None) -> DataFrame:
+def day_vs_last_year(
+    daily: DataFrame, compare_date: dt.date | None = None, city: str = BY_NAME
+) -> DataFrame:
     """The comparison for one date, by default the latest. Reads two months' folders only."""
     date = F.lit(compare_date or daily.agg(F.max("event_date")).first()[0]).cast("date")
     both_days = daily.where(
@@ -107,30 +125,35 @@ def day_vs_last_year(daily: DataFrame, compare_date: dt.date | None = None) -> D
         & (F.col("event_month") == F.month(date))
         & F.col("event_date").isin(date, clock.year_earlier(date))
     )
-    return every_day_vs_last_year(both_days).where(F.col("date") == date).select(*DAY_VS_LAST_YEAR)
+    compared = every_day_vs_last_year(both_days, city)
+    return compared.where(F.col("date") == date).drop("last_year_date")
 
 
-def _ranked_days(daily: DataFrame, order: Column, count: int) -> DataFrame:
+def _ranked_days(daily: DataFrame, order: Column, count: int, city: str) -> DataFrame:
     """Each city-month's first days in that order. Ties go to the earlier date."""
-    city, year, month = city_month()
+    _, year, month = city_month(city)
     date = F.col("event_date")
     days = daily.select(
         city, date.alias("date"), year, month, F.day(date).alias("day"), *DAILY_MEASURES
     )
-    return top_per_group(days, [*CITY_MONTH], [order, "date"], count)
+    return top_per_group(days, [city, "year", "month"], [order, "date"], count)
 
 
-def best_days(daily: DataFrame, count: int = TOP_DAYS) -> DataFrame:
-    return _ranked_days(daily, comparable(F.col("rps_day")).desc(), count)
+def best_days(daily: DataFrame, count: int = TOP_DAYS, city: str = BY_NAME) -> DataFrame:
+    """Each city-month's days of the highest score."""
+    return _ranked_days(daily, comparable(F.col("rps_day")).desc(), count, city)
 
 
-def worst_days(daily: DataFrame, count: int = TOP_DAYS) -> DataFrame:
-    return _ranked_days(daily, comparable(F.col("rps_day")).asc(), count)
+def worst_days(daily: DataFrame, count: int = TOP_DAYS, city: str = BY_NAME) -> DataFrame:
+    """Each city-month's days of the lowest score."""
+    return _ranked_days(daily, comparable(F.col("rps_day")).asc(), count, city)
 
 
-def hottest_days(daily: DataFrame, count: int = TOP_DAYS) -> DataFrame:
-    return _ranked_days(daily, F.desc_nulls_last("max_temp"), count)
+def hottest_days(daily: DataFrame, count: int = TOP_DAYS, city: str = BY_NAME) -> DataFrame:
+    """Each city-month's hottest days. Days without a temperature only fill free places."""
+    return _ranked_days(daily, F.desc_nulls_last("max_temp"), count, city)
 
 
-def coldest_days(daily: DataFrame, count: int = TOP_DAYS) -> DataFrame:
-    return _ranked_days(daily, F.asc_nulls_last("min_temp"), count)
+def coldest_days(daily: DataFrame, count: int = TOP_DAYS, city: str = BY_NAME) -> DataFrame:
+    """Each city-month's coldest days. Days without a temperature only fill free places."""
+    return _ranked_days(daily, F.asc_nulls_last("min_temp"), count, city)

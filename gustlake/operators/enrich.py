@@ -23,21 +23,28 @@ def with_finite_measures(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: finite(F.col(name)) for name in doubles})
 
 
-def with_calendar(readings: DataFrame, daylight: tuple[int, int] = DAYLIGHT_HOURS) -> DataFrame:
-    """Add the UTC calendar columns, local time and the daylight flag."""
-    event_ts, event_date = F.col("event_ts"), F.col("event_date")
-    local_hour = clock.utc_hour(F.col("local_ts"))
+def with_utc_date(readings: DataFrame) -> DataFrame:
+    """Add the UTC date and its parts, by which readings are filed."""
+    date = clock.utc_date(F.col("event_ts"))
     return readings.withColumns(
         {
-            "event_date": clock.utc_date(event_ts),
-            "hour": clock.utc_hour(event_ts),
-            "local_ts": clock.shifted(event_ts, F.col("timezone_off")),
+            "event_date": date,
+            "event_year": F.year(date),
+            "event_month": F.month(date),
+            "event_day": F.day(date),
         }
-    ).withColumns(
+    )
+
+
+def with_calendar(readings: DataFrame, daylight: tuple[int, int] = DAYLIGHT_HOURS) -> DataFrame:
+    """Add the UTC calendar columns, local time and the daylight flag."""
+    event_ts = F.col("event_ts")
+    local_ts = clock.shifted(event_ts, F.col("timezone_off"))
+    local_hour = clock.utc_hour(local_ts)
+    return with_utc_date(readings).withColumns(
         {
-            "event_year": F.year(event_date),
-            "event_month": F.month(event_date),
-            "event_day": F.day(event_date),
+            "hour": clock.utc_hour(event_ts),
+            "local_ts": local_ts,
             "local_hour": local_hour,
             "is_daylight": local_hour.between(*daylight).cast("int"),
         }

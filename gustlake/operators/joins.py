@@ -8,18 +8,18 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.session import broadcast_limit
+from gustlake.session import broadcast_limit, group_limit
 from gustlake.sources.scratch import materialize
 
 BUSY_KEYS = 10_000
 BYTES_PER_COLUMN = 16
 
-JoinType = Literal["left", "inner"]
+JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
 
-def row_bytes(rows: DataFrame, more_columns: int = 0) -> Column:
-    """A generous size of each flat row, had it that many more numeric columns."""
-    fixed = F.lit(BYTES_PER_COLUMN * (len(rows.columns) + more_columns))
+def row_bytes(rows: DataFrame) -> Column:
+    """A generous size of each flat row."""
+    fixed = F.lit(BYTES_PER_COLUMN * len(rows.columns))
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
 
@@ -28,6 +28,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and the ``count`` of each group that has more rows than one task should get."""
+    return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession))
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -55,8 +60,10 @@ def _split_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinTy
 
     No key outside the top ``BUSY_KEYS`` can hold more than one in ``BUSY_KEYS`` of the rows.
     """
-    by_volume = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
+    by_volume = crowded_groups(rows, keys).orderBy(F.desc("count"), *keys)
     busy = materialize(by_volume.limit(BUSY_KEYS).select(*keys))
+    if busy.isEmpty():
+        return rows.join(lookup, keys, how)
     busy_rows = rows.join(F.broadcast(busy.join(lookup, keys, how)), keys)
     quiet_rows = rows.join(F.broadcast(busy), keys, "left_anti").join(lookup, keys, how)
     return busy_rows.unionByName(quiet_rows)

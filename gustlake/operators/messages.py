@@ -1,4 +1,4 @@
-"""Parsing and validation of live messages. Everything here takes a stream or a batch."""
+"""Parsing, validating and writing live messages. Everything here takes a stream or a batch."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from gustlake.schemas import MEASURED, PAYLOAD, SILVER, SILVER_KEY
 
 # The src_system of a live reading whose message names no source.
 DEFAULT_SOURCE = "openweather"
+PAYLOAD_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 
 
 def parse_messages(log: DataFrame) -> DataFrame:
@@ -51,5 +52,24 @@ def as_readings(messages: DataFrame) -> DataFrame:
         "src_system": F.coalesce("source", F.lit(DEFAULT_SOURCE)),
         **{name: F.col(name) for name in ("lat", "lon", "humidity", "pressure", "wind_speed")},
     }
-    measured = [known.get(name, F.lit(None)).try_cast(SILVER[name]).alias(name) for name in MEASURED]
-    return messages.select(*SILVER_KEY, *measured)
+    measured = {name: known.get(name, F.lit(None)).try_cast(SILVER[name]) for name in MEASURED}
+    return messages.withColumns(measured).select(*SILVER_KEY, *MEASURED)
+
+
+def as_messages(readings: DataFrame) -> DataFrame:
+    """Flat API readings as the log of a poller that had made those calls; failed ones send nothing.
+
+    Appended to the live feed, they fill in the time in which the pollers were down.
+    """
+    members = {name: F.col(name) for name in PAYLOAD} | {
+        "source": F.lit(DEFAULT_SOURCE),
+        "ts": F.unix_millis("extracted_at"),
+        "datetime_utc": F.col("event_ts"),
+        "temp_c": F.col("temp"),
+    }
+    content = F.struct(*(member.alias(name) for name, member in members.items()))
+    return readings.where(F.col("event_ts").isNotNull()).select(
+        F.col("record_id").alias("message_id"),
+        F.col("extracted_at").alias("received_at"),
+        F.to_json(content, PAYLOAD_FORMAT).alias("payload"),
+    )

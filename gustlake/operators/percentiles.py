@@ -1,131 +1,140 @@
 """Exact percentiles per group, for groups of any size.
 
-Groups are counted first. One that fits a task is sorted there. A larger one never comes together:
+Among a measure's n values in ascending order, a percentile is the one at position
+ceil(n * percent / 100); null if n is 0. Keys are not null, and values are finite or null.
+
+Groups are counted first. An ordinary one is ranked in a task. A crowded one never comes together:
 a histogram tells which narrow range holds the wanted position, and only that range's values are
-looked at again, until the range is a single value.
+shuffled in the next pass. Two passes settle a group of up to some ten million values, and three
+one of a trillion.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustlake.operators.groups import Groups
 from gustlake.operators.iteration import refine_groups
-from gustlake.operators.joins import attach, row_bytes
-from gustlake.session import group_limit
-from gustlake.sources.scratch import materialize
+from gustlake.operators.joins import attach, crowded_groups
 
 SLOTS_PER_DOUBLING = 64
-SLOTS_PER_RANGE = 4096
+SLOTS_PER_RANGE = 100_000
+# Keeps a product like 100 * 0.07, which is 7.000000000000001, from being rounded up to 8.
+ROUNDING_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
-class Census:
-    """The size of the largest group, and of a table with one row of results per group."""
-
-    largest_group: int
-    result_bytes: int
-
-
-def take_census(rows: DataFrame, keys: Sequence[str], result_columns: int) -> Census:
-    groups = rows.groupBy(*keys).count()
-    largest, size = groups.agg(F.max("count"), F.sum(row_bytes(groups, result_columns))).first()
-    return Census(largest or 0, size or 0)
+class Percentiles:
+    """Columns ``<name>_p<percent>`` per group, for each name and column in ``measures``."""
+
+    keys: Sequence[str]
+    measures: Mapping[str, str]
+    percents: Sequence[int]
+
+    def per_group(self, rows: DataFrame) -> DataFrame:
+        """One row per group."""
+        crowded, ordinary = self._split(rows)
+        arrays = (array.alias(name) for name, array in self._arrays().items())
+        found = self._unpacked(ordinary.groupBy(*self.keys).agg(*arrays))
+        if crowded is None:
+            return found
+        narrowed = self._by_narrowing(crowded.within(rows))
+        return found.unionByName(crowded.keys.join(narrowed, [*self.keys], "left"))
+
+    def per_row(self, rows: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
+        """All rows, each with its group's percentiles.
+
+        Ordinary groups are shuffled once, and later steps that group by the same keys and more
+        need no shuffle of their own. ``gather_by`` names columns that follow from the keys, to
+        shuffle by those instead. The rows of crowded groups stay in the tasks that read them.
+        """
+        crowded, ordinary = self._split(rows)
+        gathered = ordinary.repartition(*gather_by) if gather_by else ordinary
+        group = Window.partitionBy(*dict.fromkeys([*self.keys, *gather_by]))
+        arrays = {name: array.over(group) for name, array in self._arrays().items()}
+        found = self._unpacked(gathered.withColumns(arrays))
+        if crowded is None:
+            return found
+        busy = crowded.within(rows)
+        return found.unionByName(attach(busy, self._by_narrowing(busy), self.keys))
+
+    def _split(self, rows: DataFrame) -> tuple[Groups | None, DataFrame]:
+        crowded = Groups.of(crowded_groups(rows, self.keys).drop("count"))
+        return crowded, rows if crowded is None else crowded.outside(rows)
+
+    def _arrays(self) -> dict[str, Column]:
+        """Aggregates that hold a group's distinct values in memory."""
+        shares = ", ".join(f"{percent / 100 - ROUNDING_SLACK}D" for percent in self.percents)
+        return {
+            f"{name}_all": F.expr(
+                f"percentile_disc(array({shares})) WITHIN GROUP (ORDER BY `{column}`)"
+            )
+            for name, column in self.measures.items()
+        }
+
+    def _unpacked(self, rows: DataFrame) -> DataFrame:
+        columns = {
+            f"{name}_p{percent}": F.get(f"{name}_all", index)
+            for name in self.measures
+            for index, percent in enumerate(self.percents)
+        }
+        return rows.withColumns(columns).drop(*(f"{name}_all" for name in self.measures))
+
+    def _by_narrowing(self, rows: DataFrame) -> DataFrame:
+        """One row per group that has values."""
+        value, low, high = F.col("value"), F.col("low"), F.col("high")
+        series = [*self.keys, "measure"]
+        target = [*series, "percent"]
+        measures = [F.col(column).alias(name) for name, column in self.measures.items()]
+        values = rows.unpivot([*self.keys], measures, "measure", "value").dropna(subset="value")
+
+        total = F.sum("weight").over(Window.partitionBy(*series))
+        slots = (
+            _histogram(values, series, _magnitude(value))
+            .withColumn("total", total)
+            .withColumn("percent", F.explode(F.lit([*self.percents])))
+            .withColumn("position", F.expr("(total * percent + 99) DIV 100"))
+        )
+
+        def narrow(ranged: DataFrame) -> DataFrame:
+            share = F.floor((value - low) / (high - low) * SLOTS_PER_RANGE)
+            slot = F.when(F.col("weight") <= SLOTS_PER_RANGE, value).otherwise(share)
+            inside = ranged.where(value.between(low, high))
+            return _slot_of_position(_histogram(inside, [*target, "position"], slot), target)
+
+        def cell(name: str, percent: int) -> Column:
+            is_wanted = (F.col("measure") == name) & (F.col("percent") == percent)
+            return F.max(F.when(is_wanted, low)).alias(f"{name}_p{percent}")
+
+        ranges = _slot_of_position(slots, target)
+        closed = refine_groups(values, ranges, series, narrow, is_open=low < high)
+        cells = (cell(name, percent) for name in self.measures for percent in self.percents)
+        return closed.groupBy(*self.keys).agg(*cells)
 
 
-def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    percents: Sequence[int],
-    census: Census | None = None,
-) -> DataFrame:
-    """One row per group with a column ``<measure>_p<percent>`` for each combination.
+def _magnitude(value: Column) -> Column:
+    """A slot on a logarithmic scale, which fits any data without knowing its range.
 
-    Among a measure's n values in ascending order, a percentile is the one at position
-    ceil(n * percent / 100); null if n is 0. Keys are not null, and values are finite or null.
+    Negative values get the odd slots, and zero gets null.
     """
-    limit = group_limit(rows.sparkSession)
-    rows = rows.select(*keys, *measures)
-    census = census or take_census(rows, keys, len(measures) * len(percents))
-    if census.largest_group <= limit:
-        return _by_sorting(rows, keys, measures, percents)
-
-    sizes = materialize(rows.groupBy(*keys).agg((F.count("*") > limit).alias("is_large")))
-    sized = attach(rows, sizes, keys, "inner", census.result_bytes)
-    small = _by_sorting(sized.where(~F.col("is_large")), keys, measures, percents)
-    large = _by_narrowing(sized.where("is_large"), keys, measures, percents)
-    every_large = sizes.where("is_large").select(*keys).join(large, list(keys), "left")
-    return small.unionByName(every_large)
-
-
-def _position(count: Column, percent: Column | int) -> Column:
-    return F.call_function("div", count.cast("bigint") * percent + 99, F.lit(100))
-
-
-def _by_sorting(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], percents: Sequence[int]
-) -> DataFrame:
-    """Only for groups that were counted and found to fit a task."""
-    ascending = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
-    picked = [
-        F.get(name, _position(F.size(name), percent).cast("int") - 1).alias(f"{name}_p{percent}")
-        for name in measures
-        for percent in percents
-    ]
-    return rows.groupBy(*keys).agg(*ascending).select(*keys, *picked)
-
-
-def _by_narrowing(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], percents: Sequence[int]
-) -> DataFrame:
-    """Reads the rows twice. A first slot spans under 2^47 doubles, so four more passes end it."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    series = [*keys, "measure"]
-    target = [*series, "percent"]
-    values = rows.unpivot(list(keys), list(measures), "measure", "value").dropna(subset="value")
-
-    slots = _histogram(values.withColumn("weight", F.lit(1)), series, _magnitude(value))
-    slots = slots.withColumn("total", F.sum("weight").over(Window.partitionBy(*series)))
-    slots = slots.withColumn("percent", F.explode(F.lit(list(percents))))
-    slots = slots.withColumn("position", _position(F.col("total"), F.col("percent")))
-    ranges = materialize(_slot_of_position(slots, target))
-
-    inside = attach(values, ranges.where(low < high), series, "inner").where(value.between(low, high))
-    candidates = materialize(inside.groupBy(*target, "value").agg(F.count("*").alias("weight")))
-
-    def narrow(ranged: DataFrame) -> DataFrame:
-        slot = F.floor((value - low) / (high - low) * SLOTS_PER_RANGE)
-        histogram = _histogram(ranged.where(value.between(low, high)), [*target, "position"], slot)
-        return _slot_of_position(histogram, target)
-
-    def cell(name: str, percent: int) -> Column:
-        is_wanted = (F.col("measure") == name) & (F.col("percent") == percent)
-        return F.max(F.when(is_wanted, low)).alias(f"{name}_p{percent}")
-
-    closed = refine_groups(candidates, ranges, target, narrow, is_open=low < high)
-    return closed.groupBy(*keys).agg(*(cell(name, p) for name in measures for p in percents))
-
-
-def _magnitude(value: Column) -> Column:
-    """A slot on a logarithmic scale, which fits any data without knowing its range."""
-    return F.struct(F.signum(value), F.floor(F.log2(F.abs(value)) * SLOTS_PER_DOUBLING))
+    return 2 * F.floor(F.log2(F.abs(value)) * SLOTS_PER_DOUBLING) + (value < 0).cast("int")
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
     """Each slot's weight and extremes, and the weight of the slots below it."""
     slots = values.groupBy(*keys, slot.alias("slot")).agg(
-        F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.count("*").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     through = F.sum("weight").over(Window.partitionBy(*keys).orderBy("low"))
     return slots.withColumn("below", through - F.col("weight"))
 
 
 def _slot_of_position(slots: DataFrame, target: Sequence[str]) -> DataFrame:
-    """The range of the slot that holds each target, and the target's position within it."""
+    """The slot that holds each target, and the target's position within it."""
     within = F.col("position") - F.col("below")
     holding = slots.where(within.between(1, F.col("weight")))
-    return holding.select(*target, "low", "high", within.alias("position"))
+    return holding.select(*target, "low", "high", "weight", within.alias("position"))

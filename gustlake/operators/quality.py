@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from gustlake.functions import clock
 from gustlake.functions.numeric import finite
 from gustlake.operators.dedup import keep_latest
+from gustlake.operators.records import API_PRECEDENCE
 from gustlake.operators.timeline import nearest_match
 from gustlake.schemas import SILVER_KEY
 
@@ -24,7 +25,6 @@ PLAUSIBLE = {
     "clouds_pct": (0, 100),
 }
 LOAD = ("src_system", "city", "load_date")
-API_PRECEDENCE = ("extracted_at", "record_id")
 
 
 def load_counts(readings: DataFrame, loads: DataFrame, cities: DataFrame) -> DataFrame:
@@ -209,3 +209,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.max("number").alias("max_value"),
         )
     )
+
+
+def control_totals(label: str, measured: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
+    """One row per named table, also an empty one, with its row count and its measure's sum."""
+    parts = [
+        rows.select(F.lit(index).alias("id"), F.lit(True).alias("is_row"), measure.alias("value"))
+        for index, (rows, measure) in enumerate(measured.values())
+    ]
+    every_table = parts[0].sparkSession.range(len(parts), numPartitions=1)
+    return (
+        reduce(DataFrame.union, parts)
+        .unionByName(every_table, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.count("is_row").alias("row_count"), F.sum("value").alias("measure_sum"))
+        .select(F.lit([*measured])[F.col("id")].alias(label), "row_count", "measure_sum")
+    )

@@ -1,8 +1,7 @@
 """From the nested records of the API and of uploads to flat, typed readings.
 
-Both feeds carry the provider's record layout, one as Parquet structs and the other as JSON. One
-mapping serves both; only the way of reaching a field differs. A field that is absent or unusable
-is null and costs the record nothing else.
+Both feeds carry the provider's record layout, one as Parquet structs and the other as JSON, so one
+mapping serves both. A field that is absent or unusable is null and costs the record nothing else.
 """
 
 from __future__ import annotations
@@ -22,6 +21,10 @@ from gustlake.schemas import SILVER, UPLOADED_RECORD
 API_SOURCE = "airbyte"
 UPLOAD_SOURCE = "manual"
 
+# Of a reading's versions in one feed, the one that is highest in these columns counts.
+API_PRECEDENCE = ("extracted_at", "record_id")
+UPLOAD_PRECEDENCE = ("ingest_date", "file_id", "file_name", "position")
+
 # Where a record keeps the measures that need no fallback.
 PLAIN_MEASURES = {
     "temp": ("main", "temp"),

@@ -85,30 +85,34 @@ def solar_band_pivot(solar: DataFrame, cities: Sequence[str]) -> DataFrame:
 
 
 def solar_monthly_mean(solar: DataFrame) -> DataFrame:
+    """Each city's monthly solar index, in which every local hour weighs the same."""
     monthly = solar.groupBy(*CITY_MONTH).agg(*_means("solar_idx_mean"))
     return monthly.select(*CITY_MONTH, _year_month(), "solar_idx_mean")
 
 
 def wind_hour_profile(wind: DataFrame) -> DataFrame:
+    """Each city's wind index and power by local hour, over all months."""
     means = _means("wind_idx_mean", "wind_power_wm2_mean")
     return wind.groupBy("city_name", "local_hour").agg(*means)
 
 
 def wind_monthly_mean(wind: DataFrame) -> DataFrame:
+    """Each city's monthly wind index and power, in which every local hour weighs the same."""
     month_start = F.make_date("year", "month", F.lit(1)).alias("month_start")
     means = _means("wind_idx_mean", "wind_power_wm2_mean")
     return wind.groupBy(*CITY_MONTH, month_start).agg(*means)
 
 
-def peak_hours(solar: DataFrame, wind: DataFrame) -> DataFrame:
-    """The local hour at which each city's solar index and wind power peak; the earliest of ties."""
+def peak_hours(hours: DataFrame) -> DataFrame:
+    """The local hour at which each city's solar index and wind power peak; the earliest of ties.
 
-    def profile(answer: DataFrame, column: str) -> DataFrame:
-        hours = answer.groupBy("city_name", F.col("local_hour").alias("peak_hour"))
-        return hours.agg(F.avg(column).alias("peak_value")).dropna(subset="peak_value")
-
-    profiles = stack(
-        "measure", solar=profile(solar, "solar_idx_mean"), wind=profile(wind, "wind_power_wm2_mean")
+    ``hours`` has the monthly profiles of both, be it in the same rows or in separate ones.
+    """
+    profiles = (
+        hours.groupBy("city_name", F.col("local_hour").alias("peak_hour"))
+        .agg(F.avg("solar_idx_mean").alias("solar"), F.avg("wind_power_wm2_mean").alias("wind"))
+        .unpivot(["city_name", "peak_hour"], ["solar", "wind"], "measure", "peak_value")
+        .dropna(subset="peak_value")
     )
     highest_first = [comparable(F.col("peak_value")).desc(), "peak_hour"]
     peaks = top_per_group(profiles, ["city_name", "measure"], highest_first, 1)
@@ -121,6 +125,7 @@ def score_delta_monthly(by_condition: DataFrame) -> DataFrame:
 
 
 def best_worst_summary(best: DataFrame, worst: DataFrame) -> DataFrame:
+    """The number and mean score of each city's best days, and of its worst."""
     return (
         stack("type", best=best, worst=worst)
         .groupBy("city_name", "type")
@@ -144,10 +149,17 @@ def record_temperature_days(hot: DataFrame, cold: DataFrame, count: int = RECORD
     )
 
 
-def monthly_temperature_extremes(hot: DataFrame, cold: DataFrame) -> DataFrame:
+def monthly_temperature_extremes(days: DataFrame) -> DataFrame:
     """A 'hot' row with the highest and a 'cold' row with the lowest temperature per city-month."""
-    return stack(
-        "type",
-        hot=hot.groupBy(*CITY_MONTH).agg(F.max("max_temp").alias("max_temp")),
-        cold=cold.groupBy(*CITY_MONTH).agg(F.min("min_temp").alias("min_temp")),
-    ).select(*CITY_MONTH, "type", "max_temp", "min_temp")
+    is_hot = F.col("type") == "hot"
+    return (
+        days.groupBy(*CITY_MONTH)
+        .agg(F.max("max_temp").alias("highest"), F.min("min_temp").alias("lowest"))
+        .withColumn("type", F.explode(F.lit(["hot", "cold"])))
+        .select(
+            *CITY_MONTH,
+            "type",
+            F.when(is_hot, F.col("highest")).alias("max_temp"),
+            F.when(~is_hot, F.col("lowest")).alias("min_temp"),
+        )
+    )

@@ -6,6 +6,7 @@ pooled, so a faulty sensor's spike does not flatten every other score.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from gustlake.functions.numeric import unit_scale
 from gustlake.operators.joins import attach
-from gustlake.operators.percentiles import Census, exact_percentiles, take_census
+from gustlake.operators.percentiles import Percentiles
+from gustlake.sources.scratch import materialize
 
 BOUND_KEYS = ("city", "event_month")
 BOUND_PERCENTS = (5, 95)
 BOUNDS = ("solar_p5", "solar_p95", "wind_p5", "wind_p95")
 MEASURES = {"solar": "solar_potential_raw", "wind": "wind_power_wm2"}
+EXACT_BOUNDS = Percentiles(BOUND_KEYS, MEASURES, BOUND_PERCENTS)
 SMALLEST_BOUND_GAP = 1e-6
 
 
@@ -36,11 +39,8 @@ class Scoring:
     def __post_init__(self) -> None:
         if not 0 <= self.solar_weight <= 1:
             raise ValueError(f"the solar weight must be from 0 to 1, got {self.solar_weight}")
-
-
-def _measures(silver: DataFrame) -> DataFrame:
-    renamed = [F.col(column).alias(name) for name, column in MEASURES.items()]
-    return silver.select(*BOUND_KEYS, *renamed)
+        if self.accuracy is not None and self.accuracy < 1:
+            raise ValueError(f"the percentile accuracy must be at least 1, got {self.accuracy}")
 
 
 def _pushed_apart(bounds: DataFrame) -> DataFrame:
@@ -52,24 +52,21 @@ def _pushed_apart(bounds: DataFrame) -> DataFrame:
     )
 
 
-def exact_bounds(silver: DataFrame, census: Census | None = None) -> DataFrame:
+def exact_bounds(silver: DataFrame) -> DataFrame:
     """The bounds of each city and calendar month; null for a measure without values."""
-    bounds = exact_percentiles(_measures(silver), BOUND_KEYS, [*MEASURES], BOUND_PERCENTS, census)
-    return _pushed_apart(bounds)
+    return _pushed_apart(EXACT_BOUNDS.per_group(silver))
 
 
 def approximate_bounds(silver: DataFrame, accuracy: int) -> DataFrame:
     """Bounds from one pass of mergeable sketches, with the exact count of each measure."""
-    fractions = [percent / 100 for percent in BOUND_PERCENTS]
-    counts = [F.count(name).alias(f"{name}_count") for name in MEASURES]
-    pairs = [F.percentile_approx(name, fractions, accuracy).alias(name) for name in MEASURES]
-    bounds = {
-        f"{name}_p{percent}": F.col(name)[index]
-        for name in MEASURES
+    shares = [percent / 100 for percent in BOUND_PERCENTS]
+    counts = [F.count(column).alias(f"{name}_count") for name, column in MEASURES.items()]
+    bounds = [
+        F.percentile_approx(column, shares, accuracy)[index].alias(f"{name}_p{percent}")
+        for name, column in MEASURES.items()
         for index, percent in enumerate(BOUND_PERCENTS)
-    }
-    sketched = _measures(silver).groupBy(*BOUND_KEYS).agg(*counts, *pairs)
-    return _pushed_apart(sketched.withColumns(bounds).drop(*MEASURES))
+    ]
+    return _pushed_apart(silver.groupBy(*BOUND_KEYS).agg(*counts, *bounds))
 
 
 def norm(name: str) -> Column:
@@ -79,24 +76,26 @@ def norm(name: str) -> Column:
     return unit_scale(F.col(MEASURES[name]), low, high)
 
 
-def score_hours(silver: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
+def score_hours(
+    silver: DataFrame, scoring: Scoring = Scoring(), gather_by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``solar_norm``, ``wind_norm`` and the renewable potential score ``rps_hour``.
 
-    Counts the groups right away: their sizes decide how the bounds are found and joined.
+    Reads the rows right away, to find the crowded groups or the sketched bounds. Exact scoring
+    shuffles by city and month, or by ``gather_by``, columns that follow from these two.
     """
-    census = take_census(silver, BOUND_KEYS, len(BOUNDS))
     if scoring.accuracy is None:
-        bounds = exact_bounds(silver, census)
+        bounded = _pushed_apart(EXACT_BOUNDS.per_row(silver, gather_by))
     else:
-        bounds = approximate_bounds(silver, scoring.accuracy).select(*BOUND_KEYS, *BOUNDS)
+        sketched = approximate_bounds(silver, scoring.accuracy).select(*BOUND_KEYS, *BOUNDS)
+        bounded = attach(silver, materialize(sketched), BOUND_KEYS)
 
     by_day = F.col("is_daylight") == 1
     solar, wind = F.col("solar_norm"), F.col("wind_norm")
     blend = scoring.solar_weight * solar + (1 - scoring.solar_weight) * wind
     norms = {"solar_norm": F.when(by_day, norm("solar")).otherwise(0.0), "wind_norm": norm("wind")}
     return (
-        attach(silver, bounds, BOUND_KEYS, lookup_bytes=census.result_bytes)
-        .withColumns(norms)
+        bounded.withColumns(norms)
         .withColumn("rps_hour", F.when(by_day, blend).otherwise(wind))
         .drop(*BOUNDS)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,14 +60,16 @@ def condition_dimension(silver: DataFrame) -> DataFrame:
 def with_unique_key(dimension: DataFrame, key: str) -> DataFrame:
     """Fail the job rather than let two members share a hashed key, unlikely as that is."""
     is_shared = F.count("*").over(Window.partitionBy(key)) > 1
-    complaint = F.format_string(f"two members share the {key} %s", key)
-    return dimension.withColumn(key, F.when(is_shared, F.raise_error(complaint)).otherwise(F.col(key)))
+    failure = F.raise_error(F.format_string(f"two members share the {key} %s", key))
+    return dimension.withColumn(key, F.when(is_shared, failure).otherwise(F.col(key)))
 
 
-def hourly_facts(silver: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
+def hourly_facts(
+    silver: DataFrame, scoring: Scoring = Scoring(), gather_by: Sequence[str] = ()
+) -> DataFrame:
     """Scored readings with their dimension keys as well as the names that the keys stand for."""
     city = F.col("city")
-    return score_hours(silver, scoring).withColumns(
+    return score_hours(silver, scoring, gather_by).withColumns(
         {
             "city_name": city,
             "city_key": keys.city_key(city),
@@ -101,21 +105,19 @@ def daily_measures() -> list[Column]:
 
 def daily_facts(hourly: DataFrame, city: str = "city_name") -> DataFrame:
     """One row per UTC date and value of the ``city`` column, which may be a name or a key."""
-    date = F.col("event_date")
-    calendar = {
-        "date_key": keys.date_key(date),
-        "event_year": F.year(date),
-        "event_month": F.month(date),
-    }
-    return hourly.groupBy(city, date).agg(*daily_measures()).withColumns(calendar)
+    # With the month among the keys, freshly scored rows need no second shuffle.
+    days = hourly.groupBy(city, "event_year", "event_month", "event_date").agg(*daily_measures())
+    return days.withColumn("date_key", keys.date_key(F.col("event_date")))
 
 
-def with_city_names(facts: DataFrame, dim_city: DataFrame) -> DataFrame:
-    return attach(facts, dim_city.select("city_key", "city_name"), ["city_key"])
+def with_city_names(totals: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """For daily or monthly rows. The calendar bounds a city's share of them, so none is hot."""
+    return totals.join(dim_city.select("city_key", "city_name"), "city_key", "left")
 
 
-def with_condition_names(facts: DataFrame, dim_weather_condition: DataFrame) -> DataFrame:
-    return attach(facts, dim_weather_condition, ["weather_key"])
+def with_members(hourly: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Hourly facts with the columns of a stored dimension, of which the first is its key."""
+    return attach(hourly, dimension, dimension.columns[:1])
 
 
 def short_key_collisions(names: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Coverage, gaps, resampling and matching along each city's time axis.
+"""Coverage, gaps, standstills, resampling and matching along each city's time axis.
 
 Readings are folded into clock hours or seconds before any window sees them, so the calendar bounds
 a window's size however often a city reports.
@@ -6,6 +6,8 @@ a window's size however often a city reports.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from gustlake.functions.numeric import member_bits
 
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 
+# The hours without any change from which an instrument is suspected of being stuck.
+STUCK_HOURS = {"temp": 12, "wind_speed": 12, "humidity": 24}
+
 
 def _covered_hours(silver: DataFrame) -> DataFrame:
     """One row per city-day, with its covered UTC hours as a bit set."""
@@ -49,7 +54,8 @@ def gaps(silver: DataFrame) -> DataFrame:
     covered = F.filter(all_day, lambda hour: F.bit_get("hour_bits", hour) == 1)
     days = _covered_hours(silver).withColumn("hours", F.transform(covered, lambda h: midnight + h))
 
-    carried_over = F.lag(F.array_max("hours")).over(Window.partitionBy("city").orderBy("event_date"))
+    in_order = Window.partitionBy("city").orderBy("event_date")
+    carried_over = F.lag(F.array_max("hours")).over(in_order)
     steps = F.arrays_zip(
         F.array_prepend("hours", F.col("carried_over")).alias("previous"),
         F.col("hours").alias("current"),
@@ -68,6 +74,43 @@ def gaps(silver: DataFrame) -> DataFrame:
     )
 
 
+def stuck_runs(readings: DataFrame, min_hours: Mapping[str, int] = STUCK_HOURS) -> DataFrame:
+    """Runs of consecutive clock hours in which all of a city's values of a measure are the same.
+
+    An hour without a value ends a run. One sort of each city's hours serves all measures.
+    """
+    hour, in_order = F.col("hour"), Window.partitionBy("city").orderBy("hour")
+
+    def steady(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).cast("double").alias(name)
+
+    def breaks_off(name: str, step: int) -> Column:
+        is_adjacent = F.lead(hour, step).over(in_order) == hour + step
+        return ~F.col(name).eqNullSafe(F.when(is_adjacent, F.lead(name, step).over(in_order)))
+
+    def run_ending_here(name: str) -> Column:
+        first = F.col(f"{name}_since")
+        run = F.struct(
+            F.lit(name).alias("column_name"),
+            F.timestamp_seconds(first * HOUR_SECONDS).alias("first_hour"),
+            F.timestamp_seconds(hour * HOUR_SECONDS).alias("last_hour"),
+            (hour - first + 1).alias("hour_count"),
+            F.col(name).alias("stuck_value"),
+        )
+        return F.when(F.col(f"{name}_ends") & (hour - first + 1 >= min_hours[name]), run)
+
+    starts = {f"{name}_since": F.when(breaks_off(name, -1), hour) for name in min_hours}
+    ends = {f"{name}_ends": breaks_off(name, 1) for name in min_hours}
+    return (
+        readings.groupBy("city", clock.period_number(F.col("event_ts"), HOUR_SECONDS).alias("hour"))
+        .agg(*map(steady, min_hours))
+        .withColumns(starts | ends)
+        .withColumns({name: F.max(name).over(in_order) for name in starts})
+        .select("city", F.inline(F.array(*map(run_ending_here, min_hours))))
+        .where(F.col("stuck_value").isNotNull())
+    )
+
+
 def _period_ends(readings: DataFrame, measure: str, seconds: int) -> DataFrame:
     """Per city and period, the time in microseconds and the value of its first and last reading."""
     micros = F.unix_micros("event_ts")

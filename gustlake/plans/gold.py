@@ -7,6 +7,8 @@ and tables that do not depend on each other are written at the same time.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from gustlake.functions.keys import city_key
 from gustlake.operators import answers, star
 from gustlake.operators.dedup import keep_latest
-from gustlake.operators.joins import attach
+from gustlake.operators.groups import Groups
 from gustlake.operators.scoring import BOUND_KEYS, Scoring
 from gustlake.operators.selection import Selection
 from gustlake.plans.together import together
@@ -25,14 +27,16 @@ from gustlake.sources.lake import COMPARISON, PLANNED_MONTHS, Gold, GoldState, b
 from gustlake.sources.scratch import materialized
 from gustlake.sources.table import ROWS_PER_FILE, Table
 
+HOURLY, DAILY, BY_CONDITION = "fact_weather_hourly", "fact_weather_daily", "score_by_condition"
 DIMENSIONS = {
     "dim_date": star.date_dimension,
     "dim_city": star.city_dimension,
     "dim_weather_condition": star.condition_dimension,
 }
-HOUR_PROFILES = {
+HOUR_ANSWERS = {
     "solar_hour_by_month": answers.solar_hour_by_month,
     "wind_hour_by_month": answers.wind_hour_by_month,
+    BY_CONDITION: answers.score_by_condition,
 }
 DAY_RANKINGS = {
     "best_days": answers.best_days,
@@ -40,9 +44,12 @@ DAY_RANKINGS = {
     "hottest_days": answers.hottest_days,
     "coldest_days": answers.coldest_days,
 }
-MONTHLY_ANSWERS = (*HOUR_PROFILES, "score_by_condition", *DAY_RANKINGS)
+MONTHLY_ANSWERS = (*HOUR_ANSWERS, *DAY_RANKINGS)
 ANSWERS = (*MONTHLY_ANSWERS, COMPARISON)
 
+# The rows of one calendar month and one share of the cities, which are scored and written together.
+ROWS_PER_SHARE = 500_000
+
 
 @dataclass(frozen=True)
 class GoldOptions:
@@ -80,7 +87,7 @@ def build_gold(
 
     rows, newest = silver.agg(F.count("*"), F.unix_micros(F.max("etl_run_ts"))).first()
     gold.save(GoldState(hourly_buckets=buckets_for(rows, PLANNED_MONTHS)))
-    _Run(gold, options).publish(silver)
+    _FullRun(gold, options, revision=0, rows=rows).publish(silver)
     gold.save(replace(gold.state, read_until=newest))
     return gold
 
@@ -96,12 +103,12 @@ def refresh_gold(silver: DataFrame, location: str, options: GoldOptions = GoldOp
         return build_gold(silver, location, options)
 
     arrived = silver.where(F.col("etl_run_ts") > F.timestamp_micros(F.lit(gold.state.read_until)))
-    months = arrived.groupBy(*BOUND_KEYS).agg(F.max("etl_run_ts").alias("newest"))
-    with materialized(months) as affected:
-        newest = affected.agg(F.unix_micros(F.max("newest"))).first()[0]
+    latest_load = F.unix_micros(F.max("etl_run_ts")).alias("newest")
+    with materialized(arrived.groupBy(*BOUND_KEYS).agg(latest_load)) as affected:
+        newest, months = affected.agg(F.max("newest"), F.collect_set("event_month")).first()
         if newest is not None:
-            stale = attach(silver, affected.drop("newest"), BOUND_KEYS, "inner")
-            _update(stale, gold, options, newest)
+            in_season = silver.where(Selection(months=tuple(months)).condition())
+            _update(Groups.of(affected.drop("newest")).within(in_season), gold, options, newest)
     return gold
 
 
@@ -118,98 +125,131 @@ def _update(silver: DataFrame, gold: Gold, options: GoldOptions, read_until: int
         if scope.isEmpty():
             return
         revision = gold.state.revision + 1
-        _Run(gold, options, revision, scope).publish(silver)
+        _PartialRun(gold, options, revision, scope).publish(silver)
     gold.save(replace(gold.state, revision=revision, read_until=read_until))
 
 
 @dataclass(frozen=True)
-class _Run:
-    """One pass over all tables: it overwrites them, or replaces the city-months in ``scope``."""
+class _Run(ABC):
+    """One pass over all tables. The kinds of run differ in how they store rows."""
 
     gold: Gold
     options: GoldOptions
-    revision: int = 0
-    scope: DataFrame | None = None
+    revision: int
+
+    @abstractmethod
+    def store(self, table: Table, rows: DataFrame) -> None:
+        """Store this run's rows of a fact or an answer."""
+
+    @abstractmethod
+    def stored(self, table: Table) -> DataFrame:
+        """The rows that this run has stored in a table."""
+
+    @abstractmethod
+    def store_members(self, table: Table, members: DataFrame) -> None:
+        """Store the members of a dimension that this run has seen."""
+
+    def store_hours(self, table: Table, silver: DataFrame) -> None:
+        self.store(table, star.hourly_facts(silver, self.options.scoring))
 
     def publish(self, silver: DataFrame) -> None:
-        dimensions = (partial(self._store_dimension, name, silver) for name in DIMENSIONS)
-        together(self.gold.spark, partial(self._store_hours, silver), *dimensions)
-        hourly = self._stored("fact_weather_hourly")
-        together(
-            self.gold.spark, partial(self._store_days, hourly), partial(self._answer_hours, hourly)
-        )
-
-    def _store_dimension(self, name: str, silver: DataFrame) -> None:
-        table, members = self.gold.table(name), DIMENSIONS[name](silver)
-        key = members.columns[0]
-        if self.scope is None:
-            table.overwrite(star.with_unique_key(members, key))
-            return
+        def store_dimension(name: str) -> None:
+            self.store_members(self.gold.table(name), DIMENSIONS[name](silver))
+
+        spark, facts = self.gold.spark, self.gold.table(HOURLY)
+        dimensions = (partial(store_dimension, name) for name in DIMENSIONS)
+        together(spark, partial(self.store_hours, facts, silver), *dimensions)
+        hourly = self.stored(facts)
+        steps = {name: partial(self._answer_from_hours, name, hourly) for name in HOUR_ANSWERS}
+        together(spark, partial(self._publish_days, hourly), *self._asked_for(steps))
+
+    def _publish_days(self, hourly: DataFrame) -> None:
+        facts = self.gold.table(DAILY)
+        days = star.daily_facts(hourly, "city_key")
+        self.store(facts, days.withColumn("revision", F.lit(self.revision)))
+        daily = self.stored(facts)
+        steps = {name: partial(self._rank_days, name, daily) for name in DAY_RANKINGS}
+        together(self.gold.spark, *self._asked_for(steps | {COMPARISON: self._compare}))
+
+    def _asked_for(self, steps: dict[str, Callable[[], None]]) -> list[Callable[[], None]]:
+        return [step for name, step in steps.items() if name in self.options.only_answers]
+
+    def _answer_from_hours(self, name: str, hourly: DataFrame) -> None:
+        if name == BY_CONDITION:
+            hourly = star.with_members(hourly, self.gold.table("dim_weather_condition").read())
+        self.store(self.gold.table(name), self._named(HOUR_ANSWERS[name](hourly, "city_key")))
+
+    def _rank_days(self, name: str, daily: DataFrame) -> None:
+        ranked = DAY_RANKINGS[name](daily, self.options.top_k, "city_key")
+        self.store(self.gold.table(name), self._named(ranked))
 
-        def extended(stored: DataFrame) -> DataFrame:
-            both = stored.withColumn("is_new", F.lit(False)).unionByName(
-                members.withColumn("is_new", F.lit(True))
-            )
-            newest = [column for column in ("position_ts", "is_new") if column in both.columns]
-            return star.with_unique_key(keep_latest(both, table.order, newest), key)
+    def _compare(self) -> None:
+        """The snapshot takes all stored days, whichever this run has stored."""
+        daily = self.gold.table(DAILY).read()
+        date = self.options.compare_date or daily.agg(F.max("event_date")).first()[0]
+        if date is not None:
+            comparison = answers.day_vs_last_year(daily, date, "city_key")
+            self.gold.write_snapshot(self._named(comparison), date)
 
-        table.merge(members, extended)
+    def _named(self, answer: DataFrame) -> DataFrame:
+        return star.with_city_names(answer, self.gold.table("dim_city").read())
 
-    def _store_hours(self, silver: DataFrame) -> None:
-        self._store("fact_weather_hourly", star.hourly_facts(silver, self.options.scoring))
 
-    def _answer_hours(self, hourly: DataFrame) -> None:
-        named = self._with_city_names(hourly)
+@dataclass(frozen=True)
+class _FullRun(_Run):
+    """Overwrites the tables from that many silver ``rows``."""
 
-        def by_condition() -> DataFrame:
-            conditions = self.gold.table("dim_weather_condition").read()
-            return answers.score_by_condition(star.with_condition_names(named, conditions))
+    rows: int
 
-        profiles = {name: partial(answer, named) for name, answer in HOUR_PROFILES.items()}
-        together(self.gold.spark, *self._answer_steps(profiles | {"score_by_condition": by_condition}))
+    def store(self, table: Table, rows: DataFrame) -> None:
+        table.overwrite(rows)
 
-    def _store_days(self, hourly: DataFrame) -> None:
-        daily = star.daily_facts(hourly, "city_key").withColumn("revision", F.lit(self.revision))
-        self._store("fact_weather_daily", daily)
-        named = self._with_city_names(self._stored("fact_weather_daily"))
-        rankings = {
-            name: partial(rank, named, self.options.top_k) for name, rank in DAY_RANKINGS.items()
-        }
-        together(self.gold.spark, self._compare, *self._answer_steps(rankings))
+    def stored(self, table: Table) -> DataFrame:
+        return table.read()
 
-    def _compare(self) -> None:
-        """The snapshot takes all stored days, whatever this run's scope."""
-        if COMPARISON not in self.options.only_answers:
-            return
-        daily = self.gold.table("fact_weather_daily").read()
-        date = self.options.compare_date or daily.agg(F.max("event_date")).first()[0]
-        if date is not None:
-            comparison = answers.day_vs_last_year(self._with_city_names(daily), date)
-            self.gold.write_snapshot(comparison, date)
+    def store_members(self, table: Table, members: DataFrame) -> None:
+        table.overwrite(star.with_unique_key(members, members.columns[0]))
 
-    def _answer_steps(self, plans: dict[str, Callable[[], DataFrame]]) -> list[Callable[[], None]]:
-        def answer(name: str) -> None:
-            self._store(name, plans[name]())
+    def store_hours(self, table: Table, silver: DataFrame) -> None:
+        write_hourly_facts(table, silver, self.rows, self.options.scoring)
 
-        return [partial(answer, name) for name in plans if name in self.options.only_answers]
 
-    def _with_city_names(self, facts: DataFrame) -> DataFrame:
-        return star.with_city_names(facts, self.gold.table("dim_city").read())
+@dataclass(frozen=True)
+class _PartialRun(_Run):
+    """Replaces the city-months in ``scope`` and leaves all others as they are."""
 
-    def _scope_in(self, table: Table) -> DataFrame:
-        return self.scope.select(table.order[0], *table.folders)
+    scope: DataFrame
 
-    def _store(self, name: str, rows: DataFrame) -> None:
-        table = self.gold.table(name)
-        if self.scope is None:
-            table.overwrite(rows)
-        else:
-            table.replace(rows, self._scope_in(table))
-
-    def _stored(self, name: str) -> DataFrame:
-        """The rows that this run has written to a table."""
-        table = self.gold.table(name)
-        if self.scope is None:
-            return table.read()
+    def store(self, table: Table, rows: DataFrame) -> None:
+        table.replace(rows, self._scope_in(table))
+
+    def stored(self, table: Table) -> DataFrame:
         scope = self._scope_in(table)
         return table.read_near(scope).join(scope, scope.columns, "left_semi")
+
+    def store_members(self, table: Table, members: DataFrame) -> None:
+        def extended(stored: DataFrame) -> DataFrame:
+            both = stored.withColumn("is_new", F.lit(False)).unionByName(
+                members.withColumn("is_new", F.lit(True))
+            )
+            newest = [column for column in ("position_ts", "is_new") if column in both.columns]
+            return star.with_unique_key(keep_latest(both, table.order, newest), members.columns[0])
+
+        table.merge(members, extended)
+
+    def _scope_in(self, table: Table) -> DataFrame:
+        return self.scope.select(table.order[0], *table.folders)
+
+
+def write_hourly_facts(
+    table: Table, silver: DataFrame, rows: int, scoring: Scoring = Scoring()
+) -> None:
+    """Score about that many silver rows and make them the whole hourly fact, in one shuffle.
+
+    Shuffled by calendar month and share of the cities, a task has all the rows that its cities'
+    bounds need, and they belong in only a few folders.
+    """
+    shares = max(1, math.ceil(rows / 12 / ROWS_PER_SHARE))
+    shared_out = silver.withColumn("share", table.city_share(city_key(F.col("city")), shares))
+    facts = star.hourly_facts(shared_out, scoring, gather_by=("event_month", "share"))
+    table.overwrite(facts, gathered=scoring.accuracy is None)

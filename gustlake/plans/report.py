@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gustlake.operators import reports
 from gustlake.plans.gold import MONTHLY_ANSWERS
 from gustlake.plans.together import together
+from gustlake.schemas import CITY_MONTH
 from gustlake.sources.lake import Gold
 from gustlake.sources.table import Table
 
@@ -41,13 +42,13 @@ def build_reports(
         "solar_monthly_mean": reports.solar_monthly_mean(solar),
         "wind_hour_profile": reports.wind_hour_profile(wind),
         "wind_monthly_mean": reports.wind_monthly_mean(wind),
-        "peak_hours": reports.peak_hours(solar, wind),
+        "peak_hours": reports.peak_hours(solar.unionByName(wind, allowMissingColumns=True)),
         "score_delta_monthly": reports.score_delta_monthly(answers["score_by_condition"]),
         "best_worst_summary": reports.best_worst_summary(
             answers["best_days"], answers["worst_days"]
         ),
         "record_temperature_days": reports.record_temperature_days(hot, cold),
-        "monthly_temperature_extremes": reports.monthly_temperature_extremes(hot, cold),
+        "monthly_temperature_extremes": reports.monthly_temperature_extremes(hot.unionByName(cold)),
     }
 
 
@@ -62,6 +63,25 @@ def write_reports(
     return tables
 
 
+def export_by_city(spark: SparkSession, gold: str, cities: Sequence[str], location: str) -> None:
+    """Copy the cities' monthly answers to ``<answer>/city_name=/year=/month=`` folders.
+
+    This serves notebooks and other tools that pick a city-month by its path. Cities that were
+    exported before stay.
+    """
+    if not cities:
+        raise ValueError("name the cities to export; each gets a folder per answer and month")
+
+    def export(name: str, answer: DataFrame) -> None:
+        order = Gold(spark, gold).table(name).order
+        filed = answer.repartition(*CITY_MONTH).sortWithinPartitions(*CITY_MONTH, *order)
+        writer = filed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{location}/{name}", "overwrite", [*CITY_MONTH], "snappy")
+
+    answers = _read_answers(Gold(spark, gold), cities)
+    together(spark, *(partial(export, name, answer) for name, answer in answers.items()))
+
+
 def _read_answers(gold: Gold, cities: Sequence[str]) -> dict[str, DataFrame]:
     missing = [name for name in MONTHLY_ANSWERS if not gold.table(name).exists()]
     if missing:

@@ -12,10 +12,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from gustlake.plans.gold import GoldOptions, build_gold, refresh_gold
-from gustlake.plans.silver import LoadReport, Mode, load_silver, parse_date
+from gustlake.plans.silver import LoadReport, Mode, load_silver, parse_date, rebuild_silver
 from gustlake.sources.api_files import sync_dates
 from gustlake.sources.bronze import CityChoice
-from gustlake.sources.lake import Lake, SilverLayout, silver_table
+from gustlake.sources.lake import Lake, silver_table
 from gustlake.sources.upload_files import ingest_dates
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ def run_day(
     update_gold = refresh_gold if incremental else build_gold
 
     def silver_stage() -> LoadReport:
-        return load_silver(spark, Mode.DAY, lake.bronze, lake.silver, CityChoice(cities), [run_date])
+        everyone = CityChoice(cities)
+        return load_silver(spark, Mode.DAY, lake.bronze, lake.silver, everyone, [run_date])
 
     def gold_stage() -> None:
         silver = silver_table(spark, lake.silver).read()
@@ -74,7 +75,7 @@ def load_everything(spark: SparkSession, mode: Mode, lake: Lake, cities: DataFra
 def rebuild_lake(
     spark: SparkSession, lake: Lake, cities: DataFrame, options: GoldOptions = GoldOptions()
 ) -> list[LoadReport]:
-    """Make silver and gold from bronze alone. API readings come last, so they beat uploads."""
-    reports = [load_everything(spark, mode, lake, cities) for mode in (Mode.HISTORY, Mode.DAY)]
-    build_gold(silver_table(spark, lake.silver, SilverLayout()).read(), lake.gold, options)
+    """Make silver and gold from bronze alone, in place of whatever they held."""
+    reports = rebuild_silver(spark, lake.bronze, lake.silver, cities)
+    build_gold(silver_table(spark, lake.silver).read(), lake.gold, options)
     return reports

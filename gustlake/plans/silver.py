@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.operators.dedup import keep_latest
-from gustlake.operators.enrich import enrich
-from gustlake.operators.quality import API_PRECEDENCE
-from gustlake.operators.records import flatten_uploads
+from gustlake.operators.enrich import with_utc_date
+from gustlake.operators.records import (
+    API_PRECEDENCE,
+    API_SOURCE,
+    UPLOAD_PRECEDENCE,
+    UPLOAD_SOURCE,
+    flatten_uploads,
+)
 from gustlake.schemas import MEASURED, SILVER_KEY
 from gustlake.sources.api_files import read_api_files
 from gustlake.sources.bronze import CityChoice
@@ -26,7 +31,6 @@ from gustlake.sources.upload_files import read_upload_files
 
 log = logging.getLogger(__name__)
 
-UPLOAD_PRECEDENCE = ("ingest_date", "file_id", "file_name", "position")
 CITY_DAY = ("city", "event_year", "event_month", "event_day")
 
 
@@ -87,15 +91,8 @@ def load_silver(
     if not dates:
         raise ValueError(f"{mode} needs {'a date' if mode is Mode.DAY else 'an ingest date'}")
     days = [parse_date(date) for date in dates]
-    if mode is Mode.DAY:
-        readings, precedence = read_api_files(spark, bronze, cities, days), API_PRECEDENCE
-    else:
-        uploads = read_upload_files(spark, bronze, cities, days)
-        readings = flatten_uploads(uploads, ["city", "ingest_date", "file_id", "file_name"])
-        precedence = UPLOAD_PRECEDENCE
-
-    with materialized(_screen(readings, precedence, cities.configured)) as screened:
-        report = _count(screened, mode)
+    with materialized(_screen(spark, mode, bronze, cities, days)) as screened:
+        report = _count(screened, mode, dt.datetime.now(dt.UTC))
         table = silver_table(spark, silver, layout or SilverLayout.for_rows(report.rows_kept))
         accepted = screened.where("is_accepted")
         store_readings(table, accepted, report.loaded_at, whole_days=mode is Mode.HISTORY)
@@ -103,30 +100,60 @@ def load_silver(
     return report
 
 
-def _screen(readings: DataFrame, precedence: Sequence[str], configured: DataFrame) -> DataFrame:
+def rebuild_silver(
+    spark: SparkSession, bronze: str, silver: str, cities: DataFrame
+) -> list[LoadReport]:
+    """Make silver hold what bronze holds and nothing else. API readings beat uploaded ones."""
+    sources = {Mode.HISTORY: UPLOAD_SOURCE, Mode.DAY: API_SOURCE}
+    feeds = (_screen(spark, mode, bronze, CityChoice(cities), None) for mode in sources)
+    with materialized(DataFrame.unionByName(*feeds)) as screened:
+        now = dt.datetime.now(dt.UTC)
+        parts = {mode: screened.where(F.col("src_system") == tag) for mode, tag in sources.items()}
+        reports = [_count(part, mode, now) for mode, part in parts.items()]
+        uploaded, synced = (part.where("is_accepted") for part in parts.values())
+        readings = synced.unionByName(uploaded.join(synced, [*SILVER_KEY], "left_anti"))
+        layout = SilverLayout.for_rows(sum(report.rows_kept for report in reports))
+        silver_table(spark, silver, layout).overwrite(_stamped(readings, now))
+    log.info("%s; %s", *reports)
+    return reports
+
+
+def _screen(
+    spark: SparkSession, mode: Mode, bronze: str, cities: CityChoice, days: list[dt.date] | None
+) -> DataFrame:
     """The winning version of each reading, how often it came, and whether silver takes it."""
+    if mode is Mode.DAY:
+        readings, precedence = read_api_files(spark, bronze, cities, days), API_PRECEDENCE
+    else:
+        uploads = read_upload_files(spark, bronze, cities, days)
+        readings = flatten_uploads(uploads, ["city", "ingest_date", "file_id", "file_name"])
+        precedence = UPLOAD_PRECEDENCE
     versions = readings.select(*SILVER_KEY, *MEASURED, *precedence)
     winners = keep_latest(versions, SILVER_KEY, precedence, deliveries=F.count("*"))
-    known = configured.select("city", F.lit(True).alias("is_known"))
+    known = cities.configured.select("city", F.lit(True).alias("is_known"))
     is_accepted = F.col("is_known").isNotNull() & F.col("event_ts").isNotNull()
     screened = winners.join(known, "city", "left").withColumn("is_accepted", is_accepted)
     return screened.drop("is_known", *precedence)
 
 
-def _count(screened: DataFrame, mode: Mode) -> LoadReport:
+def _count(screened: DataFrame, mode: Mode, loaded_at: dt.datetime) -> LoadReport:
     counts = screened.agg(
         F.sum("deliveries"),
         F.sum(F.when(~F.col("is_accepted"), F.col("deliveries"))),
         F.count_if("is_accepted"),
     ).first()
-    return LoadReport(mode, dt.datetime.now(dt.UTC), *(count or 0 for count in counts))
+    return LoadReport(mode, loaded_at, *(count or 0 for count in counts))
+
+
+def _stamped(readings: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    return with_utc_date(readings).withColumn("etl_run_ts", F.lit(loaded_at))
 
 
 def store_readings(
     table: Table, readings: DataFrame, loaded_at: dt.datetime, whole_days: bool = False
 ) -> None:
-    """Enrich and stamp distinct readings, and let them replace their keys or their city-days."""
-    rows = enrich(readings).withColumn("etl_run_ts", F.lit(loaded_at))
+    """Stamp distinct readings, and let them replace their keys or their city-days in silver."""
+    rows = _stamped(readings, loaded_at)
     scope = rows.select(*CITY_DAY).distinct() if whole_days else rows.select(*CITY_DAY, "event_ts")
     table.replace(rows, scope)
 
@@ -135,7 +162,7 @@ def adopt_silver(observations: DataFrame, silver: str, layout: SilverLayout | No
     """Start a silver table from one in another layout. Only its measured columns are needed."""
     layout = layout or SilverLayout.for_rows(observations.count())
     table = silver_table(observations.sparkSession, silver, layout)
-    table.overwrite(enrich(observations))
+    table.overwrite(with_utc_date(observations))
     return table
 
 

@@ -12,7 +12,7 @@ from gustlake.models.clusters import cluster_profiles
 from gustlake.models.conditions import classify_conditions
 from gustlake.models.forecast import forecast_scores
 from gustlake.models.weibull import fit_weibull
-from gustlake.operators import siting, sketches
+from gustlake.operators import siting, sketches, yields
 from gustlake.operators.scoring import score_hours
 from gustlake.queries.gold import DAILY_SCORES
 from gustlake.queries.stages import daily_rows, hourly_rows, silver_rows
@@ -67,6 +67,21 @@ def weighted_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return siting.weighted_hour_profile(hourly_rows(spark, data_dir))
 
 
+def wind_turbine_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capacity factor and yearly energy of a 3 MW turbine, per city and year."""
+    return yields.turbine_yield(silver_rows(spark, data_dir))
+
+
+def solar_irradiation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sun's daily energy per square metre, from latitude, season and cloud, per city-month."""
+    return yields.solar_irradiation(silver_rows(spark, data_dir))
+
+
+def storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of storage with which each city's sun and wind would have met a steady demand."""
+    return yields.storage_need(daily_rows(spark, data_dir))
+
+
 def bounds_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of wind power per city and month; answer all-time percentiles from those."""
     path = new_folder(spark, "wind-summaries")

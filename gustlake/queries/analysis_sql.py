@@ -72,6 +72,54 @@ SELECT city_name, local_hour, count(*) AS row_count, count(DISTINCT event_date)
 FROM ({HOURLY_ROWS}) GROUP BY ALL
 """
 
+WIND_TURBINE_YIELD = f"""
+WITH at_hub AS (
+    SELECT city, event_year, event_date, wind_speed * pow(10, 1 / 7) AS speed,
+        speed * if(temp BETWEEN -90 AND 60 AND pressure BETWEEN 800 AND 1100,
+            cbrt(air_density / 1.225e0), 1) AS standard_speed
+    FROM ({SILVER_ROWS}) WHERE wind_speed BETWEEN 0 AND 115),
+days AS (
+    SELECT city, event_year, event_date, avg(speed) AS day_speed,
+        avg(CASE WHEN speed >= 25 OR standard_speed < 3 THEN 0 WHEN standard_speed > 12 THEN 1
+            ELSE (pow(standard_speed, 3) - 27) / (1728 - 27) END) AS day_load
+    FROM at_hub GROUP BY ALL)
+SELECT city, event_year AS year, count(*) AS obs_days, avg(day_speed) AS hub_speed_mean,
+    avg(day_load) AS capacity_factor, 3 * 8766 * capacity_factor AS annual_mwh
+FROM days GROUP BY 1, 2
+"""
+
+SOLAR_IRRADIATION = f"""
+WITH days AS (
+    SELECT city, event_year, event_month, radians(avg(lat)) AS phi, avg(clouds_pct) AS clouds,
+        2 * pi() * dayofyear(event_date) / 365 AS season, 0.409e0 * sin(season - 1.39e0) AS delta,
+        acos(greatest(-1, least(1, -tan(phi) * tan(delta)))) AS omega
+    FROM ({SILVER_ROWS})
+    WHERE is_daylight = 1 AND abs(lat) <= 90 AND clouds_pct BETWEEN 0 AND 100
+    GROUP BY city, event_year, event_month, event_date)
+SELECT city, event_year AS year, event_month AS month, count(*) AS obs_days,
+    avg(24 * omega / pi()) AS day_length_hours,
+    avg((0.75e0 - clouds / 200) * 24 / pi() * 1.367e0 * (1 + 0.033e0 * cos(season))
+        * (omega * sin(phi) * sin(delta) + cos(phi) * cos(delta) * sin(omega))) AS kwh_per_m2_day
+FROM days GROUP BY ALL
+"""
+
+STORAGE_NEED = f"""
+WITH supplied AS (
+    SELECT *, 0.8e0 * avg(rps_day) OVER (PARTITION BY city_name) AS demand
+    FROM ({FACT_WEATHER_DAILY})),
+drawn AS (
+    SELECT *, sum(demand - rps_day) OVER (PARTITION BY city_name ORDER BY event_date) AS taken
+    FROM supplied),
+levels AS (
+    SELECT *, taken - least(0, min(taken) OVER (PARTITION BY city_name ORDER BY event_date)) AS lack
+    FROM drawn)
+SELECT city_name, count(*) AS day_count, max(demand) AS daily_demand,
+    if(daily_demand >= 1e-6, max(lack) / daily_demand, NULL) AS storage_days,
+    first(event_date ORDER BY round(lack, 9) DESC, event_date) FILTER (round(lack, 9) > 0)
+        AS emptiest_date
+FROM levels GROUP BY city_name
+"""
+
 TEMPERATURE_SPIKE_CLIPPING = f"""
 WITH RECURSIVE passes AS (
     SELECT city, event_year AS year, event_month AS month, count(*) AS value_count, 0 AS rounds,

@@ -12,7 +12,7 @@ from gustlake.operators.records import UPLOAD_SOURCE, flatten_api, flatten_uploa
 from gustlake.queries.stages import new_lake
 from gustlake.sources.api_files import DELIVERY, land_api_readings, read_api_files
 from gustlake.sources.bronze import CityChoice
-from gustlake.sources.inputs import read_table
+from gustlake.sources.inputs import read_table, spread
 
 
 def _api_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def api_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every uploaded JSON document as a flat, typed reading."""
-    records = flatten_uploads(read_table(spark, data_dir, "history_uploads"), ["file_id", "city"])
+    uploads = spread(read_table(spark, data_dir, "history_uploads"))
+    records = flatten_uploads(uploads, ["file_id", "city"])
     return records.select(*dict.fromkeys(["file_id", "position", *records.columns]))
 
 
@@ -35,7 +36,7 @@ def load_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     api = _api_deliveries(spark, data_dir).withColumnRenamed("sync_date", "load_date")
     uploads = read_table(spark, data_dir, "history_uploads")
     uploads = uploads.withColumnRenamed("ingest_date", "load_date")
-    uploaded = flatten_uploads(uploads, ["city", "load_date"])
+    uploaded = flatten_uploads(spread(uploads), ["city", "load_date"])
     return quality.load_counts(
         api.unionByName(uploaded, allowMissingColumns=True),
         uploads.withColumn("src_system", F.lit(UPLOAD_SOURCE)),

@@ -87,7 +87,8 @@ IS_ACCEPTED = "(event_ts IS NOT NULL AND city IN (SELECT city FROM cities))"
 
 LOAD_QUALITY_COUNTS = f"""
 WITH delivered AS (
-    SELECT src_system, city, sync_date AS load_date, event_ts, true AS is_row FROM ({API_DELIVERIES})
+    SELECT src_system, city, sync_date AS load_date, event_ts, true AS is_row
+    FROM ({API_DELIVERIES})
     UNION ALL SELECT src_system, city, ingest_date, event_ts, true FROM ({UPLOAD_DELIVERIES})
     UNION ALL SELECT 'manual', city, ingest_date, NULL, false FROM history_uploads),
 counted AS (

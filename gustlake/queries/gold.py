@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustlake.functions.keys import city_key
 from gustlake.operators import answers, scoring, star
+from gustlake.operators.enrich import with_finite_measures, with_utc_date
+from gustlake.operators.quality import control_totals
 from gustlake.operators.selection import Selection
-from gustlake.plans.gold import GoldOptions, build_gold, refresh_gold
+from gustlake.plans.gold import GoldOptions, build_gold, refresh_gold, write_hourly_facts
 from gustlake.plans.schedule import rebuild_lake, run_day
 from gustlake.plans.together import together
 from gustlake.queries.stages import (
     daily_rows,
     hourly_rows,
     lake_with,
+    new_gold,
     new_lake,
     silver_rows,
     stored_in_gold,
@@ -79,12 +82,13 @@ def daily_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension of the UTC dates that have observations."""
-    return stored_in_gold("dim_date", star.date_dimension(silver_rows(spark, data_dir)))
+    dates = star.date_dimension(with_utc_date(read_table(spark, data_dir, "observations")))
+    return stored_in_gold("dim_date", dates)
 
 
 def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension of cities, each with a stable key and its latest position."""
-    cities = star.city_dimension(silver_rows(spark, data_dir))
+    cities = star.city_dimension(with_finite_measures(read_table(spark, data_dir, "observations")))
     return stored_in_gold("dim_city", cities).select(*DIM_CITY)
 
 
@@ -104,26 +108,32 @@ def short_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact, stored with keys and read back with the dimensions' names."""
-    fact, cities, conditions = together(
+    silver, facts = silver_rows(spark, data_dir), new_gold(spark).table("fact_weather_hourly")
+    _, cities, conditions = together(
         spark,
-        lambda: stored_in_gold("fact_weather_hourly", hourly_rows(spark, data_dir)),
-        partial(dim_city, spark, data_dir),
-        partial(dim_weather_condition, spark, data_dir),
+        lambda: write_hourly_facts(facts, silver, silver.count()),
+        lambda: stored_in_gold("dim_city", star.city_dimension(silver)),
+        lambda: stored_in_gold("dim_weather_condition", star.condition_dimension(silver)),
     )
     keys = ("date_key", "city_key", "weather_key", "weather_main", "weather_desc")
     calendar = ("event_date", "event_year", "event_month")
-    named = star.with_condition_names(star.with_city_names(fact, cities), conditions)
+    named = star.with_members(star.with_members(facts.read(), cities), conditions)
     return named.select("city_name", "event_ts", *keys, *calendar, *HOURLY_MEASURES)
 
 
 def fact_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact, stored with its city key and read back with the city's name."""
+    silver = silver_rows(spark, data_dir)
 
     def store_fact() -> DataFrame:
-        daily = star.daily_facts(hourly_rows(spark, data_dir), "city_key")
-        return stored_in_gold("fact_weather_daily", daily.withColumn("revision", F.lit(0)))
+        daily = star.daily_facts(star.hourly_facts(silver))
+        added = {"city_key": city_key(F.col("city_name")), "revision": F.lit(0)}
+        return stored_in_gold("fact_weather_daily", daily.withColumns(added))
 
-    named = star.with_city_names(*together(spark, store_fact, partial(dim_city, spark, data_dir)))
+    def store_cities() -> DataFrame:
+        return stored_in_gold("dim_city", star.city_dimension(silver))
+
+    named = star.with_city_names(*together(spark, store_fact, store_cities))
     return named.select(*CITY_DAY, "date_key", "event_year", "event_month", *DAILY_MEASURES)
 
 
@@ -180,7 +190,7 @@ def day_vs_last_year(
     spark: SparkSession, data_dir: str, compare_date: dt.date | None = COMPARE_DATE
 ) -> DataFrame:
     """The stored snapshot of one date against a year earlier; for None, of the latest date."""
-    silver, gold = silver_rows(spark, data_dir), Gold(spark, new_lake(spark).gold)
+    silver, gold = silver_rows(spark, data_dir), new_gold(spark)
     date = compare_date or silver.agg(F.max("event_date")).first()[0]
     if date is not None:
         gold.write_snapshot(answers.day_vs_last_year(_days_of_months(silver, [date]), date), date)
@@ -191,22 +201,13 @@ def comparison_snapshots(
     spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = SNAPSHOT_DATES
 ) -> DataFrame:
     """The snapshot table after a run for each date. A repeated date replaces its own snapshot."""
-    gold = Gold(spark, new_lake(spark).gold)
+    gold = new_gold(spark)
     with materialized(_days_of_months(silver_rows(spark, data_dir), dates)) as daily:
         for date in dates:
             gold.write_snapshot(answers.day_vs_last_year(daily, date), date)
     return gold.table(COMPARISON).read().withColumn("date", F.col("date").cast("string"))
 
 
-def control_totals(label: str, measured: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
-    """One row per named table, with its row count and the sum of its measure."""
-    totals = (
-        rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count"), F.sum(measure))
-        for name, (rows, measure) in measured.items()
-    )
-    return reduce(DataFrame.union, totals).toDF(label, "row_count", "measure_sum")
-
-
 def gold_build(spark: SparkSession, data_dir: str, options: GoldOptions = OPTIONS) -> DataFrame:
     """Run the gold job, and return a row count and a control sum of each stored table."""
     gold = build_gold(silver_rows(spark, data_dir), new_lake(spark).gold, options)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustlake.operators.messages import usable_messages
+from gustlake.operators.messages import as_messages, usable_messages
+from gustlake.operators.records import API_PRECEDENCE, flatten_api
 from gustlake.operators.reports import stack
 from gustlake.operators.scoring import exact_bounds
 from gustlake.operators.sketches import feed_health
@@ -137,7 +138,8 @@ def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each city was polled without a pause of over ten minutes."""
-    return sessions.read_poll_sessions(spark, _consume(spark, data_dir, sessions.keep_poll_sessions))
+    location = _consume(spark, data_dir, sessions.keep_poll_sessions)
+    return sessions.read_poll_sessions(spark, location)
 
 
 def stream_wind_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +160,9 @@ def stream_api_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's daily volume, distinct cities and readings, and delivery delay."""
     return feed_health(usable_messages(read_table(spark, data_dir, "weather_messages")))
+
+
+def api_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each successful API call once, as the message that a poller would have sent for it."""
+    readings = flatten_api(read_table(spark, data_dir, "api_readings"), ["city", *API_PRECEDENCE])
+    return as_messages(readings).distinct()

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.operators import answers, reports
+from gustlake.operators.enrich import with_finite_measures, with_utc_date
+from gustlake.operators.quality import control_totals
 from gustlake.plans.gold import MONTHLY_ANSWERS, GoldOptions, build_gold
 from gustlake.plans.report import build_reports, write_reports
-from gustlake.queries.gold import control_totals
 from gustlake.queries.stages import daily_rows, hourly_rows, new_lake, silver_rows, stored_in_gold
+from gustlake.sources.inputs import read_table
 from gustlake.sources.scratch import new_folder
 
 COMPARED_CITIES = ("Zelvarra", "Orquivel")
@@ -42,11 +44,8 @@ def _wind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city-day's extremes, which need no scoring."""
-    silver = silver_rows(spark, data_dir).withColumnRenamed("city", "city_name")
-    return silver.groupBy(*answers.city_month(), F.col("event_date").alias("date")).agg(
-        F.max("temp").alias("max_temp"), F.min("temp").alias("min_temp")
-    )
+    stored = with_finite_measures(read_table(spark, data_dir, "observations"))
+    return answers.daily_temperatures(with_utc_date(stored).withColumnRenamed("city", "city_name"))
 
 
 def solar_month_pivot(
@@ -90,9 +89,7 @@ def wind_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local hour at which each city's solar potential and wind power peak."""
-    hourly = hourly_rows(spark, data_dir)
-    solar, wind = answers.solar_hour_by_month(hourly), answers.wind_hour_by_month(hourly)
-    return reports.peak_hours(solar, wind)
+    return reports.peak_hours(answers.sun_and_wind_by_hour(hourly_rows(spark, data_dir)))
 
 
 def score_delta_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +105,13 @@ def best_worst_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_temperature_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hottest and the five coldest city-days of all."""
-    days = _daily_temperatures(spark, data_dir)
+    days = _daily_temperatures(spark, data_dir).dropna(subset=["max_temp", "min_temp"])
     return reports.record_temperature_days(days, days)
 
 
 def monthly_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and lowest temperature of each city and month."""
-    days = _daily_temperatures(spark, data_dir)
-    return reports.monthly_temperature_extremes(days, days)
+    return reports.monthly_temperature_extremes(_daily_temperatures(spark, data_dir))
 
 
 def report_build(spark: SparkSession, data_dir: str) -> DataFrame:

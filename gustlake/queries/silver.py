@@ -118,6 +118,11 @@ def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.gaps(_dated_rows(spark, data_dir))
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a city's temperature, wind speed or humidity did not move at all."""
+    return timeline.stuck_runs(_finite_rows(spark, data_dir))
+
+
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperature on every full hour, bridging gaps of up to six hours."""
     return timeline.hourly_grid(_finite_rows(spark, data_dir))

@@ -142,6 +142,21 @@ FROM (SELECT *, date_trunc('hour', event_ts) + to_hours(unnest(range(1, 7))) AS
 WHERE hour_ts < next_ts AND next_ts <= event_ts + INTERVAL 6 HOUR
 """
 
+STUCK_SENSOR_RUNS = f"""
+WITH steady AS (
+    SELECT city, column_name, date_trunc('hour', event_ts) AS hour_ts, min(value) AS stuck_value
+    FROM (SELECT city, event_ts, unnest(['temp', 'wind_speed', 'humidity']) AS column_name,
+            unnest([temp, wind_speed, humidity]) AS value
+        FROM ({STORED_READINGS}))
+    GROUP BY ALL HAVING min(value) = max(value))
+SELECT city, column_name, min(hour_ts) AS first_hour, max(hour_ts) AS last_hour,
+    count(*) AS hour_count, stuck_value
+FROM (SELECT *, hour_ts - to_hours(row_number()
+    OVER (PARTITION BY city, column_name, stuck_value ORDER BY hour_ts)) AS run FROM steady)
+GROUP BY city, column_name, stuck_value, run
+HAVING count(*) >= if(column_name = 'humidity', 24, 12)
+"""
+
 
 def _column_profile(name: str) -> str:
     usable = finite(name) if SILVER[name] == "double" else name

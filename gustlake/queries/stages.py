@@ -34,6 +34,10 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake.under(new_folder(spark, "lake"))
 
 
+def new_gold(spark: SparkSession) -> Gold:
+    return Gold(spark, new_lake(spark).gold)
+
+
 def lake_with(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     """A new lake that holds the named input tables: feeds as bronze, observations as silver."""
     lake = new_lake(spark)
@@ -53,6 +57,6 @@ def lake_with(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
 
 def stored_in_gold(name: str, rows: DataFrame) -> DataFrame:
     """Write the rows as that table of a new gold location, and read them back."""
-    table = Gold(rows.sparkSession, new_lake(rows.sparkSession).gold).table(name)
+    table = new_gold(rows.sparkSession).table(name)
     table.overwrite(rows)
     return table.read()

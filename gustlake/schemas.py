@@ -13,6 +13,22 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+CITIES: Schema = {
+    "city": "string",
+    "lat": "double",
+    "lon": "double",
+    "api_stream": "string",
+    "upload_prefix": "string",
+}
+
+UPLOADS: Schema = {
+    "file_id": "bigint",
+    "city": "string",
+    "ingest_date": "date",
+    "file_name": "string",
+    "body": "string",
+}
+
 API_READINGS: Schema = {
     "record_id": "bigint",
     "city": "string",
@@ -123,6 +139,8 @@ MEASURED = (
     "src_system",
 )
 
+OBSERVATIONS: Schema = {name: SILVER[name] for name in (*SILVER_KEY, *MEASURED, "etl_run_ts")}
+
 YEAR_MONTH: Schema = {"year": "int", "month": "int"}
 DIM_DATE: Schema = {"date_key": "int", "date": "date", **YEAR_MONTH, "day": "int"}
 DIM_CITY: Schema = {"city_key": "bigint", "city_name": "string", "lat": "double", "lon": "double"}

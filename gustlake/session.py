@@ -9,6 +9,13 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a busy city's side of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Opening a file takes longer than writing a small folder, so keep small writes parallel too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Two months of day folders are listed sooner than a job could be started to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    # A gold run or a stream batch has more generated classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Unlike the default encoding, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column operation makes plans slow to build.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -19,6 +20,8 @@ from gustlake.sources import files
 from gustlake.sources.bronze import API_FOLDER, SHARED_FOLDER, CityChoice
 
 REQUIRED_COLUMNS = ("dt", "timezone", "main", "wind", "clouds")
+PARQUET = "*.parquet"
+FEW_FILES = 200
 DELIVERY = ("record_id", "city", "sync_date", "extracted_at")
 
 
@@ -58,28 +61,34 @@ def read_api_files(
 
 
 def _files_by_schema(spark: SparkSession, folders: Sequence[str]) -> list[list[str]]:
-    """Executors read the footers; only the file names come back, which a scan lists anyway."""
+    """Executors read the footers, unless there are few. Only names come back, for the scans."""
     if not folders:
         return []
 
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs, parquet
 
+        def shape_of(uri: str) -> bytes:
+            store, path = fs.FileSystem.from_uri(uri)
+            fields = parquet.read_schema(path, filesystem=store)
+            return hashlib.sha256(str(pa.struct(fields)).encode()).digest()
+
         for batch in batches:
-            located = map(fs.FileSystem.from_uri, batch["arrow_uri"].to_pylist())
-            found = (parquet.read_schema(path, filesystem=store) for store, path in located)
-            shapes = [str([(field.name, str(field.type)) for field in shape]) for shape in found]
-            yield pa.record_batch({"uri": batch["uri"], "shape": pa.array(shapes, pa.string())})
+            shapes = pa.array(map(shape_of, batch["arrow_uri"].to_pylist()), pa.binary())
+            yield pa.record_batch({"uri": batch["uri"], "shape": shapes})
 
     uri = F.col("_metadata.file_path")
-    listing = (
-        spark.read.load([*map(files.literal, folders)], "binaryFile", pathGlobFilter="*.parquet")
-        .select(uri.alias("uri"), paths.arrow_uri(uri).alias("arrow_uri"))
-        .mapInArrow(fingerprints, "uri string, shape string")
-    )
+    found = spark.read.load([*map(files.literal, folders)], "binaryFile", pathGlobFilter=PARQUET)
+    listing = found.select(uri.alias("uri"), paths.arrow_uri(uri).alias("arrow_uri"))
+    first = listing.limit(FEW_FILES + 1).toArrow()
+    if first.num_rows <= FEW_FILES:
+        shaped = fingerprints(first.to_batches())
+    else:
+        shaped = listing.mapInArrow(fingerprints, "uri string, shape binary").toArrow().to_batches()
     groups = defaultdict(list)
-    for file_uri, shape in listing.select("uri", F.md5("shape")).collect():
-        groups[shape].append(unquote(file_uri))
+    for batch in shaped:
+        for file in batch.to_pylist():
+            groups[file["shape"]].append(unquote(file["uri"]))
     return list(groups.values())
 
 

@@ -7,9 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.schemas import Schema, ddl
+from gustlake.schemas import CITIES, MESSAGE_LOG, OBSERVATIONS, UPLOADS, Schema, ddl
 from gustlake.sources import files
 
+# The API readings are not among these: their columns are whatever the provider sent.
+DECLARED = {
+    "cities": CITIES,
+    "history_uploads": UPLOADS,
+    "weather_messages": MESSAGE_LOG,
+    "observations": OBSERVATIONS,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -17,7 +25,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(files.literal(table_path(data_dir, name)))
+    reader = spark.read.schema(ddl(DECLARED[name])) if name in DECLARED else spark.read
+    return reader.parquet(files.literal(table_path(data_dir, name)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits for them. Worth it before parsing."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_tree(spark: SparkSession, path: str, plain_folders: bool = False) -> DataFrame:

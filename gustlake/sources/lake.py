@@ -13,8 +13,9 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gustlake import schemas
+from gustlake.operators.enrich import enrich
 from gustlake.sources.files import Logbook
-from gustlake.sources.table import ROWS_PER_FILE, Table
+from gustlake.sources.table import ROWS_PER_FILE, Derivation, Table
 
 PLANNED_MONTHS = 36
 PLANNED_DAYS = 1096
@@ -23,9 +24,11 @@ ROWS_PER_BUCKET_FOLDER = 50_000_000
 SILVER_ROWS_PER_FILE = 5_000_000
 
 FACT_FOLDERS = ("event_year", "event_month")
+DAY_FOLDERS = (*FACT_FOLDERS, "event_day")
 ANSWER_FOLDERS = ("year", "month")
 BY_HOUR = ("city_name", "local_hour")
 BY_DATE = ("city_name", "date")
+BY_CONDITION = ("city_name", "weather_main")
 COMPARISON = "day_vs_last_year"
 
 # Schema, folders and order of each gold table. position_ts lets a partial run tell which of two
@@ -42,7 +45,7 @@ GOLD_TABLES = {
     ),
     "solar_hour_by_month": (schemas.SOLAR_HOUR_BY_MONTH, ANSWER_FOLDERS, BY_HOUR),
     "wind_hour_by_month": (schemas.WIND_HOUR_BY_MONTH, ANSWER_FOLDERS, BY_HOUR),
-    "score_by_condition": (schemas.SCORE_BY_CONDITION, ANSWER_FOLDERS, ("city_name", "weather_main")),
+    "score_by_condition": (schemas.SCORE_BY_CONDITION, ANSWER_FOLDERS, BY_CONDITION),
     "best_days": (schemas.RANKED_DAYS, ANSWER_FOLDERS, BY_DATE),
     "worst_days": (schemas.RANKED_DAYS, ANSWER_FOLDERS, BY_DATE),
     "hottest_days": (schemas.RANKED_DAYS, ANSWER_FOLDERS, BY_DATE),
@@ -94,10 +97,11 @@ def silver_table(spark: SparkSession, location: str, create: SilverLayout | None
         spark,
         f"{location}/observations",
         schemas.SILVER,
-        (*FACT_FOLDERS, "event_day") if layout.by_day else FACT_FOLDERS,
+        DAY_FOLDERS if layout.by_day else FACT_FOLDERS,
         schemas.SILVER_KEY,
         layout.buckets,
         SILVER_ROWS_PER_FILE,
+        Derivation((*schemas.OBSERVATIONS, *DAY_FOLDERS), enrich),
     )
 
 

@@ -9,6 +9,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,14 @@ class UnfinishedWrite(RuntimeError):
     """A merge into the table is running or was stopped, so folders may be missing."""
 
 
+@dataclass(frozen=True)
+class Derivation:
+    """How a table's columns follow from the ``given`` ones, which include those of its folders."""
+
+    given: tuple[str, ...]
+    complete: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Table:
     """Where and how a table is stored.
@@ -36,7 +45,8 @@ class Table:
     ``folders`` are integer or date columns without nulls. ``order`` starts with the city column:
     files are sorted by it, so a reader of one city skips the pages of the others without a folder
     per city. With ``buckets`` above 1 each folder is also split by a hash of that column, and a
-    change to a few cities rewrites only their buckets.
+    change to a few cities rewrites only their buckets. With a ``derivation``, writers supply and
+    shuffle only its given columns.
     """
 
     spark: SparkSession
@@ -46,6 +56,7 @@ class Table:
     order: tuple[str, ...] = ()
     buckets: int = 1
     rows_per_file: int = ROWS_PER_FILE
+    derivation: Derivation | None = None
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -66,10 +77,18 @@ class Table:
         """The rows of the folders that the probe's rows belong in. No other folder is listed."""
         return self._own_columns(self._scan(self._stored_folders(probe)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
+    def city_share(self, city: Column, at_least: int) -> Column:
+        """The number of a city's share among at least so many, none of which spans two buckets."""
+        shares = math.ceil(at_least / self.buckets) * self.buckets
+        return F.pmod(F.xxhash64(city), shares).cast("int")
+
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Make the rows the table's whole content.
+
+        They are shuffled by folder, unless ``gathered`` says that each task holds few folders.
+        """
         self.recover()
-        self._write(rows, "static")
+        self._write(rows, "static", gathered)
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put the rows in place of the stored rows that equal a scope row in all its columns.
@@ -79,7 +98,7 @@ class Table:
 
         def combine(stored: DataFrame) -> DataFrame:
             untouched = stored.join(scope, scope.columns, "left_anti")
-            return untouched.unionByName(self._own_columns(rows))
+            return untouched.unionByName(self._given_columns(rows))
 
         self.merge(scope, combine)
 
@@ -87,7 +106,7 @@ class Table:
         """Rewrite the folders that the probe's rows belong in as ``combine`` of their content."""
         self.recover()
         touched = self._stored_folders(probe)
-        merged = self._own_columns(combine(self._own_columns(self._scan(touched))))
+        merged = self._given_columns(combine(self._given_columns(self._scan(touched))))
         if not touched:
             self._write(merged, "dynamic")
             return
@@ -127,8 +146,11 @@ class Table:
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema)
 
+    def _given_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(self.derivation.given if self.derivation else self.schema))
+
     def _bucket(self, city: Column) -> Column:
-        return F.pmod(F.xxhash64(city), self.buckets).cast("int")
+        return self.city_share(city, self.buckets)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if self.buckets == 1:
@@ -158,9 +180,13 @@ class Table:
         paths = [files.literal(f"{self.path}/{name}") for name in folders]
         return reader.option("basePath", self.path).parquet(*paths)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers a small folder into one file and splits a large one over many tasks.
-        filed = self._with_bucket(self._own_columns(rows)).hint("rebalance", *self._levels)
+    def _write(self, rows: DataFrame, overwrite_mode: str, gathered: bool = False) -> None:
+        if self._levels and not gathered:
+            # This gathers a small folder into one file and splits a large one over many tasks.
+            rows = self._with_bucket(rows).hint("rebalance", *self._levels)
+        if self.derivation:
+            rows = self.derivation.complete(self._given_columns(rows))
+        filed = self._with_bucket(self._own_columns(rows))
         if self.order:
             filed = filed.sortWithinPartitions(*self._levels, *self.order)
         filed.write.options(

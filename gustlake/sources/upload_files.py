@@ -49,21 +49,21 @@ def land_uploads(uploads: DataFrame, bronze: str) -> int:
     return named.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def _day_folders(spark: SparkSession, bronze: str, prefixes: str, date: str) -> list[str]:
-    pattern = f"{files.literal(bronze)}/{UPLOAD_FOLDER}/{prefixes}/ingest_date={date}"
+def _day_folders(spark: SparkSession, bronze: str, owners: str, date: dt.date | None) -> list[str]:
+    pattern = f"{files.literal(bronze)}/{UPLOAD_FOLDER}/{owners}/ingest_date={date or '*'}"
     return files.matching(spark, pattern)
 
 
 def ingest_dates(spark: SparkSession, bronze: str) -> list[dt.date]:
     """The dates that have a folder."""
-    folders = _day_folders(spark, bronze, "*", "*")
+    folders = _day_folders(spark, bronze, "*", None)
     return sorted({dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})
 
 
 def read_upload_files(
-    spark: SparkSession, bronze: str, cities: CityChoice, dates: Sequence[dt.date]
+    spark: SparkSession, bronze: str, cities: CityChoice, dates: Sequence[dt.date] | None = None
 ) -> DataFrame:
-    """One row per file of those dates: ``city``, ``ingest_date``, ``file_id``, name and body.
+    """One row per file of those dates, or of all: its city, date, ``file_id``, name and body.
 
     Each file is read whole and parsed by itself later, so no schema is inferred across files and
     a broken one harms no other. The city is null if it is not configured. In a city's own folder
@@ -72,15 +72,16 @@ def read_upload_files(
     prefixes = cities.folder_pattern("upload_prefix")
     folders = [
         files.literal(folder)
-        for date in dict.fromkeys(dates)
-        for folder in _day_folders(spark, bronze, prefixes, date.isoformat())
+        for date in ([None] if dates is None else dict.fromkeys(dates))
+        for folder in _day_folders(spark, bronze, prefixes, date)
     ]
     uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    is_shared = paths.folder(uri, 2) == SHARED_FOLDER
+    prefix = paths.folder(uri, 2)
+    is_shared = prefix == SHARED_FOLDER
     numbers = F.split(name, "[_.]")
     uploaded_at = F.unix_micros("_metadata.file_modification_time")
     # No folder name has a slash, so an owner named by its key is never taken for a folder.
-    owner = F.when(is_shared, F.concat(F.lit("/"), F.get(numbers, 1))).otherwise(paths.folder(uri, 2))
+    owner = F.when(is_shared, F.concat(F.lit("/"), F.get(numbers, 1))).otherwise(prefix)
     file_id = F.when(is_shared, F.get(numbers, 0).try_cast("bigint")).otherwise(uploaded_at)
     documents = spark.read.text(folders, wholetext=True, pathGlobFilter="*.json").select(
         owner.alias("owner"),

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.operators.dedup import keep_latest
-from gustlake.operators.enrich import enrich
-from gustlake.operators.quality import API_PRECEDENCE
-from gustlake.operators.records import flatten_api
+from gustlake.operators.enrich import with_precipitation, with_utc_date, with_wind_power
+from gustlake.operators.records import API_PRECEDENCE, flatten_api
 from gustlake.schemas import API_READINGS, SILVER_KEY, Schema
 from gustlake.sources.inputs import stream_parquet
 from gustlake.sources.table import Table
@@ -80,4 +79,5 @@ def keep_api_daily_weather(
 
     nested = stream_parquet(spark, api_files, API_READINGS, files_per_batch)
     dated = flatten_api(nested, ["city", *API_PRECEDENCE]).where(F.col("event_ts").isNotNull())
-    return merge_batches(enrich(dated).select(*VERSION), location, summarise, merge, trigger_seconds)
+    versions = with_wind_power(with_precipitation(with_utc_date(dated))).select(*VERSION)
+    return merge_batches(versions, location, summarise, merge, trigger_seconds)

@@ -33,7 +33,8 @@ def _parsed(spark: SparkSession, source: MessageSource, location: str) -> DataFr
     """The parsed stream, marked with the number of this start of the consumer."""
     checkpoint = checkpoint_of(location)
     run_number = files.Logbook(spark, f"{checkpoint}/starts").append({})
-    return parse_messages(source.open(spark, checkpoint)).withColumn("run_number", F.lit(run_number))
+    messages = parse_messages(source.open(spark, checkpoint))
+    return messages.withColumn("run_number", F.lit(run_number))
 
 
 def archive_messages(

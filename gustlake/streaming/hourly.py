@@ -60,8 +60,7 @@ def _dated(hours: DataFrame) -> DataFrame:
     return hours.withColumn("event_date", clock.utc_date(F.col("hour_start")))
 
 
-def _messages_by_hour(spark: SparkSession, source: MessageSource, location: str) -> DataFrame:
-    messages = usable_messages(source.open(spark, sinks.checkpoint_of(location)))
+def _with_hour(messages: DataFrame) -> DataFrame:
     return messages.withColumn("hour_start", clock.hour_start(F.col("event_ts")))
 
 
@@ -70,7 +69,7 @@ def _totals_table(spark: SparkSession, location: str) -> Table:
 
 
 def _summarise(messages: DataFrame) -> DataFrame:
-    return _dated(messages.groupBy(*CITY_HOUR).agg(*_totals()))
+    return _dated(_with_hour(messages).groupBy(*CITY_HOUR).agg(*_totals()))
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
@@ -92,8 +91,7 @@ def keep_hourly_summary(
 ) -> StreamingQuery:
     """Keep every hour's figures current. A message counts in its own hour however late it is."""
     fold = partial(sinks.fold_into, _totals_table(spark, location), CITY_HOUR, _add_up)
-    messages = _messages_by_hour(spark, source, location)
-    return sinks.merge_batches(messages, location, _summarise, fold, trigger_seconds)
+    return sinks.merge_messages(spark, source, location, _summarise, fold, trigger_seconds)
 
 
 def read_hourly_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -138,7 +136,8 @@ def publish_final_hours(
 
     Only open hours are held in state. Both outputs are folders of one sink and commit together.
     """
-    messages = _messages_by_hour(spark, source, location).withColumn("reason", cutoff.reason())
+    log = source.open(spark, sinks.checkpoint_of(location))
+    messages = _with_hour(usable_messages(log)).withColumn("reason", cutoff.reason())
     totals = (
         messages.where(F.col("reason").isNull())
         .withWatermark("event_ts", f"{cutoff.watermark_delay} seconds")

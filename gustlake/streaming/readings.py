@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.functions import clock
 from gustlake.operators.dedup import keep_latest
-from gustlake.operators.messages import as_readings, usable_messages
+from gustlake.operators.messages import as_readings
 from gustlake.plans.silver import store_readings
 from gustlake.schemas import PAYLOAD, SILVER_KEY, Schema
 from gustlake.sources.live import MessageSource
 from gustlake.sources.scratch import materialized
 from gustlake.sources.table import Table
-from gustlake.streaming.sinks import BATCH_ID, DAILY, checkpoint_of, fold_into, merge_batches
+from gustlake.streaming.sinks import BATCH_ID, DAILY, fold_into, merge_messages
 
 # Of a reading's messages the latest poll wins.
 PRECEDENCE = ("ts", "message_id")
@@ -48,9 +48,8 @@ def keep_distinct_readings(
     spark: SparkSession, source: MessageSource, location: str, trigger_seconds: int | None = DAILY
 ) -> StreamingQuery:
     """Collapse repeated polls and redeliveries into one counted row per city and time."""
-    messages = usable_messages(source.open(spark, checkpoint_of(location)))
     fold = partial(fold_into, readings_table(spark, location), SILVER_KEY, _collapse)
-    return merge_batches(messages, location, _distinct_readings, fold, trigger_seconds)
+    return merge_messages(spark, source, location, _distinct_readings, fold, trigger_seconds)
 
 
 def keep_latest_conditions(
@@ -65,8 +64,7 @@ def keep_latest_conditions(
     def merge(fresh: DataFrame, _batch_id: int) -> None:
         table.merge(fresh, lambda stored: newest(stored.unionByName(fresh)))
 
-    messages = usable_messages(source.open(spark, checkpoint_of(location)))
-    return merge_batches(messages, location, newest, merge, trigger_seconds)
+    return merge_messages(spark, source, location, newest, merge, trigger_seconds)
 
 
 def feed_silver(
@@ -90,5 +88,4 @@ def feed_silver(
         with materialized(as_readings(changed.join(cities, "city", "left_semi"))) as winners:
             store_readings(silver, winners, dt.datetime.now(dt.UTC))
 
-    messages = usable_messages(source.open(spark, checkpoint_of(location)))
-    return merge_batches(messages, location, _distinct_readings, merge, trigger_seconds)
+    return merge_messages(spark, source, location, _distinct_readings, merge, trigger_seconds)

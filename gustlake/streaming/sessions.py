@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.functions import clock
-from gustlake.operators.messages import usable_messages
 from gustlake.schemas import Schema
 from gustlake.sources.live import MessageSource
 from gustlake.sources.table import Table
-from gustlake.streaming.sinks import BATCH_ID, DAILY, checkpoint_of, fold_into, merge_batches
+from gustlake.streaming.sinks import BATCH_ID, DAILY, fold_into, merge_messages
 
 # Five polling intervals of two minutes.
 LONGEST_PAUSE_SECONDS = 600
@@ -75,9 +74,8 @@ def keep_poll_sessions(
     spark: SparkSession, source: MessageSource, location: str, trigger_seconds: int | None = DAILY
 ) -> StreamingQuery:
     """Extend, join and add sessions as messages arrive."""
-    messages = usable_messages(source.open(spark, checkpoint_of(location)))
     fold = partial(fold_into, _pieces_table(spark, location), CITY_DAY, _join_pieces)
-    return merge_batches(messages, location, _pieces, fold, trigger_seconds)
+    return merge_messages(spark, source, location, _pieces, fold, trigger_seconds)
 
 
 def read_poll_sessions(spark: SparkSession, location: str) -> DataFrame:

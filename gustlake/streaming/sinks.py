@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gustlake.operators.messages import usable_messages
 from gustlake.schemas import Schema, ddl
 from gustlake.sources import files
+from gustlake.sources.inputs import spread
+from gustlake.sources.live import MessageSource
 from gustlake.sources.scratch import materialized
 from gustlake.sources.table import Table
 
@@ -67,6 +70,23 @@ def merge_batches(
     return _start(rows.writeStream.foreachBatch(on_batch), location, trigger_seconds)
 
 
+def merge_messages(
+    spark: SparkSession,
+    source: MessageSource,
+    location: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, int], None],
+    trigger_seconds: int | None,
+) -> StreamingQuery:
+    """:func:`merge_batches` for the usable messages of the live feed, parsed on all cores."""
+
+    def summary(log: DataFrame) -> DataFrame:
+        return summarise(usable_messages(spread(log)))
+
+    log = source.open(spark, checkpoint_of(location))
+    return merge_batches(log, location, summary, merge, trigger_seconds)
+
+
 def fold_into(
     table: Table,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gustlake.operators import answers, reports, star, timeline
 from gustlake.operators.joins import attach
-from gustlake.operators.percentiles import exact_percentiles
+from gustlake.operators.percentiles import Percentiles
 from gustlake.operators.ranking import with_weight_ahead
 from gustlake.operators.scoring import Scoring, score_hours
 from gustlake.operators.selection import Selection
@@ -21,9 +21,10 @@ from tests.building import at, city, observation, silver_frame, write_tables
 from tests.comparing import assert_rows
 
 
-@pytest.mark.parametrize("group_rows", [10**6, 100, 0])
-def test_percentiles_are_exact_for_any_group_size(spark, configure, group_rows):
+@pytest.mark.parametrize(("group_rows", "slots"), [(10**6, 10**5), (100, 10**5), (0, 100)])
+def test_percentiles_are_exact_for_any_group_size(spark, configure, monkeypatch, group_rows, slots):
     configure(GROUP_ROWS, group_rows)
+    monkeypatch.setattr("gustlake.operators.percentiles.SLOTS_PER_RANGE", slots)
     chance = random.Random(1)
     groups = {
         "spread": [chance.gauss(0, 50) for _ in range(3000)],
@@ -31,6 +32,7 @@ def test_percentiles_are_exact_for_any_group_size(spark, configure, group_rows):
         "extreme": [chance.choice([-1, 1]) * 10.0 ** chance.randint(-320, 308) for _ in range(500)],
         "mostly calm": [0.0] * 400 + [-0.0] * 50 + [chance.random() for _ in range(30)],
         "sixty": [float(n) for n in range(60)],
+        "hundred": [float(n) for n in range(100)],
         "lone": [7.0, None],
         "blank": [None] * 150,
     }
@@ -41,16 +43,23 @@ def test_percentiles_are_exact_for_any_group_size(spark, configure, group_rows):
         known = sorted(value for value in values if value is not None)
         return known[-(-len(known) * percent // 100) - 1] if known else None
 
-    found = exact_percentiles(frame, ["name"], ["x", "y"], [5, 50, 95]).collect()
-    assert sorted(map(tuple, found)) == sorted(
-        (name, *(percentile(values, percent) for percent in (5, 50, 95)), None, None, None)
+    percents = (5, 7, 50, 95)
+    wanted = Percentiles(["name"], {"x": "x", "y": "y"}, percents)
+    expected = {
+        name: (*(percentile(values, percent) for percent in percents), *[None] * len(percents))
         for name, values in groups.items()
-    )
+    }
+    per_group = sorted(map(tuple, wanted.per_group(frame).collect()))
+    assert per_group == sorted((name, *found) for name, found in expected.items())
+    per_row = Counter(map(tuple, wanted.per_row(frame).collect()))
+    assert per_row == Counter((*row, *expected[row[0]]) for row in rows)
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_the_split_join_equals_a_plain_join(spark, configure, monkeypatch, how):
+@pytest.mark.parametrize("group_rows", [1, 1000])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_the_split_join_equals_a_plain_join(spark, configure, monkeypatch, how, group_rows):
     configure(BROADCAST_BYTES, 0)
+    configure(GROUP_ROWS, group_rows)
     monkeypatch.setattr("gustlake.operators.joins.BUSY_KEYS", 3)
     names = ["busy"] * 50 + ["unknown"] * 40 + [None] * 30 + ["a", "a", "b", "c"]
     rows = spark.createDataFrame(list(enumerate(names)), "id int, name string")

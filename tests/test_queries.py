@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import inspect
 from importlib import import_module
 
 import pytest
 
 from gustlake.queries import gold, gold_sql, live, live_sql
+from gustlake.queries.catalog import CATALOG, Query
 from gustlake.session import BROADCAST_BYTES, GROUP_ROWS
 from tests.comparing import assert_matches_sql
 
-AREAS = ("bronze", "silver", "gold", "reports", "analysis", "live")
 OPEN_COLUMNS = ("city_key", "weather_key", "file_count")
 PARTLY_STATED = {
     gold.dim_city: gold_sql.DIM_CITY_WITHOUT_KEYS,
@@ -21,26 +20,19 @@ PARTLY_STATED = {
 }
 
 
-def _queries() -> dict:
-    found = {}
-    for area in AREAS:
-        module = import_module(f"gustlake.queries.{area}")
-        statements = import_module(f"gustlake.queries.{area}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            is_own = query.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and "data_dir" in inspect.signature(query).parameters:
-                found[name] = query, getattr(statements, name.upper(), PARTLY_STATED.get(query))
-    return found
+def statement_of(query: Query) -> str | None:
+    statements = import_module(f"{query.__module__}_sql")
+    return getattr(statements, query.__name__.upper(), PARTLY_STATED.get(query))
 
 
-QUERIES = _queries()
-STATED = [name for name, (_, sql) in QUERIES.items() if sql]
+STATED = [name for name, query in CATALOG.items() if statement_of(query)]
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    query, sql = QUERIES[name]
+    query = CATALOG[name]
     result = query(spark, data_dir)
-    assert_matches_sql(result.drop(*OPEN_COLUMNS) if query in PARTLY_STATED else result, sql, data_dir)
+    stated = result.drop(*OPEN_COLUMNS) if query in PARTLY_STATED else result
+    assert_matches_sql(stated, statement_of(query), data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -54,12 +46,12 @@ def test_awkward_rows_in_a_zone_with_half_hour_clock_changes(spark, configure, a
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", CATALOG)
 def test_empty_tables(spark, empty_dir, name):
     if name in STATED:
         check(spark, name, empty_dir)
     else:
-        assert QUERIES[name][0](spark, empty_dir).collect() == []
+        assert CATALOG[name](spark, empty_dir).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -73,7 +65,8 @@ def test_plans_for_data_too_large_to_broadcast_or_sort(spark, configure, awkward
 
 
 @pytest.mark.parametrize(
-    "name", ["api_records", "history_records", "fact_weather_daily", "stream_archive", "site_ranking"]
+    "name",
+    ["api_records", "history_records", "fact_weather_daily", "stream_archive", "site_ranking"],
 )
 def test_without_ansi_mode_or_adaptive_execution(spark, configure, awkward_dir, name):
     configure("spark.sql.ansi.enabled", False)
