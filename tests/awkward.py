@@ -36,16 +36,17 @@ def _observations(chance: random.Random) -> list[dict]:
         return chance.choice(odd) if chance.random() < 0.15 else usual
 
     def reading(name: str, when: dt.datetime) -> dict:
+        temp, speed = round(chance.gauss(12, 3), 1), round(chance.weibullvariate(5, 2), 1)
         return observation(
             name,
             when,
             timezone_off=sometimes(0, -39600, 19800, 43200, 2**31 - 1, -(2**31)),
             lat=sometimes(chance.random(), None, nan),
             lon=sometimes(chance.random(), None, -inf),
-            temp=sometimes(round(chance.gauss(12, 3), 1), None, nan, inf, -273.15, 0.0, -0.0, 290.0),
+            temp=sometimes(temp, None, nan, inf, -273.15, 0.0, -0.0, 290.0),
             humidity=sometimes(chance.randrange(101), None, 20, 80, 255),
             pressure=sometimes(chance.randrange(980, 1030), None, 0, -5, 2**31 - 1),
-            wind_speed=sometimes(round(chance.weibullvariate(5, 2), 1), None, nan, inf, -9999.0, 2.5),
+            wind_speed=sometimes(speed, None, nan, inf, -9999.0, 2.5),
             wind_deg=sometimes(chance.randrange(361), None, 345, 360, 15, 999, -1),
             clouds_pct=sometimes(chance.randrange(101), None, 0, 19, 20, 100, 113),
             rain_1h=sometimes(0.0, 1.5, nan),
@@ -72,7 +73,7 @@ def _observations(chance: random.Random) -> list[dict]:
         observation("Ancient", "1969-12-31T23:59:59.999999"),
         observation("Ancient", "1970-01-01T00:00:00.000001", temp=17.0),
         observation("Orquivel", "2022-02-01T00:00", etl_run_ts=at("2025-10-24")),
-        observation("Newcomer", "2025-11-05T10:00", weather_main="Hail", etl_run_ts=at("2025-11-06")),
+        observation("Newcomer", "2025-11-05T10", weather_main="Hail", etl_run_ts=at("2025-11-06")),
     ]
 
 
@@ -152,10 +153,12 @@ def _messages(chance: random.Random) -> list[dict]:
         for minutes in chance.sample(range(0, 240, 2), 45):
             poll = at(first_poll) + dt.timedelta(minutes=minutes)
             reading = poll.replace(minute=poll.minute // 10 * 10)
-            sent = message(len(rows), "Zelvarra", reading, ts=epoch(poll) * 1000, temp_c=minutes / 7)
+            polled = dict(ts=epoch(poll) * 1000, temp_c=minutes / 7)
+            sent = message(len(rows), "Zelvarra", reading, **polled)
             delay = dt.timedelta(hours=chance.choice([0, 0, 0, 0, 2, 50]))
             rows.append(sent | {"received_at": poll + delay})
-    rows += [message(len(rows) + n, "Orquivel", day) for n, day in enumerate(["2025-10-19", "2025-10-26"])]
+    for day in ("2025-10-19", "2025-10-26"):
+        rows.append(message(len(rows), "Orquivel", day))
     chance.shuffle(rows)
     return rows
 

@@ -93,7 +93,8 @@ def record(when: str | dt.datetime, temp: object = 20.0, **changes) -> dict:
 
 
 def api_reading(record_id: int, name: str, when: str, temp: float = 20.0, **changes) -> dict:
-    delivery = dict(record_id=record_id, city=name, sync_date=at(when).date(), extracted_at=at(when))
+    called = at(when)
+    delivery = dict(record_id=record_id, city=name, sync_date=called.date(), extracted_at=called)
     return delivery | record(when, temp) | changes
 
 
@@ -111,7 +112,11 @@ def payload(name: str | None, when: str | dt.datetime, **changes) -> str:
 
 
 def message(
-    message_id: int, name: str | None, when: str | dt.datetime, received: str | None = None, **changes
+    message_id: int,
+    name: str | None,
+    when: str | dt.datetime,
+    received: str | None = None,
+    **changes,
 ) -> dict:
     text = payload(name, when, **changes)
     return dict(message_id=message_id, received_at=at(received or when), payload=text)

@@ -63,5 +63,5 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    """The Parquet files below a folder. Spark never reuses a name, so equal sets mean no rewrite."""
+    """The Parquet files below a folder. No name is reused, so equal sets mean no rewrite."""
     return set(Path(folder).rglob("*.parquet"))

@@ -10,6 +10,9 @@ from tests import awkward, building
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The tests run many plans over few rows, so the optimizing compiler would never pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,7 @@ def spark():
         session_builder("gustlake-tests", shuffle_partitions=8)
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -30,6 +30,9 @@ def test_adopt_run_a_day_and_report(spark, run, tmp_path, tiny_dir, capsys):
     pivot = spark.read.parquet(f"{tmp_path}/reports/solar_month_pivot")
     assert_matches_sql(pivot, reports_sql.SOLAR_MONTH_PIVOT, tiny_dir)
 
+    run("export {gold} --output {out}/export --cities Orquivel")
+    assert (tmp_path / "export/best_days/city_name=Orquivel").is_dir()
+
     run("daily {bronze} {silver} {gold} {cities} --date 2025-10-23 --incremental --retry-seconds 0")
     comparison = Gold(spark, f"{tmp_path}/gold").table(COMPARISON).read()
     assert_matches_sql(comparison, gold_sql.DAILY_RUN, tiny_dir)
@@ -68,6 +71,13 @@ def test_live_jobs(spark, run, tmp_path):
     assert not api_days.daily_weather_table(spark, f"{tmp_path}/days").read().isEmpty()
 
 
+def test_a_query_is_run_by_its_name(spark, run, tmp_path, tiny_dir, capsys):
+    run("query dim_date --data {data} --output {out}/dates")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/dates"), gold_sql.DIM_DATE, tiny_dir)
+    run("query wind_rose --data {data} --rows 1")
+    assert "sector" in capsys.readouterr().out
+
+
 def test_the_consumer_wakes_once_a_day_by_default():
     arguments = build_parser().parse_args("consume archive --log in --output out".split())
     assert arguments.trigger_seconds == 86_400

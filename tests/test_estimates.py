@@ -110,7 +110,8 @@ def test_approximate_daily_scores(spark, data_dir):
 
     def score(row: dict, direction: int) -> float:
         def norm(name: str) -> float:
-            value, (low, high) = row[RAW[name]], limits[row["city"], row["event_month"], name, direction]
+            value = row[RAW[name]]
+            low, high = limits[row["city"], row["event_month"], name, direction]
             is_known = value is not None and high - low >= 1e-9
             return min(max((value - low) / (high - low), 0), 1) if is_known else 0
 
@@ -123,7 +124,8 @@ def test_approximate_daily_scores(spark, data_dir):
         rows = days[day.city_name, day.event_date]
         assert day.hours_observed == len(rows)
         assert (day.solar_idx_day is None) == (not any(row["is_daylight"] for row in rows))
-        assert_between(day.rps_day, *(sum(score(r, way) for r in rows) / len(rows) for way in (1, -1)))
+        extremes = (sum(score(row, way) for row in rows) / len(rows) for way in (1, -1))
+        assert_between(day.rps_day, *extremes)
 
 
 def test_percentiles_from_monthly_summaries(spark, data_dir):
@@ -139,7 +141,8 @@ def test_percentiles_from_monthly_summaries(spark, data_dir):
 
 
 def test_feed_health(spark, data_dir):
-    days = grouped(f"SELECT *, received_at::DATE AS date FROM ({USABLE_MESSAGES})", data_dir, "date")
+    dated = f"SELECT *, received_at::DATE AS date FROM ({USABLE_MESSAGES})"
+    days = grouped(dated, data_dir, "date")
     found = live.feed_health_approx(spark, data_dir).collect()
     assert len(found) == len(days)
     for day in found:

@@ -15,13 +15,15 @@ from tests.building import payload
 
 
 def apply(spark, function, schema: str, rows: list) -> list:
-    frame = spark.createDataFrame([row if isinstance(row, tuple) else (row,) for row in rows], schema)
+    tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+    frame = spark.createDataFrame(tuples, schema)
     return [row[0] for row in frame.select(function(*map(F.col, frame.columns))).collect()]
 
 
 def test_only_decimal_text_is_a_number(spark):
     texts = ["21.5", " -3 ", "1e3", ".5", "72F", "1d", "0x1p3", "NaN", "Infinity", "true", "", None]
-    assert apply(spark, numeric.parse_number, "text string", texts) == [21.5, -3, 1000, 0.5] + [None] * 8
+    numbers = apply(spark, numeric.parse_number, "text string", texts)
+    assert numbers == [21.5, -3, 1000, 0.5] + [None] * 8
 
 
 def test_unit_scale_is_always_between_zero_and_one(spark):
@@ -40,7 +42,8 @@ def test_unit_scale_is_always_between_zero_and_one(spark):
 
 def test_percent_change_needs_a_baseline(spark):
     rows = [(0.75, 0.5), (0.5, 0.0), (0.5, 9e-7), (0.5, None)]
-    assert apply(spark, numeric.percent_change, "a double, b double", rows) == [50, None, None, None]
+    changes = apply(spark, numeric.percent_change, "a double, b double", rows)
+    assert changes == [50, None, None, None]
 
 
 def test_a_limit_belongs_to_the_higher_bin(spark):
@@ -98,7 +101,8 @@ def test_json_is_whole_exactly_when_a_strict_parser_says_so(spark):
     # Made-up damage: every cut of a message, and every single character dropped or doubled.
     text = payload("Peña", "2025-10-23T12:00", temp_c="n/a", extra=[1, {"a": None}])
     damaged = [text[:cut] for cut in range(len(text) + 1)]
-    damaged += [text[:cut] + text[cut + step :] for cut in range(1, len(text) + 1) for step in (1, -1)]
+    for step in (1, -1):
+        damaged += [text[:cut] + text[cut + step :] for cut in range(1, len(text) + 1)]
     damaged += [text.replace('"', "'"), text + text, text + ',"more":1', text + ',"is_whole":true}']
 
     def is_valid(candidate: str) -> bool:

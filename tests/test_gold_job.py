@@ -11,7 +11,7 @@ import pytest
 from gustlake.operators.selection import Selection
 from gustlake.plans import schedule
 from gustlake.plans.gold import GoldOptions, build_gold, refresh_gold
-from gustlake.plans.report import build_reports
+from gustlake.plans.report import build_reports, export_by_city
 from gustlake.plans.silver import adopt_silver
 from gustlake.sources.api_files import land_api_readings
 from gustlake.sources.lake import COMPARISON, GOLD_TABLES, Gold, Lake, silver_table
@@ -133,6 +133,17 @@ def test_reports_follow_the_city_list(spark, built):
         build_reports(spark, built.location, ["Nowhere"])
 
 
+def test_an_export_has_a_folder_per_city_month_and_keeps_earlier_cities(spark, built, tmp_path):
+    for name in "ABA":
+        export_by_city(spark, built.location, [name], str(tmp_path))
+    answer = built.table("best_days").read()
+    assert_rows(spark.read.parquet(f"{tmp_path}/best_days").select(*answer.columns), answer)
+    month = pq.read_table(tmp_path / "wind_hour_by_month/city_name=B/year=2024/month=9")
+    assert month["local_hour"].to_pylist() == [3, 9, 15]
+    with pytest.raises(ValueError, match="name the cities"):
+        export_by_city(spark, built.location, [], str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("failures", "expected_calls"),
     [(1, ["load_silver"] * 2 + ["build_gold"] * 2), (2, ["load_silver"] * 2)],
@@ -140,7 +151,8 @@ def test_reports_follow_the_city_list(spark, built):
 def test_the_daily_run_retries_a_stage_once(spark, tmp_path, monkeypatch, failures, expected_calls):
     lake, calls = Lake.under(str(tmp_path)), []
     adopt_silver(frame(spark, "observations", history()), lake.silver)
-    land_api_readings(frame(spark, "api_readings", [api_reading(1, "A", "2025-10-04")]), lake.bronze)
+    synced = frame(spark, "api_readings", [api_reading(1, "A", "2025-10-04")])
+    land_api_readings(synced, lake.bronze)
 
     def fail_after_the_work(name: str) -> None:
         stage = getattr(schedule, name)

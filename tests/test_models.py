@@ -59,7 +59,7 @@ def test_weibull_fits_against_bisection(spark):
         "astronomic": [10.0**power for power in range(-150, 150, 10)],
     }
     left_out = {"stuck": [3.3] * 50, "few": [*usual[:29], 0.0, -1.0, None, float("nan")]}
-    expected = [(name, len(speeds), *weibull_by_bisection(speeds)) for name, speeds in fitted.items()]
+    expected = [(name, len(fitted[name]), *weibull_by_bisection(fitted[name])) for name in fitted]
     assert_rows(fit_weibull(series(spark, "wind_speed", fitted | left_out)), expected)
 
 
@@ -99,7 +99,7 @@ def test_clusters_are_settled_and_no_worse_than_grouping_by_level(spark, cities,
     means = {int(label): profiles[labels == label].mean(axis=0) for label in labels}
     for mean in means.values():
         assert (distances(labels) - np.linalg.norm(profiles - mean, axis=1)).max() <= 0.01
-    listed = [(label, *entry) for label, mean in means.items() for entry in enumerate(mean.tolist())]
+    listed = [(label, *entry) for label in means for entry in enumerate(means[label].tolist())]
     assert_rows(clustering.centres, listed)
 
 
@@ -129,9 +129,10 @@ def test_a_prediction_knows_nothing_of_its_own_day_or_later(spark, small_dir):
 @pytest.mark.parametrize("first_day", [9, 8, 7])
 def test_the_forecast_copes_with_next_to_no_training(spark, first_day):
     scores = {7: 0.3, 8: 0.3, 9: 0.9, 10: 0.1, 11: 0.5, 13: 0.2}
-    rows = [("A", dt.date(2025, 10, day), x, x, 24) for day, x in scores.items() if day >= first_day]
+    rows = [("A", dt.date(2025, 10, n), x, x, 24) for n, x in scores.items() if n >= first_day]
     columns = ["city_name", "event_date", "rps_day", "wind_idx_day", "hours_observed"]
-    cases = forecast_scores(spark.createDataFrame(rows, columns), FORECAST_FROM).predictions.collect()
+    daily = spark.createDataFrame(rows, columns)
+    cases = forecast_scores(daily, FORECAST_FROM).predictions.collect()
     assert sorted(case.event_date.day for case in cases) == [10, 11]
     assert all(0 <= case.rps_predicted <= 1 for case in cases)
     if first_day == 9:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustlake.operators import answers, reports, star, timeline
+from gustlake.operators.groups import Groups
 from gustlake.operators.joins import attach
 from gustlake.operators.percentiles import Percentiles
 from gustlake.operators.ranking import with_weight_ahead
@@ -63,10 +64,33 @@ def test_the_split_join_equals_a_plain_join(spark, configure, monkeypatch, how,
     monkeypatch.setattr("gustlake.operators.joins.BUSY_KEYS", 3)
     names = ["busy"] * 50 + ["unknown"] * 40 + [None] * 30 + ["a", "a", "b", "c"]
     rows = spark.createDataFrame(list(enumerate(names)), "id int, name string")
-    lookup = spark.createDataFrame([("busy", 1), ("busy", 2), ("a", 3), ("z", 4)], "name string, x int")
+    lookup = spark.createDataFrame([("busy", 1), ("busy", 2), ("a", 3), ("z", 4)], ["name", "x"])
     assert_rows(attach(rows, lookup, ["name"], how), rows.join(lookup, "name", how))
 
 
+@pytest.mark.parametrize(("listed", "named"), [(100, 100), (100, 1), (1, 100)])
+def test_groups_split_the_rows_however_many_they_are(spark, monkeypatch, listed, named):
+    monkeypatch.setattr("gustlake.operators.groups.LISTED_GROUPS", listed)
+    monkeypatch.setattr("gustlake.operators.groups.LISTED_VALUES", named)
+    chosen, others = [("a", 1), ("b", 2)], [("a", 2), ("c", 1), (None, 1)]
+    rows = spark.createDataFrame(2 * chosen + others, "name string, month int")
+    groups = Groups.of(spark.createDataFrame(chosen, rows.schema))
+    assert_rows(groups.within(rows), 2 * chosen)
+    assert_rows(groups.outside(rows), others)
+    assert Groups.of(rows.limit(0)) is None
+
+
+def test_a_stuck_run_ends_at_a_change_a_gap_or_a_missing_value(spark):
+    temps = [5.0, 5.0, 5.0, 6.0, 6.0, None, 6.0, 6.0, 6.0, 6.0, 7.0, 7.0, 7.0]
+    times = [at("2025-10-01T23:00") + dt.timedelta(hours=n) for n in range(len(temps))]
+    rows = [observation("A", when, temp=temp) for when, temp in zip(times, temps, strict=True)]
+    rows += [observation("A", "2025-10-02T00:30", temp=None), observation("A", "2025-10-02T10:30")]
+    rows += [observation("Gappy", when) for when in (*times[:2], *times[3:5])]
+    runs = timeline.stuck_runs(silver_frame(spark, rows), {"temp": 3})
+    expected = [("A", dt.datetime(2025, 10, 1, 23), 3), ("A", dt.datetime(2025, 10, 2, 5), 4)]
+    assert_rows(runs.select("city", "first_hour", "hour_count"), expected)
+
+
 def test_weight_ahead_runs_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(n % 3 // 2, n, n % 7) for n in range(300)]
@@ -106,8 +130,8 @@ def test_scores_by_hand(spark):
     ]
     silver = silver_frame(spark, rows)
     scores = score_hours(silver).select("hour", "solar_norm", "wind_norm", "rps_hour")
-    expected = [(6, 0.0, 0.125, 0.125), (7, 1.0, 0.0, 0.6), (19, 0.5, 1.0, 0.7), (12, 0.0, 0.0, 0.0)]
-    assert_rows(scores, expected)
+    of_a = [(6, 0.0, 0.125, 0.125), (7, 1.0, 0.0, 0.6), (19, 0.5, 1.0, 0.7)]
+    assert_rows(scores, [*of_a, (12, 0.0, 0.0, 0.0)])
     sun_only = score_hours(silver, Scoring(solar_weight=1)).where("hour = 19")
     assert sun_only.first().rps_hour == pytest.approx(0.5)
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from gustlake.plans.silver import Mode, adopt_silver, load_silver
+from gustlake.plans.silver import Mode, adopt_silver, load_silver, rebuild_silver
 from gustlake.sources.api_files import land_api_readings, read_api_files
 from gustlake.sources.bronze import API_FOLDER, UPLOAD_FOLDER, CityChoice
 from gustlake.sources.lake import Lake, SilverLayout, silver_table
@@ -112,7 +112,21 @@ def test_in_a_citys_own_folder_the_later_upload_wins(spark, lake, load):
         assert_rows(stored(spark, lake), [(ODD, 1, 6, 2.0)])
 
 
-def test_api_files_take_their_city_from_its_own_folder(spark, lake, load):
+def test_a_rebuild_holds_what_bronze_holds_and_nothing_else(spark, lake, cities):
+    adopt_silver(frame(spark, "observations", [observation("B", "2020-01-01")]), lake.silver)
+    uploaded = [record(f"{DAY}T0{hour}:00", 1.0) for hour in (5, 6)]
+    land_uploads(frame(spark, "history_uploads", [upload(1, "A", uploaded)]), lake.bronze)
+    synced = [api_reading(1, "A", f"{DAY}T06:00", 2.0), api_reading(2, "Nowhere", DAY)]
+    land_api_readings(frame(spark, "api_readings", synced), lake.bronze)
+    for _ in range(2):
+        reports = rebuild_silver(spark, lake.bronze, lake.silver, cities)
+        assert [(report.rows_rejected, report.rows_kept) for report in reports] == [(0, 2), (1, 1)]
+        assert_rows(stored(spark, lake), [("A", 22, 5, 1.0), ("A", 22, 6, 2.0)])
+
+
+@pytest.mark.parametrize("few_files", [200, 0])
+def test_api_files_take_their_city_from_its_own_folder(spark, lake, load, monkeypatch, few_files):
+    monkeypatch.setattr("gustlake.sources.api_files.FEW_FILES", few_files)
     own_api_file(lake, ODD, "1.parquet", [api_reading(1, "", "2025-10-22T06:00")])
     own_api_file(lake, ODD, "2.parquet", [api_reading(2, "", "2025-10-22T07:00")], ["weather"])
     own_api_file(lake, "B", "1.parquet", [api_reading(3, "", "2025-10-22T08:00")])

@@ -9,9 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from gustlake.operators.messages import parse_messages
 from gustlake.operators.scoring import exact_bounds
 from gustlake.plans.silver import adopt_silver
-from gustlake.queries import live_sql
+from gustlake.queries import bronze_sql, live, live_sql
 from gustlake.queries.stages import silver_rows
 from gustlake.sources.inputs import read_table
 from gustlake.sources.live import KafkaTopic, MessageLog, from_kafka_records
@@ -67,7 +68,11 @@ JOBS = {
         lambda *place: readings.conditions_table(*place).read(),
         live_sql.STREAM_LATEST_CONDITIONS,
     ),
-    "hours": (hourly.keep_hourly_summary, hourly.read_hourly_summary, live_sql.STREAM_HOURLY_SUMMARY),
+    "hours": (
+        hourly.keep_hourly_summary,
+        hourly.read_hourly_summary,
+        live_sql.STREAM_HOURLY_SUMMARY,
+    ),
     "sessions": (
         sessions.keep_poll_sessions,
         sessions.read_poll_sessions,
@@ -85,7 +90,8 @@ def test_batches_and_replays_do_not_matter(spark, awkward_dir, log, location, fe
 
 def test_each_message_ends_in_exactly_one_output(spark, awkward_dir, log, location, feed_roughly):
     feed_roughly(lambda: archive.validate_messages(spark, log, location, None))
-    assert_holds(archive.read_dead_letters(spark, location), live_sql.STREAM_DEAD_LETTERS, awkward_dir)
+    letters = archive.read_dead_letters(spark, location)
+    assert_holds(letters, live_sql.STREAM_DEAD_LETTERS, awkward_dir)
     usable = f"SELECT message_id, city, year, month, day FROM ({live_sql.USABLE_MESSAGES})"
     assert_holds(archive.read_validated_archive(spark, location), usable, awkward_dir)
 
@@ -122,7 +128,8 @@ def deliver(spark, log, location):
 def test_a_late_poll_joins_two_sessions_across_midnight(spark, location, deliver):
     first, bridge, last = "2025-10-22T23:50", "2025-10-23T00:00", "2025-10-23T00:10"
     just_too_late = message(3, "A", last, ts=epoch(last) * 1000 + 600_001)
-    deliver(sessions.keep_poll_sessions, message(1, "A", first), message(2, "A", last), just_too_late)
+    apart = message(1, "A", first), message(2, "A", last), just_too_late
+    deliver(sessions.keep_poll_sessions, *apart)
     assert sessions.read_poll_sessions(spark, location).count() == 3
     deliver(sessions.keep_poll_sessions, message(4, "A", bridge, received="2025-11-30"))
     assert_rows(sessions.read_poll_sessions(spark, location).select("message_count"), [(3,), (1,)])
@@ -143,8 +150,8 @@ def test_an_hour_is_published_once_and_leaves_the_state(spark, location, deliver
     )
     deliver(job, message(6, "A", on("10:40"), received=on("12:05")))
 
-    figures = hourly.read_published_hours(spark, location).select("city", "message_count", "avg_temp")
-    assert_rows(figures, [("A", 2, 15.0)])
+    figures = hourly.read_published_hours(spark, location)
+    assert_rows(figures.select("city", "message_count", "avg_temp"), [("A", 2, 15.0)])
     assert_rows(hourly.read_open_hours(spark, location), [("B", dt.datetime(2025, 10, 22, 12), 1)])
     reasons = hourly.read_set_aside(spark, location).select("message_id", "reason")
     assert_rows(reasons, [(2, "from_the_future"), (4, "after_cutoff"), (6, "after_cutoff")])
@@ -189,3 +196,15 @@ def test_kafka_records_become_log_rows(spark):
     )
     assert_rows(from_kafka_records(records).drop("received_at"), [(5, "ñ"), (2**48 + 5, None)])
     assert KafkaTopic("broker:9092", "weather").options["startingOffsets"] == "latest"
+
+
+def test_api_answers_survive_the_trip_through_messages(spark, configure, awkward_dir):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    successful_calls = f"""
+        SELECT DISTINCT record_id AS message_id, extracted_at AS received_at, city, event_ts, lat,
+            lon, epoch_ms(extracted_at) AS ts, temp AS temp_c, humidity::DOUBLE AS humidity,
+            pressure::DOUBLE AS pressure, wind_speed
+        FROM ({bronze_sql.API_DELIVERIES}) WHERE event_ts IS NOT NULL
+    """
+    parsed = parse_messages(live.api_as_messages(spark, awkward_dir))
+    assert_holds(parsed, successful_calls, awkward_dir)

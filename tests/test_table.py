@@ -83,7 +83,8 @@ def test_a_stopped_merge_does_not_come_back_after_an_overwrite(stopped_midway, r
 
 
 def test_files_are_sorted_compressed_and_limited(table, rows):
-    replace(table, rows_per_file=10).overwrite(rows(*((f"{n * 7 % 95:02}", 1, n) for n in range(95))))
+    shuffled = rows(*((f"{n * 7 % 95:02}", 1, n) for n in range(95)))
+    replace(table, rows_per_file=10).overwrite(shuffled)
     for file in data_files(table.path):
         stored = pq.ParquetFile(file)
         cities = stored.read()["city"].to_pylist()
