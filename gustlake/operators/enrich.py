@@ -36,12 +36,12 @@ def with_utc_date(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_calendar(readings: DataFrame, daylight: tuple[int, int] = DAYLIGHT_HOURS) -> DataFrame:
-    """Add the UTC calendar columns, local time and the daylight flag."""
+def with_local_time(readings: DataFrame, daylight: tuple[int, int] = DAYLIGHT_HOURS) -> DataFrame:
+    """Add the UTC hour, local time and the daylight flag."""
     event_ts = F.col("event_ts")
     local_ts = clock.shifted(event_ts, F.col("timezone_off"))
     local_hour = clock.utc_hour(local_ts)
-    return with_utc_date(readings).withColumns(
+    return readings.withColumns(
         {
             "hour": clock.utc_hour(event_ts),
             "local_ts": local_ts,
@@ -52,6 +52,7 @@ def with_calendar(readings: DataFrame, daylight: tuple[int, int] = DAYLIGHT_HOUR
 
 
 def with_precipitation(readings: DataFrame) -> DataFrame:
+    """Add the hour's rain and snow together."""
     fallen = F.coalesce("rain_1h", F.lit(0.0)) + F.coalesce("snow_1h", F.lit(0.0))
     return readings.withColumn("precip_1h", fallen)
 
@@ -72,12 +73,14 @@ def with_solar_potential(readings: DataFrame) -> DataFrame:
 
 
 def with_wind_power(readings: DataFrame, temp: str = "temp") -> DataFrame:
+    """Add the air's density and the power that a rotor could take from the wind."""
     density = energy.air_density(F.col("pressure"), F.col(temp))
     power = energy.usable_wind_power(F.col("air_density"), F.col("wind_speed"))
     return readings.withColumn("air_density", density).withColumn("wind_power_wm2", power)
 
 
 def with_bins(readings: DataFrame) -> DataFrame:
+    """Add the labelled ranges of cloud cover, wind speed and humidity."""
     return readings.withColumns(
         {
             "cloud_bin": bin_label(F.col("clouds_pct"), PERCENT_LIMITS),
@@ -87,13 +90,20 @@ def with_bins(readings: DataFrame) -> DataFrame:
     )
 
 
-def enrich(readings: DataFrame, daylight: tuple[int, int] = DAYLIGHT_HOURS) -> DataFrame:
-    """Add every derived silver column. Spark computes only those that a query goes on to use."""
+def with_derived_measures(
+    readings: DataFrame, daylight: tuple[int, int] = DAYLIGHT_HOURS
+) -> DataFrame:
+    """Add the derived silver columns other than the date."""
     return (
         readings.transform(with_finite_measures)
-        .transform(with_calendar, daylight)
+        .transform(with_local_time, daylight)
         .transform(with_precipitation)
         .transform(with_solar_potential)
         .transform(with_wind_power)
         .transform(with_bins)
     )
+
+
+def enrich(readings: DataFrame, daylight: tuple[int, int] = DAYLIGHT_HOURS) -> DataFrame:
+    """Add every derived silver column. Spark computes only those that a query goes on to use."""
+    return with_derived_measures(with_utc_date(readings), daylight)

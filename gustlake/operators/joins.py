@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table that grows with the data, whatever the skew."""
+"""Gathering rows, and joining them to lookups that grow with the data, whatever the skew."""
 
 from __future__ import annotations
 
@@ -33,6 +33,11 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession))
 
 
+def rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Gather the rows by the columns, if any. A large group is split over several tasks."""
+    return rows.hint("rebalance", *columns) if columns else rows
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,

@@ -13,20 +13,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product, starmap
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustlake.operators.groups import Groups
 from gustlake.operators.iteration import refine_groups
-from gustlake.operators.joins import attach, crowded_groups
+from gustlake.operators.joins import BYTES_PER_COLUMN, attach, crowded_groups, rebalanced, row_bytes
+from gustlake.session import broadcast_limit, group_limit
 
+# A table no larger than this many full groups is shuffled sooner than it is read a second time.
+SMALL_TABLE_GROUPS = 4
 SLOTS_PER_DOUBLING = 64
 SLOTS_PER_RANGE = 100_000
 # Keeps a product like 100 * 0.07, which is 7.000000000000001, from being rounded up to 8.
 ROUNDING_SLACK = 1e-12
 
 
+class Census(NamedTuple):
+    """All rows, those of the largest group, and the size of one row of results per group."""
+
+    rows: int
+    largest_group: int
+    result_bytes: int
+
+
 @dataclass(frozen=True)
 class Percentiles:
     """Columns ``<name>_p<percent>`` per group, for each name and column in ``measures``."""
@@ -37,52 +50,75 @@ class Percentiles:
 
     def per_group(self, rows: DataFrame) -> DataFrame:
         """One row per group."""
-        crowded, ordinary = self._split(rows)
-        arrays = (array.alias(name) for name, array in self._arrays().items())
-        found = self._unpacked(ordinary.groupBy(*self.keys).agg(*arrays))
-        if crowded is None:
-            return found
-        narrowed = self._by_narrowing(crowded.within(rows))
-        return found.unionByName(crowded.keys.join(narrowed, [*self.keys], "left"))
+        return self._per_group(rows, self._crowded(rows, self._census(rows)))
 
     def per_row(self, rows: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
         """All rows, each with its group's percentiles.
 
-        Ordinary groups are shuffled once, and later steps that group by the same keys and more
-        need no shuffle of their own. ``gather_by`` names columns that follow from the keys, to
-        shuffle by those instead. The rows of crowded groups stay in the tasks that read them.
+        With many rows in few groups, the percentiles are broadcast and the rows need not move.
+        Otherwise the rows of ordinary groups are shuffled once, and later steps that group by the
+        same keys and more can use that shuffle too.
+
+        ``gather_by`` names columns that follow from the keys; each task then ends up with few of
+        their values, as a writer wants it, and still no row is shuffled twice.
         """
-        crowded, ordinary = self._split(rows)
-        gathered = ordinary.repartition(*gather_by) if gather_by else ordinary
-        group = Window.partitionBy(*dict.fromkeys([*self.keys, *gather_by]))
-        arrays = {name: array.over(group) for name, array in self._arrays().items()}
-        found = self._unpacked(gathered.withColumns(arrays))
+        census = self._census(rows)
+        crowded = self._crowded(rows, census)
+        is_small = census.rows <= SMALL_TABLE_GROUPS * group_limit(rows.sparkSession)
+        if not is_small and census.result_bytes <= broadcast_limit(rows.sparkSession):
+            found = F.broadcast(self._per_group(rows, crowded))
+            return rebalanced(rows, gather_by).join(found, [*self.keys], "left")
         if crowded is None:
-            return found
+            return self._by_window(rows, gather_by)
         busy = crowded.within(rows)
-        return found.unionByName(attach(busy, self._by_narrowing(busy), self.keys))
+        left_in_place = attach(busy, self._by_narrowing(busy), self.keys)
+        return self._by_window(crowded.outside(rows), gather_by).unionByName(left_in_place)
+
+    @property
+    def _columns(self) -> list[tuple[str, int]]:
+        return list(product(self.measures, self.percents))
+
+    def _census(self, rows: DataFrame) -> Census:
+        groups = rows.groupBy(*self.keys).count()
+        size = row_bytes(groups) + BYTES_PER_COLUMN * len(self._columns)
+        figures = groups.agg(F.sum("count"), F.max("count"), F.sum(size)).first()
+        return Census(*(figure or 0 for figure in figures))
 
-    def _split(self, rows: DataFrame) -> tuple[Groups | None, DataFrame]:
-        crowded = Groups.of(crowded_groups(rows, self.keys).drop("count"))
-        return crowded, rows if crowded is None else crowded.outside(rows)
+    def _crowded(self, rows: DataFrame, census: Census) -> Groups | None:
+        if census.largest_group <= group_limit(rows.sparkSession):
+            return None
+        return Groups.of(crowded_groups(rows, self.keys).drop("count"))
 
-    def _arrays(self) -> dict[str, Column]:
-        """Aggregates that hold a group's distinct values in memory."""
+    def _per_group(self, rows: DataFrame, crowded: Groups | None) -> DataFrame:
+        if crowded is None:
+            return self._by_sorting(rows)
+        narrowed = crowded.keys.join(self._by_narrowing(crowded.within(rows)), [*self.keys], "left")
+        return self._by_sorting(crowded.outside(rows)).unionByName(narrowed)
+
+    def _by_sorting(self, ordinary: DataFrame) -> DataFrame:
+        def picked(name: str, percent: int) -> Column:
+            index = _position(F.size(name), percent).cast("int") - 1
+            return F.get(name, index).alias(f"{name}_p{percent}")
+
+        lists = (F.collect_list(column) for column in self.measures.values())
+        ascending = ordinary.groupBy(*self.keys).agg(*map(F.sort_array, lists))
+        named = ascending.toDF(*self.keys, *self.measures)
+        return named.select(*self.keys, *starmap(picked, self._columns))
+
+    def _by_window(self, ordinary: DataFrame, gather_by: Sequence[str]) -> DataFrame:
+        group = Window.partitionBy(*dict.fromkeys([*self.keys, *gather_by]))
         shares = ", ".join(f"{percent / 100 - ROUNDING_SLACK}D" for percent in self.percents)
-        return {
-            f"{name}_all": F.expr(
-                f"percentile_disc(array({shares})) WITHIN GROUP (ORDER BY `{column}`)"
-            )
+        ranked = f"percentile_disc(array({shares})) WITHIN GROUP"
+        arrays = {
+            f"{name}_all": F.expr(f"{ranked} (ORDER BY `{column}`)").over(group)
             for name, column in self.measures.items()
         }
-
-    def _unpacked(self, rows: DataFrame) -> DataFrame:
-        columns = {
-            f"{name}_p{percent}": F.get(f"{name}_all", index)
-            for name in self.measures
-            for index, percent in enumerate(self.percents)
+        picked = {
+            f"{name}_p{percent}": F.get(f"{name}_all", self.percents.index(percent))
+            for name, percent in self._columns
         }
-        return rows.withColumns(columns).drop(*(f"{name}_all" for name in self.measures))
+        gathered = ordinary.repartition(*gather_by) if gather_by else ordinary
+        return gathered.withColumns(arrays).withColumns(picked).drop(*arrays)
 
     def _by_narrowing(self, rows: DataFrame) -> DataFrame:
         """One row per group that has values."""
@@ -97,7 +133,7 @@ class Percentiles:
             _histogram(values, series, _magnitude(value))
             .withColumn("total", total)
             .withColumn("percent", F.explode(F.lit([*self.percents])))
-            .withColumn("position", F.expr("(total * percent + 99) DIV 100"))
+            .withColumn("position", _position(F.col("total"), F.col("percent")))
         )
 
         def narrow(ranged: DataFrame) -> DataFrame:
@@ -112,8 +148,11 @@ class Percentiles:
 
         ranges = _slot_of_position(slots, target)
         closed = refine_groups(values, ranges, series, narrow, is_open=low < high)
-        cells = (cell(name, percent) for name in self.measures for percent in self.percents)
-        return closed.groupBy(*self.keys).agg(*cells)
+        return closed.groupBy(*self.keys).agg(*starmap(cell, self._columns))
+
+
+def _position(count: Column, percent: Column | int) -> Column:
+    return F.call_function("div", count.cast("bigint") * percent + 99, F.lit(100))
 
 
 def _magnitude(value: Column) -> Column:

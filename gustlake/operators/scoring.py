@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.functions.numeric import unit_scale
-from gustlake.operators.joins import attach
+from gustlake.operators.joins import attach, rebalanced
 from gustlake.operators.percentiles import Percentiles
 from gustlake.sources.scratch import materialize
 
@@ -81,14 +81,14 @@ def score_hours(
 ) -> DataFrame:
     """Add ``solar_norm``, ``wind_norm`` and the renewable potential score ``rps_hour``.
 
-    Reads the rows right away, to find the crowded groups or the sketched bounds. Exact scoring
-    shuffles by city and month, or by ``gather_by``, columns that follow from these two.
+    Reads the rows right away: the sizes of the groups decide how bounds are found and joined.
+    The result is gathered by ``gather_by``, columns that follow from city and month.
     """
     if scoring.accuracy is None:
         bounded = _pushed_apart(EXACT_BOUNDS.per_row(silver, gather_by))
     else:
         sketched = approximate_bounds(silver, scoring.accuracy).select(*BOUND_KEYS, *BOUNDS)
-        bounded = attach(silver, materialize(sketched), BOUND_KEYS)
+        bounded = attach(rebalanced(silver, gather_by), materialize(sketched), BOUND_KEYS)
 
     by_day = F.col("is_daylight") == 1
     solar, wind = F.col("solar_norm"), F.col("wind_norm")

@@ -252,4 +252,4 @@ def write_hourly_facts(
     shares = max(1, math.ceil(rows / 12 / ROWS_PER_SHARE))
     shared_out = silver.withColumn("share", table.city_share(city_key(F.col("city")), shares))
     facts = star.hourly_facts(shared_out, scoring, gather_by=("event_month", "share"))
-    table.overwrite(facts, gathered=scoring.accuracy is None)
+    table.overwrite(facts, gathered=True)

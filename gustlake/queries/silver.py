@@ -64,7 +64,7 @@ def silver_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.with_calendar(read_table(spark, data_dir, "observations"))
+    return enrich.with_local_time(enrich.with_utc_date(read_table(spark, data_dir, "observations")))
 
 
 def _finite_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gustlake import schemas
-from gustlake.operators.enrich import enrich
+from gustlake.operators.enrich import with_derived_measures
 from gustlake.sources.files import Logbook
 from gustlake.sources.table import ROWS_PER_FILE, Derivation, Table
 
@@ -101,7 +101,7 @@ def silver_table(spark: SparkSession, location: str, create: SilverLayout | None
         schemas.SILVER_KEY,
         layout.buckets,
         SILVER_ROWS_PER_FILE,
-        Derivation((*schemas.OBSERVATIONS, *DAY_FOLDERS), enrich),
+        Derivation((*schemas.OBSERVATIONS, "event_date", *DAY_FOLDERS), with_derived_measures),
     )
 
 

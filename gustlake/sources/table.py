@@ -32,7 +32,7 @@ class UnfinishedWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Derivation:
-    """How a table's columns follow from the ``given`` ones, which include those of its folders."""
+    """How the other columns follow from the ``given`` ones, which include folders and order."""
 
     given: tuple[str, ...]
     complete: Callable[[DataFrame], DataFrame]
@@ -181,14 +181,15 @@ class Table:
         return reader.option("basePath", self.path).parquet(*paths)
 
     def _write(self, rows: DataFrame, overwrite_mode: str, gathered: bool = False) -> None:
+        filed = self._with_bucket(self._given_columns(rows))
         if self._levels and not gathered:
             # This gathers a small folder into one file and splits a large one over many tasks.
-            rows = self._with_bucket(rows).hint("rebalance", *self._levels)
-        if self.derivation:
-            rows = self.derivation.complete(self._given_columns(rows))
-        filed = self._with_bucket(self._own_columns(rows))
+            filed = filed.hint("rebalance", *self._levels)
         if self.order:
             filed = filed.sortWithinPartitions(*self._levels, *self.order)
+        if self.derivation:
+            stored = dict.fromkeys([*self.schema, *self._levels])
+            filed = self.derivation.complete(filed).selectExpr(*stored)
         filed.write.options(
             partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=self.rows_per_file
         ).parquet(self.path, "overwrite", list(self._levels), "snappy")

@@ -22,9 +22,15 @@ from tests.building import at, city, observation, silver_frame, write_tables
 from tests.comparing import assert_rows
 
 
-@pytest.mark.parametrize(("group_rows", "slots"), [(10**6, 10**5), (100, 10**5), (0, 100)])
-def test_percentiles_are_exact_for_any_group_size(spark, configure, monkeypatch, group_rows, slots):
+@pytest.mark.parametrize(
+    ("group_rows", "broadcast_bytes", "slots"),
+    [(10**6, 10**6, 10**5), (100, 10**6, 10**5), (100, 0, 10**5), (0, 10**6, 100)],
+)
+def test_percentiles_are_exact_for_any_group_size(
+    spark, configure, monkeypatch, group_rows, broadcast_bytes, slots
+):
     configure(GROUP_ROWS, group_rows)
+    configure(BROADCAST_BYTES, broadcast_bytes)
     monkeypatch.setattr("gustlake.operators.percentiles.SLOTS_PER_RANGE", slots)
     chance = random.Random(1)
     groups = {

@@ -47,9 +47,16 @@ def test_one_scan_and_one_shuffle_lead_to_an_answer(spark, tiny_dir, plan_of, an
     assert "Join" not in plan and "weather_desc" not in plan
 
 
-def test_crowded_rows_pass_by_the_shuffle(spark, configure, small_dir, plan_of):
+def test_few_bounds_are_broadcast_to_many_rows(spark, configure, small_dir, plan_of):
     configure(GROUP_ROWS, 500)
     plan = plan_of(gold.hourly_scores(spark, small_dir))
+    assert "BroadcastHashJoin LeftOuter" in plan and "Window" not in plan
+
+
+def test_beyond_that_only_ordinary_rows_are_shuffled(spark, configure, small_dir, plan_of):
+    configure(GROUP_ROWS, 500)
+    configure(BROADCAST_BYTES, 10_000)
+    plan = plan_of(gold.hourly_scores(spark, small_dir))
     assert count("Window", plan) == 1 and "Join type: LeftAnti" in plan
     assert "SortMergeJoin" not in plan
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(city", plan)

@@ -54,6 +54,12 @@ def test_empty_tables(spark, empty_dir, name):
         assert CATALOG[name](spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("name", ["fact_weather_hourly", "gold_incremental_refresh"])
+def test_plans_for_many_rows_in_few_groups(spark, configure, awkward_dir, name):
+    configure(GROUP_ROWS, 50)
+    check(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["hourly_scores", "gold_build", "temperature_spike_clipping", "stream_wind_score"]
 )
