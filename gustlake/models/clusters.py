@@ -7,6 +7,7 @@ Only the cluster means leave the executors.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -67,8 +68,9 @@ def _centres(assigned: DataFrame) -> Centres:
 
 
 def _as_map(centres: Centres) -> Column:
-    entries = (F.lit(part) for entry in centres.items() for part in entry)
-    return F.create_map(*entries).cast("map<int, array<double>>")
+    """One literal, which is far quicker to build than one per number."""
+    by_label = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+    return F.transform_keys(by_label, lambda label, _: label.cast("int"))
 
 
 def _distance(centre: Column) -> Column:

@@ -37,7 +37,7 @@ def fit_weibull(silver: DataFrame, fewest_speeds: int = FEWEST_SPEEDS) -> DataFr
 
 
 def _first_guess(speeds: DataFrame) -> DataFrame:
-    """A Weibull's log has the deviation pi / (k * sqrt(6)); and k is at least 1 / max(y)."""
+    """A Weibull's log has the deviation pi / (k * sqrt(6)), and k * max(y) is 1 to 1 + ln(n)."""
     count, log_speed = F.col("count"), F.col("log_speed")
     log_mean, log_max = F.col("log_mean"), F.col("log_max")
     moments = speeds.groupBy("city").agg(
@@ -49,11 +49,10 @@ def _first_guess(speeds: DataFrame) -> DataFrame:
     )
     deviation = F.sqrt(F.abs(F.col("log_square") - log_mean * log_mean))
     low = F.try_divide(F.lit(1.0), log_max - log_mean)
-    guess = {
-        "shape": F.greatest(F.try_divide(F.lit(math.pi / math.sqrt(6)), deviation), low),
-        "low": low,
-        "high": low * (1 + F.log("speed_count")),
-    }
+    high = low * (1 + F.log("speed_count"))
+    by_deviation = F.try_divide(F.lit(math.pi / math.sqrt(6)), deviation)
+    # A stuck sensor's shape is all but the lowest possible, and has to lie inside the bracket too.
+    guess = {"shape": F.least(F.greatest(by_deviation, low), high), "low": low / 2, "high": high}
     varied = moments.where((F.col("log_min") < log_max) & (log_mean < log_max))
     return varied.withColumns(guess).select(*STATE, F.lit(None).cast("double").alias("scale"))
 

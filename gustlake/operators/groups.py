@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.operators.joins import attach, measured_bytes
+from gustlake.operators.joins import attach, crowded_groups, measured_bytes
 from gustlake.sources.scratch import materialize
 
 LISTED_GROUPS = 10_000
@@ -41,9 +42,29 @@ class Groups:
                 scan_filter &= F.col(name).isin(values)
         return cls(keys.sparkSession.createDataFrame(listed), listed.nbytes, scan_filter)
 
+    @classmethod
+    def crowded(cls, rows: DataFrame, keys: Sequence[str]) -> Groups | None:
+        """The groups that are too large for one task, if there are any."""
+        return cls.of(crowded_groups(rows, keys).drop("count"))
+
     def within(self, rows: DataFrame) -> DataFrame:
+        """The rows of these groups."""
         candidates = rows.where(self.scan_filter)
         return attach(candidates, self.keys, self.keys.columns, "left_semi", self.key_bytes)
 
     def outside(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
         return attach(rows, self.keys, self.keys.columns, "left_anti", self.key_bytes)
+
+
+def within_each_group(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply steps that first thin each group out and then need what is left of it together.
+
+    That takes two shuffles, which only crowded groups get. The others are gathered at once.
+    """
+    crowded = Groups.crowded(rows, keys)
+    if crowded is None:
+        return steps(rows.repartition(*keys))
+    return steps(crowded.outside(rows).repartition(*keys)).unionByName(steps(crowded.within(rows)))

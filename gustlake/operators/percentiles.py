@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gustlake.operators.groups import Groups
 from gustlake.operators.iteration import refine_groups
-from gustlake.operators.joins import BYTES_PER_COLUMN, attach, crowded_groups, rebalanced, row_bytes
+from gustlake.operators.joins import BYTES_PER_COLUMN, attach, rebalanced, row_bytes
 from gustlake.session import broadcast_limit, group_limit
 
 # A table no larger than this many full groups is shuffled sooner than it is read a second time.
@@ -87,7 +87,7 @@ class Percentiles:
     def _crowded(self, rows: DataFrame, census: Census) -> Groups | None:
         if census.largest_group <= group_limit(rows.sparkSession):
             return None
-        return Groups.of(crowded_groups(rows, self.keys).drop("count"))
+        return Groups.crowded(rows, self.keys)
 
     def _per_group(self, rows: DataFrame, crowded: Groups | None) -> DataFrame:
         if crowded is None:

@@ -1,12 +1,13 @@
 """Coverage, gaps, standstills, resampling and matching along each city's time axis.
 
-Readings are folded into clock hours or seconds before any window sees them, so the calendar bounds
+Readings are folded into days, hours or seconds before any window sees them, so the calendar bounds
 a window's size however often a city reports.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from gustlake.functions import clock
 from gustlake.functions.clock import DAY_SECONDS, HOUR_SECONDS, SECOND_MICROS
 from gustlake.functions.numeric import member_bits
+from gustlake.operators.groups import within_each_group
 
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 
@@ -77,8 +79,13 @@ def gaps(silver: DataFrame) -> DataFrame:
 def stuck_runs(readings: DataFrame, min_hours: Mapping[str, int] = STUCK_HOURS) -> DataFrame:
     """Runs of consecutive clock hours in which all of a city's values of a measure are the same.
 
-    An hour without a value ends a run. One sort of each city's hours serves all measures.
+    An hour without a value ends a run.
     """
+    return within_each_group(readings, ["city"], partial(_stuck_runs, min_hours=min_hours))
+
+
+def _stuck_runs(readings: DataFrame, min_hours: Mapping[str, int]) -> DataFrame:
+    """One sort of each city's hours serves all measures."""
     hour, in_order = F.col("hour"), Window.partitionBy("city").orderBy("hour")
 
     def steady(name: str) -> Column:
@@ -128,6 +135,10 @@ def _period_ends(readings: DataFrame, measure: str, seconds: int) -> DataFrame:
 
 def hourly_grid(silver: DataFrame, measure: str = "temp", max_gap_hours: int = 6) -> DataFrame:
     """The measure on every full hour, on a straight line between readings not too far apart."""
+    return within_each_group(silver, ["city"], lambda rows: _grid(rows, measure, max_gap_hours))
+
+
+def _grid(silver: DataFrame, measure: str, max_gap_hours: int) -> DataFrame:
     in_order = Window.partitionBy("city").orderBy("period")
     hours = _period_ends(silver, measure, HOUR_SECONDS).withColumns(
         {

@@ -20,6 +20,7 @@ from gustlake.functions.keys import city_key
 from gustlake.operators import answers, star
 from gustlake.operators.dedup import keep_latest
 from gustlake.operators.groups import Groups
+from gustlake.operators.joins import attach
 from gustlake.operators.scoring import BOUND_KEYS, Scoring
 from gustlake.operators.selection import Selection
 from gustlake.plans.together import together
@@ -225,7 +226,7 @@ class _PartialRun(_Run):
 
     def stored(self, table: Table) -> DataFrame:
         scope = self._scope_in(table)
-        return table.read_near(scope).join(scope, scope.columns, "left_semi")
+        return attach(table.read_near(scope), scope, scope.columns, "left_semi")
 
     def store_members(self, table: Table, members: DataFrame) -> None:
         def extended(stored: DataFrame) -> DataFrame:

@@ -49,7 +49,10 @@ class KafkaTopic:
         }
 
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.options).load())
+        # Otherwise a topic of one partition would be parsed by one task.
+        cores = spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("minPartitions", cores)
+        return from_kafka_records(reader.options(**self.options).load())
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gustlake-"))
     return context.getCheckpointDir()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from typing import ClassVar
 
 import pytest
 
@@ -11,6 +13,7 @@ from gustlake.queries.catalog import CATALOG, Query
 from gustlake.session import BROADCAST_BYTES, GROUP_ROWS
 from tests.comparing import assert_matches_sql
 
+CHECKS_AT_ONCE = 4
 OPEN_COLUMNS = ("city_key", "weather_key", "file_count")
 PARTLY_STATED = {
     gold.dim_city: gold_sql.DIM_CITY_WITHOUT_KEYS,
@@ -35,46 +38,80 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(stated, statement_of(query), data_dir)
 
 
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """Starts the checks of a class's selected queries, several at a time, as each is tiny."""
+    session = spark.newSession()
+    for setting, value in request.cls.settings.items():
+        session.conf.set(setting, value)
+    data_dir = request.getfixturevalue(request.cls.data)
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(CHECKS_AT_ONCE)
+    yield {name: pool.submit(check, session, name, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class Scenario:
+    """The fixture that gives the data, and the session's settings."""
+
+    data = "awkward_dir"
+    settings: ClassVar[dict] = {}
+
+    def test_query(self, outcomes, name):
+        outcomes[name].result()
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, tiny_dir, name):
-    check(spark, name, tiny_dir)
+class TestSampleData(Scenario):
+    data = "tiny_dir"
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_rows_in_a_zone_with_half_hour_clock_changes(spark, configure, awkward_dir, name):
-    configure("spark.sql.session.timeZone", "Australia/Lord_Howe")
-    check(spark, name, awkward_dir)
+class TestAwkwardRowsInAZoneWithHalfHourClockChanges(Scenario):
+    settings: ClassVar[dict] = {"spark.sql.session.timeZone": "Australia/Lord_Howe"}
 
 
-@pytest.mark.parametrize("name", CATALOG)
-def test_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert CATALOG[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", STATED)
+class TestEmptyTables(Scenario):
+    data = "empty_dir"
 
 
-@pytest.mark.parametrize("name", ["fact_weather_hourly", "gold_incremental_refresh"])
-def test_plans_for_many_rows_in_few_groups(spark, configure, awkward_dir, name):
-    configure(GROUP_ROWS, 50)
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("name", ["fact_weather_hourly", "gold_incremental_refresh", "hourly_grid"])
+class TestManyRowsInFewGroups(Scenario):
+    settings: ClassVar[dict] = {GROUP_ROWS: 50}
 
 
 @pytest.mark.parametrize(
-    "name", ["hourly_scores", "gold_build", "temperature_spike_clipping", "stream_wind_score"]
+    "name",
+    [
+        "hourly_scores",
+        "hourly_grid",
+        "gold_build",
+        "gold_build_filtered",
+        "temperature_spike_clipping",
+        "stream_wind_score",
+    ],
 )
-def test_plans_for_data_too_large_to_broadcast_or_sort(spark, configure, awkward_dir, name):
-    configure(BROADCAST_BYTES, 0)
-    configure(GROUP_ROWS, 50)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    check(spark, name, awkward_dir)
+class TestDataTooLargeToBroadcastOrSort(Scenario):
+    settings: ClassVar[dict] = {
+        BROADCAST_BYTES: 0,
+        GROUP_ROWS: 50,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
 
 
 @pytest.mark.parametrize(
     "name",
     ["api_records", "history_records", "fact_weather_daily", "stream_archive", "site_ranking"],
 )
-def test_without_ansi_mode_or_adaptive_execution(spark, configure, awkward_dir, name):
-    configure("spark.sql.ansi.enabled", False)
-    configure("spark.sql.adaptive.enabled", False)
-    check(spark, name, awkward_dir)
+class TestWithoutAnsiModeOrAdaptiveExecution(Scenario):
+    settings: ClassVar[dict] = {
+        "spark.sql.ansi.enabled": False,
+        "spark.sql.adaptive.enabled": False,
+    }
+
+
+@pytest.mark.parametrize("name", [name for name in CATALOG if name not in STATED])
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert CATALOG[name](spark, empty_dir).collect() == []
