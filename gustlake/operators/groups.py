@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.operators.joins import attach, crowded_groups, measured_bytes
@@ -15,6 +16,12 @@ LISTED_GROUPS = 10_000
 LISTED_VALUES = 64
 
 
+def if_few(groups: DataFrame) -> pa.Table | None:
+    """The rows, fetched, unless there are more than ``LISTED_GROUPS``."""
+    fetched = groups.limit(LISTED_GROUPS + 1).toArrow()
+    return fetched if fetched.num_rows <= LISTED_GROUPS else None
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups' keys, their measured size, and a filter that passes at least all their rows.
@@ -29,18 +36,23 @@ class Groups:
     @classmethod
     def of(cls, keys: DataFrame) -> Groups | None:
         """Evaluate a table of distinct keys without nulls. None if it is empty."""
-        listed = keys.limit(LISTED_GROUPS + 1).toArrow()
-        if listed.num_rows == 0:
+        listed = if_few(keys)
+        if listed is not None:
+            return cls.listed(keys.sparkSession, listed)
+        stored = materialize(keys)
+        return cls(stored, measured_bytes(stored), F.lit(True))
+
+    @classmethod
+    def listed(cls, spark: SparkSession, keys: pa.Table) -> Groups | None:
+        """Like :meth:`of`, for keys that are at hand already."""
+        if keys.num_rows == 0:
             return None
         scan_filter = F.lit(True)
-        if listed.num_rows > LISTED_GROUPS:
-            stored = materialize(keys)
-            return cls(stored, measured_bytes(stored), scan_filter)
-        for name in listed.column_names:
-            values = listed[name].unique().to_pylist()
+        for name in keys.column_names:
+            values = keys[name].unique().to_pylist()
             if len(values) <= LISTED_VALUES:
                 scan_filter &= F.col(name).isin(values)
-        return cls(keys.sparkSession.createDataFrame(listed), listed.nbytes, scan_filter)
+        return cls(spark.createDataFrame(keys), keys.nbytes, scan_filter)
 
     @classmethod
     def crowded(cls, rows: DataFrame, keys: Sequence[str]) -> Groups | None:

@@ -11,6 +11,7 @@ one of a trillion.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product, starmap
@@ -19,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustlake.operators.groups import Groups
+from gustlake.operators.groups import Groups, if_few
 from gustlake.operators.iteration import refine_groups
 from gustlake.operators.joins import BYTES_PER_COLUMN, attach, rebalanced, row_bytes
 from gustlake.session import broadcast_limit, group_limit
@@ -33,11 +34,11 @@ ROUNDING_SLACK = 1e-12
 
 
 class Census(NamedTuple):
-    """All rows, those of the largest group, and the size of one row of results per group."""
+    """The crowded groups, the number of all rows, and the size of a row of results per group."""
 
-    rows: int
-    largest_group: int
-    result_bytes: int
+    crowded: Groups | None
+    rows: float = math.inf
+    result_bytes: float = math.inf
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Percentiles:
 
     def per_group(self, rows: DataFrame) -> DataFrame:
         """One row per group."""
-        return self._per_group(rows, self._crowded(rows, self._census(rows)))
+        return self._per_group(rows, self._census(rows).crowded)
 
     def per_row(self, rows: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
         """All rows, each with its group's percentiles.
@@ -62,10 +63,9 @@ class Percentiles:
         ``gather_by`` names columns that follow from the keys; each task then ends up with few of
         their values, as a writer wants it, and still no row is shuffled twice.
         """
-        census = self._census(rows)
-        crowded = self._crowded(rows, census)
-        is_small = census.rows <= SMALL_TABLE_GROUPS * group_limit(rows.sparkSession)
-        if not is_small and census.result_bytes <= broadcast_limit(rows.sparkSession):
+        crowded, row_count, result_bytes = self._census(rows)
+        is_small = row_count <= SMALL_TABLE_GROUPS * group_limit(rows.sparkSession)
+        if not is_small and result_bytes <= broadcast_limit(rows.sparkSession):
             found = F.broadcast(self._per_group(rows, crowded))
             return rebalanced(rows, gather_by).join(found, [*self.keys], "left")
         if crowded is None:
@@ -79,15 +79,16 @@ class Percentiles:
         return list(product(self.measures, self.percents))
 
     def _census(self, rows: DataFrame) -> Census:
+        """Fetches a line per crowded group, and one with null keys for all the others."""
         groups = rows.groupBy(*self.keys).count()
+        is_crowded = F.col("count") > group_limit(rows.sparkSession)
         size = row_bytes(groups) + BYTES_PER_COLUMN * len(self._columns)
-        figures = groups.agg(F.sum("count"), F.max("count"), F.sum(size)).first()
-        return Census(*(figure or 0 for figure in figures))
-
-    def _crowded(self, rows: DataFrame, census: Census) -> Groups | None:
-        if census.largest_group <= group_limit(rows.sparkSession):
-            return None
-        return Groups.crowded(rows, self.keys)
+        folded = groups.groupBy(*(F.when(is_crowded, F.col(key)).alias(key) for key in self.keys))
+        lines = if_few(folded.agg(F.sum("count").alias("rows"), F.sum(size).alias("bytes")))
+        if lines is None:
+            return Census(Groups.crowded(rows, self.keys))
+        crowded = Groups.listed(rows.sparkSession, lines.select([*self.keys]).drop_null())
+        return Census(crowded, sum(lines["rows"].to_pylist()), sum(lines["bytes"].to_pylist()))
 
     def _per_group(self, rows: DataFrame, crowded: Groups | None) -> DataFrame:
         if crowded is None:

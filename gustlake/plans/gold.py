@@ -24,6 +24,7 @@ from gustlake.operators.joins import attach
 from gustlake.operators.scoring import BOUND_KEYS, Scoring
 from gustlake.operators.selection import Selection
 from gustlake.plans.together import together
+from gustlake.schemas import FACT_HOURLY, SILVER
 from gustlake.sources.lake import COMPARISON, PLANNED_MONTHS, Gold, GoldState, buckets_for
 from gustlake.sources.scratch import materialized
 from gustlake.sources.table import ROWS_PER_FILE, Table
@@ -48,6 +49,12 @@ DAY_RANKINGS = {
 MONTHLY_ANSWERS = (*HOUR_ANSWERS, *DAY_RANKINGS)
 ANSWERS = (*MONTHLY_ANSWERS, COMPARISON)
 
+# The silver columns that gold is made of.
+GOLD_INPUT = (
+    *("city", "lat", "lon", "weather_main", "weather_desc", "solar_potential_raw"),
+    *(name for name in FACT_HOURLY if name in SILVER),
+)
+
 # The rows of one calendar month and one share of the cities, which are scored and written together.
 ROWS_PER_SHARE = 500_000
 
@@ -107,9 +114,11 @@ def refresh_gold(silver: DataFrame, location: str, options: GoldOptions = GoldOp
     latest_load = F.unix_micros(F.max("etl_run_ts")).alias("newest")
     with materialized(arrived.groupBy(*BOUND_KEYS).agg(latest_load)) as affected:
         newest, months = affected.agg(F.max("newest"), F.collect_set("event_month")).first()
-        if newest is not None:
-            in_season = silver.where(Selection(months=tuple(months)).condition())
-            _update(Groups.of(affected.drop("newest")).within(in_season), gold, options, newest)
+        if newest is None:
+            return gold
+        in_season = silver.where(Selection(months=tuple(months)).condition()).select(*GOLD_INPUT)
+        with materialized(Groups.of(affected.drop("newest")).within(in_season)) as stale:
+            _update(stale, gold, options, newest)
     return gold
 
 

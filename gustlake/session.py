@@ -23,6 +23,7 @@ JOB_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.gustlake.broadcastBytes"
 GROUP_ROWS = "spark.gustlake.groupRows"
 
@@ -31,7 +32,7 @@ def session_builder(app_name: str, shuffle_partitions: int | None = None) -> Spa
     """A builder with the job settings. Master and resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=JOB_SETTINGS)
     if shuffle_partitions is not None:
-        builder = builder.config("spark.sql.shuffle.partitions", shuffle_partitions)
+        builder = builder.config(SHUFFLE_PARTITIONS, shuffle_partitions)
     return builder
 
 

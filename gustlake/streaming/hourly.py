@@ -131,6 +131,7 @@ def publish_final_hours(
     location: str,
     trigger_seconds: int | None = sinks.DAILY,
     cutoff: Cutoff = Cutoff(),
+    state_stores: int | None = None,
 ) -> StreamingQuery:
     """Append each hour's figures once, when it has closed, and set later messages aside.
 
@@ -150,7 +151,8 @@ def publish_final_hours(
         *SET_ASIDE, F.lit("set_aside").alias("output")
     )
     both = _dated(published.unionByName(set_aside, allowMissingColumns=True))
-    return sinks.append_rows(both, location, [*CUTOFF_FOLDERS], trigger_seconds)
+    with sinks.state_partitions(spark, state_stores):
+        return sinks.append_rows(both, location, [*CUTOFF_FOLDERS], trigger_seconds)
 
 
 def _read_output(spark: SparkSession, location: str, output: str, schema: Schema) -> DataFrame:

@@ -7,7 +7,8 @@ stops, which suits a scheduler.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gustlake.operators.messages import usable_messages
 from gustlake.schemas import Schema, ddl
+from gustlake.session import SHUFFLE_PARTITIONS
 from gustlake.sources import files
 from gustlake.sources.inputs import spread
 from gustlake.sources.live import MessageSource
@@ -38,6 +40,20 @@ def _start(writer: DataStreamWriter, location: str, trigger_seconds: int | None)
     return writer.option("checkpointLocation", checkpoint_of(location)).start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[None]:
+    """Give streams first started in this block that many state stores, by default one per core.
+
+    Every batch writes to every store, so a number meant for large batch shuffles would stall them.
+    """
+    for_batches = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, for_batches)
+
+
 def append_rows(
     rows: DataFrame, location: str, folders: Sequence[str], trigger_seconds: int | None
 ) -> StreamingQuery:

@@ -23,15 +23,16 @@ from tests.comparing import assert_rows
 
 
 @pytest.mark.parametrize(
-    ("group_rows", "broadcast_bytes", "slots"),
-    [(10**6, 10**6, 10**5), (100, 10**6, 10**5), (100, 0, 10**5), (0, 10**6, 100)],
+    ("group_rows", "broadcast_bytes", "slots", "listed"),
+    [(10**6, 10**6, 10**5, 99), (100, 10**6, 10**5, 99), (100, 0, 10**5, 99), (0, 10**6, 100, 2)],
 )
 def test_percentiles_are_exact_for_any_group_size(
-    spark, configure, monkeypatch, group_rows, broadcast_bytes, slots
+    spark, configure, monkeypatch, group_rows, broadcast_bytes, slots, listed
 ):
     configure(GROUP_ROWS, group_rows)
     configure(BROADCAST_BYTES, broadcast_bytes)
     monkeypatch.setattr("gustlake.operators.percentiles.SLOTS_PER_RANGE", slots)
+    monkeypatch.setattr("gustlake.operators.groups.LISTED_GROUPS", listed)
     chance = random.Random(1)
     groups = {
         "spread": [chance.gauss(0, 50) for _ in range(3000)],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from gustlake.operators.scoring import exact_bounds
 from gustlake.plans.silver import adopt_silver
 from gustlake.queries import bronze_sql, live, live_sql
 from gustlake.queries.stages import silver_rows
+from gustlake.session import SHUFFLE_PARTITIONS
 from gustlake.sources.inputs import read_table
 from gustlake.sources.live import KafkaTopic, MessageLog, from_kafka_records
 from gustlake.sources.scratch import materialize
@@ -157,6 +159,13 @@ def test_an_hour_is_published_once_and_leaves_the_state(spark, location, deliver
     assert_rows(reasons, [(2, "from_the_future"), (4, "after_cutoff"), (6, "after_cutoff")])
 
 
+def test_state_is_not_split_as_finely_as_batch_shuffles(spark, configure, location, deliver):
+    configure(SHUFFLE_PARTITIONS, 5000)
+    deliver(partial(hourly.publish_final_hours, state_stores=2), message(1, "A", "2025-10-22"))
+    assert len([*Path(checkpoint_of(location)).glob("state/0/[0-9]*")]) == 2
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
+
+
 def test_a_log_read_out_of_order_does_not_pass_silently(deliver):
     deliver(hourly.publish_final_hours, message(1, "A", "2025-10-22T20:00"))
     with pytest.raises(RuntimeError, match="order of arrival"):
