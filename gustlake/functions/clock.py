@@ -9,7 +9,7 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 SECOND_MICROS = 1_000_000
 YEAR_10000 = 253_402_300_800
-ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)\z"
+ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -24,7 +24,12 @@ def from_epoch_millis(millis: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """A real time written YYYY-MM-DDTHH:MM:SS with Z or an offset; null for other text."""
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    # A cast of the whole text would look the zone up anew for every row.
+    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    seconds = (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+    offset = F.substring(text, 20, 6).try_cast("interval hour to minute").cast("bigint") * 60
+    in_utc = seconds - F.when(text.endswith("Z"), 0).otherwise(offset)
+    return F.when(text.rlike(ISO_INSTANT), F.timestamp_seconds(in_utc))
 
 
 def period_number(instant: Column, seconds: int) -> Column:

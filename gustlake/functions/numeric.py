@@ -9,7 +9,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# A cast also reads '72F', '1d', '0x1p3', 'NaN' and 'Inf'. Each has one of these letters.
+NOT_DECIMAL = "dDfFxXnN"
 SMALLEST_SPAN = 1e-9
 SMALLEST_BASELINE = 1e-6
 SCORE_DECIMALS = 9
@@ -21,8 +22,8 @@ def finite(value: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """Decimal text as a double, anything else as null. A bare cast would read '72F' as 72."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    """Decimal text as a double, anything else as null."""
+    return F.translate(text, NOT_DECIMAL, "?" * len(NOT_DECIMAL)).try_cast("double")
 
 
 def unit_scale(value: Column, low: Column, high: Column) -> Column:

@@ -36,6 +36,9 @@ PLAIN_MEASURES = {
     "clouds_pct": ("clouds", "all"),
 }
 
+# The provider's name for the last hour's rain or snow, and what the connector makes of it.
+HOURLY_FALL = ("1h", "_1h")
+
 
 @dataclass(frozen=True)
 class StructFields:
@@ -68,20 +71,21 @@ class StructFields:
         return self._find(name)[0].isNotNull()
 
 
-def _reading(fields: StructFields, source: str) -> list[Column]:
+def _flatten(records: DataFrame, keep: Sequence[str], source: str) -> DataFrame:
+    fields = StructFields(records.schema)
+
     def measure(data_type: str, *path: str) -> Column:
-        number = fields.number(*path)
-        return finite(number) if data_type == "double" else number.try_cast(data_type)
+        return fields.number(*path).try_cast(data_type)
 
     def position(axis: str) -> Column:
-        nested, flat = measure("double", "coord", axis), measure("double", axis)
+        nested, flat = fields.number("coord", axis), fields.number(axis)
         return F.when(fields.has("coord"), nested).otherwise(flat)
 
     def hourly_fall(kind: str) -> Column:
-        return F.coalesce(measure("double", kind, "1h"), measure("double", kind, "_1h"), F.lit(0.0))
+        return F.coalesce(*(finite(fields.number(kind, name)) for name in HOURLY_FALL), F.lit(0.0))
 
     columns = {
-        "event_ts": clock.from_epoch_seconds(measure("bigint", "dt")),
+        "event_ts": measure("bigint", "dt"),
         "timezone_off": F.coalesce(measure("int", "timezone"), F.lit(0)),
         "lat": position("lat"),
         "lon": position("lon"),
@@ -90,20 +94,30 @@ def _reading(fields: StructFields, source: str) -> list[Column]:
         "snow_1h": hourly_fall("snow"),
         "weather_main": fields.text("weather", 0, "main"),
         "weather_desc": fields.text("weather", 0, "description"),
-        "uv_index": measure("double", "uv_index"),
+        "uv_index": fields.number("uv_index"),
         "src_system": F.lit(source),
     }
-    return [column.alias(name) for name, column in columns.items()]
+    # Numbers are checked in a step of their own, or each check would parse their text again.
+    parsed = records.select(*keep, *(column.alias(name) for name, column in columns.items()))
+    unchecked = ("lat", "lon", "temp", "feels_like", "wind_speed", "uv_index")
+    checked = {name: finite(F.col(name)) for name in unchecked}
+    return parsed.withColumns(checked | {"event_ts": clock.from_epoch_seconds(F.col("event_ts"))})
 
 
 def flatten_api(readings: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One flat reading per nested API row, after the columns to keep. Also takes a stream."""
-    return readings.select(*keep, *_reading(StructFields(readings.schema), API_SOURCE))
+    return _flatten(readings, keep, API_SOURCE)
+
 
+def flatten_uploads(
+    uploads: DataFrame, keep: Sequence[str], members: Sequence[str] = tuple(UPLOADED_RECORD)
+) -> DataFrame:
+    """One flat reading per record in each ``body``, after the columns to keep and its position.
 
-def flatten_uploads(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One flat reading per record in each ``body``, after the columns to keep and its position."""
-    found = documents.parse_records(F.col("body"), UPLOADED_RECORD)
-    numbered = uploads.select(*keep, F.posexplode(found).alias("index", "record"))
-    records = numbered.select(*keep, (F.col("index") + 1).alias("position"), "record.*")
-    return records.select(*keep, "position", *_reading(StructFields(records.schema), UPLOAD_SOURCE))
+    Spark cannot prune the parsing, so name the ``members`` if few are needed; the rest are absent.
+    """
+    schema = {name: UPLOADED_RECORD[name] for name in members}
+    found = F.posexplode(documents.parse_records(F.col("body"), schema)).alias("index", "record")
+    position = (F.col("index") + 1).alias("position")
+    records = uploads.select(*keep, found).select(*keep, position, "record.*")
+    return _flatten(records, [*keep, "position"], UPLOAD_SOURCE)

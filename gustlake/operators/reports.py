@@ -135,18 +135,16 @@ def best_worst_summary(best: DataFrame, worst: DataFrame) -> DataFrame:
 
 def record_temperature_days(hot: DataFrame, cold: DataFrame, count: int = RECORD_DAYS) -> DataFrame:
     """The hottest and coldest city-days of all. The inputs hold at least each month's ``count``."""
+    order = [F.desc("severity"), "date", "city_name"]
 
-    def leaders(days: DataFrame, column: str, extreme_first: Column) -> DataFrame:
-        order = [extreme_first, "date", "city_name"]
+    def leaders(days: DataFrame, column: str, sign: int) -> DataFrame:
         rated = days.select("city_name", "date", "year", "month", F.col(column).alias("temp"))
-        few = rated.dropna(subset="temp").orderBy(*order).limit(count)
-        return few.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+        known = rated.dropna(subset="temp").withColumn("severity", sign * F.col("temp"))
+        return known.orderBy(*order).limit(count)
 
-    return stack(
-        "type",
-        hot=leaders(hot, "max_temp", F.desc("temp")),
-        cold=leaders(cold, "min_temp", F.asc("temp")),
-    )
+    both = stack("type", hot=leaders(hot, "max_temp", 1), cold=leaders(cold, "min_temp", -1))
+    position = F.row_number().over(Window.partitionBy("type").orderBy(*order)).alias("position")
+    return both.select("type", position, "city_name", "date", "year", "month", "temp")
 
 
 def monthly_temperature_extremes(days: DataFrame) -> DataFrame:

@@ -55,10 +55,13 @@ def build_reports(
 def write_reports(
     spark: SparkSession, built: dict[str, DataFrame], location: str
 ) -> dict[str, Table]:
-    """Store each report under its name, in place of its earlier version."""
-    tables = {
-        name: Table(spark, f"{location}/{name}", dict(rows.dtypes)) for name, rows in built.items()
-    }
+    """Store each report under its name, in place of its earlier version, sorted for plotting."""
+
+    def table_for(name: str, rows: DataFrame) -> Table:
+        labels = tuple(column for column, data_type in rows.dtypes if data_type != "double")
+        return Table(spark, f"{location}/{name}", dict(rows.dtypes), order=labels)
+
+    tables = {name: table_for(name, rows) for name, rows in built.items()}
     together(spark, *(partial(tables[name].overwrite, rows) for name, rows in built.items()))
     return tables
 

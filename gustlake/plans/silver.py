@@ -22,8 +22,9 @@ from gustlake.operators.records import (
     flatten_uploads,
 )
 from gustlake.schemas import MEASURED, SILVER_KEY
+from gustlake.sources import files
 from gustlake.sources.api_files import read_api_files
-from gustlake.sources.bronze import CityChoice
+from gustlake.sources.bronze import API_FOLDER, UPLOAD_FOLDER, CityChoice
 from gustlake.sources.lake import SilverLayout, silver_table
 from gustlake.sources.scratch import materialized
 from gustlake.sources.table import Table
@@ -104,6 +105,8 @@ def rebuild_silver(
     spark: SparkSession, bronze: str, silver: str, cities: DataFrame
 ) -> list[LoadReport]:
     """Make silver hold what bronze holds and nothing else. API readings beat uploaded ones."""
+    if not any(files.exists(spark, f"{bronze}/{feed}") for feed in (API_FOLDER, UPLOAD_FOLDER)):
+        raise FileNotFoundError(f"{bronze} holds neither feed; a rebuild would empty silver")
     sources = {Mode.HISTORY: UPLOAD_SOURCE, Mode.DAY: API_SOURCE}
     feeds = (_screen(spark, mode, bronze, CityChoice(cities), None) for mode in sources)
     with materialized(DataFrame.unionByName(*feeds)) as screened:

@@ -36,7 +36,7 @@ def load_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     api = _api_deliveries(spark, data_dir).withColumnRenamed("sync_date", "load_date")
     uploads = read_table(spark, data_dir, "history_uploads")
     uploads = uploads.withColumnRenamed("ingest_date", "load_date")
-    uploaded = flatten_uploads(spread(uploads), ["city", "load_date"])
+    uploaded = flatten_uploads(spread(uploads), ["city", "load_date"], members=["dt"])
     return quality.load_counts(
         api.unionByName(uploaded, allowMissingColumns=True),
         uploads.withColumn("src_system", F.lit(UPLOAD_SOURCE)),

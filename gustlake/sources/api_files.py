@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from gustlake.functions import clock, paths
 from gustlake.operators.records import flatten_api
-from gustlake.schemas import API_READINGS, ddl
+from gustlake.schemas import API_READINGS
 from gustlake.sources import files
 from gustlake.sources.bronze import API_FOLDER, SHARED_FOLDER, CityChoice
+from gustlake.sources.inputs import no_rows
 
 REQUIRED_COLUMNS = ("dt", "timezone", "main", "wind", "clouds")
 PARQUET = "*.parquet"
@@ -55,7 +56,8 @@ def read_api_files(
     wanted = [None] if dates is None else dict.fromkeys(dates)
     folders = [folder for date in wanted for folder in _day_folders(spark, bronze, streams, date)]
     scans = [_scan(spark, alike) for alike in _files_by_schema(spark, folders)]
-    scans = scans or [spark.read.schema(ddl(API_READINGS)).parquet()]
+    if not scans:
+        return flatten_api(no_rows(spark, API_READINGS | {"sync_date": "date"}), DELIVERY)
     flat = (flatten_api(_with_delivery(scan, cities.configured), DELIVERY) for scan in scans)
     return cities.narrow(reduce(DataFrame.unionByName, flat))
 

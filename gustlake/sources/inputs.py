@@ -29,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(files.literal(table_path(data_dir, name)))
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, and it drops joins with it."""
+    return spark.createDataFrame([], ddl(schema)).limit(0)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits for them. Worth it before parsing."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -17,11 +17,14 @@ from gustlake.operators.enrich import with_derived_measures
 from gustlake.sources.files import Logbook
 from gustlake.sources.table import ROWS_PER_FILE, Derivation, Table
 
+# Layouts are planned for three years of history.
 PLANNED_MONTHS = 36
 PLANNED_DAYS = 1096
 ROWS_PER_MONTH_FOLDER = 5_000_000
 ROWS_PER_BUCKET_FOLDER = 50_000_000
 SILVER_ROWS_PER_FILE = 5_000_000
+# About how many hourly facts go into a daily fact or a row of an answer.
+READINGS_PER_SUMMARY = 24
 
 FACT_FOLDERS = ("event_year", "event_month")
 DAY_FOLDERS = (*FACT_FOLDERS, "event_day")
@@ -68,6 +71,7 @@ class Lake:
 
 
 def buckets_for(rows: int, folders: int) -> int:
+    """Into how many buckets of cities to split each of a table's time folders."""
     return max(1, math.ceil(rows / folders / ROWS_PER_BUCKET_FOLDER))
 
 
@@ -133,9 +137,13 @@ class Gold:
         self.state = state
 
     def table(self, name: str) -> Table:
-        buckets = self.state.hourly_buckets if name == "fact_weather_hourly" else 1
+        """One of the ``GOLD_TABLES``, written yet or not."""
+        schema, folders, order = GOLD_TABLES[name]
+        buckets = self.state.hourly_buckets if folders in (FACT_FOLDERS, ANSWER_FOLDERS) else 1
+        if name != "fact_weather_hourly":
+            buckets = math.ceil(buckets / READINGS_PER_SUMMARY)
         path = f"{self.location}/{name}"
-        return Table(self.spark, path, *GOLD_TABLES[name], buckets, self.rows_per_file)
+        return Table(self.spark, path, schema, folders, order, buckets, self.rows_per_file)
 
     def write_snapshot(self, comparison: DataFrame, date: dt.date) -> None:
         """Replace the comparison of one date, even by no rows, and leave the other dates alone."""

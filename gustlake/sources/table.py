@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gustlake.schemas import Schema, ddl
 from gustlake.sources import files
+from gustlake.sources.inputs import no_rows
 
 ROWS_PER_FILE = 150_000
 BUCKET = "city_bucket"
@@ -26,6 +27,10 @@ SAVED = "_saved"
 FINISHED = "_finished"
 
 
+def _select(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return rows.selectExpr(*(f"`{name}`" for name in names))
+
+
 class UnfinishedWrite(RuntimeError):
     """A merge into the table is running or was stopped, so folders may be missing."""
 
@@ -144,10 +149,10 @@ class Table:
         files.rename(self.spark, f"{pending}/{SAVED}", f"{pending}/{FINISHED}")
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema)
+        return _select(rows, self.schema)
 
     def _given_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(self.derivation.given if self.derivation else self.schema))
+        return _select(rows, self.derivation.given if self.derivation else self.schema)
 
     def _bucket(self, city: Column) -> Column:
         return self.city_share(city, self.buckets)
@@ -174,11 +179,10 @@ class Table:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema | ({BUCKET: "int"} if self.buckets > 1 else {})
-        reader = self.spark.read.schema(ddl(schema))
         if not folders:
-            return reader.parquet().limit(0)
+            return no_rows(self.spark, schema)
         paths = [files.literal(f"{self.path}/{name}") for name in folders]
-        return reader.option("basePath", self.path).parquet(*paths)
+        return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
 
     def _write(self, rows: DataFrame, overwrite_mode: str, gathered: bool = False) -> None:
         filed = self._with_bucket(self._given_columns(rows))
@@ -189,7 +193,7 @@ class Table:
             filed = filed.sortWithinPartitions(*self._levels, *self.order)
         if self.derivation:
             stored = dict.fromkeys([*self.schema, *self._levels])
-            filed = self.derivation.complete(filed).selectExpr(*stored)
+            filed = _select(self.derivation.complete(filed), stored)
         filed.write.options(
             partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=self.rows_per_file
         ).parquet(self.path, "overwrite", list(self._levels), "snappy")

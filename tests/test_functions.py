@@ -22,8 +22,9 @@ def apply(spark, function, schema: str, rows: list) -> list:
 
 def test_only_decimal_text_is_a_number(spark):
     texts = ["21.5", " -3 ", "1e3", ".5", "72F", "1d", "0x1p3", "NaN", "Infinity", "true", "", None]
+    texts += ["-inf", "72F\n", "1,5", "٣"]
     numbers = apply(spark, numeric.parse_number, "text string", texts)
-    assert numbers == [21.5, -3, 1000, 0.5] + [None] * 8
+    assert numbers == [21.5, -3, 1000, 0.5] + [None] * 12
 
 
 def test_unit_scale_is_always_between_zero_and_one(spark):
@@ -76,6 +77,19 @@ def test_an_hour_repeated_by_a_clock_change_keeps_its_utc_hour(spark, configure)
     assert apply(spark, hour, "dt bigint", [1699160400, 1699164000, 1699164000000]) == [5, 6, None]
 
 
+def test_only_real_times_with_a_zone_are_instants(spark, configure):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    real = ["2025-03-09T02:30:00Z", "2024-02-29T23:59:59-00:30", "0001-01-01T12:00:00+05:45"]
+    unreal = ["2025-02-29T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T00:00:60Z", "soon", None]
+    unreal += [f"2025-01-01T00:00:00{zone}" for zone in ("", "z", "+24:00", "+01:60", "+0100")]
+
+    def seconds(text):
+        return F.unix_seconds(clock.parse_instant(text))
+
+    expected = [dt.datetime.fromisoformat(text).timestamp() for text in real]
+    assert apply(spark, seconds, "text string", real + unreal) == expected + [None] * len(unreal)
+
+
 def test_a_year_before_the_end_of_february(spark):
     dates = [dt.date(2024, 2, 29), dt.date(2025, 2, 28)]
     expected = [dt.date(2023, 2, 28), dt.date(2024, 2, 28)]

@@ -11,7 +11,7 @@ import pytest
 from gustlake.operators.selection import Selection
 from gustlake.plans import schedule
 from gustlake.plans.gold import GoldOptions, build_gold, refresh_gold
-from gustlake.plans.report import build_reports, export_by_city
+from gustlake.plans.report import build_reports, export_by_city, write_reports
 from gustlake.plans.silver import adopt_silver
 from gustlake.sources.api_files import land_api_readings
 from gustlake.sources.lake import COMPARISON, GOLD_TABLES, Gold, Lake, silver_table
@@ -84,11 +84,12 @@ def test_a_selective_run_changes_its_city_months_and_nothing_else(spark, tmp_pat
 
 def test_a_resumed_refresh_equals_a_full_build(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("gustlake.sources.lake.ROWS_PER_BUCKET_FOLDER", 1)
+    monkeypatch.setattr("gustlake.sources.lake.READINGS_PER_SUMMARY", 1)
     loaded = dict(etl_run_ts=at("2025-11-01"), wind_speed=30.0, weather_main="Gale")
     arrivals = [observation(name, "2023-10-05T12:00", **loaded) for name in "AC"]
     silver, location = silver_frame(spark, history() + arrivals), f"{tmp_path}/refreshed"
     first = refresh_gold(silver_frame(spark, history()), location, OPTIONS)
-    assert first.state.hourly_buckets > 1
+    assert first.table("best_days").buckets == first.state.hourly_buckets > 1
 
     def stop(*_):
         raise InterruptedError
@@ -133,6 +134,15 @@ def test_reports_follow_the_city_list(spark, built):
         build_reports(spark, built.location, ["Nowhere"])
 
 
+def test_reports_are_stored_in_order_whatever_the_cities_are_called(spark, built, tmp_path):
+    compared = ["A", "007", "Peña 1e3"]
+    tables = write_reports(spark, build_reports(spark, built.location, (), compared), str(tmp_path))
+    pivot = pq.read_table(tables["solar_month_pivot"].path)
+    assert pivot.column_names == ["local_hour", "a", "007", "peña_1e3"]
+    months = pq.read_table(tables["score_delta_monthly"].path)["year_month"].to_pylist()
+    assert months == ["2024-09", "2024-10", "2025-10"] * 2
+
+
 def test_an_export_has_a_folder_per_city_month_and_keeps_earlier_cities(spark, built, tmp_path):
     for name in "ABA":
         export_by_city(spark, built.location, [name], str(tmp_path))

@@ -83,6 +83,13 @@ def test_input_is_read_and_parsed_once_and_without_python(spark, tiny_dir, plan_
     assert len(re.findall("from_json|parseJson", plan)) <= 1 and "Python" not in plan
 
 
+def test_flattening_stays_small_enough_for_the_jvm_to_compile(spark, configure, tiny_dir, capsys):
+    configure("spark.sql.adaptive.enabled", False)
+    bronze.history_records(spark, tiny_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_a_selection_prunes_folders_and_row_groups(spark, tiny_dir, tmp_path, plan_of):
     observations = read_table(spark, tiny_dir, "observations")
     table = adopt_silver(observations, str(tmp_path), SilverLayout(buckets=2))

@@ -114,6 +114,8 @@ def test_in_a_citys_own_folder_the_later_upload_wins(spark, lake, load):
 
 def test_a_rebuild_holds_what_bronze_holds_and_nothing_else(spark, lake, cities):
     adopt_silver(frame(spark, "observations", [observation("B", "2020-01-01")]), lake.silver)
+    with pytest.raises(FileNotFoundError, match="neither feed"):
+        rebuild_silver(spark, lake.bronze, lake.silver, cities)
     uploaded = [record(f"{DAY}T0{hour}:00", 1.0) for hour in (5, 6)]
     land_uploads(frame(spark, "history_uploads", [upload(1, "A", uploaded)]), lake.bronze)
     synced = [api_reading(1, "A", f"{DAY}T06:00", 2.0), api_reading(2, "Nowhere", DAY)]
