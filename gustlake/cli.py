@@ -15,8 +15,9 @@ from gustlake.plans.gold import ANSWERS, GoldOptions, build_gold, refresh_gold
 from gustlake.plans.report import build_reports, export_by_city, write_reports
 from gustlake.plans.schedule import RETRY_SECONDS, rebuild_lake, run_day
 from gustlake.plans.silver import Mode, adopt_silver, load_silver, parse_date
+from gustlake.plans.summaries import summarise_wind
 from gustlake.queries.catalog import CATALOG
-from gustlake.session import session_builder
+from gustlake.session import SHUFFLE_PARTITIONS, job_session
 from gustlake.sources.bronze import CityChoice
 from gustlake.sources.inputs import preview, read_tree
 from gustlake.sources.lake import Lake, SilverLayout, silver_table
@@ -55,6 +56,11 @@ def _gold_options(args: Namespace) -> GoldOptions:
     )
 
 
+def _selected_silver(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Selection]:
+    selection = Selection.parse(args.years_keep, args.months_keep, args.cities)
+    return silver_table(spark, args.silver).read(selection.cities or None), selection
+
+
 def _source(args: Namespace) -> MessageSource:
     if args.log:
         return MessageLog(args.log, not args.from_start, args.files_per_batch)
@@ -77,8 +83,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Build the dimensions, facts and answers from silver."""
-    selection = Selection.parse(args.years_keep, args.months_keep, args.cities)
-    rows = silver_table(spark, args.silver).read(selection.cities or None)
+    rows, selection = _selected_silver(spark, args)
     build_gold(rows, args.gold, _gold_options(args), selection)
 
 
@@ -100,6 +105,12 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     print(*rebuild_lake(spark, lake, _cities(spark, args), _gold_options(args)), sep="\n")
 
 
+def summarise(spark: SparkSession, args: Namespace) -> None:
+    """Store monthly sketches of wind power, for percentiles over any months."""
+    rows, selection = _selected_silver(spark, args)
+    summarise_wind(rows, args.output, selection)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the report tables from the gold answers."""
     year_month = args.month and (args.month.year, args.month.month)
@@ -174,6 +185,13 @@ def _layout_options() -> ArgumentParser:
     return group
 
 
+def _selection_options() -> ArgumentParser:
+    group = _options()
+    for name in ("--years-keep", "--months-keep", "--cities"):
+        group.add_argument(name, metavar="A,B", help="default: all")
+    return group
+
+
 def _gold_job_options(compare_date: bool = True) -> ArgumentParser:
     group = _options("silver", "gold")
     if compare_date:
@@ -223,12 +241,9 @@ def build_parser() -> ArgumentParser:
     add("--ingest-date", type=split_list, default=(), help="ingest dates, for the other modes")
 
     command(adopt, _options("observations"), _layout_options())
-
-    add = command(gold, _gold_job_options())
-    for name in ("--years-keep", "--months-keep", "--cities"):
-        add(name, metavar="A,B")
-
+    command(gold, _gold_job_options(), _selection_options())
     command(refresh, _gold_job_options())
+    command(summarise, _options("silver", "output"), _selection_options())
 
     add = command(daily, _options("bronze", "cities-table"), _gold_job_options(compare_date=False))
     add("--date", required=True, type=parse_date)
@@ -270,7 +285,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gustlake").setLevel(logging.INFO)
-    spark = session_builder(f"gustlake {args.run.__name__}", args.shuffle_partitions).getOrCreate()
+    settings = {SHUFFLE_PARTITIONS: args.shuffle_partitions} if args.shuffle_partitions else None
+    spark = job_session(f"gustlake {args.run.__name__}", settings)
     try:
         args.run(spark, args)
     except (ValueError, FileNotFoundError) as refusal:

@@ -25,24 +25,21 @@ WIND_SUMMARY: Schema = {
 
 
 def monthly_wind_summaries(silver: DataFrame) -> DataFrame:
-    """One sketch of wind power per city and month that has values."""
-    return (
-        silver.where(F.col("wind_power_wm2").isNotNull())
-        .groupBy("city", "event_year", "event_month")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.kll_sketch_agg_double("wind_power_wm2", KLL_SIZE).alias("sketch"),
-        )
+    """One sketch of wind power per city and month."""
+    return silver.groupBy("city", "event_year", "event_month").agg(
+        F.count("wind_power_wm2").alias("value_count"),
+        F.kll_sketch_agg_double("wind_power_wm2", KLL_SIZE).alias("sketch"),
     )
 
 
 def wind_percentiles(summaries: DataFrame) -> DataFrame:
-    """Each city's percentiles of wind power over all the summarised months."""
+    """Each city's percentiles of wind power over the summarised months that have values."""
     estimates = {
         f"wind_p{percent}": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
         for percent in WIND_PERCENTS
     }
-    merged = summaries.groupBy("city").agg(
+    with_values = summaries.where(F.col("value_count") > 0)
+    merged = with_values.groupBy("city").agg(
         F.count("*").alias("month_count"),
         F.sum("value_count").alias("value_count"),
         F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"),

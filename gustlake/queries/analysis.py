@@ -12,14 +12,13 @@ from gustlake.models.clusters import cluster_profiles
 from gustlake.models.conditions import classify_conditions
 from gustlake.models.forecast import forecast_scores
 from gustlake.models.weibull import fit_weibull
-from gustlake.operators import siting, sketches, yields
+from gustlake.operators import siting, yields
 from gustlake.operators.scoring import score_hours
+from gustlake.plans.summaries import stored_wind_percentiles, summarise_wind
 from gustlake.queries.gold import DAILY_SCORES
 from gustlake.queries.stages import daily_rows, hourly_rows, silver_rows
 from gustlake.schemas import SILVER_KEY
-from gustlake.sources.lake import FACT_FOLDERS
 from gustlake.sources.scratch import new_folder
-from gustlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +83,9 @@ def storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounds_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of wind power per city and month; answer all-time percentiles from those."""
-    path = new_folder(spark, "wind-summaries")
-    summaries = Table(spark, path, sketches.WIND_SUMMARY, FACT_FOLDERS, ("city",))
-    summaries.overwrite(sketches.monthly_wind_summaries(silver_rows(spark, data_dir)))
-    return sketches.wind_percentiles(summaries.read())
+    location = new_folder(spark, "summaries")
+    summarise_wind(silver_rows(spark, data_dir), location)
+    return stored_wind_percentiles(spark, location)
 
 
 def wind_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 JOB_SETTINGS = {
@@ -9,10 +11,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a busy city's side of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Opening a file takes longer than writing a small folder, so keep small writes parallel too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # Two months of day folders are listed sooner than a job could be started to list them.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # A gold run or a stream batch has more generated classes than the default of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -23,17 +21,30 @@ JOB_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+SINGLE_MACHINE_SETTINGS = {
+    # Keeps small writes parallel. With thousands of cores it would leave as many tiny files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # A few months of day folders are listed sooner than a job could be started to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.gustlake.broadcastBytes"
 GROUP_ROWS = "spark.gustlake.groupRows"
 
 
-def session_builder(app_name: str, shuffle_partitions: int | None = None) -> SparkSession.Builder:
-    """A builder with the job settings. Master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=JOB_SETTINGS)
-    if shuffle_partitions is not None:
-        builder = builder.config(SHUFFLE_PARTITIONS, shuffle_partitions)
-    return builder
+def job_session(app_name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A session with the job settings and the given ones. The rest is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark):
+        for name, value in SINGLE_MACHINE_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

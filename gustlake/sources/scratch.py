@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustlake.session import is_single_machine
 from gustlake.sources.files import OwnFolder, literal
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gustlake-"))
     return context.getCheckpointDir()

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gustlake.operators.messages import usable_messages
 from gustlake.schemas import Schema, ddl
-from gustlake.session import SHUFFLE_PARTITIONS
+from gustlake.session import SHUFFLE_PARTITIONS, is_single_machine
 from gustlake.sources import files
 from gustlake.sources.inputs import spread
 from gustlake.sources.live import MessageSource
@@ -25,6 +25,8 @@ from gustlake.sources.table import Table
 
 DAILY = 86_400
 WATCH_SECONDS = 60
+# A cluster may not have its executors yet when a stream starts, and the number is kept for good.
+FEWEST_CLUSTER_STORES = 200
 BATCH_ID: Schema = {"batch_id": "bigint"}
 
 
@@ -47,7 +49,8 @@ def state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[
     Every batch writes to every store, so a number meant for large batch shuffles would stall them.
     """
     for_batches = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count or spark.sparkContext.defaultParallelism)
+    fewest = 1 if is_single_machine(spark) else FEWEST_CLUSTER_STORES
+    spark.conf.set(SHUFFLE_PARTITIONS, count or max(fewest, spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:

@@ -5,25 +5,24 @@ from pathlib import Path
 
 import pytest
 
-from gustlake.session import session_builder
+from gustlake.session import job_session
 from tests import awkward, building
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# The tests run many plans over few rows, so the optimizing compiler would never pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": 8,
+    "spark.driver.memory": "4g",
+    # The tests run many plans over few rows, so the optimizing compiler would never pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": False,
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        session_builder("gustlake-tests", shuffle_partitions=8)
-        .master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    session = job_session("gustlake-tests", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gustlake.cli import build_parser, main
+from gustlake.plans.summaries import stored_wind_percentiles
 from gustlake.queries import gold_sql, reports_sql
 from gustlake.sources.api_files import land_api_readings
 from gustlake.sources.inputs import read_table
@@ -62,6 +63,8 @@ def test_live_jobs(spark, run, tmp_path):
     assert archive.read_archive(spark, f"{tmp_path}/compacted").count() == 500
 
     run("adopt --observations {data}/observations.parquet {silver}")
+    run("summarise {silver} --output {out}/summaries --cities Orquivel")
+    assert stored_wind_percentiles(spark, f"{tmp_path}/summaries").count() == 1
     run("live-wind {log} {silver} --output {out}/wind --once --from-start")
     assert not wind.read_wind_scores(spark, f"{tmp_path}/wind").isEmpty()
     run("live-silver {log} {silver} {cities} --output {out}/readings --once --from-start")

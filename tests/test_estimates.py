@@ -9,11 +9,13 @@ from collections import defaultdict
 
 import pytest
 
+from gustlake.operators.selection import Selection
+from gustlake.plans.summaries import stored_wind_percentiles, summarise_wind
 from gustlake.queries import analysis, gold, live
 from gustlake.queries.live_sql import USABLE_MESSAGES
 from gustlake.queries.silver_sql import SILVER_ROWS
-from tests.building import at, message, observation, write_tables
-from tests.comparing import run_sql
+from tests.building import at, message, observation, silver_frame, write_tables
+from tests.comparing import assert_rows, run_sql
 
 RAW = {"solar": "solar_potential_raw", "wind": "wind_power_wm2"}
 
@@ -154,3 +156,18 @@ def test_feed_health(spark, data_dir):
         delays = sorted((row["received_at"] - row["event_ts"]).total_seconds() for row in rows)
         assert_quantile(day.delay_p50, delays, 0.5)
         assert_quantile(day.delay_p95, delays, 0.95)
+
+
+def test_one_month_is_summarised_anew_and_the_others_stay(spark, tmp_path):
+    def readings(**changes):
+        days = ("2025-09-01", "2025-10-01")
+        return [observation(name, day, **changes.get(name, {})) for name in "AB" for day in days]
+
+    location, october = str(tmp_path), Selection(months=(10,))
+    summarise_wind(silver_frame(spark, readings()), location)
+    corrected = readings(A={"wind_speed": 0.0}, B={"pressure": None})
+    summarise_wind(silver_frame(spark, corrected), location, october)
+
+    all_time = stored_wind_percentiles(spark, location).where("wind_p95 > 0")
+    assert_rows(all_time.select("city", "month_count"), [("A", 2), ("B", 1)])
+    assert_rows(stored_wind_percentiles(spark, location, october), [("A", 1, 1, 0.0, 0.0, 0.0)])
