@@ -61,13 +61,13 @@ class Percentiles:
         same keys and more can use that shuffle too.
 
         ``gather_by`` names columns that follow from the keys; each task then ends up with few of
-        their values, as a writer wants it, and still no row is shuffled twice.
+        their values, as a writer wants it, and still no row is shuffled twice. The rows of crowded
+        groups always stay in the tasks that read them.
         """
         crowded, row_count, result_bytes = self._census(rows)
         is_small = row_count <= SMALL_TABLE_GROUPS * group_limit(rows.sparkSession)
         if not is_small and result_bytes <= broadcast_limit(rows.sparkSession):
-            found = F.broadcast(self._per_group(rows, crowded))
-            return rebalanced(rows, gather_by).join(found, [*self.keys], "left")
+            return self._by_broadcast(rows, crowded, gather_by)
         if crowded is None:
             return self._by_window(rows, gather_by)
         busy = crowded.within(rows)
@@ -106,6 +106,16 @@ class Percentiles:
         named = ascending.toDF(*self.keys, *self.measures)
         return named.select(*self.keys, *starmap(picked, self._columns))
 
+    def _by_broadcast(
+        self, rows: DataFrame, crowded: Groups | None, gather_by: Sequence[str]
+    ) -> DataFrame:
+        """Only once the census has shown the results to be small."""
+        if gather_by and crowded is not None:
+            placed = rebalanced(crowded.outside(rows), gather_by).unionByName(crowded.within(rows))
+        else:
+            placed = rebalanced(rows, gather_by)
+        return placed.join(F.broadcast(self._per_group(rows, crowded)), [*self.keys], "left")
+
     def _by_window(self, ordinary: DataFrame, gather_by: Sequence[str]) -> DataFrame:
         group = Window.partitionBy(*dict.fromkeys([*self.keys, *gather_by]))
         shares = ", ".join(f"{percent / 100 - ROUNDING_SLACK}D" for percent in self.percents)

@@ -56,7 +56,7 @@ GOLD_INPUT = (
 )
 
 # The rows of one calendar month and one share of the cities, which are scored and written together.
-ROWS_PER_SHARE = 500_000
+ROWS_PER_SHARE = 300_000
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ def build_gold(
 
     rows, newest = silver.agg(F.count("*"), F.unix_micros(F.max("etl_run_ts"))).first()
     gold.save(GoldState(hourly_buckets=buckets_for(rows, PLANNED_MONTHS)))
-    _FullRun(gold, options, revision=0, rows=rows).publish(silver)
+    _FullRun(gold, options, revision=0).publish(silver)
     gold.save(replace(gold.state, read_until=newest))
     return gold
 
@@ -205,11 +205,8 @@ class _Run(ABC):
         return star.with_city_names(answer, self.gold.table("dim_city").read())
 
 
-@dataclass(frozen=True)
 class _FullRun(_Run):
-    """Overwrites the tables from that many silver ``rows``."""
-
-    rows: int
+    """Overwrites the tables."""
 
     def store(self, table: Table, rows: DataFrame) -> None:
         table.overwrite(rows)
@@ -221,7 +218,7 @@ class _FullRun(_Run):
         table.overwrite(star.with_unique_key(members, members.columns[0]))
 
     def store_hours(self, table: Table, silver: DataFrame) -> None:
-        write_hourly_facts(table, silver, self.rows, self.options.scoring)
+        write_hourly_facts(table, silver, self.options.scoring)
 
 
 @dataclass(frozen=True)
@@ -251,15 +248,14 @@ class _PartialRun(_Run):
         return self.scope.select(table.order[0], *table.folders)
 
 
-def write_hourly_facts(
-    table: Table, silver: DataFrame, rows: int, scoring: Scoring = Scoring()
-) -> None:
-    """Score about that many silver rows and make them the whole hourly fact, in one shuffle.
+def write_hourly_facts(table: Table, silver: DataFrame, scoring: Scoring = Scoring()) -> None:
+    """Score the silver rows and make them the whole hourly fact, in one shuffle.
 
     Shuffled by calendar month and share of the cities, a task has all the rows that its cities'
-    bounds need, and they belong in only a few folders.
+    bounds need, and they belong in only a few folders. A fuller month is cut into more shares.
     """
-    shares = max(1, math.ceil(rows / 12 / ROWS_PER_SHARE))
-    shared_out = silver.withColumn("share", table.city_share(city_key(F.col("city")), shares))
-    facts = star.hourly_facts(shared_out, scoring, gather_by=("event_month", "share"))
+    sizes = dict(silver.groupBy("event_month").count().collect())
+    cuts = [math.ceil(sizes.get(month, 1) / table.buckets / ROWS_PER_SHARE) for month in range(13)]
+    share = table.city_share(city_key(F.col("city")), F.lit(cuts)[F.col("event_month")])
+    facts = star.hourly_facts(silver.withColumn("share", share), scoring, ("event_month", "share"))
     table.overwrite(facts, gathered=True)

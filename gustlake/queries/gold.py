@@ -111,7 +111,7 @@ def fact_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, facts = silver_rows(spark, data_dir), new_gold(spark).table("fact_weather_hourly")
     _, cities, conditions = together(
         spark,
-        lambda: write_hourly_facts(facts, silver, silver.count()),
+        lambda: write_hourly_facts(facts, silver),
         lambda: stored_in_gold("dim_city", star.city_dimension(silver)),
         lambda: stored_in_gold("dim_weather_condition", star.condition_dimension(silver)),
     )

@@ -106,6 +106,7 @@ def silver_table(spark: SparkSession, location: str, create: SilverLayout | None
         layout.buckets,
         SILVER_ROWS_PER_FILE,
         Derivation((*schemas.OBSERVATIONS, "event_date", *DAY_FOLDERS), with_derived_measures),
+        salted=True,
     )
 
 

@@ -21,6 +21,10 @@ from gustlake.sources import files
 from gustlake.sources.inputs import no_rows
 
 ROWS_PER_FILE = 150_000
+FEWEST_SALTED_ROWS = 100_000
+MOST_SALTED_FOLDERS = 64
+# Hashing puts some salts in the same task, so it takes several per task to even them out.
+SALTS_PER_TASK = 4
 BUCKET = "city_bucket"
 ROOT = ""
 SAVED = "_saved"
@@ -51,7 +55,8 @@ class Table:
     files are sorted by it, so a reader of one city skips the pages of the others without a folder
     per city. With ``buckets`` above 1 each folder is also split by a hash of that column, and a
     change to a few cities rewrites only their buckets. With a ``derivation``, writers supply and
-    shuffle only its given columns.
+    shuffle only its given columns. ``salted`` has writers count their rows first and spread the
+    fullest folders over several tasks, which suits rows that are cheap to read twice.
     """
 
     spark: SparkSession
@@ -62,6 +67,7 @@ class Table:
     buckets: int = 1
     rows_per_file: int = ROWS_PER_FILE
     derivation: Derivation | None = None
+    salted: bool = False
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -82,10 +88,9 @@ class Table:
         """The rows of the folders that the probe's rows belong in. No other folder is listed."""
         return self._own_columns(self._scan(self._stored_folders(probe)))
 
-    def city_share(self, city: Column, at_least: int) -> Column:
-        """The number of a city's share among at least so many, none of which spans two buckets."""
-        shares = math.ceil(at_least / self.buckets) * self.buckets
-        return F.pmod(F.xxhash64(city), shares).cast("int")
+    def city_share(self, city: Column, per_bucket: Column | int) -> Column:
+        """The number of a city's share, if each bucket's cities are cut into that many."""
+        return F.pmod(F.xxhash64(city), self.buckets * per_bucket).cast("int")
 
     def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
         """Make the rows the table's whole content.
@@ -155,7 +160,7 @@ class Table:
         return _select(rows, self.derivation.given if self.derivation else self.schema)
 
     def _bucket(self, city: Column) -> Column:
-        return self.city_share(city, self.buckets)
+        return self.city_share(city, 1)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if self.buckets == 1:
@@ -184,11 +189,27 @@ class Table:
         paths = [files.literal(f"{self.path}/{name}") for name in folders]
         return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A small folder's rows in one task and so in one file, a large folder's in many."""
+        salts = self._salts(rows) if self.salted else {}
+        if not salts:
+            return rows.hint("rebalance", *self._levels)
+        by_folder = F.create_map(*(F.lit(n).cast("bigint") for pair in salts.items() for n in pair))
+        salt = F.pmod(F.xxhash64(*self.order), by_folder[F.xxhash64(*self._levels)])
+        return rows.withColumn("salt", salt).hint("rebalance", *self._levels, "salt").drop("salt")
+
+    def _salts(self, rows: DataFrame) -> dict[int, int]:
+        """By hash, the folders with more than one core's share of the rows, and their salts."""
+        sizes = dict(rows.groupBy(F.xxhash64(*self._levels)).count().collect())
+        cores = min(self.spark.sparkContext.defaultParallelism, MOST_SALTED_FOLDERS)
+        share = max(sum(sizes.values()) / cores, FEWEST_SALTED_ROWS)
+        full = {folder: size for folder, size in sizes.items() if size > share}
+        return {folder: math.ceil(SALTS_PER_TASK * size / share) for folder, size in full.items()}
+
     def _write(self, rows: DataFrame, overwrite_mode: str, gathered: bool = False) -> None:
         filed = self._with_bucket(self._given_columns(rows))
         if self._levels and not gathered:
-            # This gathers a small folder into one file and splits a large one over many tasks.
-            filed = filed.hint("rebalance", *self._levels)
+            filed = self._gathered(filed)
         if self.order:
             filed = filed.sortWithinPartitions(*self._levels, *self.order)
         if self.derivation:

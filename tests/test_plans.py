@@ -15,7 +15,7 @@ from gustlake.queries.stages import daily_rows, hourly_rows, silver_rows
 from gustlake.session import BROADCAST_BYTES, GROUP_ROWS
 from gustlake.sources.inputs import read_table, spread
 from gustlake.sources.lake import Gold, GoldState, SilverLayout
-from tests.comparing import data_files
+from tests.comparing import assert_rows, data_files
 
 
 @pytest.fixture
@@ -105,12 +105,21 @@ def test_the_scoring_shuffle_leaves_one_file_per_small_folder(spark, configure,
     tables = Gold(spark, str(tmp_path))
     tables.save(GoldState(hourly_buckets=2))
     facts, silver = tables.table("fact_weather_hourly"), silver_rows(spark, tiny_dir)
-    write_hourly_facts(facts, silver, silver.count())
+    write_hourly_facts(facts, silver)
     written = data_files(facts.path)
     assert len(written) == len({file.parent for file in written})
     assert facts.read().count() == silver.count()
 
 
+def test_cutting_a_month_into_shares_changes_no_score(spark, tiny_dir, tmp_path, monkeypatch):
+    silver = silver_rows(spark, tiny_dir)
+    whole, cut = (Gold(spark, f"{tmp_path}/{n}").table("fact_weather_hourly") for n in range(2))
+    write_hourly_facts(whole, silver)
+    monkeypatch.setattr("gustlake.plans.gold.ROWS_PER_SHARE", 100)
+    write_hourly_facts(cut, silver)
+    assert_rows(cut.read(), whole.read())
+
+
 def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

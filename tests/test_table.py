@@ -92,6 +92,15 @@ def test_files_are_sorted_compressed_and_limited(table, rows):
         assert stored.metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_only_a_folder_with_most_of_the_rows_is_salted(table, rows, configure, monkeypatch):
+    monkeypatch.setattr("gustlake.sources.table.FEWEST_SALTED_ROWS", 10)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    content = [("a", 1, n) for n in range(200)] + [("a", 2, n) for n in range(10)]
+    replace(table, order=("city", "value"), salted=True).overwrite(rows(*content))
+    assert len(data_files(f"{table.path}/day=1")) > 1 == len(data_files(f"{table.path}/day=2"))
+    assert_rows(table.read(), content)
+
+
 def test_any_tree_can_be_read_and_previewed(spark, table):
     tree = read_tree(spark, table.path)
     assert_rows(preview(tree, 1, last_by=["day"]).select(*SCHEMA), [("b", 3, 0)])
