@@ -51,6 +51,7 @@ def hour_start(instant: Column) -> Column:
 
 
 def shifted(instant: Column, seconds: Column) -> Column:
+    """The instant that many seconds later."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds.cast("bigint") * SECOND_MICROS)
 
 

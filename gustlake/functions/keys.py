@@ -19,6 +19,7 @@ def date_key(date: Column) -> Column:
 
 
 def city_key(name: Column) -> Column:
+    """A 64-bit hash of the exact name."""
     return F.xxhash64(name)
 
 

@@ -48,6 +48,8 @@ def _cells() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class ConditionModel:
+    """The label of each combination of ranges, and the one for all others."""
+
     rules: DataFrame
     rule_bytes: int
     commonest: str | None

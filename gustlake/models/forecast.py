@@ -58,7 +58,7 @@ def forecast_cases(daily: DataFrame) -> DataFrame:
 
 
 def forecast_scores(daily: DataFrame, test_from: dt.date) -> Forecast:
-    """Learn from the cases before a date, and predict and judge those from it on."""
+    """Learn from the cases before a date, and predict and test those from it on."""
     cases = materialize(forecast_cases(daily))
     is_test = F.col("event_date") >= test_from
     training = cases.where(~is_test)

@@ -25,6 +25,7 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 def measured_bytes(rows: DataFrame) -> int:
+    """The size of all rows, found by reading them; 0 only if there are none."""
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 

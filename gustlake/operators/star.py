@@ -16,6 +16,7 @@ STRONG_NORM = 0.6000000005
 
 
 def date_dimension(silver: DataFrame) -> DataFrame:
+    """Each UTC date that has readings, with its key and parts."""
     date = F.col("date")
     return (
         silver.select(F.col("event_date").alias("date"))
@@ -53,6 +54,7 @@ def _weather_key() -> Column:
 
 
 def condition_dimension(silver: DataFrame) -> DataFrame:
+    """Each pair of condition and description, with 'Unknown' for a missing one, and its key."""
     pairs = silver.withColumns(_named_conditions()).select("weather_main", "weather_desc")
     return pairs.distinct().select(_weather_key().alias("weather_key"), "*")
 

@@ -68,6 +68,7 @@ class LoadReport:
 
 
 def parse_date(date: dt.date | str) -> dt.date:
+    """A date, or strictly YYYY-MM-DD text; anything else is refused."""
     if isinstance(date, dt.date):
         return date
     if not re.fullmatch(r"\d{4}-\d\d-\d\d", date):

@@ -20,6 +20,7 @@ def _percent_bin(value: str) -> str:
 
 
 def enriched(readings: str) -> str:
+    """The readings with all derived silver columns."""
     return f"""
 SELECT *, event_ts::DATE AS event_date, hour(event_ts)::INTEGER AS hour,
     year(event_ts)::INTEGER AS event_year, month(event_ts)::INTEGER AS event_month,
@@ -41,6 +42,7 @@ FROM ({readings})
 
 
 def upserted(stored: str, incoming: str) -> str:
+    """The stored rows after the incoming ones have replaced or joined them."""
     return f"""
 SELECT * EXCLUDE (is_incoming), CASE WHEN NOT is_incoming THEN 'kept'
     WHEN count(*) OVER reading = 2 THEN 'updated' ELSE 'inserted' END AS outcome
@@ -52,6 +54,7 @@ QUALIFY is_incoming = max(is_incoming) OVER reading
 
 
 def api_winners(condition: str = "true") -> str:
+    """The accepted API readings that meet the condition, each in its last version."""
     return f"""
 SELECT * FROM ({API_DELIVERIES}) WHERE {IS_ACCEPTED} AND {condition}
 QUALIFY row_number() OVER (PARTITION BY city, event_ts

@@ -23,14 +23,17 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored observations, with names as well as keys."""
     return star.hourly_facts(silver_rows(spark, data_dir))
 
 
 def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve measures of each city and UTC date."""
     return star.daily_facts(hourly_rows(spark, data_dir))
 
 
 def new_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the shared folder."""
     return Lake.under(new_folder(spark, "lake"))
 
 

@@ -10,7 +10,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.functions import clock, paths
@@ -18,12 +18,16 @@ from gustlake.operators.records import flatten_api
 from gustlake.schemas import API_READINGS
 from gustlake.sources import files
 from gustlake.sources.bronze import API_FOLDER, SHARED_FOLDER, CityChoice
-from gustlake.sources.inputs import no_rows
+from gustlake.sources.inputs import no_rows, stream_parquet
 
 REQUIRED_COLUMNS = ("dt", "timezone", "main", "wind", "clouds")
 PARQUET = "*.parquet"
 FEW_FILES = 200
 DELIVERY = ("record_id", "city", "sync_date", "extracted_at")
+IMPLIED_BY_FILE = {
+    "record_id": "_metadata.row_index",
+    "extracted_at": "_metadata.file_modification_time",
+}
 
 
 def land_api_readings(readings: DataFrame, bronze: str, stream: str = SHARED_FOLDER) -> None:
@@ -62,6 +66,27 @@ def read_api_files(
     return cities.narrow(reduce(DataFrame.unionByName, flat))
 
 
+def stream_api_files(
+    spark: SparkSession, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Flat readings as their files land, each with an ``owner`` that :func:`owners` resolves."""
+    nested = stream_parquet(spark, pattern, API_READINGS, files_per_batch)
+    delivery = {name: F.coalesce(name, fallback) for name, fallback in IMPLIED_BY_FILE.items()}
+    delivery["owner"] = F.coalesce(_named_owner(), paths.folder(F.col("_metadata.file_path"), 4))
+    return flatten_api(nested.withColumns(delivery), [*delivery])
+
+
+def owners(configured: DataFrame) -> DataFrame:
+    """The ``city`` of each ``owner``: rows name their city, or else lie in its own folder."""
+    either = F.explode(F.array(_named_owner(), "api_stream"))
+    return configured.select("city", either.alias("owner"))
+
+
+def _named_owner() -> Column:
+    # No folder name has a slash, so a city is never taken for a folder.
+    return F.concat(F.lit("/"), "city")
+
+
 def _files_by_schema(spark: SparkSession, folders: Sequence[str]) -> list[list[str]]:
     """Executors read the footers, unless there are few. Only names come back, for the scans."""
     if not folders:
@@ -106,13 +131,9 @@ def _with_delivery(scan: DataFrame, configured: DataFrame) -> DataFrame:
     """Take the date from the path, and from the file whatever else its rows do not say."""
     uri = F.col("_metadata.file_path")
     year, month, day = (paths.folder_value(uri, up).try_cast("int") for up in (3, 2, 1))
-    implied = {
-        "record_id": F.col("_metadata.row_index"),
-        "extracted_at": F.col("_metadata.file_modification_time"),
-    }
     delivery = {
-        name: F.col(name).try_cast(API_READINGS[name]) if name in scan.columns else fallback
-        for name, fallback in implied.items()
+        name: F.col(name).try_cast(API_READINGS[name]) if name in scan.columns else F.col(fallback)
+        for name, fallback in IMPLIED_BY_FILE.items()
     }
     delivery |= {"sync_date": F.make_date(year, month, day), "api_stream": paths.folder(uri, 4)}
     placed = scan.withColumns(delivery)

@@ -16,6 +16,8 @@ OFFSET_BITS = 48
 
 
 class MessageSource(Protocol):
+    """Anything that a consumer can read its messages from."""
+
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The stream for the consumer that keeps its progress in the checkpoint folder."""
 

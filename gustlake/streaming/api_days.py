@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.operators.dedup import keep_latest
 from gustlake.operators.enrich import with_precipitation, with_utc_date, with_wind_power
-from gustlake.operators.records import API_PRECEDENCE, flatten_api
-from gustlake.schemas import API_READINGS, SILVER_KEY, Schema
-from gustlake.sources.inputs import stream_parquet
+from gustlake.operators.records import API_PRECEDENCE
+from gustlake.schemas import SILVER_KEY, Schema
+from gustlake.sources.api_files import owners, stream_api_files
 from gustlake.sources.table import Table
 from gustlake.streaming.sinks import BATCH_ID, DAILY, fold_into, merge_batches
 
@@ -35,6 +35,7 @@ DAILY_WEATHER: Schema = {
 
 
 def daily_weather_table(spark: SparkSession, location: str) -> Table:
+    """One row of figures per city and UTC date."""
     return Table(spark, f"{location}/days", DAILY_WEATHER, ("event_date",), ("city",))
 
 
@@ -69,7 +70,8 @@ def keep_api_daily_weather(
     days = daily_weather_table(spark, location)
 
     def summarise(versions: DataFrame) -> DataFrame:
-        return _last_versions(versions).join(cities, "city", "left_semi")
+        latest = keep_latest(versions, ["owner", "event_ts"], API_PRECEDENCE)
+        return latest.join(owners(cities), "owner").drop("owner")
 
     def merge(fresh: DataFrame, batch_id: int) -> None:
         fold_into(readings, SILVER_KEY, _last_versions, fresh, batch_id)
@@ -77,7 +79,8 @@ def keep_api_daily_weather(
         current = readings.read_near(touched).join(touched, [*CITY_DAY], "left_semi")
         days.replace(_daily_weather(current), touched)
 
-    nested = stream_parquet(spark, api_files, API_READINGS, files_per_batch)
-    dated = flatten_api(nested, ["city", *API_PRECEDENCE]).where(F.col("event_ts").isNotNull())
-    versions = with_wind_power(with_precipitation(with_utc_date(dated))).select(*VERSION)
+    landed = stream_api_files(spark, api_files, files_per_batch)
+    dated = landed.where(F.col("event_ts").isNotNull())
+    derived = with_wind_power(with_precipitation(with_utc_date(dated)))
+    versions = derived.select("owner", *(name for name in VERSION if name != "city"))
     return merge_batches(versions, location, summarise, merge, trigger_seconds)

@@ -76,10 +76,12 @@ def _read_output(spark: SparkSession, location: str, output: str) -> DataFrame:
 
 
 def read_validated_archive(spark: SparkSession, location: str) -> DataFrame:
+    """The usable messages that :func:`validate_messages` has archived."""
     return _read_output(spark, location, "archive").select(*ARCHIVE)
 
 
 def read_dead_letters(spark: SparkSession, location: str) -> DataFrame:
+    """The messages that :func:`validate_messages` has set aside, unchanged."""
     letters = _read_output(spark, location, "dead_letters")
     return letters.select("message_id", "received_at", "reason", "payload")
 

@@ -95,6 +95,7 @@ def keep_hourly_summary(
 
 
 def read_hourly_summary(spark: SparkSession, location: str) -> DataFrame:
+    """The current figures of every city-hour."""
     return _figures(_totals_table(spark, location).read())
 
 
@@ -161,10 +162,12 @@ def _read_output(spark: SparkSession, location: str, output: str, schema: Schema
 
 
 def read_published_hours(spark: SparkSession, location: str) -> DataFrame:
+    """The final figures of the hours that have closed."""
     return _read_output(spark, location, "published", FIGURES)
 
 
 def read_set_aside(spark: SparkSession, location: str) -> DataFrame:
+    """The messages that did not count, each with its reason."""
     return _read_output(spark, location, "set_aside", SET_ASIDE)
 
 

@@ -28,10 +28,12 @@ COUNTED_READING: Schema = READING | {"event_date": "date", "message_count": "big
 
 
 def readings_table(spark: SparkSession, location: str) -> Table:
+    """One row per city and event time."""
     return Table(spark, f"{location}/readings", COUNTED_READING, ("event_date",), SILVER_KEY)
 
 
 def conditions_table(spark: SparkSession, location: str) -> Table:
+    """One row per city."""
     return Table(spark, f"{location}/conditions", READING, order=("city",))
 
 

@@ -49,4 +49,5 @@ def score_live_wind(
 
 
 def read_wind_scores(spark: SparkSession, location: str) -> DataFrame:
+    """All messages scored so far."""
     return read_appended(spark, location, WIND_SCORES)

@@ -15,6 +15,8 @@ from gustlake.sources.api_files import land_api_readings, read_api_files
 from gustlake.sources.bronze import API_FOLDER, UPLOAD_FOLDER, CityChoice
 from gustlake.sources.lake import Lake, SilverLayout, silver_table
 from gustlake.sources.upload_files import land_uploads
+from gustlake.streaming import api_days
+from gustlake.streaming.sinks import supervise
 from tests.building import api_reading, arrow_table, city, frame, observation, record, upload
 from tests.comparing import assert_rows, data_files
 
@@ -139,6 +141,15 @@ def test_api_files_take_their_city_from_its_own_folder(spark, lake, load, monkey
     assert (report.rows_read, report.rows_rejected, report.rows_kept) == (4, 1, 3)
 
 
+def test_the_watcher_also_takes_the_city_from_its_own_folder(spark, lake, cities, tmp_path):
+    own_api_file(lake, ODD, "1.parquet", [api_reading(1, "", DAY, temp) for temp in (1.0, 2.0)])
+    own_api_file(lake, "Unlisted", "1.parquet", [api_reading(2, "", DAY)])
+    location = f"{tmp_path}/days"
+    supervise(api_days.keep_api_daily_weather(spark, lake.bronze, location, cities, None))
+    days = api_days.daily_weather_table(spark, location).read()
+    assert_rows(days.select("city", "reading_count", "min_temp"), [(ODD, 1, 2.0)])
+
+
 def test_one_file_without_a_required_column_refuses_the_load(lake, load):
     own_api_file(lake, "A", "good.parquet", [api_reading(1, "A", DAY)])
     own_api_file(lake, "A", "windless.parquet", [api_reading(2, "A", DAY)], ["wind"])
