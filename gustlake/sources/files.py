@@ -45,18 +45,22 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}; is another job writing here?")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears complete or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     filesystem, location = _locate(spark, draft)
     stream = filesystem.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)

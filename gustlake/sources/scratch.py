@@ -12,6 +12,7 @@ from gustlake.session import is_single_machine
 from gustlake.sources.files import OwnFolder, literal
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,7 +39,7 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+    """Compute the rows once and cut their lineage, for a result that is read after the call.
 
     Unlike a checkpoint, a Parquet table is read column by column and tells the optimizer its
     true size.
@@ -46,6 +47,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
 
 
+class Scratch:
+    """Tables for the steps of one job, all removed at the end of its ``with`` block.
+
+    Nothing is ever recomputed from the shuffles that led to a stored table, so within the block
+    Spark is told to drop their files at once instead of at some later garbage collection.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(self._spark, shared_root(self._spark), "rows")
+        try:
+            table = _write_and_read(rows, folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table is removed at the end of the block."""
