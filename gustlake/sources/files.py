@@ -32,11 +32,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or ())
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and store, percent-encoded."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder if need be and return its full, percent-encoded URI."""
+    """Create the folder if need be and return its :func:`full_uri`."""
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
-    return filesystem.makeQualified(location).toUri().toString()
+    return full_uri(spark, path)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
