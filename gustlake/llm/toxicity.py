@@ -1,11 +1,12 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes ratios.
 
-A feature is the presence of an n-gram within a word, times the log of how much more often toxic
-texts have it than others (Wang and Manning, "Baselines and Bigrams", ACL 2012). N-grams catch
-inflected and misspelt insults in any language. Presence rather than frequency keeps a long text
-from diluting one.
+A feature is the number of different words in a text that hold an n-gram, times the log of how much
+more often toxic texts have that n-gram than others (Wang and Manning, "Baselines and Bigrams", ACL
+2012). N-grams catch inflected and misspelt insults in any language. Counting different words keeps
+one repeated word from deciding, and dividing by the root of their number keeps a long text from
+adding up chance matches.
 
-The n-grams of the labelled sample are counted by Spark. Only the most telling ones, and a bit per
+The n-grams of the labelled sample are counted by Spark. Only the most telling ones, and a byte per
 example for each, come together for the fit. Scoring is one pass without a shuffle.
 """
 
@@ -15,6 +16,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.llm.common.arrays import Ragged, offsets_of, scramble
+from gustlake.llm.common.arrays import Ragged, offsets_of, run_offsets, scramble
 from gustlake.llm.common.columns import boxed, unboxed, whole_text
 from gustlake.llm.common.tasks import Batches, add_columns, map_batches, shuffle_partitions, slices
 from gustlake.llm.common.words import split_words
@@ -33,9 +35,15 @@ EDGE_MARKS = string.punctuation + "¡¿«»‘’“”…"
 # A text has some twenty n-grams per word, so they are counted in smaller slices.
 COUNTED_BYTES = 2**20
 SCREEN_BITS = 20
+# A feature's count saturates here, in training and in scoring alike.
+HIGHEST_COUNT = 255
+# Texts with this many different words have their counts as they are; shorter ones gain little.
+PIVOT_WORDS = 100
+# The most by which one step of the fit changes an example's log odds.
+LONGEST_STEP = 2.0
 
 COUNTS = pa.schema([("ngram", pa.int64()), ("toxic", pa.int64()), ("clean", pa.int64())])
-EXAMPLES = pa.schema([("toxic", pa.bool_()), ("presence", pa.binary())])
+EXAMPLES = pa.schema([("toxic", pa.bool_()), ("scale", pa.float64()), ("counts", pa.binary())])
 SCORES = pa.schema([("score", pa.float64())])
 
 
@@ -45,15 +53,17 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the
     ``max_features`` n-grams that say most about the label. ``smoothing`` is added to the counts of
-    the log-count ratio. ``l1`` and ``l2`` penalise the weights against the summed log loss.
+    the log-count ratio. In the summed log loss a toxic example weighs ``toxic_weight`` clean ones,
+    and ``l1`` and ``l2`` penalise the weights against that sum.
     """
 
-    ngram_lengths: range = range(3, 8)
+    ngram_lengths: range = range(3, 9)
     max_examples: int = 20_000
-    max_features: int = 4096
+    max_features: int = 2048
     smoothing: float = 1.0
-    l1: float = 0.3
-    l2: float = 0.3
+    toxic_weight: float = 3.0
+    l1: float = 2.0
+    l2: float = 0.2
     sweeps: int = 100
 
 
@@ -68,9 +78,9 @@ class ToxicityModel:
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        found = _presence(texts, self.ngrams, self.ngram_lengths)
-        evidence = (self.ratios * self.weights)[found.values]
-        return _sigmoid(self.bias + np.bincount(found.owners, evidence, len(found)))
+        found = _Matches.of(texts, self.ngrams, self.ngram_lengths)
+        evidence = found.counts * (self.ratios * self.weights)[found.features]
+        return _sigmoid(self.bias + found.scales * np.bincount(found.texts, evidence, len(texts)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -93,11 +103,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         describe = partial(_describe, ngrams=ngrams, lengths=training.ngram_lengths)
         described = map_batches(examples, describe, EXAMPLES).toArrow()
     # In a fixed order, sums and so weights do not depend on the partitioning.
-    described = described.sort_by([("toxic", "ascending"), ("presence", "ascending")])
-    bits = Ragged.of_bytes(described["presence"].combine_chunks()).values
-    bits = bits.reshape(len(described), -1)
-    holders = [np.flatnonzero(bits[:, n // 8] & (0x80 >> n % 8)) for n in range(len(ngrams))]
-    weights, bias = _fit_weights(holders, ratios, described["toxic"].to_numpy(), training)
+    described = described.sort_by([(name, "ascending") for name in EXAMPLES.names])
+    counts = Ragged.of_bytes(described["counts"].combine_chunks()).values
+    is_toxic, scales = described["toxic"].to_numpy(), described["scale"].to_numpy()
+    by_feature = np.ascontiguousarray(counts.reshape(len(described), len(ngrams)).T)
+    weights, bias = _fit_weights(by_feature, ratios, scales, is_toxic, training)
     used = weights > 0
     return ToxicityModel(training.ngram_lengths, ngrams[used], ratios[used], weights[used], bias)
 
@@ -142,21 +152,39 @@ def _by_word(numbers: np.ndarray, words: np.ndarray, vocabulary: pa.Array) -> Ra
     return Ragged.of_owned(numbers[order], words[order], len(vocabulary))
 
 
-def _presence(texts: pa.Array, ngrams: np.ndarray, lengths: range) -> Ragged:
-    """For each text, the positions in ``ngrams`` of those that it has."""
-    words = split_words(texts)
+class _Matches(NamedTuple):
+    """The nonzero ``counts`` of ``features`` in ``texts``, and each text's factor for its length."""
+
+    texts: np.ndarray
+    features: np.ndarray
+    counts: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, ngrams: np.ndarray, lengths: range) -> _Matches:
+        words = split_words(texts)
+        different = words.ids.distinct()
+        found = different.expand(_known_ngrams(words.vocabulary, ngrams, lengths))
+        pairs = np.sort(found.owners.astype(np.int64) << 32 | found.values)
+        runs = run_offsets(pairs)
+        pairs, counts = pairs[runs[:-1]], np.minimum(np.diff(runs), HIGHEST_COUNT)
+        scales = np.sqrt(2 * PIVOT_WORDS / (different.lengths + PIVOT_WORDS))
+        return cls(pairs >> 32, pairs.astype(np.int32), counts, scales)
+
+
+def _known_ngrams(vocabulary: pa.Array, ngrams: np.ndarray, lengths: range) -> Ragged:
+    """For each word, the positions in ``ngrams`` of those that it has."""
     shift = np.uint64(64 - SCREEN_BITS)
     screen = np.zeros(2**SCREEN_BITS, bool)
     screen[ngrams >> shift] = True
     numbers, owners = [], []
-    for hashes, from_words in _ngram_hashes(words.vocabulary, lengths):
+    for hashes, from_words in _ngram_hashes(vocabulary, lengths):
         likely = np.flatnonzero(screen[hashes >> shift])
         nearest = np.minimum(np.searchsorted(ngrams, hashes[likely]), len(ngrams) - 1)
         is_known = ngrams[nearest] == hashes[likely]
         numbers.append(nearest[is_known])
         owners.append(from_words[likely[is_known]])
-    table = _by_word(np.concatenate(numbers), np.concatenate(owners), words.vocabulary)
-    return words.ids.expand(table).distinct()
+    return _by_word(np.concatenate(numbers), np.concatenate(owners), vocabulary).distinct()
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -211,35 +239,46 @@ def _telling_ngrams(
 
 def _describe(batches: Batches, ngrams: np.ndarray, lengths: range) -> Batches:
     for part in slices(batches, "text", COUNTED_BYTES):
-        found = _presence(part["text"], ngrams, lengths)
-        flags = np.zeros((len(found), len(ngrams)), bool)
-        flags[found.owners, found.values] = True
-        rows = [row.tobytes() for row in np.packbits(flags, axis=1)]
-        yield pa.record_batch([part["toxic"], rows], schema=EXAMPLES)
+        found = _Matches.of(part["text"], ngrams, lengths)
+        table = np.zeros((len(part), len(ngrams)), np.uint8)
+        table[found.texts, found.features] = found.counts
+        rows = [row.tobytes() for row in table]
+        yield pa.record_batch([part["toxic"], found.scales, rows], schema=EXAMPLES)
 
 
 def _fit_weights(
-    holders: list[np.ndarray], ratios: np.ndarray, is_toxic: np.ndarray, training: Training
+    counts: np.ndarray,
+    ratios: np.ndarray,
+    scales: np.ndarray,
+    is_toxic: np.ndarray,
+    training: Training,
 ) -> tuple[np.ndarray, float]:
     """Elastic-net logistic regression by coordinate descent with damped Newton steps.
 
-    ``holders`` lists the examples that have each feature. Weights are not negative, so a feature
-    can only count in the direction of its ratio. Unused features are retried every tenth sweep.
+    ``counts`` has a row per feature. Weights are not negative, so a feature can only count in the
+    direction of its ratio. Unused features are retried every tenth sweep.
     """
+    importance = np.where(is_toxic, training.toxic_weight, 1.0)
     weights, bias = np.zeros(len(ratios)), float(np.log(is_toxic.sum() / (~is_toxic).sum()))
     margins = np.full(len(is_toxic), bias)
-    strongest_first = np.argsort(-np.abs(ratios), kind="stable")[: np.count_nonzero(ratios)]
+
+    def newton_step(rows: np.ndarray, values: np.ndarray, penalty_slope: float) -> float:
+        predicted, weighted = _sigmoid(margins[rows]), importance[rows] * values
+        slope = (weighted * (predicted - is_toxic[rows])).sum() + penalty_slope
+        curvature = (weighted * values * predicted * (1 - predicted)).sum() + training.l2
+        longest = LONGEST_STEP / np.abs(values).max()
+        return float(max(min(-slope / curvature, longest), -longest))
+
+    support = np.abs(ratios) * [np.count_nonzero(row) for row in counts]
+    strongest_first = np.argsort(-support, kind="stable")[: np.count_nonzero(support)]
     for sweep in range(training.sweeps):
         for feature in strongest_first[(weights[strongest_first] > 0) | (sweep % 10 == 0)]:
-            rows, ratio, weight = holders[feature], ratios[feature], weights[feature]
-            predicted = _sigmoid(margins[rows])
-            slope = ratio * (predicted - is_toxic[rows]).sum() + training.l1 + training.l2 * weight
-            curvature = ratio**2 * (predicted @ (1 - predicted)) + training.l2
-            step = max(min(-slope / curvature, 1 / abs(ratio)), -1 / abs(ratio), -weight)
+            rows, weight = np.flatnonzero(counts[feature] > 0), weights[feature]
+            values = ratios[feature] * scales[rows] * counts[feature, rows]
+            step = max(newton_step(rows, values, training.l1 + training.l2 * weight), -weight)
             weights[feature] += step
-            margins[rows] += step * ratio
-        predicted = _sigmoid(margins)
-        step = float(np.clip((is_toxic - predicted).sum() / (predicted @ (1 - predicted)), -1, 1))
+            margins[rows] += step * values
+        step = newton_step(np.arange(len(margins)), np.ones(len(margins)), 0.0)
         bias += step
         margins += step
     return weights, bias
