@@ -5,9 +5,13 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -26,10 +30,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order."""
-    filesystem, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or ())
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -38,11 +41,21 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder if need be and return its :func:`full_uri`."""
+def in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path by which a Python task reaches a :func:`full_uri`."""
+    scheme, store, path, *_ = urlsplit(uri)
+    filesystem, root = _arrow_store("s3" if scheme in ("s3a", "s3n") else scheme, store)
+    return filesystem, root.rstrip("/") + unquote(path)
+
+
+@cache
+def _arrow_store(scheme: str, store: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{scheme}://{store}/")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
-    return full_uri(spark, path)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -95,15 +108,26 @@ class Logbook:
     spark: SparkSession
     folder: str
 
-    def _entries(self) -> list[str]:
-        return matching(self.spark, f"{literal(self.folder)}/*.json")
+    def _entry(self, number: int) -> str:
+        return f"{self.folder}/{number:08d}.json"
+
+    def _count(self) -> int:
+        """Found by doubling and halving, as a stream's many notes would be slow to list."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._entry(number))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2 + 1, key=is_missing) - 1
 
     def latest(self) -> dict[str, Any] | None:
-        entries = self._entries()
-        return json.loads(read_text(self.spark, entries[-1])) if entries else None
+        count = self._count()
+        return json.loads(read_text(self.spark, self._entry(count))) if count else None
 
     def append(self, note: dict[str, Any]) -> int:
         """Add a note and return its number, counting from 1."""
-        number = len(self._entries()) + 1
-        write_text(self.spark, f"{self.folder}/{number:08d}.json", json.dumps(note))
+        number = self._count() + 1
+        write_text(self.spark, self._entry(number), json.dumps(note))
         return number

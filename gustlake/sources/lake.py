@@ -1,28 +1,32 @@
 """The stored silver and gold tables and their layout.
 
 Time is in folder names and cities are sorted within files; a folder per city would mean millions
-of tiny files. A change rewrites whole folders, so the larger a table, the finer it is cut.
+of tiny files. A change searches the folders that it touches, so a larger table is cut finer.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustlake import schemas
+from gustlake.functions.keys import city_key
 from gustlake.operators.enrich import with_derived_measures
 from gustlake.sources.files import Logbook
-from gustlake.sources.table import ROWS_PER_FILE, Derivation, Table
+from gustlake.sources.table import ROWS_PER_FILE, Derivation, Table, Version
 
 # Layouts are planned for three years of history.
 PLANNED_MONTHS = 36
 PLANNED_DAYS = 1096
 ROWS_PER_MONTH_FOLDER = 5_000_000
 ROWS_PER_BUCKET_FOLDER = 50_000_000
-SILVER_ROWS_PER_FILE = 5_000_000
+SILVER_ROWS_PER_FILE = 1_000_000
+SILVER_ROW_BYTES = 50
 # About how many hourly facts go into a daily fact or a row of an answer.
 READINGS_PER_SUMMARY = 24
 
@@ -36,6 +40,7 @@ COMPARISON = "day_vs_last_year"
 
 # Schema, folders and order of each gold table. position_ts lets a partial run tell which of two
 # positions is newer; revision counts the partial runs since the last full build.
+BOOKKEEPING = ("position_ts", "revision")
 GOLD_TABLES = {
     "dim_date": (schemas.DIM_DATE, (), ("date_key",)),
     "dim_city": (schemas.DIM_CITY | {"position_ts": "timestamp"}, (), ("city_name",)),
@@ -86,27 +91,36 @@ class SilverLayout:
     def for_rows(cls, rows: int) -> SilverLayout:
         return cls(rows > PLANNED_MONTHS * ROWS_PER_MONTH_FOLDER, buckets_for(rows, PLANNED_DAYS))
 
+    @classmethod
+    def of(cls, version: Version) -> SilverLayout:
+        return cls(tuple(version.folders) == DAY_FOLDERS, version.buckets)
 
-def silver_table(spark: SparkSession, location: str, create: SilverLayout | None = None) -> Table:
-    """The silver table in the layout it was created with. ``create`` fixes that of a new one."""
-    logbook = Logbook(spark, f"{location}/layout")
-    noted = logbook.latest()
-    if noted is None:
-        if create is None:
+    @classmethod
+    def grown_from(cls, version: Version) -> SilverLayout:
+        """The stored layout, or a finer one once the table has clearly outgrown it."""
+        stored, fitting = cls.of(version), cls.for_rows(version.live_bytes // SILVER_ROW_BYTES)
+        is_outgrown = fitting.by_day > stored.by_day or fitting.buckets >= 2 * stored.buckets
+        return fitting if is_outgrown else stored
+
+
+def silver_table(spark: SparkSession, location: str, layout: SilverLayout | None = None) -> Table:
+    """The silver table. Without a ``layout`` for its next overwrite, it must have been loaded."""
+    path = f"{location}/observations"
+    if layout is None:
+        version = Version.of(spark, path)
+        if version is None:
             raise FileNotFoundError(f"no silver table has been loaded at {location}")
-        noted = asdict(create)
-        logbook.append(noted)
-    layout = SilverLayout(**noted)
+        layout = SilverLayout.of(version)
     return Table(
         spark,
-        f"{location}/observations",
+        path,
         schemas.SILVER,
         DAY_FOLDERS if layout.by_day else FACT_FOLDERS,
         schemas.SILVER_KEY,
         layout.buckets,
         SILVER_ROWS_PER_FILE,
         Derivation((*schemas.OBSERVATIONS, "event_date", *DAY_FOLDERS), with_derived_measures),
-        salted=True,
+        ranged=True,
     )
 
 
@@ -115,12 +129,16 @@ class GoldState:
     """What a gold run has to know of the runs before it.
 
     ``read_until`` is the newest load time, in epoch microseconds, up to which all of silver is in
-    the facts; None if there has been no complete build, or silver was empty.
+    the facts; None if there has been no complete build, or silver was empty. ``outdated`` names
+    the monthly answers that lag behind the facts, and ``compared`` the dates whose snapshot is from
+    the facts as they are.
     """
 
     hourly_buckets: int = 1
     revision: int = 0
     read_until: int | None = None
+    outdated: Sequence[str] = ()
+    compared: Sequence[str] = ()
 
 
 class Gold:
@@ -148,7 +166,15 @@ class Gold:
 
     def write_snapshot(self, comparison: DataFrame, date: dt.date) -> None:
         """Replace the comparison of one date, even by no rows, and leave the other dates alone."""
-        history = self.table(COMPARISON)
-        schema = {name: kind for name, kind in history.schema.items() if name != "date"}
-        snapshot = replace(history, path=f"{history.path}/date={date}", schema=schema, folders=())
-        snapshot.overwrite(comparison)
+        scope = self.spark.range(1, numPartitions=1).select(F.lit(date).alias("date"))
+        self.table(COMPARISON).replace(comparison, scope)
+
+    def read(self, name: str, cities: Sequence[str] = ()) -> DataFrame:
+        """A table that must have been written, whole or for some cities."""
+        table = self.table(name)
+        if not table.exists():
+            raise FileNotFoundError(f"{self.location} lacks the table {name}; run the gold job")
+        if not cities or table.order[0] not in ("city_key", "city_name"):
+            return table.read()
+        by_key = table.order[0] == "city_key"
+        return table.read([city_key(F.lit(city)) if by_key else city for city in cities])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,9 @@ from gustlake.session import is_single_machine
 from gustlake.sources.files import OwnFolder, literal
 
 SHARED_FOLDER = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Either ``materialize`` or the ``store`` of a ``Scratch``, which decides how long a table lives.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,23 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """Tables for the steps of one job, all removed at the end of its ``with`` block.
-
-    Nothing is ever recomputed from the shuffles that led to a stored table, so within the block
-    Spark is told to drop their files at once instead of at some later garbage collection.
-    """
+    """Tables for the steps of one job, all removed at the end of its ``with`` block."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folders: dict[DataFrame, OwnFolder] = {}
 
-    def __enter__(self) -> Scratch:
-        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
-        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
         self.release(*self._folders)
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -86,8 +82,5 @@ class Scratch:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table is removed at the end of the block."""
-    folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), "rows")
-    try:
-        yield _write_and_read(rows, folder.path)
-    finally:
-        folder.remove()
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.store(rows)

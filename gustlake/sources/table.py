@@ -1,42 +1,67 @@
-"""A Parquet table that can be overwritten whole or changed folder by folder.
+"""A Parquet table that is overwritten whole or changed file by file, and always in one step.
 
-Spark replaces a folder by deleting it and moving the new one in, so a stop between the two steps
-would lose the rows that a merge meant to keep. A merge therefore first saves its result beside the
-table, in ``<table>_pending``, and the next writer finishes whatever it finds saved there. A table
-has one writer at a time.
+Every write goes to a folder of its own, ``<table>/<side>/write=<n>``, and counts only once a note
+in ``<table>/_commits`` lists it. So a stopped writer leaves the table as it was. A change writes
+anew just the files that hold affected rows, and its note tells readers to skip the old ones.
+
+An overwrite uses the side that is not being read, where it takes the place of the version before
+last. That is also how space is reclaimed: a table is overwritten with itself once its skipped files
+outweigh the others. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustlake.operators.joins import JoinType, attach, rebalanced, row_bytes
 from gustlake.schemas import Schema, ddl
 from gustlake.sources import files
 from gustlake.sources.inputs import no_rows
 
 ROWS_PER_FILE = 150_000
-FEWEST_SALTED_ROWS = 100_000
-MOST_SALTED_FOLDERS = 64
-# Hashing puts some salts in the same task, so it takes several per task to even them out.
-SALTS_PER_TASK = 4
-BUCKET = "city_bucket"
-ROOT = ""
-SAVED = "_saved"
-FINISHED = "_finished"
+FEWEST_RECLAIMED_BYTES = 128 * 2**20
+BUCKET, WRITE, FILE, FILE_BYTES = "city_bucket", "write", "stored_in", "stored_bytes"
+SIDES = ("a", "b")
 
 
 def _select(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*(f"`{name}`" for name in names))
 
 
-class UnfinishedWrite(RuntimeError):
-    """A merge into the table is running or was stopped, so folders may be missing."""
+def _commits(spark: SparkSession, path: str) -> files.Logbook:
+    return files.Logbook(spark, f"{path}/_commits")
+
+
+@dataclass(frozen=True)
+class Version:
+    """A commit note: the table's layout, its writes, and the files of theirs that no longer count.
+
+    ``progress`` is whatever the last writer wanted to be committed together with its rows.
+    """
+
+    schema: Schema
+    folders: list[str]
+    buckets: int
+    side: str
+    writes: list[int] = field(default_factory=list)
+    skipped: list[str] = field(default_factory=list)
+    live_bytes: int = 0
+    skipped_bytes: int = 0
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> Version | None:
+        note = _commits(spark, path).latest()
+        return None if note is None else cls(**note)
+
+    @property
+    def levels(self) -> list[str]:
+        return [*self.folders, BUCKET] if self.buckets > 1 else self.folders
 
 
 @dataclass(frozen=True)
@@ -47,16 +72,29 @@ class Derivation:
     complete: Callable[[DataFrame], DataFrame]
 
 
+class _Scope(NamedTuple):
+    """Rows that select stored rows, their size, and their folders' number and filter."""
+
+    keys: DataFrame
+    key_bytes: int
+    folder_count: int
+    in_folders: Column
+
+    def join(self, stored: DataFrame, how: JoinType) -> DataFrame:
+        return attach(stored, self.keys, self.keys.columns, how, self.key_bytes)
+
+
 @dataclass(frozen=True)
 class Table:
-    """Where and how a table is stored.
-
-    ``folders`` are integer or date columns without nulls. ``order`` starts with the city column:
-    files are sorted by it, so a reader of one city skips the pages of the others without a folder
-    per city. With ``buckets`` above 1 each folder is also split by a hash of that column, and a
-    change to a few cities rewrites only their buckets. With a ``derivation``, writers supply and
-    shuffle only its given columns. ``salted`` has writers count their rows first and spread the
-    fullest folders over several tasks, which suits rows that are cheap to read twice.
+    """Where and how a table is stored. A layout holds from an overwrite until the next.
+
+    ``folders`` are columns of numbers, dates or plain words without nulls. ``order`` starts with
+    the city column: files are sorted by it, so a reader of one city skips the pages of the others
+    without a folder per city. With ``buckets`` above 1 each folder is also split by a hash of that
+    column. With a ``derivation``, writers supply and shuffle only its given columns.
+
+    ``ranged`` has writers sample their rows and cut the order into even ranges. A city then lies
+    in few files however full its folder is. That suits rows that are cheap to read twice.
     """
 
     spark: SparkSession
@@ -67,154 +105,160 @@ class Table:
     buckets: int = 1
     rows_per_file: int = ROWS_PER_FILE
     derivation: Derivation | None = None
-    salted: bool = False
+    ranged: bool = False
+
+    def version(self) -> Version | None:
+        return Version.of(self.spark, self.path)
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        """Whether any write has been finished."""
+        return self.version() is not None
+
+    def progress(self) -> dict[str, Any]:
+        return self._current().progress
 
     def read(self, cities: Sequence[str | Column] | None = None) -> DataFrame:
         """All rows, or those of the given cities. A table not written yet is empty."""
-        if self._unfinished():
-            raise UnfinishedWrite(f"{self.path} is being changed; let its job finish or rerun it")
-        rows = self._scan([ROOT] if self.exists() else [])
+        version = self._current()
+        rows = self._scan(version)
         if cities is not None:
             wanted = [F.lit(city).cast(self.schema[self.order[0]]) for city in cities]
             rows = rows.where(F.col(self.order[0]).isin(wanted))
-            if self.buckets > 1:
-                rows = rows.where(F.col(BUCKET).isin([self._bucket(city) for city in wanted]))
-        return self._own_columns(rows)
-
-    def read_near(self, probe: DataFrame) -> DataFrame:
-        """The rows of the folders that the probe's rows belong in. No other folder is listed."""
-        return self._own_columns(self._scan(self._stored_folders(probe)))
+            if version.buckets > 1:
+                buckets = [city_share(city, version.buckets) for city in wanted]
+                rows = rows.where(F.col(BUCKET).isin(buckets))
+        return _select(rows, self.schema)
 
-    def city_share(self, city: Column, per_bucket: Column | int) -> Column:
-        """The number of a city's share, if each bucket's cities are cut into that many."""
-        return F.pmod(F.xxhash64(city), self.buckets * per_bucket).cast("int")
+    def read_matching(self, scope: DataFrame) -> DataFrame:
+        """The rows that equal a scope row in all its columns. Only their folders are read."""
+        version = self._current()
+        sized = self._sized(scope, version)
+        return sized.join(
+            _select(self._scan(version).where(sized.in_folders), self.schema), "left_semi"
+        )
 
-    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
-        """Make the rows the table's whole content.
+    def overwrite(self, rows: DataFrame, gathered: bool = False, **progress: Any) -> None:
+        """Make the rows, which may come from this table, its whole content.
 
         They are shuffled by folder, unless ``gathered`` says that each task holds few folders.
         """
-        self.recover()
-        self._write(rows, "static", gathered)
+        before = self.version()
+        side = SIDES[before is not None and before.side == SIDES[0]]
+        version = replace(self._nothing_stored(), side=side, writes=[0], progress=progress)
+        placed = self._with_bucket(self._given_columns(rows), version)
+        dealt = placed if gathered else self._dealt(placed, version, self.ranged)
+        # A literal zero would be folded out of the sort, and Spark would then sort by folder only.
+        numbered = dealt.withColumn(WRITE, F.least(F.spark_partition_id(), F.lit(0)))
+        size = self._write(numbered, f"{self.path}/{side}", [WRITE, *version.levels])
+        self._commit(replace(version, live_bytes=size))
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Put the rows in place of the stored rows that equal a scope row in all its columns.
-
-        The scope covers every new row and holds the folder and city columns.
-        """
-
-        def combine(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(scope, scope.columns, "left_anti")
-            return untouched.unionByName(self._given_columns(rows))
-
-        self.merge(scope, combine)
-
-    def merge(self, probe: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the folders that the probe's rows belong in as ``combine`` of their content."""
-        self.recover()
-        touched = self._stored_folders(probe)
-        merged = self._given_columns(combine(self._given_columns(self._scan(touched))))
-        if not touched:
-            self._write(merged, "dynamic")
+        """Put the rows in place of the stored rows that equal a scope row in all its columns."""
+        self.merge(scope, lambda _: rows)
+
+    def merge(
+        self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
+    ) -> None:
+        """Replace the stored rows that equal one of the scope rows by ``combine`` of them."""
+        version = self.version()
+        if version is None:
+            self.overwrite(
+                combine(self._given_columns(no_rows(self.spark, self.schema))), **progress
+            )
             return
-        pending = files.OwnFolder(self.spark, self._pending_root, "merge")
-        merged.write.parquet(pending.path)
-        files.write_text(self.spark, f"{pending.path}/{SAVED}", json.dumps(touched))
-        self._finish(pending.path)
-        pending.remove()
-
-    def recover(self) -> None:
-        """Finish a merge that was stopped after it had saved its result."""
-        for pending in self._unfinished():
-            self._finish(pending)
-
-    @property
-    def _pending_root(self) -> str:
-        return f"{self.path.rstrip('/')}_pending"
-
-    @property
-    def _levels(self) -> tuple[str, ...]:
-        return (*self.folders, BUCKET) if self.buckets > 1 else self.folders
-
-    def _unfinished(self) -> list[str]:
-        markers = files.matching(self.spark, f"{files.literal(self._pending_root)}/*/{SAVED}")
-        return [marker.removesuffix(f"/{SAVED}") for marker in markers]
-
-    def _finish(self, pending: str) -> None:
-        merged = self.spark.read.schema(ddl(self.schema)).parquet(files.literal(pending))
-        touched = json.loads(files.read_text(self.spark, f"{pending}/{SAVED}"))
-        self._write(merged, "dynamic")
-        # Spark replaces only the folders that it has rows for.
-        for emptied in set(touched) - set(self._folders_of(merged)):
-            nothing = merged.limit(0).drop(*self.folders)
-            nothing.write.parquet(f"{self.path}/{emptied}", mode="overwrite")
-        files.rename(self.spark, f"{pending}/{SAVED}", f"{pending}/{FINISHED}")
-
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return _select(rows, self.schema)
+        sized = self._sized(scope, version)
+        located = self._scan(version, located=True).where(sized.in_folders)
+        holders = sized.join(located, "left_semi").select(FILE, FILE_BYTES).distinct()
+        affected = dict(holders.collect())
+
+        stored = self._given_columns(self._scan_paths(version, affected))
+        changed = self._given_columns(combine(sized.join(stored, "left_semi")))
+        rows = self._with_bucket(sized.join(stored, "left_anti").unionByName(changed), version)
+        number, freed = max(version.writes) + 1, sum(affected.values())
+        dealt = self._dealt(rows, version, self.ranged or len(affected) > sized.folder_count)
+        size = self._write(dealt, f"{self.path}/{version.side}/{WRITE}={number}", version.levels)
+        merged = replace(
+            version,
+            writes=[*version.writes, number],
+            skipped=[*version.skipped, *affected],
+            live_bytes=version.live_bytes + size - freed,
+            skipped_bytes=version.skipped_bytes + freed,
+            progress=version.progress | progress,
+        )
+        self._commit(merged)
+        if merged.skipped_bytes > max(merged.live_bytes, FEWEST_RECLAIMED_BYTES):
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the table anew, in this object's layout and without skipped or fragmented files."""
+        self.overwrite(self.read(), **self.progress())
+
+    def _nothing_stored(self) -> Version:
+        return Version(self.schema, [*self.folders], self.buckets, SIDES[0])
+
+    def _current(self) -> Version:
+        return self.version() or self._nothing_stored()
+
+    def _commit(self, version: Version) -> None:
+        _commits(self.spark, self.path).append(asdict(version))
 
     def _given_columns(self, rows: DataFrame) -> DataFrame:
         return _select(rows, self.derivation.given if self.derivation else self.schema)
 
-    def _bucket(self, city: Column) -> Column:
-        return self.city_share(city, 1)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if self.buckets == 1:
+    def _with_bucket(self, rows: DataFrame, version: Version) -> DataFrame:
+        if version.buckets == 1 or self.order[0] not in rows.columns:
             return rows
-        return rows.withColumn(BUCKET, self._bucket(F.col(self.order[0])))
-
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        """Folder names only: at most the calendar times the buckets, however many the rows."""
-        if not self._levels:
-            return [ROOT]
-        name = F.format_string("/".join(f"{level}=%s" for level in self._levels), *self._levels)
-        values = [F.col(level).cast("string") for level in self._levels]
-        folders = self._with_bucket(rows).select(*self._levels).distinct().select(*values)
-        return [row[0] for row in folders.select(name).collect()]
-
-    def _stored_folders(self, probe: DataFrame) -> list[str]:
-        if not self.exists():
-            return []
-        wanted = self._folders_of(probe)
-        return [name for name in wanted if files.exists(self.spark, f"{self.path}/{name}")]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = self.schema | ({BUCKET: "int"} if self.buckets > 1 else {})
-        if not folders:
+        return rows.withColumn(BUCKET, city_share(F.col(self.order[0]), version.buckets))
+
+    def _sized(self, scope: DataFrame, version: Version) -> _Scope:
+        """Fetches a line per folder: at most the calendar times the buckets."""
+        placed = self._with_bucket(scope, version)
+        folder = F.concat_ws("/", *(level for level in version.levels if level in placed.columns))
+        sizes = dict(placed.groupBy(folder).agg(F.sum(row_bytes(scope))).collect())
+        return _Scope(scope, sum(sizes.values()), len(sizes), folder.isin(*sizes))
+
+    def _scan_paths(self, version: Version, paths: Iterable[str]) -> DataFrame:
+        schema = self.schema | {WRITE: "int"} | ({BUCKET: "int"} if version.buckets > 1 else {})
+        base = f"{self.path}/{version.side}"
+        patterns = [files.literal(f"{base}/{path}") for path in paths]
+        if not patterns:
             return no_rows(self.spark, schema)
-        paths = [files.literal(f"{self.path}/{name}") for name in folders]
-        return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return self.spark.read.schema(ddl(schema)).option("basePath", base).parquet(*patterns)
+
+    def _scan(self, version: Version, located: bool = False) -> DataFrame:
+        """The rows that count. Skipped files are pruned when the scan is planned, not read."""
+        writes = [f"{WRITE}={number}" for number in version.writes]
+        # An overwrite without rows leaves no folder.
+        if writes and not files.exists(self.spark, f"{self.path}/{version.side}/{writes[0]}"):
+            del writes[0]
+        rows = self._scan_paths(version, writes)
+        if not writes:
+            return rows.withColumns({FILE: F.lit(""), FILE_BYTES: F.lit(0)})
+        file = F.substring_index("_metadata.file_path", "/", -len(version.levels) - 2)
+        if version.skipped:
+            rows = rows.where(~file.isin(version.skipped))
+        return rows.withColumns(
+            {FILE: file, FILE_BYTES: F.col("_metadata.file_size")}
+        ) if located else rows
+
+    def _dealt(self, rows: DataFrame, version: Version, ranged: bool) -> DataFrame:
         """A small folder's rows in one task and so in one file, a large folder's in many."""
-        salts = self._salts(rows) if self.salted else {}
-        if not salts:
-            return rows.hint("rebalance", *self._levels)
-        by_folder = F.create_map(*(F.lit(n).cast("bigint") for pair in salts.items() for n in pair))
-        salt = F.pmod(F.xxhash64(*self.order), by_folder[F.xxhash64(*self._levels)])
-        return rows.withColumn("salt", salt).hint("rebalance", *self._levels, "salt").drop("salt")
-
-    def _salts(self, rows: DataFrame) -> dict[int, int]:
-        """By hash, the folders with more than one core's share of the rows, and their salts."""
-        sizes = dict(rows.groupBy(F.xxhash64(*self._levels)).count().collect())
-        cores = min(self.spark.sparkContext.defaultParallelism, MOST_SALTED_FOLDERS)
-        share = max(sum(sizes.values()) / cores, FEWEST_SALTED_ROWS)
-        full = {folder: size for folder, size in sizes.items() if size > share}
-        return {folder: math.ceil(SALTS_PER_TASK * size / share) for folder, size in full.items()}
-
-    def _write(self, rows: DataFrame, overwrite_mode: str, gathered: bool = False) -> None:
-        filed = self._with_bucket(self._given_columns(rows))
-        if self._levels and not gathered:
-            filed = self._gathered(filed)
-        if self.order:
-            filed = filed.sortWithinPartitions(*self._levels, *self.order)
+        if ranged:
+            return rows.repartitionByRange(*version.levels, *self.order)
+        return rebalanced(rows, version.levels)
+
+    def _write(self, rows: DataFrame, folder: str, levels: list[str]) -> int:
+        """Returns the bytes written. Whatever the folder held is replaced."""
+        filed = rows.sortWithinPartitions(*levels, *self.order)
         if self.derivation:
-            stored = dict.fromkeys([*self.schema, *self._levels])
-            filed = _select(self.derivation.complete(filed), stored)
-        filed.write.options(
-            partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=self.rows_per_file
-        ).parquet(self.path, "overwrite", list(self._levels), "snappy")
+            filed = _select(self.derivation.complete(filed), dict.fromkeys([*self.schema, *levels]))
+        writer = filed.write.options(
+            partitionOverwriteMode="static", maxRecordsPerFile=self.rows_per_file
+        )
+        writer.parquet(folder, "overwrite", levels, "snappy")
+        return files.folder_bytes(self.spark, folder)
+
+
+def city_share(city: Column, shares: Column | int) -> Column:
+    """Which of that many shares a city is in. With a multiple of the buckets, none spans two."""
+    return F.pmod(F.xxhash64(city), shares).cast("int")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 TABLES = ("cities", "api_readings", "history_uploads", "weather_messages", "observations")
@@ -62,6 +63,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(as_tuples(actual), as_tuples(expected))
 
 
-def data_files(folder: str | Path) -> set[Path]:
-    """The Parquet files below a folder. No name is reused, so equal sets mean no rewrite."""
-    return set(Path(folder).rglob("*.parquet"))
+def data_files(folder: str | Path, level: str = "") -> set[Path]:
+    """The Parquet files below a folder, or those with some levels in their path.
+
+    No name is reused, so equal sets mean no rewrite.
+    """
+    return {file for file in Path(folder).rglob("*.parquet") if f"{level}/" in str(file)}
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)

@@ -1,4 +1,4 @@
-"""Stored tables: folder-wise changes, and what a stop in the middle leaves behind."""
+"""Stored tables: file-wise changes, and what a stop in the middle leaves behind."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from gustlake.sources.files import Logbook
 from gustlake.sources.inputs import preview, read_tree
-from gustlake.sources.scratch import materialized, shared_root
-from gustlake.sources.table import Table, UnfinishedWrite
-from tests.comparing import assert_rows, data_files
+from gustlake.sources.scratch import Scratch, materialized, shared_root
+from gustlake.sources.table import Table
+from tests.comparing import assert_rows, data_files, rows_in
 
 SCHEMA = {"city": "string", "day": "int", "value": "int"}
 START = [("a", 1, 0), ("b", 1, 0), ("a", 2, 0), ("b", 3, 0)]
@@ -32,16 +35,30 @@ def table(spark, tmp_path, rows, request):
 
 
 def test_replace_rewrites_only_the_touched_folders(table, rows):
-    untouched = data_files(f"{table.path}/day=2")
+    untouched = data_files(table.path, "day=2")
     incoming = rows(("a", 1, 9), ("c", 4, 9))
     for _ in range(2):
         table.replace(incoming, incoming.select("city", "day"))
         assert_rows(table.read(), [("a", 1, 9), ("c", 4, 9), *START[1:]])
-    assert data_files(f"{table.path}/day=2") == untouched
-    assert not data_files(f"{table.path}_pending")
+    assert untouched and data_files(table.path, "day=2") == untouched
     assert_rows(table.read(["b", "nobody"]), [("b", 1, 0), ("b", 3, 0)])
 
 
+def test_a_change_writes_only_the_files_that_hold_its_rows_and_only_once(table, rows):
+    content = [(f"{n:03}", 1, n) for n in range(200)]
+    table = replace(table, rows_per_file=10)
+    table.overwrite(rows(*content))
+    before, incoming = data_files(table.path), rows(("077", 1, -1), ("new", 1, -1))
+    table.replace(incoming, incoming.select("city", "day"))
+    assert rows_in(data_files(table.path) - before) <= 10 + 1
+    assert_rows(table.read(), [*content[:77], *content[78:], ("077", 1, -1), ("new", 1, -1)])
+
+    # Readers do not even open a skipped file.
+    (skipped,) = table.version().skipped
+    Path(table.path, table.version().side, skipped).write_text("made-up damage")
+    assert table.read().count() == 201
+
+
 def test_a_folder_whose_rows_all_go_is_emptied(table, rows):
     table.replace(rows(), rows(("b", 3, 0)).select("city", "day"))
     assert_rows(table.read(), START[:3])
@@ -52,52 +69,69 @@ def test_overwrite_drops_folders_that_get_no_rows(table, rows):
     assert_rows(table.read(), [("z", 9, 9)])
 
 
-@pytest.fixture
-def stopped_midway(table, rows, monkeypatch):
-    """A merge that has removed a folder's old files and not yet put the new ones in."""
-
-    def stop(*_):
-        for file in data_files(f"{table.path}/day=1"):
-            file.unlink()
-        raise InterruptedError
-
-    incoming = rows(("a", 1, 9), ("b", 1, 0))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_write", stop)
-        table.merge(incoming, lambda stored: stored.where("city = 'b'").union(rows(("a", 1, 9))))
-    return table
+def stop(*_):
+    raise InterruptedError
+
 
+@pytest.mark.parametrize("change", ["overwrite", "replace"])
+@pytest.mark.parametrize("moment", ["while writing", "before the commit"])
+def test_a_stopped_writer_leaves_the_table_as_it_was(table, rows, monkeypatch, change, moment):
+    incoming = rows(("a", 1, 9), ("lost", 5, 9))
+    scope = [incoming.select("city", "day")] if change == "replace" else []
+    with monkeypatch.context() as patch, pytest.raises((InterruptedError, PySparkException)):
+        if moment == "while writing":
+            incoming = incoming.withColumn("value", F.raise_error("made-up failure").cast("int"))
+        else:
+            patch.setattr(Table, "_commit", stop)
+        getattr(table, change)(incoming, *scope)
+    assert_rows(table.read(), START)
 
-def test_the_next_writer_finishes_a_stopped_merge(stopped_midway, rows):
-    with pytest.raises(UnfinishedWrite):
-        stopped_midway.read()
     for incoming in (rows(("c", 2, 5)), rows(("a", 1, 7)), rows(("c", 2, 6))):
-        stopped_midway.replace(incoming, incoming.select("city", "day"))
-    assert_rows(stopped_midway.read(), [("a", 1, 7), ("c", 2, 6), *START[1:]])
+        table.replace(incoming, incoming.select("city", "day"))
+    assert_rows(table.read(), [("a", 1, 7), ("c", 2, 6), *START[1:]])
+    table.overwrite(rows(("z", 9, 9)))
+    assert_rows(table.read(), [("z", 9, 9)])
+
+
+def test_a_table_whose_first_write_was_stopped_does_not_exist(spark, tmp_path, rows, monkeypatch):
+    table = Table(spark, str(tmp_path), SCHEMA, ("day",), ("city",))
+    monkeypatch.setattr(Table, "_commit", stop)
+    with pytest.raises(InterruptedError):
+        table.overwrite(rows(*START))
+    assert not table.exists() and table.read().isEmpty()
+
 
+def test_skipped_files_do_not_pile_up(table, rows, monkeypatch):
+    monkeypatch.setattr("gustlake.sources.table.FEWEST_RECLAIMED_BYTES", 0)
+    for number in range(6):
+        table.merge(rows(*START).select("day").distinct(), lambda stored: stored, number=number)
+    assert_rows(table.read(), START)
+    assert table.progress() == {"number": 5} and rows_in(data_files(table.path)) <= 5 * len(START)
 
-def test_a_stopped_merge_does_not_come_back_after_an_overwrite(stopped_midway, rows):
-    stopped_midway.overwrite(rows(("z", 9, 9)))
-    stopped_midway.recover()
-    assert_rows(stopped_midway.read(), [("z", 9, 9)])
+
+def test_a_logbook_finds_its_last_note(spark, tmp_path):
+    logbook = Logbook(spark, str(tmp_path))
+    assert logbook.latest() is None
+    for number in range(1, 11):
+        assert logbook.append({"number": number}) == logbook.latest()["number"] == number
 
 
 def test_files_are_sorted_compressed_and_limited(table, rows):
     shuffled = rows(*((f"{n * 7 % 95:02}", 1, n) for n in range(95)))
+    before = data_files(table.path)
     replace(table, rows_per_file=10).overwrite(shuffled)
-    for file in data_files(table.path):
+    for file in data_files(table.path) - before:
         stored = pq.ParquetFile(file)
         cities = stored.read()["city"].to_pylist()
         assert cities == sorted(cities) and len(cities) <= 10
         assert stored.metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
-def test_only_a_folder_with_most_of_the_rows_is_salted(table, rows, configure, monkeypatch):
-    monkeypatch.setattr("gustlake.sources.table.FEWEST_SALTED_ROWS", 10)
+def test_only_a_folder_with_most_of_the_rows_is_cut_into_ranges(table, rows, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    content = [("a", 1, n) for n in range(200)] + [("a", 2, n) for n in range(10)]
-    replace(table, order=("city", "value"), salted=True).overwrite(rows(*content))
-    assert len(data_files(f"{table.path}/day=1")) > 1 == len(data_files(f"{table.path}/day=2"))
+    content = [("a", 5, n) for n in range(200)] + [("a", 6, n) for n in range(10)]
+    replace(table, order=("city", "value"), ranged=True).overwrite(rows(*content))
+    assert len(data_files(table.path, "day=5")) > 1 == len(data_files(table.path, "day=6"))
     assert_rows(table.read(), content)
 
 
@@ -115,6 +149,13 @@ def test_a_held_table_lies_in_the_shared_folder_until_its_block_ends(spark, rows
     assert not file.parent.exists()
 
 
+def test_scratch_tables_are_freed_also_after_a_failure(spark, rows):
+    with pytest.raises(InterruptedError), Scratch(spark) as scratch:
+        file = Path(scratch.store(rows(*START)).inputFiles()[0].removeprefix("file://"))
+        stop()
+    assert not file.parent.exists()
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
