@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from gustlake.schemas import Schema, ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What may come before a document: a byte order mark and JSON's white space.
+LEAD_IN = "\ufeff \t\r\n"
+# The opening quote of a string, and what follows it if the string begins like an object or array.
+OPENING_QUOTE = r'"(?<!\\")'
+BRACKET_AHEAD = r"(?=(?: |\\u0020)*+(?:[{\[]|\\u00[57][bB]))"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -22,9 +27,9 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _sealed(text: Column) -> Column:
+def _sealed(text: Column, opening: str = '{"seal":', closing: str = "}") -> Column:
     seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+    return F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
 
 
 def parse_object(text: Column, schema: Schema) -> Column:
@@ -33,22 +38,58 @@ def parse_object(text: Column, schema: Schema) -> Column:
     return _once(parsed, lambda pair: F.when(F.get(pair, 1)["seal"] == F.xxhash64(text), pair[0]))
 
 
-def parse_records(text: Column, schema: Schema) -> Column:
-    """The records of a complete JSON document as an array of structs, else null.
+def split_records(text: Column) -> Column:
+    """The texts of the records in a complete JSON array or object of any size, else null.
 
     They are the objects in an array, or in a wrapper whose only member is an array; any other
-    object is one record. Going through a variant, a value of the wrong kind is null by itself and
-    spoils nothing around it.
+    object is one record.
+
+    Asked for a string, Spark gives the text of an object and the content of a string alike. To
+    tell them apart, strings that begin with a bracket are *marked* with one more leading space.
     """
-    record = f"struct<{ddl(schema)}>"
 
-    def candidates(pair: Column) -> Column:
-        def document_as(data_type: str) -> Column:
-            return F.try_variant_get(pair, "$[0]", data_type)
+    def of_array(document: Column) -> Column:
+        seal = F.xxhash64(document).cast("string")
+        parsed = F.from_json(_sealed(document, "[", "]"), "array<array<string>>", STRICT)
+        return _once(parsed, lambda pair: F.when(F.get(F.get(pair, 1), 0) == seal, pair[0]))
+
+    def of_object(document: Column) -> Column:
+        def unwrapped(pair: Column) -> Column:
+            last = F.try_element_at(F.map_values(pair[0]), F.lit(-1))
+            wraps = (F.size(F.array_distinct(F.map_keys(pair[0]))) == 1) & last.startswith("[")
+            found = F.when(wraps, F.from_json(last, "array<string>")).otherwise(F.array(document))
+            return F.when(F.get(pair, 1)["seal"] == F.xxhash64(document).cast("string"), found)
+
+        return _once(
+            F.from_json(_sealed(document), "array<map<string, string>>", STRICT), unwrapped
+        )
+
+    def elements(document: Column) -> Column:
+        listed = F.when(document.startswith("["), of_array(document))
+        return listed.when(document.startswith("{"), of_object(document))
+
+    marked = F.regexp_replace(F.ltrim(text, F.lit(LEAD_IN)), OPENING_QUOTE + BRACKET_AHEAD, '" ')
+    return F.filter(_once(marked, elements), lambda element: element.startswith("{"))
+
+
+def parse_record(record: Column, schema: Schema) -> Column:
+    """One of the :func:`split_records` as a struct. Of a repeated member the last counts.
+
+    A member of the wrong kind is null by itself. Arrays are left as text for :func:`first_object`,
+    as a wrong element would spoil the members after it.
+    """
+    members = {
+        name: "string" if kind.startswith("array") else kind for name, kind in schema.items()
+    }
+    return F.from_json(record, ddl(members))
+
+
+def first_object(array: Column, data_type: str) -> Column:
+    """An array that was left as text, cut to its first element if that is an object."""
+    first = F.get(F.from_json(F.when(array.startswith("["), array), "array<string>"), 0)
 
-        members = F.map_values(document_as(f"map<string, array<{record}>>"))
-        wrapped = _once(members, lambda values: F.when(F.size(values) == 1, values[0]))
-        found = F.coalesce(document_as(f"array<{record}>"), wrapped, F.array(document_as(record)))
-        return F.when(F.try_variant_get(pair, "$[1].seal", "bigint") == F.xxhash64(text), found)
+    def parsed(element: Column) -> Column:
+        unmarked = F.regexp_replace(element, f"{OPENING_QUOTE} {BRACKET_AHEAD}", '"')
+        return F.from_json(F.when(element.startswith("{"), unmarked), data_type)
 
-    return F.array_compact(_once(F.try_parse_json(_sealed(text)), candidates))
+    return _once(first, parsed)

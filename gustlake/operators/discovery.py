@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gustlake.functions.documents import LEAD_IN
+
 KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 TALLY = pa.schema(
     {
@@ -35,7 +37,7 @@ def discover_fields(uploads: DataFrame) -> DataFrame:
     def records_in(body: str) -> list[dict]:
         try:
             # int() refuses NaN and Infinity, which are not JSON.
-            document = json.loads(body, parse_constant=int)
+            document = json.loads(body.lstrip(LEAD_IN), parse_constant=int)
         except (ValueError, RecursionError):
             return []
         if isinstance(document, dict) and len(document) == 1:

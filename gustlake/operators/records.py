@@ -110,14 +110,25 @@ def flatten_api(readings: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def flatten_uploads(
-    uploads: DataFrame, keep: Sequence[str], members: Sequence[str] = tuple(UPLOADED_RECORD)
+    uploads: DataFrame,
+    keep: Sequence[str],
+    members: Sequence[str] = tuple(UPLOADED_RECORD),
+    with_unreadable: bool = False,
 ) -> DataFrame:
     """One flat reading per record in each ``body``, after the columns to keep and its position.
 
     Spark cannot prune the parsing, so name the ``members`` if few are needed; the rest are absent.
+    ``with_unreadable`` adds a row without a position for each body that is no JSON array or object.
     """
     schema = {name: UPLOADED_RECORD[name] for name in members}
-    found = F.posexplode(documents.parse_records(F.col("body"), schema)).alias("index", "record")
-    position = (F.col("index") + 1).alias("position")
-    records = uploads.select(*keep, found).select(*keep, position, "record.*")
+    texts = documents.split_records(F.col("body"))
+    if with_unreadable:
+        texts = F.coalesce(texts, F.array(F.lit(None).cast("string")))
+    split = uploads.select(*keep, F.posexplode(texts).alias("index", "text"))
+    position = F.when(F.col("text").isNotNull(), F.col("index") + 1).alias("position")
+    # Behind a generator the record is parsed once, however many members a filter tests.
+    record = F.inline_outer(F.array(documents.parse_record(F.col("text"), schema)))
+    arrays = {name: kind for name, kind in schema.items() if kind.startswith("array")}
+    leading = {name: documents.first_object(F.col(name), kind) for name, kind in arrays.items()}
+    records = split.select(*keep, position, record).withColumns(leading)
     return _flatten(records, [*keep, "position"], UPLOAD_SOURCE)

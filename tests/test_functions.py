@@ -9,8 +9,9 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from gustlake.functions import clock, documents, energy, keys, numeric, paths
+from gustlake.functions import clock, documents, energy, keys, numeric
 from gustlake.schemas import PAYLOAD
+from gustlake.sources import files
 from tests.building import payload
 
 
@@ -102,13 +103,13 @@ def test_weather_keys_tell_pairs_apart_but_not_null_from_unknown(spark):
     assert len(set(found)) == 5 and found[-1] == found[-2]
 
 
-def test_uris_survive_the_way_to_arrow(spark):
-    uris = ["file:/lake/Peña%20Alta+%25/day=01/a.parquet", "s3a://bucket/a", "hdfs://node:8020/a"]
-    assert apply(spark, paths.arrow_uri, "uri string", uris) == [
-        "file:/lake/Pe%C3%B1a%20Alta%2B%25/day%3D01/a.parquet",
-        "s3://bucket/a",
-        "hdfs://node:8020/a",
-    ]
+def test_uris_survive_the_way_to_arrow(monkeypatch):
+    assert files.in_task("file:/lake/Peña%20Alta+%25/day=01/a")[1] == "/lake/Peña Alta+%/day=01/a"
+    monkeypatch.setattr(
+        files, "_arrow_store", lambda *store: (store, "bucket" if "s3" in store else "/")
+    )
+    assert files.in_task("s3a://bucket/a") == (("s3", "bucket"), "bucket/a")
+    assert files.in_task("hdfs://node:8020/a") == (("hdfs", "node:8020"), "/a")
 
 
 def test_json_is_whole_exactly_when_a_strict_parser_says_so(spark):
@@ -126,8 +127,8 @@ def test_json_is_whole_exactly_when_a_strict_parser_says_so(spark):
             return False
 
     def verdicts(candidate):
-        parsers = documents.parse_object, documents.parse_records
-        return F.array(*(parse(candidate, PAYLOAD).isNotNull() for parse in parsers))
+        parsed = documents.parse_object(candidate, PAYLOAD), documents.split_records(candidate)
+        return F.array(*(result.isNotNull() for result in parsed))
 
     found = dict(zip(damaged, apply(spark, verdicts, "text string", damaged), strict=True))
     assert found == {candidate: [is_valid(candidate)] * 2 for candidate in damaged}
