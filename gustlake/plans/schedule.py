@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustlake.plans.gold import GoldOptions, build_gold, refresh_gold
 from gustlake.plans.silver import LoadReport, Mode, load_silver, parse_date, rebuild_silver
-from gustlake.sources.api_files import sync_dates
 from gustlake.sources.bronze import CityChoice
 from gustlake.sources.lake import Lake, silver_table
-from gustlake.sources.upload_files import ingest_dates
 
 log = logging.getLogger(__name__)
 
@@ -64,14 +62,6 @@ def run_day(
     return report
 
 
-def load_everything(spark: SparkSession, mode: Mode, lake: Lake, cities: DataFrame) -> LoadReport:
-    """Load all the dates that one bronze feed has folders for, as one load."""
-    dates = (sync_dates if mode is Mode.DAY else ingest_dates)(spark, lake.bronze)
-    if not dates:
-        return LoadReport(mode, dt.datetime.now(dt.UTC), 0, 0, 0)
-    return load_silver(spark, mode, lake.bronze, lake.silver, CityChoice(cities), dates)
-
-
 def rebuild_lake(
     spark: SparkSession, lake: Lake, cities: DataFrame, options: GoldOptions = GoldOptions()
 ) -> list[LoadReport]:

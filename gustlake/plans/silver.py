@@ -6,29 +6,27 @@ import datetime as dt
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.operators.dedup import keep_latest
 from gustlake.operators.enrich import with_utc_date
-from gustlake.operators.records import (
-    API_PRECEDENCE,
-    API_SOURCE,
-    UPLOAD_PRECEDENCE,
-    UPLOAD_SOURCE,
-    flatten_uploads,
-)
+from gustlake.operators.joins import attach, measured_bytes
+from gustlake.operators.records import API_PRECEDENCE, UPLOAD_PRECEDENCE, flatten_uploads
+from gustlake.plans.together import together
 from gustlake.schemas import MEASURED, SILVER_KEY
+from gustlake.session import broadcast_limit
 from gustlake.sources import files
-from gustlake.sources.api_files import read_api_files
+from gustlake.sources.api_files import api_owners, list_api_files, read_listed
 from gustlake.sources.bronze import API_FOLDER, UPLOAD_FOLDER, CityChoice
 from gustlake.sources.lake import SilverLayout, silver_table
-from gustlake.sources.scratch import materialized
+from gustlake.sources.scratch import Scratch
 from gustlake.sources.table import Table
-from gustlake.sources.upload_files import read_upload_files
+from gustlake.sources.upload_files import read_upload_files, upload_owners
 
 log = logging.getLogger(__name__)
 
@@ -48,22 +46,27 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Rejected rows have no time or no configured city; repeated ones lost to a later version."""
+    """Rejected rows have no time or no configured city; repeated ones lost to a later version.
+
+    An unreadable file is an upload that is not a complete JSON array or object.
+    """
 
     mode: Mode
     loaded_at: dt.datetime
     rows_read: int
     rows_rejected: int
     rows_kept: int
+    files_unreadable: int = 0
 
     @property
     def rows_repeated(self) -> int:
         return self.rows_read - self.rows_rejected - self.rows_kept
 
     def __str__(self) -> str:
+        unreadable = f"; {self.files_unreadable} unreadable files" if self.files_unreadable else ""
         return (
             f"{self.mode}: {self.rows_read} rows read, {self.rows_rejected} rejected, "
-            f"{self.rows_repeated} repeated, {self.rows_kept} kept"
+            f"{self.rows_repeated} repeated, {self.rows_kept} kept{unreadable}"
         )
 
 
@@ -82,62 +85,104 @@ def load_silver(
     bronze: str,
     silver: str,
     cities: CityChoice,
-    dates: Sequence[dt.date | str],
+    dates: Sequence[dt.date | str] | None,
     layout: SilverLayout | None = None,
 ) -> LoadReport:
-    """Load the bronze folders of the given ingest or sync dates as one load. Safe to repeat.
+    """Load the bronze folders of some ingest or sync dates, or for None of all. Safe to repeat.
 
-    ``layout`` applies if the load creates the table; by default it follows from the load's size.
+    The table is laid out anew if a ``layout`` is given that it does not have, or if it has outgrown
+    its own.
     """
     mode = Mode(mode)
-    if not dates:
+    if dates is not None and not dates:
         raise ValueError(f"{mode} needs {'a date' if mode is Mode.DAY else 'an ingest date'}")
-    days = [parse_date(date) for date in dates]
-    with materialized(_screen(spark, mode, bronze, cities, days)) as screened:
+    days = None if dates is None else [parse_date(date) for date in dates]
+    with Scratch(spark) as scratch:
+        screened = _screen(mode, bronze, cities, days, scratch)
         report = _count(screened, mode, dt.datetime.now(dt.UTC))
         table = silver_table(spark, silver, layout or SilverLayout.for_rows(report.rows_kept))
         accepted = screened.where("is_accepted")
         store_readings(table, accepted, report.loaded_at, whole_days=mode is Mode.HISTORY)
-    log.info("%s", report)
+    stored = table.version()
+    wanted = layout or SilverLayout.grown_from(stored)
+    if wanted != SilverLayout.of(stored):
+        log.info("laying silver out anew as %s", wanted)
+        silver_table(spark, silver, wanted).compact()
+    _record(spark, silver, report)
     return report
 
 
 def rebuild_silver(
     spark: SparkSession, bronze: str, silver: str, cities: DataFrame
 ) -> list[LoadReport]:
-    """Make silver hold what bronze holds and nothing else. API readings beat uploaded ones."""
-    if not any(files.exists(spark, f"{bronze}/{feed}") for feed in (API_FOLDER, UPLOAD_FOLDER)):
-        raise FileNotFoundError(f"{bronze} holds neither feed; a rebuild would empty silver")
-    sources = {Mode.HISTORY: UPLOAD_SOURCE, Mode.DAY: API_SOURCE}
-    feeds = (_screen(spark, mode, bronze, CityChoice(cities), None) for mode in sources)
-    with materialized(DataFrame.unionByName(*feeds)) as screened:
-        now = dt.datetime.now(dt.UTC)
-        parts = {mode: screened.where(F.col("src_system") == tag) for mode, tag in sources.items()}
-        reports = [_count(part, mode, now) for mode, part in parts.items()]
-        uploaded, synced = (part.where("is_accepted") for part in parts.values())
-        readings = synced.unionByName(uploaded.join(synced, [*SILVER_KEY], "left_anti"))
+    """Make silver hold what bronze holds and nothing else, in the layout for that size."""
+    with Scratch(spark) as scratch:
+        readings, reports = bronze_readings(bronze, cities, scratch)
         layout = SilverLayout.for_rows(sum(report.rows_kept for report in reports))
-        silver_table(spark, silver, layout).overwrite(_stamped(readings, now))
-    log.info("%s; %s", *reports)
+        silver_table(spark, silver, layout).overwrite(_stamped(readings, reports[0].loaded_at))
+    for report in reports:
+        _record(spark, silver, report)
     return reports
 
 
+def bronze_readings(
+    bronze: str, cities: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, list[LoadReport]]:
+    """The accepted readings of all of bronze, one per city and time. The API beats uploads."""
+    spark, now = cities.sparkSession, dt.datetime.now(dt.UTC)
+    if not any(files.exists(spark, f"{bronze}/{feed}") for feed in (API_FOLDER, UPLOAD_FOLDER)):
+        raise FileNotFoundError(f"{bronze} holds neither feed")
+
+    def feed(mode: Mode) -> tuple[DataFrame, LoadReport]:
+        screened = _screen(mode, bronze, CityChoice(cities), None, scratch)
+        return (
+            screened.where("is_accepted").select(*SILVER_KEY, *MEASURED),
+            _count(screened, mode, now),
+        )
+
+    feeds = together(spark, partial(feed, Mode.HISTORY), partial(feed, Mode.DAY))
+    (uploaded, synced), reports = zip(*feeds, strict=True)
+    return synced.unionByName(uploaded.join(synced, [*SILVER_KEY], "left_anti")), [*reports]
+
+
+def _record(spark: SparkSession, silver: str, report: LoadReport) -> None:
+    """Keep the report beside the table, in ``loads``."""
+    note = asdict(report) | {"loaded_at": report.loaded_at.isoformat()}
+    files.Logbook(spark, f"{silver}/loads").append(note)
+    log.log(logging.WARNING if report.files_unreadable else logging.INFO, "%s", report)
+
+
 def _screen(
-    spark: SparkSession, mode: Mode, bronze: str, cities: CityChoice, days: list[dt.date] | None
+    mode: Mode, bronze: str, cities: CityChoice, days: list[dt.date] | None, scratch: Scratch
 ) -> DataFrame:
     """The winning version of each reading, how often it came, and whether silver takes it."""
+    spark = cities.configured.sparkSession
     if mode is Mode.DAY:
-        readings, precedence = read_api_files(spark, bronze, cities, days), API_PRECEDENCE
+        readings = read_listed(list_api_files(spark, bronze, cities, days), scratch.store)
+        owners, precedence, is_record = api_owners(cities.configured), API_PRECEDENCE, F.lit(True)
     else:
-        uploads = read_upload_files(spark, bronze, cities, days)
-        readings = flatten_uploads(uploads, ["city", "ingest_date", "file_id", "file_name"])
-        precedence = UPLOAD_PRECEDENCE
-    versions = readings.select(*SILVER_KEY, *MEASURED, *precedence)
-    winners = keep_latest(versions, SILVER_KEY, precedence, deliveries=F.count("*"))
-    known = cities.configured.select("city", F.lit(True).alias("is_known"))
-    is_accepted = F.col("is_known").isNotNull() & F.col("event_ts").isNotNull()
-    screened = winners.join(known, "city", "left").withColumn("is_accepted", is_accepted)
-    return screened.drop("is_known", *precedence)
+        uploads = read_upload_files(spark, bronze, cities, days, scratch.store)
+        readings = flatten_uploads(uploads, uploads.drop("body").columns, with_unreadable=True)
+        owners, precedence = upload_owners(cities.configured), UPLOAD_PRECEDENCE
+        is_record = F.col("position").isNotNull()
+    tallies = {"deliveries": is_record.cast("bigint"), "unreadable": (~is_record).cast("bigint")}
+    versions = readings.withColumns(tallies).select(
+        "owner", "event_ts", *MEASURED, *precedence, *tallies
+    )
+
+    def winners(rows: DataFrame, place: str) -> DataFrame:
+        sums = {name: F.sum(name) for name in tallies}
+        return keep_latest(rows, [place, "event_ts"], precedence, **sums)
+
+    owner_bytes = measured_bytes(owners)
+    if owner_bytes > broadcast_limit(spark):
+        # A split join reads its rows more than once, and the files are to be parsed only once.
+        versions = scratch.store(winners(versions, "owner"))
+    placed = cities.narrow(attach(versions, owners, ["owner"], "left", owner_bytes)).drop("owner")
+    is_accepted = F.col("city").isNotNull() & F.col("event_ts").isNotNull()
+    return scratch.store(
+        winners(placed, "city").drop(*precedence).withColumn("is_accepted", is_accepted)
+    )
 
 
 def _count(screened: DataFrame, mode: Mode, loaded_at: dt.datetime) -> LoadReport:
@@ -145,6 +190,7 @@ def _count(screened: DataFrame, mode: Mode, loaded_at: dt.datetime) -> LoadRepor
         F.sum("deliveries"),
         F.sum(F.when(~F.col("is_accepted"), F.col("deliveries"))),
         F.count_if("is_accepted"),
+        F.sum("unreadable"),
     ).first()
     return LoadReport(mode, loaded_at, *(count or 0 for count in counts))
 

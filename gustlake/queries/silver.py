@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from gustlake.operators import enrich, quality, timeline
 from gustlake.operators.selection import Selection
-from gustlake.plans.schedule import load_everything
-from gustlake.plans.silver import LoadReport, Mode, with_outcomes
+from gustlake.plans.silver import LoadReport, Mode, load_silver, with_outcomes
 from gustlake.queries.stages import lake_with, silver_rows
 from gustlake.schemas import SILVER_KEY
+from gustlake.sources.bronze import CityChoice
 from gustlake.sources.inputs import read_table
-from gustlake.sources.lake import SilverLayout, silver_table
+from gustlake.sources.lake import silver_table
 
 MAIN_COLUMNS = (
     *SILVER_KEY,
@@ -34,8 +34,9 @@ def _load(
     spark: SparkSession, data_dir: str, mode: Mode, *tables: str
 ) -> tuple[DataFrame, LoadReport]:
     lake = lake_with(spark, data_dir, *tables)
-    report = load_everything(spark, mode, lake, read_table(spark, data_dir, "cities"))
-    return silver_table(spark, lake.silver, SilverLayout()).read(), report
+    cities = CityChoice(read_table(spark, data_dir, "cities"))
+    report = load_silver(spark, mode, lake.bronze, lake.silver, cities, dates=None)
+    return silver_table(spark, lake.silver).read(), report
 
 
 def silver_history_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,19 +29,22 @@ UPLOADS: Schema = {
     "body": "string",
 }
 
+# The shape to which API files are brought, whichever members and number types they have.
 API_READINGS: Schema = {
     "record_id": "bigint",
     "city": "string",
     "extracted_at": "timestamp",
-    "dt": "bigint",
-    "timezone": "int",
+    "dt": "double",
+    "timezone": "double",
     "coord": "struct<lat: double, lon: double>",
-    "main": "struct<temp: double, feels_like: double, humidity: bigint, pressure: bigint>",
-    "wind": "struct<speed: double, deg: bigint>",
-    "clouds": "struct<all: bigint>",
+    "lat": "double",
+    "lon": "double",
+    "main": "struct<temp: double, feels_like: double, humidity: double, pressure: double>",
+    "wind": "struct<speed: double, deg: double>",
+    "clouds": "struct<all: double>",
     "weather": "array<struct<main: string, description: string>>",
-    "rain": "struct<_1h: double>",
-    "snow": "struct<_1h: double>",
+    "rain": "struct<`1h`: double, _1h: double>",
+    "snow": "struct<`1h`: double, _1h: double>",
     "uv_index": "double",
 }
 

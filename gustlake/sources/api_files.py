@@ -1,33 +1,56 @@
-"""Nested Parquet files of API readings, whose columns and types drift from day to day."""
+"""Nested Parquet files of API readings, whose columns and types drift from day to day.
+
+Spark cannot scan files together whose types conflict. So tasks read each row group by its own
+file's schema and bring it to one shape. Batch loads and the watcher share this reader.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gustlake.functions import clock, paths
+from gustlake.operators.joins import attach
 from gustlake.operators.records import flatten_api
-from gustlake.schemas import API_READINGS
+from gustlake.schemas import API_READINGS, ddl
 from gustlake.sources import files
-from gustlake.sources.bronze import API_FOLDER, SHARED_FOLDER, CityChoice
-from gustlake.sources.inputs import no_rows, stream_parquet
+from gustlake.sources.bronze import (
+    API_FOLDER,
+    SHARED_FOLDER,
+    CityChoice,
+    dealt_for_reading,
+    list_feed,
+)
+from gustlake.sources.inputs import stream_files
+from gustlake.sources.package import supply_package
+from gustlake.sources.scratch import Store, materialize
 
 REQUIRED_COLUMNS = ("dt", "timezone", "main", "wind", "clouds")
-PARQUET = "*.parquet"
-FEW_FILES = 200
 DELIVERY = ("record_id", "city", "sync_date", "extracted_at")
-IMPLIED_BY_FILE = {
-    "record_id": "_metadata.row_index",
-    "extracted_at": "_metadata.file_modification_time",
-}
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+ROW_GROUPS = pa.schema(
+    {
+        "uri": pa.string(),
+        "api_stream": pa.string(),
+        "sync_date": pa.date32(),
+        "modified": pa.timestamp("us", "UTC"),
+        "row_group": pa.int32(),
+        "first_row": pa.int64(),
+        "bytes": pa.int64(),
+        "missing": pa.list_(pa.string()),
+    }
+)
+# What a reading has from its file.
+FROM_FILE = pa.schema([*map(ROW_GROUPS.field, ("api_stream", "sync_date", "modified"))])
 
 
 def land_api_readings(readings: DataFrame, bronze: str, stream: str = SHARED_FOLDER) -> None:
@@ -37,46 +60,77 @@ def land_api_readings(readings: DataFrame, bronze: str, stream: str = SHARED_FOL
     filed.write.parquet(f"{bronze}/{API_FOLDER}/{stream}", "append", [*folders], "snappy")
 
 
-def _day_folders(spark: SparkSession, bronze: str, streams: str, date: dt.date | None) -> list[str]:
-    day = "year=*/month=*/day=*" if date is None else f"year={date.year:04}/{date:month=%m/day=%d}"
-    return files.matching(spark, f"{files.literal(bronze)}/{API_FOLDER}/{streams}/{day}")
+def list_api_files(
+    spark: SparkSession, bronze: str, cities: CityChoice, dates: Sequence[dt.date] | None = None
+) -> DataFrame:
+    """The files of the given sync dates, or of all. A date without a folder has none."""
+    root = files.full_uri(spark, f"{bronze}/{API_FOLDER}")
+    days = None if dates is None else [f"year={day.year:04}/{day:month=%m/day=%d}" for day in dates]
+    written = F.regexp_replace("day_folder", r"^year=(\d+)/month=(\d+)/day=(\d+)$|.+", "$1-$2-$3")
+    listing = list_feed(spark, root, cities.folders("api_stream"), days, ".parquet").select(
+        "uri",
+        F.col("folder").alias("api_stream"),
+        written.try_cast("date").alias("sync_date"),
+        "modified",
+    )
+    return listing.dropna(subset="sync_date")
+
+
+def watch_api_files(
+    spark: SparkSession, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the files that land, like :func:`list_api_files` but without their dates."""
+    return stream_files(spark, pattern, files_per_batch).select(
+        F.col("_metadata.file_path").alias("uri"),
+        paths.folder(F.col("_metadata.file_path"), 4).alias("api_stream"),
+        F.lit(None).cast("date").alias("sync_date"),
+        F.col("modificationTime").alias("modified"),
+    )
 
 
-def sync_dates(spark: SparkSession, bronze: str) -> list[dt.date]:
-    """The dates that have a folder."""
-    days = {tuple(folder.split("/")[-3:]) for folder in _day_folders(spark, bronze, "*", None)}
-    return sorted(dt.date(*(int(level.partition("=")[2]) for level in day)) for day in days)
+def read_listed(listing: DataFrame, store: Store = materialize) -> DataFrame:
+    """The flat readings in the files, each with an ``owner`` that :func:`api_owners` resolves.
 
+    A reading without an id or a time of extraction gets its row number or its file's time. All
+    footers are checked first, and one file without a required column refuses the whole list.
+    """
+    supply_package(listing.sparkSession)
+    dealt = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism)
+    parts = store(dealt.mapInArrow(_row_groups, from_arrow_schema(ROW_GROUPS)))
+    refused = parts.where(F.size("missing") > 0).first()
+    if refused is not None:
+        raise ValueError(f"API files lack the columns {refused.missing}, such as {refused.uri}")
 
-def read_api_files(
-    spark: SparkSession, bronze: str, cities: CityChoice, dates: Sequence[dt.date] | None = None
-) -> DataFrame:
-    """The flat readings of the given sync dates, or of all. A date without a folder has none.
+    shape = to_arrow_schema(StructType.fromDDL(ddl(API_READINGS)))
+    read_schema = pa.schema([*shape, *FROM_FILE, ("row_number", pa.int64())])
 
-    Spark cannot scan files together whose types conflict, so the files are grouped by the schema
-    in their footers and each group is flattened by its own.
-    """
-    streams = cities.folder_pattern("api_stream")
-    wanted = [None] if dates is None else dict.fromkeys(dates)
-    folders = [folder for date in wanted for folder in _day_folders(spark, bronze, streams, date)]
-    scans = [_scan(spark, alike) for alike in _files_by_schema(spark, folders)]
-    if not scans:
-        return flatten_api(no_rows(spark, API_READINGS | {"sync_date": "date"}), DELIVERY)
-    flat = (flatten_api(_with_delivery(scan, cities.configured), DELIVERY) for scan in scans)
-    return cities.narrow(reduce(DataFrame.unionByName, flat))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            for columns in _read_row_group(part, shape):
+                yield pa.record_batch(columns, schema=read_schema)
 
+    delivery = {
+        "record_id": F.coalesce("record_id", "row_number"),
+        "extracted_at": F.coalesce("extracted_at", "modified"),
+        "owner": F.coalesce(_named_owner(), "api_stream"),
+    }
+    nested = dealt_for_reading(parts).mapInArrow(read, from_arrow_schema(read_schema))
+    return flatten_api(nested.withColumns(delivery), [*DELIVERY, "owner"])
 
-def stream_api_files(
-    spark: SparkSession, pattern: str, files_per_batch: int | None = None
+
+def read_api_files(
+    spark: SparkSession, bronze: str, cities: CityChoice, dates: Sequence[dt.date] | None = None
 ) -> DataFrame:
-    """Flat readings as their files land, each with an ``owner`` that :func:`owners` resolves."""
-    nested = stream_parquet(spark, pattern, API_READINGS, files_per_batch)
-    delivery = {name: F.coalesce(name, fallback) for name, fallback in IMPLIED_BY_FILE.items()}
-    delivery["owner"] = F.coalesce(_named_owner(), paths.folder(F.col("_metadata.file_path"), 4))
-    return flatten_api(nested.withColumns(delivery), [*delivery])
+    """The flat readings of some sync dates or of all, under their own city or their folder's."""
+    readings = read_listed(list_api_files(spark, bronze, cities, dates))
+    folders = cities.configured.selectExpr("api_stream AS owner", "city AS folder_city")
+    named = attach(readings, folders, ["owner"]).withColumn(
+        "city", F.coalesce("city", "folder_city")
+    )
+    return cities.narrow(named.drop("owner", "folder_city"))
 
 
-def owners(configured: DataFrame) -> DataFrame:
+def api_owners(configured: DataFrame) -> DataFrame:
     """The ``city`` of each ``owner``: rows name their city, or else lie in its own folder."""
     either = F.explode(F.array(_named_owner(), "api_stream"))
     return configured.select("city", either.alias("owner"))
@@ -87,56 +141,77 @@ def _named_owner() -> Column:
     return F.concat(F.lit("/"), "city")
 
 
-def _files_by_schema(spark: SparkSession, folders: Sequence[str]) -> list[list[str]]:
-    """Executors read the footers, unless there are few. Only names come back, for the scans."""
-    if not folders:
-        return []
-
-    def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs, parquet
-
-        def shape_of(uri: str) -> bytes:
-            store, path = fs.FileSystem.from_uri(uri)
-            fields = parquet.read_schema(path, filesystem=store)
-            return hashlib.sha256(str(pa.struct(fields)).encode()).digest()
-
-        for batch in batches:
-            shapes = pa.array(map(shape_of, batch["arrow_uri"].to_pylist()), pa.binary())
-            yield pa.record_batch({"uri": batch["uri"], "shape": shapes})
-
-    uri = F.col("_metadata.file_path")
-    found = spark.read.load([*map(files.literal, folders)], "binaryFile", pathGlobFilter=PARQUET)
-    listing = found.select(uri.alias("uri"), paths.arrow_uri(uri).alias("arrow_uri"))
-    first = listing.limit(FEW_FILES + 1).toArrow()
-    if first.num_rows <= FEW_FILES:
-        shaped = fingerprints(first.to_batches())
-    else:
-        shaped = listing.mapInArrow(fingerprints, "uri string, shape binary").toArrow().to_batches()
-    groups = defaultdict(list)
-    for batch in shaped:
-        for file in batch.to_pylist():
-            groups[file["shape"]].append(unquote(file["uri"]))
-    return list(groups.values())
+def _open(uri: str) -> pq.ParquetFile:
+    filesystem, path = files.in_task(uri)
+    return pq.ParquetFile(path, filesystem=filesystem, coerce_int96_timestamp_unit="us")
 
 
-def _scan(spark: SparkSession, alike: Sequence[str]) -> DataFrame:
-    scan = spark.read.parquet(*map(files.literal, alike))
-    missing = [name for name in REQUIRED_COLUMNS if name not in scan.columns]
-    if missing:
-        raise ValueError(f"{len(alike)} API file(s) lack the columns {missing}, such as {alike[0]}")
-    return scan
-
-
-def _with_delivery(scan: DataFrame, configured: DataFrame) -> DataFrame:
-    """Take the date from the path, and from the file whatever else its rows do not say."""
-    uri = F.col("_metadata.file_path")
-    year, month, day = (paths.folder_value(uri, up).try_cast("int") for up in (3, 2, 1))
-    delivery = {
-        name: F.col(name).try_cast(API_READINGS[name]) if name in scan.columns else F.col(fallback)
-        for name, fallback in IMPLIED_BY_FILE.items()
-    }
-    delivery |= {"sync_date": F.make_date(year, month, day), "api_stream": paths.folder(uri, 4)}
-    placed = scan.withColumns(delivery)
-    if "city" in scan.columns:
-        return placed
-    return placed.join(configured.select("api_stream", "city"), "api_stream", "left")
+def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = []
+        for file in batch.to_pylist():
+            with _open(file["uri"]) as parquet:
+                footer, names, first_row = parquet.metadata, parquet.schema_arrow.names, 0
+            if missing := [name for name in REQUIRED_COLUMNS if name not in names]:
+                parts.append(file | {"missing": missing})
+                continue
+            for number in range(footer.num_row_groups):
+                group = footer.row_group(number)
+                parts.append(
+                    file | {
+                        "row_group": number,
+                        "first_row": first_row,
+                        "bytes": group.total_byte_size,
+                    }
+                )
+                first_row += group.num_rows
+        yield pa.RecordBatch.from_pylist(parts, ROW_GROUPS)
+
+
+def _read_row_group(part: dict, shape: pa.Schema) -> Iterator[list[pa.Array]]:
+    with _open(part["uri"]) as parquet:
+        wanted, row = (
+            [name for name in shape.names if name in parquet.schema_arrow.names],
+            part["first_row"],
+        )
+        for batch in parquet.iter_batches(
+            row_groups=[part["row_group"]], columns=wanted, use_threads=False
+        ):
+            own = _conformed(batch.to_struct_array(), pa.struct(shape)).flatten()
+            shared = [
+                pa.repeat(pa.scalar(part[field.name], field.type), len(batch))
+                for field in FROM_FILE
+            ]
+            yield [*own, *shared, pa.array(range(row, row + len(batch)), pa.int64())]
+            row += len(batch)
+
+
+def _conformed(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    """The values in the wanted type, matched by name. What is absent or of another kind is null."""
+    types, given = pa.types, values.type
+    if types.is_dictionary(given):
+        return _conformed(values.dictionary_decode(), wanted)
+    if types.is_struct(wanted) and types.is_struct(given):
+        members = dict(zip((field.name for field in given), values.flatten(), strict=True))
+        found = [
+            _conformed(members.get(field.name, pa.nulls(len(values))), field.type)
+            for field in wanted
+        ]
+        return pa.StructArray.from_arrays(found, fields=[*wanted], mask=values.is_null())
+    if types.is_list(wanted) and (types.is_list(given) or types.is_large_list(given)):
+        elements = _conformed(values.values, wanted.value_type)
+        return pa.ListArray.from_arrays(values.offsets, elements, wanted, mask=values.is_null())
+    if types.is_nested(wanted) or types.is_nested(given):
+        return pa.nulls(len(values), wanted)
+    if types.is_floating(wanted) and not (types.is_floating(given) or types.is_integer(given)):
+        return _parsed(values, DECIMAL).cast(wanted)
+    if types.is_integer(wanted) and not types.is_integer(given):
+        return _parsed(values, r"^-?\d{1,18}$").cast(wanted)
+    if types.is_timestamp(wanted) and not types.is_timestamp(given):
+        return _parsed(values, r"^\d{4}-\d\d-\d\d[T ][\d:.]{8,15}(Z|[+-]\d\d:\d\d)$").cast(wanted)
+    return values.cast(wanted, safe=False)
+
+
+def _parsed(values: pa.Array, pattern: str) -> pa.Array:
+    texts = pc.ascii_trim_whitespace(values.cast(pa.string()))
+    return pc.if_else(pc.match_substring_regex(texts, pattern), texts, None)

@@ -17,6 +17,12 @@ DECLARED = {
     "weather_messages": MESSAGE_LOG,
     "observations": OBSERVATIONS,
 }
+WHOLE_FILES: Schema = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,18 +55,25 @@ def read_tree(spark: SparkSession, path: str, plain_folders: bool = False) -> Da
     return reader.option("pathGlobFilter", "*.parquet").parquet(files.literal(path))
 
 
-def stream_parquet(
-    spark: SparkSession, pattern: str, schema: Schema, files_per_batch: int | None = None
+def stream_files(
+    spark: SparkSession,
+    pattern: str,
+    files_per_batch: int | None = None,
+    parquet_schema: Schema | None = None,
 ) -> DataFrame:
-    """Parquet files as they arrive in the folders, or under the names, that match a pattern."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
+    """Files as they arrive in the folders, or under the names, that match a pattern.
+
+    With a schema the stream has their rows, and otherwise a row per file.
+    """
+    reader = spark.readStream.format("parquet" if parquet_schema else "binaryFile")
+    reader = reader.schema(ddl(parquet_schema or WHOLE_FILES)).option("recursiveFileLookup", True)
     # By default a file is passed over if it is a week older than the newest, as restored ones are.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark insists that a path without pattern characters is a folder.
     parent, separator, name = pattern.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return reader.load(f"{parent}{separator}{{{name}}}")
 
 
 def preview(rows: DataFrame, count: int = 5, last_by: Sequence[str] = ()) -> DataFrame:

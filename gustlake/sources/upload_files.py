@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator, Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.functions import paths
 from gustlake.functions.keys import city_key
 from gustlake.sources import files
-from gustlake.sources.bronze import SHARED_FOLDER, UPLOAD_FOLDER, CityChoice
+from gustlake.sources.bronze import (
+    SHARED_FOLDER,
+    UPLOAD_FOLDER,
+    CityChoice,
+    dealt_for_reading,
+    list_feed,
+)
+from gustlake.sources.scratch import Store, materialize
 
 
 def land_uploads(uploads: DataFrame, bronze: str) -> int:
@@ -21,14 +29,12 @@ def land_uploads(uploads: DataFrame, bronze: str) -> int:
     A file is named ``<file_id>_<city key>.json``. Spark's writers choose names themselves, so the
     tasks write the files, each under a hidden name first; a repeated task writes the same ones.
     """
+    shared = files.full_uri(uploads.sparkSession, f"{bronze}/{UPLOAD_FOLDER}/{SHARED_FOLDER}")
+    files.make_folder(uploads.sparkSession, f"{bronze}/{UPLOAD_FOLDER}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from uuid import uuid4
-
-        from pyarrow import fs
-
-        for batch in filter(len, batches):
-            store, root = fs.FileSystem.from_uri(batch["root"][0].as_py())
+        store, root = files.in_task(shared)
+        for batch in batches:
             for folder in batch["folder"].unique().to_pylist():
                 store.create_dir(f"{root}/{folder}")
             for upload in batch.to_pylist():
@@ -39,9 +45,7 @@ def land_uploads(uploads: DataFrame, bronze: str) -> int:
                 store.move(draft, f"{folder}/{upload['name']}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    shared = files.make_folder(uploads.sparkSession, f"{bronze}/{UPLOAD_FOLDER}/{SHARED_FOLDER}")
     named = uploads.select(
-        paths.arrow_uri(F.lit(shared)).alias("root"),
         F.concat(F.lit("ingest_date="), F.col("ingest_date").cast("string")).alias("folder"),
         F.format_string("%d_%d.json", "file_id", city_key(F.col("city"))).alias("name"),
         F.col("body").cast("binary").alias("content"),
@@ -49,49 +53,49 @@ def land_uploads(uploads: DataFrame, bronze: str) -> int:
     return named.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def _day_folders(spark: SparkSession, bronze: str, owners: str, date: dt.date | None) -> list[str]:
-    pattern = f"{files.literal(bronze)}/{UPLOAD_FOLDER}/{owners}/ingest_date={date or '*'}"
-    return files.matching(spark, pattern)
-
-
-def ingest_dates(spark: SparkSession, bronze: str) -> list[dt.date]:
-    """The dates that have a folder."""
-    folders = _day_folders(spark, bronze, "*", None)
-    return sorted({dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})
-
-
 def read_upload_files(
-    spark: SparkSession, bronze: str, cities: CityChoice, dates: Sequence[dt.date] | None = None
+    spark: SparkSession,
+    bronze: str,
+    cities: CityChoice,
+    dates: Sequence[dt.date] | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
-    """One row per file of those dates, or of all: its city, date, ``file_id``, name and body.
+    """One row per file of those dates, or of all: its ``owner``, date, ``file_id``, name and body.
 
-    Each file is read whole and parsed by itself later, so no schema is inferred across files and
-    a broken one harms no other. The city is null if it is not configured. In a city's own folder
-    the time of upload serves as the file's id.
+    Each file is read whole, in whichever of JSON's encodings it is, and parsed by itself later. So
+    no schema is inferred across files and a broken one harms no other. In a city's own folder the
+    time of upload serves as the file's id. :func:`upload_owners` tells each owner's city.
     """
-    prefixes = cities.folder_pattern("upload_prefix")
-    folders = [
-        files.literal(folder)
-        for date in ([None] if dates is None else dict.fromkeys(dates))
-        for folder in _day_folders(spark, bronze, prefixes, date)
-    ]
-    uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    prefix = paths.folder(uri, 2)
-    is_shared = prefix == SHARED_FOLDER
-    numbers = F.split(name, "[_.]")
-    uploaded_at = F.unix_micros("_metadata.file_modification_time")
+    root = files.full_uri(spark, f"{bronze}/{UPLOAD_FOLDER}")
+    days = None if dates is None else [f"ingest_date={date}" for date in dates]
+    is_shared, numbers = F.col("folder") == SHARED_FOLDER, F.split("name", "[_.]")
     # No folder name has a slash, so an owner named by its key is never taken for a folder.
-    owner = F.when(is_shared, F.concat(F.lit("/"), F.get(numbers, 1))).otherwise(prefix)
-    file_id = F.when(is_shared, F.get(numbers, 0).try_cast("bigint")).otherwise(uploaded_at)
-    documents = spark.read.text(folders, wholetext=True, pathGlobFilter="*.json").select(
+    owner = F.when(is_shared, F.concat(F.lit("/"), F.get(numbers, 1))).otherwise(F.col("folder"))
+    named_id = F.get(numbers, 0).try_cast("bigint")
+    listing = list_feed(spark, root, cities.folders("upload_prefix"), days, ".json").select(
         owner.alias("owner"),
-        paths.folder_value(uri, 1).try_cast("date").alias("ingest_date"),
-        file_id.alias("file_id"),
-        name.alias("file_name"),
-        F.col("value").alias("body"),
+        F.regexp_extract(
+            "day_folder", "^ingest_date=([^/]+)$", 1
+        ).try_cast("date").alias("ingest_date"),
+        F.when(is_shared, named_id).otherwise(F.unix_micros("modified")).alias("file_id"),
+        F.col("name").alias("file_name"),
+        "uri",
+        "bytes",
     )
+    located = dealt_for_reading(store(listing.dropna(subset="ingest_date"))).drop("bytes")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            filesystem, path = files.in_task(file["uri"][0].as_py())
+            with filesystem.open_input_stream(path) as stream:
+                content = stream.read()
+            body = content.decode(json.detect_encoding(content), errors="replace")
+            yield file.drop_columns("uri").append_column("body", pa.array([body], pa.string()))
+
+    return located.mapInArrow(read, located.withColumnRenamed("uri", "body").schema)
+
+
+def upload_owners(configured: DataFrame) -> DataFrame:
+    """The ``city`` of each ``owner``: a file lies in its city's folder, or is named by its key."""
     by_key = F.format_string("/%d", city_key(F.col("city")))
-    owners = cities.configured.select(
-        "city", F.explode(F.array("upload_prefix", by_key)).alias("owner")
-    )
-    return cities.narrow(documents.join(owners, "owner", "left")).drop("owner")
+    return configured.select("city", F.explode(F.array("upload_prefix", by_key)).alias("owner"))

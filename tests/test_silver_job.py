@@ -7,9 +7,12 @@ import json
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gustlake.operators.discovery import discover_fields
+from gustlake.operators.records import flatten_uploads
 from gustlake.plans.silver import Mode, adopt_silver, load_silver, rebuild_silver
 from gustlake.sources.api_files import land_api_readings, read_api_files
 from gustlake.sources.bronze import API_FOLDER, UPLOAD_FOLDER, CityChoice
@@ -17,7 +20,7 @@ from gustlake.sources.lake import Lake, SilverLayout, silver_table
 from gustlake.sources.upload_files import land_uploads
 from gustlake.streaming import api_days
 from gustlake.streaming.sinks import supervise
-from tests.building import api_reading, arrow_table, city, frame, observation, record, upload
+from tests.building import api_reading, arrow_table, city, epoch, frame, observation, record, upload
 from tests.comparing import assert_rows, data_files
 
 DAY = "2025-10-22"
@@ -58,7 +61,7 @@ def test_a_day_load_upserts_into_whichever_days_its_rows_belong_to(spark, lake,
     times = ["2025-09-30T05:00", "2025-10-22T05:00", "2025-10-22T23:00", "2025-08-01T05:00"]
     before = [observation("A", when) for when in times]
     table = adopt_silver(frame(spark, "observations", before), lake.silver, layout)
-    august = data_files(f"{table.path}/event_year=2025/event_month=8")
+    august = data_files(table.path, "event_year=2025/event_month=8")
     readings = [
         api_reading(1, "A", "2025-10-22T23:00", 1.0),
         api_reading(2, "A", "2025-10-22T23:00", None),
@@ -76,7 +79,7 @@ def test_a_day_load_upserts_into_whichever_days_its_rows_belong_to(spark, lake,
         assert_rows(stored(spark, lake), [*kept, ("A", 22, 23, None), ("A", 30, 7, 3.0)])
     rows = table.read()
     assert rows.where(rows.etl_run_ts == report.loaded_at).count() == 2
-    assert august and data_files(f"{table.path}/event_year=2025/event_month=8") == august
+    assert august and data_files(table.path, "event_year=2025/event_month=8") == august
 
 
 @pytest.mark.parametrize(
@@ -110,10 +113,70 @@ def test_in_a_citys_own_folder_the_later_upload_wins(spark, lake, load):
         (folder / name).write_text(text)
         os.utime(folder / name, (order, order))
     for names in ([], [ODD]):
-        assert load(Mode.HISTORY, names=names).rows_read == 2
+        report = load(Mode.HISTORY, names=names)
+        assert (report.rows_read, report.files_unreadable) == (2, 1)
         assert_rows(stored(spark, lake), [(ODD, 1, 6, 2.0)])
 
 
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-16"])
+def test_a_file_with_a_byte_order_mark_loads(spark, lake, load, encoding):
+    folder = Path(lake.bronze, UPLOAD_FOLDER, city("A")["upload_prefix"], f"ingest_date={DAY}")
+    folder.mkdir(parents=True)
+    (folder / "hours.json").write_text(json.dumps([record(DAY), record(f"{DAY}T01:00")]), encoding)
+    assert str(load(Mode.HISTORY)) == "historical_mode: 2 rows read, 0 rejected, 0 repeated, 2 kept"
+    assert json.loads(Path(lake.silver, "loads/00000001.json").read_text())["rows_kept"] == 2
+
+
+def test_the_last_repeated_member_counts_and_discovery_finds_the_same_records(spark):
+    bodies = [
+        '[{"dt":1},{"dt":0,"dt":2,"name":"a","name":"a"},{"dt":3}]',
+        '\ufeff {"list":[{"dt":0}],"list":[{"dt":4,"main":{"temp":1,"temp":2}}]}',
+    ]
+    uploads = frame(spark, "history_uploads", [upload(1, "A", body) for body in bodies])
+    found = flatten_uploads(uploads, []).selectExpr("unix_seconds(event_ts)", "temp")
+    assert_rows(found, [(1, None), (2, None), (3, None), (4, 2.0)])
+    assert discover_fields(uploads).where("path = 'dt'").first().record_count == 4
+
+
+def test_strings_that_look_like_json_stay_strings(spark):
+    texts = ["{a}", "  [b]", 'say "{c}"', "\\", " d"]
+    records = [record(DAY, weather=[{"main": text}]) for text in texts]
+    records += [
+        record(DAY, weather='[{"main": "quoted"}]'),
+        record(DAY, weather=['{"main": "quoted"}']),
+    ]
+    bodies = [records, '["\\u007b}", " {}", "{}"]', {"list": "[{}, {}]"}]
+    uploads = frame(spark, "history_uploads", [upload(1, "A", body) for body in bodies])
+    found = flatten_uploads(uploads, []).select("weather_main")
+    assert_rows(found, [(text,) for text in [*texts, None, None, None]])
+
+
+def test_a_document_beyond_128_mib_gives_all_its_records(spark):
+    padded = "concat('{\"dt\":7,\"pad\":\"', repeat('x', 100000 + id), '\"},')"
+    uploads = spark.range(1).selectExpr(f"concat('[', repeat({padded}, 1400), '{{}}]') AS body")
+    assert flatten_uploads(uploads, [], ["dt"]).selectExpr("count(event_ts)").first()[0] == 1400
+
+
+def test_the_layout_follows_a_request_growth_and_a_rebuild(spark, lake, cities, load, monkeypatch):
+    def layout():
+        assert stored(spark, lake).count() == 1
+        return SilverLayout.of(silver_table(spark, lake.silver).version())
+
+    land_api_readings(frame(spark, "api_readings", [api_reading(1, "A", DAY)]), lake.bronze)
+    load(Mode.DAY)
+    assert layout() == SilverLayout()
+    with monkeypatch.context() as patch:
+        patch.setattr("gustlake.sources.lake.ROWS_PER_MONTH_FOLDER", 1)
+        load(Mode.DAY)
+    assert layout() == SilverLayout(by_day=True)
+    load_silver(
+        spark, Mode.DAY, lake.bronze, lake.silver, CityChoice(cities), [DAY], SilverLayout(True, 3)
+    )
+    assert layout() == SilverLayout(True, 3)
+    rebuild_silver(spark, lake.bronze, lake.silver, cities)
+    assert layout() == SilverLayout()
+
+
 def test_a_rebuild_holds_what_bronze_holds_and_nothing_else(spark, lake, cities):
     adopt_silver(frame(spark, "observations", [observation("B", "2020-01-01")]), lake.silver)
     with pytest.raises(FileNotFoundError, match="neither feed"):
@@ -128,9 +191,7 @@ def test_a_rebuild_holds_what_bronze_holds_and_nothing_else(spark, lake, cities)
         assert_rows(stored(spark, lake), [("A", 22, 5, 1.0), ("A", 22, 6, 2.0)])
 
 
-@pytest.mark.parametrize("few_files", [200, 0])
-def test_api_files_take_their_city_from_its_own_folder(spark, lake, load, monkeypatch, few_files):
-    monkeypatch.setattr("gustlake.sources.api_files.FEW_FILES", few_files)
+def test_api_files_take_their_city_from_its_own_folder(spark, lake, load):
     own_api_file(lake, ODD, "1.parquet", [api_reading(1, "", "2025-10-22T06:00")])
     own_api_file(lake, ODD, "2.parquet", [api_reading(2, "", "2025-10-22T07:00")], ["weather"])
     own_api_file(lake, "B", "1.parquet", [api_reading(3, "", "2025-10-22T08:00")])
@@ -150,6 +211,24 @@ def test_the_watcher_also_takes_the_city_from_its_own_folder(spark, lake, cities
     assert_rows(days.select("city", "reading_count", "min_temp"), [(ODD, 1, 2.0)])
 
 
+def test_the_watcher_and_the_load_read_drifting_shapes_alike(spark, lake, cities, load, tmp_path):
+    folder = Path(lake.bronze, API_FOLDER, city("A")["api_stream"], "year=2025/month=10/day=22")
+    folder.mkdir(parents=True)
+    shapes = [
+        record(f"{DAY}T01:00", rain={"_1h": 1.0}),
+        record(DAY, "-3.5", dt=str(epoch(f"{DAY}T02:00")), rain={"1h": 2}, coord=None, lat=9),
+        record(f"{DAY}T03:00", True, rain="none", weather=None, extracted_at="yesterday"),
+    ]
+    for number, reading in enumerate(shapes):
+        pq.write_table(pa.Table.from_pylist([reading]), folder / f"{number}.parquet")
+    load(Mode.DAY)
+    loaded = silver_table(spark, lake.silver).read().select("hour", "temp", "precip_1h", "lat")
+    assert_rows(loaded, [(1, 20.0, 1.0, 1.5), (2, -3.5, 2.0, 9.0), (3, None, 0.0, 1.5)])
+    supervise(api_days.keep_api_daily_weather(spark, lake.bronze, f"{tmp_path}/days", cities, None))
+    days = api_days.daily_weather_table(spark, f"{tmp_path}/days").read()
+    assert_rows(days.select("reading_count", "min_temp", "precip_1d_sum"), [(3, -3.5, 3.0)])
+
+
 def test_one_file_without_a_required_column_refuses_the_load(lake, load):
     own_api_file(lake, "A", "good.parquet", [api_reading(1, "A", DAY)])
     own_api_file(lake, "A", "windless.parquet", [api_reading(2, "A", DAY)], ["wind"])
