@@ -59,7 +59,9 @@ def as_readings(messages: DataFrame) -> DataFrame:
 def as_messages(readings: DataFrame) -> DataFrame:
     """Flat API readings as the log of a poller that had made those calls; failed ones send nothing.
 
-    Appended to the live feed, they fill in the time in which the pollers were down.
+    Appended to the live feed, they fill in the time in which the pollers were down. A repeated
+    answer sends one message. Its id is the record's with the sign bit set, which no position in a
+    log has.
     """
     members = {name: F.col(name) for name in PAYLOAD} | {
         "source": F.lit(DEFAULT_SOURCE),
@@ -68,8 +70,9 @@ def as_messages(readings: DataFrame) -> DataFrame:
         "temp_c": F.col("temp"),
     }
     content = F.struct(*(member.alias(name) for name, member in members.items()))
-    return readings.where(F.col("event_ts").isNotNull()).select(
-        F.col("record_id").alias("message_id"),
+    answered = readings.where(F.col("event_ts").isNotNull()).dropDuplicates(["record_id"])
+    return answered.select(
+        F.col("record_id").bitwiseOR(F.lit(-(2**63))).alias("message_id"),
         F.col("extracted_at").alias("received_at"),
         F.to_json(content, PAYLOAD_FORMAT).alias("payload"),
     )

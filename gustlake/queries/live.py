@@ -123,8 +123,8 @@ def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each city-hour's messages under a cutoff half an hour after the hour.
 
-    ``status`` is 'published' for an hour's final figures, 'open' for messages that still wait in
-    state at the end of the log, and 'set_aside' for those that came too late to count.
+    ``status`` is 'published' for an hour's final figures, 'open' for messages that still wait at
+    the end of the log, and 'set_aside' for those that came too late to count.
     """
     location = _consume_as_received(spark, data_dir, hourly.publish_final_hours)
     set_aside = hourly.read_set_aside(spark, location).groupBy(*hourly.CITY_HOUR)
@@ -165,4 +165,4 @@ def feed_health_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful API call once, as the message that a poller would have sent for it."""
     readings = flatten_api(read_table(spark, data_dir, "api_readings"), ["city", *API_PRECEDENCE])
-    return as_messages(readings).distinct()
+    return as_messages(readings)

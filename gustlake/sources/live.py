@@ -8,9 +8,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.schemas import MESSAGE_LOG, ddl
+from gustlake.operators.joins import attach
+from gustlake.schemas import MESSAGE_LOG
 from gustlake.sources import files
-from gustlake.sources.inputs import stream_parquet
+from gustlake.sources.inputs import stream_files
 
 OFFSET_BITS = 48
 
@@ -61,8 +62,9 @@ class KafkaTopic:
 class MessageLog:
     """A log kept as Parquet files, to which files are added as messages arrive.
 
-    With ``skip_backlog`` a consumer's first start notes where the log ends, and it never sees the
-    messages received up to then. Later starts resume from its checkpoint.
+    With ``skip_backlog`` a consumer's first start notes which files the log has, and it never sees
+    their messages. It sees all of any later file, whatever their times. Later starts resume from
+    its checkpoint.
     """
 
     path: str
@@ -73,18 +75,17 @@ class MessageLog:
         messages.select(*MESSAGE_LOG).write.parquet(self.path, mode="append")
 
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        stream = stream_parquet(spark, files.literal(self.path), MESSAGE_LOG, self.files_per_batch)
+        stream = stream_files(spark, files.literal(self.path), self.files_per_batch, MESSAGE_LOG)
+        file, backlog = F.col("_metadata.file_path").alias("file"), f"{checkpoint}/backlog"
         starts = files.Logbook(spark, f"{checkpoint}/first_start")
-        first_start = starts.latest()
-        if first_start is None:
-            first_start = {"backlog_end": self._end(spark) if self.skip_backlog else None}
-            starts.append(first_start)
-        if first_start["backlog_end"] is None:
+        if starts.latest() is None:
+            if self.skip_backlog:
+                reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                reader.load(files.literal(self.path)).select(file).write.parquet(
+                    backlog, "overwrite"
+                )
+            starts.append({"has_backlog": self.skip_backlog})
+        if not starts.latest()["has_backlog"]:
             return stream
-        backlog_end = F.timestamp_micros(F.lit(first_start["backlog_end"]))
-        return stream.where(F.col("received_at") > backlog_end)
-
-    def _end(self, spark: SparkSession) -> int | None:
-        reader = spark.read.schema(ddl(MESSAGE_LOG)).option("recursiveFileLookup", True)
-        backlog = reader.parquet(files.literal(self.path))
-        return backlog.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        skipped = spark.read.schema("file string").parquet(files.literal(backlog))
+        return attach(stream.select("*", file), skipped, ["file"], "left_anti").drop("file")

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.operators.dedup import keep_latest
 from gustlake.operators.enrich import with_precipitation, with_utc_date, with_wind_power
+from gustlake.operators.joins import attach
 from gustlake.operators.records import API_PRECEDENCE
 from gustlake.schemas import SILVER_KEY, Schema
-from gustlake.sources.api_files import owners, stream_api_files
+from gustlake.sources.api_files import api_owners, read_listed, watch_api_files
+from gustlake.sources.scratch import Scratch
 from gustlake.sources.table import Table
-from gustlake.streaming.sinks import BATCH_ID, DAILY, fold_into, merge_batches
+from gustlake.streaming.sinks import BATCH_ID, DAILY, fold_into, for_each_batch
 
 CITY_DAY: Schema = {"city": "string", "event_date": "date"}
 VERSION: Schema = {
@@ -69,18 +71,17 @@ def keep_api_daily_weather(
     readings = Table(spark, f"{location}/readings", VERSION | BATCH_ID, ("event_date",), SILVER_KEY)
     days = daily_weather_table(spark, location)
 
-    def summarise(versions: DataFrame) -> DataFrame:
-        latest = keep_latest(versions, ["owner", "event_ts"], API_PRECEDENCE)
-        return latest.join(owners(cities), "owner").drop("owner")
-
-    def merge(fresh: DataFrame, batch_id: int) -> None:
-        fold_into(readings, SILVER_KEY, _last_versions, fresh, batch_id)
-        touched = fresh.select(*CITY_DAY).distinct()
-        current = readings.read_near(touched).join(touched, [*CITY_DAY], "left_semi")
-        days.replace(_daily_weather(current), touched)
-
-    landed = stream_api_files(spark, api_files, files_per_batch)
-    dated = landed.where(F.col("event_ts").isNotNull())
-    derived = with_wind_power(with_precipitation(with_utc_date(dated)))
-    versions = derived.select("owner", *(name for name in VERSION if name != "city"))
-    return merge_batches(versions, location, summarise, merge, trigger_seconds)
+    def merge(landed: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            dated = read_listed(landed, scratch.store).where(F.col("event_ts").isNotNull())
+            derived = with_wind_power(with_precipitation(with_utc_date(dated)))
+            versions = derived.select("owner", *(name for name in VERSION if name != "city"))
+            latest = scratch.store(keep_latest(versions, ["owner", "event_ts"], API_PRECEDENCE))
+            fresh = attach(latest, api_owners(cities), ["owner"], "inner").drop("owner")
+            fold_into(readings, SILVER_KEY, _last_versions, fresh, batch_id)
+            touched = fresh.select(*CITY_DAY).distinct()
+            days.replace(_daily_weather(readings.read_matching(touched)), touched)
+
+    return for_each_batch(
+        watch_api_files(spark, api_files, files_per_batch), location, merge, trigger_seconds
+    )

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.functions import clock
 from gustlake.functions.clock import HOUR_SECONDS
-from gustlake.operators.messages import usable_messages
 from gustlake.schemas import MESSAGE_LOG, Schema
 from gustlake.sources.live import MessageSource
 from gustlake.sources.table import Table
@@ -31,7 +30,9 @@ TOTALS: Schema = {
     **sinks.BATCH_ID,
 }
 SET_ASIDE: Schema = MESSAGE_LOG | {"city": "string", "hour_start": "timestamp", "reason": "string"}
-CUTOFF_FOLDERS: Schema = {"output": "string", "event_date": "date"}
+# The three outputs of the cutoff job share a table, so that one commit changes them all.
+OUTCOMES: Schema = {"output": "string"} | TOTALS | SET_ASIDE
+OPEN, PUBLISHED, ASIDE = "open", "published", "set_aside"
 
 
 def _totals() -> list[Column]:
@@ -105,7 +106,8 @@ class Cutoff:
 
     A message counts if it reached the broker less than ``grace`` after its hour ended, and its
     reading is at most ``clock_error`` ahead of its arrival; one from the far future would close
-    all hours at once. ``disorder`` is how far the source may depart from the order of arrival.
+    all hours at once. An hour is held open for ``disorder`` more, in case the source departs from
+    the order of arrival. A message that is read later still is set aside as 'hour_closed'.
     """
 
     grace: int = 1800
@@ -113,17 +115,28 @@ class Cutoff:
     disorder: int = 600
 
     @property
-    def watermark_delay(self) -> int:
-        """Long enough that no message which counts can fall behind the watermark."""
+    def delay(self) -> int:
+        """How far the newest reading must be past an hour's end for the hour to close."""
         return self.grace + self.clock_error + self.disorder
 
-    def reason(self) -> Column:
-        """Why a message does not count. Batch boundaries play no part, so a replay agrees."""
+    def reason(self, closed_until: int | None) -> Column:
+        """Why a message does not count, given the epoch second up to which hours have closed."""
         arrival = F.col("received_at")
         into_hour = clock.seconds_between(F.col("hour_start"), arrival)
         ahead = clock.seconds_between(arrival, F.col("event_ts"))
-        late = F.when(into_hour >= HOUR_SECONDS + self.grace, "after_cutoff")
-        return late.when(ahead > self.clock_error, "from_the_future")
+        return (
+            F.when(into_hour >= HOUR_SECONDS + self.grace, "after_cutoff")
+            .when(ahead > self.clock_error, "from_the_future")
+            .when(_has_ended(closed_until), "hour_closed")
+        )
+
+
+def _has_ended(epoch_second: int | None) -> Column:
+    return F.unix_seconds("hour_start") + HOUR_SECONDS <= F.lit(epoch_second).cast("bigint")
+
+
+def _outcomes_table(spark: SparkSession, location: str) -> Table:
+    return Table(spark, f"{location}/final_hours", OUTCOMES, ("output", "event_date"), CITY_HOUR)
 
 
 def publish_final_hours(
@@ -132,46 +145,66 @@ def publish_final_hours(
     location: str,
     trigger_seconds: int | None = sinks.DAILY,
     cutoff: Cutoff = Cutoff(),
-    state_stores: int | None = None,
 ) -> StreamingQuery:
     """Append each hour's figures once, when it has closed, and set later messages aside.
 
-    Only open hours are held in state. Both outputs are folders of one sink and commit together.
+    Every usable message is in exactly one of the published hours, the open hours and those set
+    aside. A batch rewrites only the open hours. Spark's watermark would drop the rows behind it
+    without a trace, so the time up to which hours have closed is committed with the table instead.
     """
-    log = source.open(spark, sinks.checkpoint_of(location))
-    messages = _with_hour(usable_messages(log)).withColumn("reason", cutoff.reason())
-    totals = (
-        messages.where(F.col("reason").isNull())
-        .withWatermark("event_ts", f"{cutoff.watermark_delay} seconds")
-        .groupBy("city", F.window("event_ts", "1 hour"))
-        .agg(*_totals())
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    published = _figures(totals).withColumn("output", F.lit("published"))
-    set_aside = messages.where(F.col("reason").isNotNull()).select(
-        *SET_ASIDE, F.lit("set_aside").alias("output")
-    )
-    both = _dated(published.unionByName(set_aside, allowMissingColumns=True))
-    with sinks.state_partitions(spark, state_stores):
-        return sinks.append_rows(both, location, [*CUTOFF_FOLDERS], trigger_seconds)
-
-
-def _read_output(spark: SparkSession, location: str, output: str, schema: Schema) -> DataFrame:
-    rows = sinks.read_appended(spark, location, schema | CUTOFF_FOLDERS)
-    return rows.where(F.col("output") == output).select(*schema)
+    table = _outcomes_table(spark, location)
+
+    def judged(messages: DataFrame) -> DataFrame:
+        reasoned = _with_hour(messages).withColumn(
+            "reason", cutoff.reason(table.progress().get("closed_until"))
+        )
+        payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+        return reasoned.withColumn("payload", payload).select(
+            *SET_ASIDE, "event_ts", "temp_c", "wind_speed"
+        )
+
+    def advance(messages: DataFrame, batch_id: int) -> None:
+        progress = table.progress()
+        if progress.get("batch_id") == batch_id:
+            return
+        counting = messages.where(F.col("reason").isNull())
+        reached = F.unix_seconds(F.max("event_ts")) - cutoff.delay
+        closed_until = (
+            counting.agg(F.greatest(reached, F.lit(progress.get("closed_until")))).first()[0]
+        )
+        aside = _dated(
+            messages.dropna(subset="reason").select(*SET_ASIDE, F.lit(ASIDE).alias("output"))
+        )
+
+        def outcomes(open_hours: DataFrame) -> DataFrame:
+            fresh = _summarise(counting)
+            hours = _add_up(open_hours.select(fresh.columns).unionByName(fresh))
+            placed = hours.withColumn(
+                "output", F.when(_has_ended(closed_until), PUBLISHED).otherwise(OPEN)
+            )
+            both = placed.unionByName(aside, allowMissingColumns=True)
+            return both.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+        scope = spark.range(1, numPartitions=1).select(F.lit(OPEN).alias("output"))
+        table.merge(scope, outcomes, batch_id=batch_id, closed_until=closed_until)
+
+    return sinks.merge_messages(spark, source, location, judged, advance, trigger_seconds)
+
+
+def _read_output(spark: SparkSession, location: str, output: str) -> DataFrame:
+    return _outcomes_table(spark, location).read().where(F.col("output") == output)
 
 
 def read_published_hours(spark: SparkSession, location: str) -> DataFrame:
     """The final figures of the hours that have closed."""
-    return _read_output(spark, location, "published", FIGURES)
+    return _figures(_read_output(spark, location, PUBLISHED))
 
 
 def read_set_aside(spark: SparkSession, location: str) -> DataFrame:
     """The messages that did not count, each with its reason."""
-    return _read_output(spark, location, "set_aside", SET_ASIDE)
+    return _read_output(spark, location, ASIDE).select(*SET_ASIDE)
 
 
 def read_open_hours(spark: SparkSession, location: str) -> DataFrame:
-    """The city-hours that are still held in state, waiting for their cutoff."""
-    state = spark.read.format("statestore").load(sinks.checkpoint_of(location))
-    return state.select("key.city", "key.window.start", "value.count").toDF(*COUNTED_HOUR)
+    """The city-hours that are still waiting for their cutoff."""
+    return _read_output(spark, location, OPEN).select(*COUNTED_HOUR)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.functions import clock
 from gustlake.operators.dedup import keep_latest
+from gustlake.operators.joins import attach
 from gustlake.operators.messages import as_readings
 from gustlake.plans.silver import store_readings
 from gustlake.schemas import PAYLOAD, SILVER_KEY, Schema
@@ -29,7 +30,9 @@ COUNTED_READING: Schema = READING | {"event_date": "date", "message_count": "big
 
 def readings_table(spark: SparkSession, location: str) -> Table:
     """One row per city and event time."""
-    return Table(spark, f"{location}/readings", COUNTED_READING, ("event_date",), SILVER_KEY)
+    return Table(
+        spark, f"{location}/readings", COUNTED_READING, ("event_date",), SILVER_KEY, ranged=True
+    )
 
 
 def conditions_table(spark: SparkSession, location: str) -> Table:
@@ -64,7 +67,7 @@ def keep_latest_conditions(
         return keep_latest(readings.select(*READING), ["city"], ["event_ts", *PRECEDENCE])
 
     def merge(fresh: DataFrame, _batch_id: int) -> None:
-        table.merge(fresh, lambda stored: newest(stored.unionByName(fresh)))
+        table.merge(fresh.select("city"), lambda stored: newest(stored.unionByName(fresh)))
 
     return merge_messages(spark, source, location, newest, merge, trigger_seconds)
 
@@ -86,8 +89,9 @@ def feed_silver(
 
     def merge(fresh: DataFrame, batch_id: int) -> None:
         fold_into(readings, SILVER_KEY, _collapse, fresh, batch_id)
-        changed = readings.read_near(fresh).where(F.col("batch_id") == batch_id)
-        with materialized(as_readings(changed.join(cities, "city", "left_semi"))) as winners:
+        changed = readings.read_matching(fresh.select("event_date", *SILVER_KEY))
+        known = attach(changed, cities.select("city"), ["city"], "left_semi")
+        with materialized(as_readings(known)) as winners:
             store_readings(silver, winners, dt.datetime.now(dt.UTC))
 
     return merge_messages(spark, source, location, _distinct_readings, merge, trigger_seconds)

@@ -7,8 +7,7 @@ stops, which suits a scheduler.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gustlake.operators.messages import usable_messages
 from gustlake.schemas import Schema, ddl
-from gustlake.session import SHUFFLE_PARTITIONS, is_single_machine
 from gustlake.sources import files
 from gustlake.sources.inputs import spread
 from gustlake.sources.live import MessageSource
@@ -24,9 +22,6 @@ from gustlake.sources.scratch import materialized
 from gustlake.sources.table import Table
 
 DAILY = 86_400
-WATCH_SECONDS = 60
-# A cluster may not have its executors yet when a stream starts, and the number is kept for good.
-FEWEST_CLUSTER_STORES = 200
 BATCH_ID: Schema = {"batch_id": "bigint"}
 
 
@@ -42,21 +37,6 @@ def _start(writer: DataStreamWriter, location: str, trigger_seconds: int | None)
     return writer.option("checkpointLocation", checkpoint_of(location)).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[None]:
-    """Give streams first started in this block that many state stores, by default one per core.
-
-    Every batch writes to every store, so a number meant for large batch shuffles would stall them.
-    """
-    for_batches = spark.conf.get(SHUFFLE_PARTITIONS)
-    fewest = 1 if is_single_machine(spark) else FEWEST_CLUSTER_STORES
-    spark.conf.set(SHUFFLE_PARTITIONS, count or max(fewest, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, for_batches)
-
-
 def append_rows(
     rows: DataFrame, location: str, folders: Sequence[str], trigger_seconds: int | None
 ) -> StreamingQuery:
@@ -73,20 +53,14 @@ def read_appended(spark: SparkSession, location: str, schema: Schema) -> DataFra
     return spark.read.schema(ddl(schema)).parquet(files.literal(location))
 
 
-def merge_batches(
+def for_each_batch(
     rows: DataFrame,
     location: str,
-    summarise: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], None],
     trigger_seconds: int | None,
 ) -> StreamingQuery:
-    """Summarise each batch, once, and hand the summary and the batch's number to ``merge``."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with materialized(summarise(batch)) as summary:
-            merge(summary, batch_id)
-
-    return _start(rows.writeStream.foreachBatch(on_batch), location, trigger_seconds)
+    """Hand each batch and its number to a function. After a stop, the last one may come again."""
+    return _start(rows.writeStream.foreachBatch(handle), location, trigger_seconds)
 
 
 def merge_messages(
@@ -97,13 +71,14 @@ def merge_messages(
     merge: Callable[[DataFrame, int], None],
     trigger_seconds: int | None,
 ) -> StreamingQuery:
-    """:func:`merge_batches` for the usable messages of the live feed, parsed on all cores."""
+    """Summarise each batch's usable messages, once, and hand that and its number to ``merge``."""
 
-    def summary(log: DataFrame) -> DataFrame:
-        return summarise(usable_messages(spread(log)))
+    def on_batch(log: DataFrame, batch_id: int) -> None:
+        with materialized(summarise(usable_messages(spread(log)))) as summary:
+            merge(summary, batch_id)
 
     log = source.open(spark, checkpoint_of(location))
-    return merge_batches(log, location, summary, merge, trigger_seconds)
+    return for_each_batch(log, location, on_batch, trigger_seconds)
 
 
 def fold_into(
@@ -116,29 +91,21 @@ def fold_into(
     """Combine a batch's summary with the stored rows of its keys, exactly once.
 
     The table is the job's whole state, so no message is ever too late and memory does not grow.
-    Changed rows carry the batch's number; a replayed batch skips the folders that show it.
+    The batch's number is committed with the rows, which also carry it, so a replay does nothing.
     """
 
-    def merged(stored: DataFrame) -> DataFrame:
-        # At most one row per calendar day.
-        done = stored.where(F.col("batch_id") == batch_id).select(*table.folders).distinct()
-        unseen = summary.join(F.broadcast(done), [*table.folders], "left_anti")
-        met = stored.join(summary, [*keys], "left_semi").drop("batch_id")
-        changed = combine(met.unionByName(unseen))
-        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return stored.join(summary, [*keys], "left_anti").unionByName(stamped)
+    def merged(met: DataFrame) -> DataFrame:
+        changed = combine(met.drop("batch_id").unionByName(summary))
+        return changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    table.merge(summary, merged)
+    if table.progress().get("batch_id") != batch_id:
+        scope = summary.select(*dict.fromkeys([*table.folders, *keys])).distinct()
+        table.merge(scope, merged, batch_id=batch_id)
 
 
 def supervise(query: StreamingQuery) -> None:
-    """Wait for a job to end. Stop it if its watermark has passed over any row."""
+    """Wait for a job to end, and stop it if the waiting is interrupted."""
     try:
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(WATCH_SECONDS)
-            states = (state for batch in query.recentProgress for state in batch.stateOperators)
-            if any(state.numRowsDroppedByWatermark for state in states):
-                raise RuntimeError("messages were read too far out of their order of arrival")
+        query.awaitTermination()
     finally:
         query.stop()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from functools import partial
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +15,6 @@ from gustlake.operators.scoring import exact_bounds
 from gustlake.plans.silver import adopt_silver
 from gustlake.queries import bronze_sql, live, live_sql
 from gustlake.queries.stages import silver_rows
-from gustlake.session import SHUFFLE_PARTITIONS
 from gustlake.sources.inputs import read_table
 from gustlake.sources.live import KafkaTopic, MessageLog, from_kafka_records
 from gustlake.sources.scratch import materialize
@@ -23,7 +22,7 @@ from gustlake.streaming import api_days, archive, hourly, readings, sessions, wi
 from gustlake.streaming.replay import replay
 from gustlake.streaming.sinks import checkpoint_of, supervise
 from tests.building import at, epoch, frame, message
-from tests.comparing import assert_matches_sql, assert_rows, data_files, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, data_files, rows_in, run_sql
 
 
 @pytest.fixture
@@ -159,17 +158,61 @@ def test_an_hour_is_published_once_and_leaves_the_state(spark, location, deliver
     assert_rows(reasons, [(2, "from_the_future"), (4, "after_cutoff"), (6, "after_cutoff")])
 
 
-def test_state_is_not_split_as_finely_as_batch_shuffles(spark, configure, location, deliver):
-    configure(SHUFFLE_PARTITIONS, 5000)
-    deliver(partial(hourly.publish_final_hours, state_stores=2), message(1, "A", "2025-10-22"))
-    assert len([*Path(checkpoint_of(location)).glob("state/0/[0-9]*")]) == 2
-    assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
+def test_a_message_read_after_its_hour_has_closed_is_set_aside(spark, location, deliver):
+    deliver(hourly.publish_final_hours, message(1, "A", "2025-10-22T20:00"))
+    deliver(hourly.publish_final_hours, message(2, "A", "2025-10-22T10:00"))
+    assert_rows(
+        hourly.read_set_aside(spark, location).select("message_id", "reason"), [(2, "hour_closed")]
+    )
 
 
-def test_a_log_read_out_of_order_does_not_pass_silently(deliver):
-    deliver(hourly.publish_final_hours, message(1, "A", "2025-10-22T20:00"))
-    with pytest.raises(RuntimeError, match="order of arrival"):
-        deliver(hourly.publish_final_hours, message(2, "A", "2025-10-22T10:00"))
+def test_the_cutoff_accounts_for_every_message_once(
+    spark, awkward_dir, log, location, feed_roughly
+):
+    feed_roughly(lambda: hourly.publish_final_hours(spark, log, location, None))
+    published, waiting = (
+        read(spark, location).collect()
+        for read in (hourly.read_published_hours, hourly.read_open_hours)
+    )
+    aside = hourly.read_set_aside(spark, location)
+    assert len({hour[:2] for hour in published + waiting}) == len(published + waiting)
+    counted = sum(hour.message_count for hour in published + waiting)
+    assert counted + aside.count() == len(run_sql(live_sql.USABLE_MESSAGES, awkward_dir))
+    assert published and waiting and aside.where("reason = 'hour_closed'").count() > 0
+
+
+def test_the_backlog_is_skipped_by_position_and_not_by_time(spark, log, location):
+    def arrive(*times: str) -> None:
+        messages = [message(int(time[-2:]), "A", f"2025-10-22T{time}") for time in times]
+        log.append(frame(spark, "weather_messages", messages))
+        supervise(archive.archive_messages(spark, replace(log, skip_backlog=True), location, None))
+
+    arrive("06:08", "06:10")
+    arrive("06:10", "06:09", "06:11")
+    assert_rows(archive.read_archive(spark, location).select("message_id"), [(9,), (10,), (11,)])
+
+
+def test_a_batch_rewrites_only_the_files_of_the_readings_that_it_repeats(location, deliver):
+    deliver(readings.keep_distinct_readings, *(message(n, f"{n}", "2025-10-22") for n in range(50)))
+    deliver(readings.keep_distinct_readings, message(50, "A", "2025-10-22"))
+    before = data_files(location)
+    deliver(readings.keep_distinct_readings, message(51, "A", "2025-10-22"))
+    assert (rows_in(before), rows_in(data_files(location) - before)) == (51, 1)
+
+
+def test_a_backfill_reaches_a_running_archive_under_ids_of_its_own(spark, tiny_dir, log, location):
+    feed, backfill = (
+        read_table(spark, tiny_dir, "weather_messages"),
+        live.api_as_messages(spark, tiny_dir),
+    )
+    joining_late = replace(log, skip_backlog=True)
+    replay(
+        [feed.limit(9), feed, backfill],
+        log,
+        lambda: archive.archive_messages(spark, joining_late, location, None),
+    )
+    ids = archive.read_archive(spark, location).select("message_id")
+    assert ids.count() == ids.distinct().count() == feed.count() + backfill.count()
 
 
 def test_compaction_follows_a_running_archive(spark, location, deliver):
@@ -210,9 +253,9 @@ def test_kafka_records_become_log_rows(spark):
 def test_api_answers_survive_the_trip_through_messages(spark, configure, awkward_dir):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     successful_calls = f"""
-        SELECT DISTINCT record_id AS message_id, extracted_at AS received_at, city, event_ts, lat,
-            lon, epoch_ms(extracted_at) AS ts, temp AS temp_c, humidity::DOUBLE AS humidity,
-            pressure::DOUBLE AS pressure, wind_speed
+        SELECT DISTINCT (record_id - {2**63})::BIGINT AS message_id, extracted_at AS received_at,
+            city, event_ts, lat, lon, epoch_ms(extracted_at) AS ts, temp AS temp_c,
+            humidity::DOUBLE AS humidity, pressure::DOUBLE AS pressure, wind_speed
         FROM ({bronze_sql.API_DELIVERIES}) WHERE event_ts IS NOT NULL
     """
     parsed = parse_messages(live.api_as_messages(spark, awkward_dir))
