@@ -31,33 +31,38 @@ def days_in_group() -> Column:
     return F.bit_count(member_bits(F.day("event_date"))).cast("bigint")
 
 
+def _solar_measures() -> list[Column]:
+    def by_day(value: Column | str) -> Column:
+        return F.when(F.col("is_daylight") == 1, F.col(value) if isinstance(value, str) else value)
+
+    return [
+        F.avg(by_day("solar_norm")).alias("solar_idx_mean"),
+        F.avg(by_day("clouds_pct")).alias("avg_clouds"),
+        F.avg(by_day("precip_1h")).alias("precip_1h_mean"),
+        F.bit_count(member_bits(by_day(F.day("event_date")))).cast("bigint").alias("obs_days"),
+    ]
+
+
+def _wind_measures() -> list[Column]:
+    power = F.avg("wind_power_wm2").alias("wind_power_wm2_mean")
+    return [F.avg("wind_norm").alias("wind_idx_mean"), power]
+
+
 def solar_hour_by_month(hourly: DataFrame, city: str = BY_NAME) -> DataFrame:
     """The course of solar potential over the daylight hours, per city and month."""
-    return (
-        hourly.where(F.col("is_daylight") == 1)
-        .groupBy(*city_month(city), "local_hour")
-        .agg(
-            F.avg("solar_norm").alias("solar_idx_mean"),
-            F.avg("clouds_pct").alias("avg_clouds"),
-            F.avg("precip_1h").alias("precip_1h_mean"),
-            days_in_group().alias("obs_days"),
-        )
-    )
+    daylight = hourly.where(F.col("is_daylight") == 1)
+    return daylight.groupBy(*city_month(city), "local_hour").agg(*_solar_measures())
 
 
 def wind_hour_by_month(hourly: DataFrame, city: str = BY_NAME) -> DataFrame:
     """The course of wind potential over day and night, per city and month."""
-    return hourly.groupBy(*city_month(city), "local_hour").agg(
-        F.avg("wind_norm").alias("wind_idx_mean"),
-        F.avg("wind_power_wm2").alias("wind_power_wm2_mean"),
-    )
+    return hourly.groupBy(*city_month(city), "local_hour").agg(*_wind_measures())
 
 
-def sun_and_wind_by_hour(hourly: DataFrame) -> DataFrame:
-    """The solar index, null at night, and the wind power of the two profiles, from one pass."""
-    solar = F.when(F.col("is_daylight") == 1, F.col("solar_norm"))
-    return hourly.groupBy(*city_month(), "local_hour").agg(
-        F.avg(solar).alias("solar_idx_mean"), F.avg("wind_power_wm2").alias("wind_power_wm2_mean")
+def sun_and_wind_by_hour(hourly: DataFrame, city: str = BY_NAME) -> DataFrame:
+    """Both profiles from one pass. The solar measures are null at night."""
+    return hourly.groupBy(*city_month(city), "local_hour").agg(
+        *_solar_measures(), *_wind_measures()
     )
 
 
@@ -149,6 +154,22 @@ def worst_days(daily: DataFrame, count: int = TOP_DAYS, city: str = BY_NAME) ->
     return _ranked_days(daily, comparable(F.col("rps_day")).asc(), count, city)
 
 
+def best_and_worst_days(daily: DataFrame, count: int = TOP_DAYS) -> DataFrame:
+    """Both rankings from one pass, told apart by ``type``. A day may be in both."""
+    month, score = (
+        Window.partitionBy(BY_NAME, "event_year", "event_month"),
+        comparable(F.col("rps_day")),
+    )
+    ranked = daily.withColumns(
+        {
+            "best": F.row_number().over(month.orderBy(score.desc(), "event_date")),
+            "worst": F.row_number().over(month.orderBy(score.asc(), "event_date")),
+        }
+    )
+    labels = F.array(*(F.when(F.col(label) <= count, label) for label in ("best", "worst")))
+    return ranked.select(*daily.columns, F.explode(F.array_compact(labels)).alias("type"))
+
+
 def hottest_days(daily: DataFrame, count: int = TOP_DAYS, city: str = BY_NAME) -> DataFrame:
     """Each city-month's hottest days. Days without a temperature only fill free places."""
     return _ranked_days(daily, F.desc_nulls_last("max_temp"), count, city)

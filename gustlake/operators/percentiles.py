@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gustlake.operators.groups import Groups, if_few
 from gustlake.operators.iteration import refine_groups
 from gustlake.operators.joins import BYTES_PER_COLUMN, attach, rebalanced, row_bytes
-from gustlake.session import broadcast_limit, group_limit
+from gustlake.session import SHUFFLE_PARTITIONS, broadcast_limit, group_limit
 
 # A table no larger than this many full groups is shuffled sooner than it is read a second time.
 SMALL_TABLE_GROUPS = 4
@@ -33,6 +33,28 @@ SLOTS_PER_RANGE = 100_000
 ROUNDING_SLACK = 1e-12
 
 
+@dataclass(frozen=True)
+class Placement:
+    """What a caller knows of the groups, and where it wants their rows.
+
+    ``sizes`` has the keys and a ``count`` that add up to the groups' sizes, which saves counting.
+    ``gather_by`` names columns that follow from the keys; each task then ends up with few of their
+    values, as a writer wants it. ``tasks`` is how many tasks that takes at least.
+    """
+
+    sizes: DataFrame | None = None
+    gather_by: Sequence[str] = ()
+    tasks: int = 1
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        if not self.gather_by:
+            return rows
+        # Without a number, adaptive execution may merge small partitions.
+        if self.tasks <= int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)):
+            return rows.repartition(*self.gather_by)
+        return rows.repartition(self.tasks, *self.gather_by)
+
+
 class Census(NamedTuple):
     """The crowded groups, the number of all rows, and the size of a row of results per group."""
 
@@ -51,43 +73,41 @@ class Percentiles:
 
     def per_group(self, rows: DataFrame) -> DataFrame:
         """One row per group."""
-        return self._per_group(rows, self._census(rows).crowded)
+        return self._per_group(rows, self._census(rows.withColumn("count", F.lit(1))).crowded)
 
-    def per_row(self, rows: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
+    def per_row(self, rows: DataFrame, placement: Placement = Placement()) -> DataFrame:
         """All rows, each with its group's percentiles.
 
         With many rows in few groups, the percentiles are broadcast and the rows need not move.
         Otherwise the rows of ordinary groups are shuffled once, and later steps that group by the
-        same keys and more can use that shuffle too.
-
-        ``gather_by`` names columns that follow from the keys; each task then ends up with few of
-        their values, as a writer wants it, and still no row is shuffled twice. The rows of crowded
-        groups always stay in the tasks that read them.
+        same keys and more can use that shuffle too. Gathering never shuffles a row twice, and the
+        rows of crowded groups always stay in the tasks that read them.
         """
-        crowded, row_count, result_bytes = self._census(rows)
+        sizes = placement.sizes or rows.withColumn("count", F.lit(1))
+        crowded, row_count, result_bytes = self._census(sizes)
         is_small = row_count <= SMALL_TABLE_GROUPS * group_limit(rows.sparkSession)
         if not is_small and result_bytes <= broadcast_limit(rows.sparkSession):
-            return self._by_broadcast(rows, crowded, gather_by)
+            return self._by_broadcast(rows, crowded, placement.gather_by)
         if crowded is None:
-            return self._by_window(rows, gather_by)
+            return self._by_window(rows, placement)
         busy = crowded.within(rows)
         left_in_place = attach(busy, self._by_narrowing(busy), self.keys)
-        return self._by_window(crowded.outside(rows), gather_by).unionByName(left_in_place)
+        return self._by_window(crowded.outside(rows), placement).unionByName(left_in_place)
 
     @property
     def _columns(self) -> list[tuple[str, int]]:
         return list(product(self.measures, self.percents))
 
-    def _census(self, rows: DataFrame) -> Census:
+    def _census(self, sizes: DataFrame) -> Census:
         """Fetches a line per crowded group, and one with null keys for all the others."""
-        groups = rows.groupBy(*self.keys).count()
-        is_crowded = F.col("count") > group_limit(rows.sparkSession)
+        groups = sizes.groupBy(*self.keys).agg(F.sum("count").alias("count"))
+        is_crowded = F.col("count") > group_limit(sizes.sparkSession)
         size = row_bytes(groups) + BYTES_PER_COLUMN * len(self._columns)
         folded = groups.groupBy(*(F.when(is_crowded, F.col(key)).alias(key) for key in self.keys))
         lines = if_few(folded.agg(F.sum("count").alias("rows"), F.sum(size).alias("bytes")))
         if lines is None:
-            return Census(Groups.crowded(rows, self.keys))
-        crowded = Groups.listed(rows.sparkSession, lines.select([*self.keys]).drop_null())
+            return Census(Groups.of(groups.where(is_crowded).drop("count")))
+        crowded = Groups.listed(sizes.sparkSession, lines.select([*self.keys]).drop_null())
         return Census(crowded, sum(lines["rows"].to_pylist()), sum(lines["bytes"].to_pylist()))
 
     def _per_group(self, rows: DataFrame, crowded: Groups | None) -> DataFrame:
@@ -116,8 +136,8 @@ class Percentiles:
             placed = rebalanced(rows, gather_by)
         return placed.join(F.broadcast(self._per_group(rows, crowded)), [*self.keys], "left")
 
-    def _by_window(self, ordinary: DataFrame, gather_by: Sequence[str]) -> DataFrame:
-        group = Window.partitionBy(*dict.fromkeys([*self.keys, *gather_by]))
+    def _by_window(self, ordinary: DataFrame, placement: Placement) -> DataFrame:
+        group = Window.partitionBy(*dict.fromkeys([*self.keys, *placement.gather_by]))
         shares = ", ".join(f"{percent / 100 - ROUNDING_SLACK}D" for percent in self.percents)
         ranked = f"percentile_disc(array({shares})) WITHIN GROUP"
         arrays = {
@@ -128,8 +148,7 @@ class Percentiles:
             f"{name}_p{percent}": F.get(f"{name}_all", self.percents.index(percent))
             for name, percent in self._columns
         }
-        gathered = ordinary.repartition(*gather_by) if gather_by else ordinary
-        return gathered.withColumns(arrays).withColumns(picked).drop(*arrays)
+        return placement.gathered(ordinary).withColumns(arrays).withColumns(picked).drop(*arrays)
 
     def _by_narrowing(self, rows: DataFrame) -> DataFrame:
         """One row per group that has values."""

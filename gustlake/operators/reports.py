@@ -124,12 +124,10 @@ def score_delta_monthly(by_condition: DataFrame) -> DataFrame:
     return by_condition.groupBy("city_name", _year_month()).agg(*_means("rps_delta_pct"))
 
 
-def best_worst_summary(best: DataFrame, worst: DataFrame) -> DataFrame:
-    """The number and mean score of each city's best days, and of its worst."""
-    return (
-        stack("type", best=best, worst=worst)
-        .groupBy("city_name", "type")
-        .agg(F.count("*").alias("day_count"), *_means("rps_day"))
+def best_worst_summary(ranked: DataFrame) -> DataFrame:
+    """The number and mean score of each city's days of the ``type`` 'best', and of 'worst'."""
+    return ranked.groupBy("city_name", "type").agg(
+        F.count("*").alias("day_count"), *_means("rps_day")
     )
 
 

@@ -6,7 +6,6 @@ pooled, so a faulty sensor's spike does not flatten every other score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gustlake.functions.numeric import unit_scale
 from gustlake.operators.joins import attach, rebalanced
-from gustlake.operators.percentiles import Percentiles
+from gustlake.operators.percentiles import Percentiles, Placement
 from gustlake.sources.scratch import materialize
 
 BOUND_KEYS = ("city", "event_month")
@@ -77,18 +76,18 @@ def norm(name: str) -> Column:
 
 
 def score_hours(
-    silver: DataFrame, scoring: Scoring = Scoring(), gather_by: Sequence[str] = ()
+    silver: DataFrame, scoring: Scoring = Scoring(), placement: Placement = Placement()
 ) -> DataFrame:
     """Add ``solar_norm``, ``wind_norm`` and the renewable potential score ``rps_hour``.
 
     Reads the rows right away: the sizes of the groups decide how bounds are found and joined.
-    The result is gathered by ``gather_by``, columns that follow from city and month.
     """
     if scoring.accuracy is None:
-        bounded = _pushed_apart(EXACT_BOUNDS.per_row(silver, gather_by))
+        bounded = _pushed_apart(EXACT_BOUNDS.per_row(silver, placement))
     else:
         sketched = approximate_bounds(silver, scoring.accuracy).select(*BOUND_KEYS, *BOUNDS)
-        bounded = attach(rebalanced(silver, gather_by), materialize(sketched), BOUND_KEYS)
+        gathered = rebalanced(silver, placement.gather_by)
+        bounded = attach(gathered, materialize(sketched), BOUND_KEYS)
 
     by_day = F.col("is_daylight") == 1
     solar, wind = F.col("solar_norm"), F.col("wind_norm")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustlake.functions import keys
+from gustlake.functions.numeric import member_bits
 from gustlake.operators.joins import attach
+from gustlake.operators.percentiles import Placement
 from gustlake.operators.scoring import Scoring, score_hours
 
 # The least norm that exceeds 0.6 once it is rounded to nine decimals.
@@ -31,20 +31,39 @@ def date_dimension(silver: DataFrame) -> DataFrame:
     )
 
 
+def _latest_position(time: str) -> list[Column]:
+    located_at = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.col("event_ts"))
+    position = (F.max_by(axis, located_at).alias(axis) for axis in ("lat", "lon"))
+    return [*position, F.max(located_at).alias(time)]
+
+
 def city_dimension(silver: DataFrame) -> DataFrame:
     """Each city with its latest complete position, and in ``position_ts`` the time of that."""
-    located_at = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.col("event_ts"))
-    return (
-        silver.groupBy(F.col("city").alias("city_name"))
-        .agg(
-            F.max_by("lat", located_at).alias("lat"),
-            F.max_by("lon", located_at).alias("lon"),
-            F.max(located_at).alias("position_ts"),
-        )
-        .select(keys.city_key(F.col("city_name")).alias("city_key"), "*")
+    cities = silver.groupBy(F.col("city").alias("city_name")).agg(*_latest_position("position_ts"))
+    return cities.select(keys.city_key(F.col("city_name")).alias("city_key"), "*")
+
+
+def outline(silver: DataFrame) -> DataFrame:
+    """A row per city-month and condition: its ``count``, ``days``, position and ``newest`` load.
+
+    One pass gives all that planning a gold run and making its dimensions need to know of silver.
+    """
+    return silver.groupBy("city", "event_year", "event_month", "weather_main", "weather_desc").agg(
+        F.count("*").alias("count"),
+        member_bits(F.day("event_date")).alias("days"),
+        F.unix_micros(F.max("etl_run_ts")).alias("newest"),
+        *_latest_position("event_ts"),
     )
 
 
+def outlined_dates(outlined: DataFrame) -> DataFrame:
+    """Each ``event_date`` that the rows of an :func:`outline` have."""
+    months = outlined.groupBy("event_year", "event_month").agg(F.bit_or("days").alias("days"))
+    days = months.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+    date = F.make_date("event_year", "event_month", "day").alias("event_date")
+    return days.where(F.bit_get("days", "day") == 1).select(date)
+
+
 def _named_conditions() -> dict[str, Column]:
     return {name: keys.or_unknown(F.col(name)) for name in ("weather_main", "weather_desc")}
 
@@ -67,11 +86,11 @@ def with_unique_key(dimension: DataFrame, key: str) -> DataFrame:
 
 
 def hourly_facts(
-    silver: DataFrame, scoring: Scoring = Scoring(), gather_by: Sequence[str] = ()
+    silver: DataFrame, scoring: Scoring = Scoring(), placement: Placement = Placement()
 ) -> DataFrame:
     """Scored readings with their dimension keys as well as the names that the keys stand for."""
     city = F.col("city")
-    return score_hours(silver, scoring, gather_by).withColumns(
+    return score_hours(silver, scoring, placement).withColumns(
         {
             "city_name": city,
             "city_key": keys.city_key(city),

@@ -1,5 +1,6 @@
 """Building the gold tables from silver: whole, for a selection, or for what was loaded since.
 
+One pass outlines silver, which gives the dimensions and the sizes by which scoring is planned.
 Scoring happens once, into the hourly fact. Everything else is aggregated from the stored facts,
 and tables that do not depend on each other are written at the same time.
 """
@@ -9,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,38 +21,34 @@ from gustlake.functions.keys import city_key
 from gustlake.operators import answers, star
 from gustlake.operators.dedup import keep_latest
 from gustlake.operators.groups import Groups
-from gustlake.operators.joins import attach
+from gustlake.operators.percentiles import Placement
 from gustlake.operators.scoring import BOUND_KEYS, Scoring
 from gustlake.operators.selection import Selection
 from gustlake.plans.together import together
 from gustlake.schemas import FACT_HOURLY, SILVER
 from gustlake.sources.lake import COMPARISON, PLANNED_MONTHS, Gold, GoldState, buckets_for
-from gustlake.sources.scratch import materialized
-from gustlake.sources.table import ROWS_PER_FILE, Table
+from gustlake.sources.scratch import Scratch, materialized
+from gustlake.sources.table import ROWS_PER_FILE, Table, city_share
 
 HOURLY, DAILY, BY_CONDITION = "fact_weather_hourly", "fact_weather_daily", "score_by_condition"
 DIMENSIONS = {
-    "dim_date": star.date_dimension,
+    "dim_date": lambda outlined: star.date_dimension(star.outlined_dates(outlined)),
     "dim_city": star.city_dimension,
     "dim_weather_condition": star.condition_dimension,
 }
-HOUR_ANSWERS = {
-    "solar_hour_by_month": answers.solar_hour_by_month,
-    "wind_hour_by_month": answers.wind_hour_by_month,
-    BY_CONDITION: answers.score_by_condition,
-}
+SOLAR, WIND = "solar_hour_by_month", "wind_hour_by_month"
 DAY_RANKINGS = {
     "best_days": answers.best_days,
     "worst_days": answers.worst_days,
     "hottest_days": answers.hottest_days,
     "coldest_days": answers.coldest_days,
 }
-MONTHLY_ANSWERS = (*HOUR_ANSWERS, *DAY_RANKINGS)
+MONTHLY_ANSWERS = (SOLAR, WIND, BY_CONDITION, *DAY_RANKINGS)
 ANSWERS = (*MONTHLY_ANSWERS, COMPARISON)
 
 # The silver columns that gold is made of.
 GOLD_INPUT = (
-    *("city", "lat", "lon", "weather_main", "weather_desc", "solar_potential_raw"),
+    *("city", "lat", "lon", "weather_main", "weather_desc", "solar_potential_raw", "etl_run_ts"),
     *(name for name in FACT_HOURLY if name in SILVER),
 )
 
@@ -76,6 +73,10 @@ class GoldOptions:
         if self.top_k < 1 or self.rows_per_file < 1:
             raise ValueError("top-k and the rows per file must be at least 1")
 
+    @property
+    def skipped_answers(self) -> list[str]:
+        return [name for name in MONTHLY_ANSWERS if name not in self.only_answers]
+
 
 def build_gold(
     silver: DataFrame,
@@ -90,13 +91,19 @@ def build_gold(
     """
     gold = Gold(silver.sparkSession, location, options.rows_per_file)
     if not selection.is_everything:
-        _update(silver.where(selection.condition()), gold, options, gold.state.read_until)
+        if _update(silver.where(selection.condition()), gold, options):
+            _complete(gold, options)
         return gold
 
-    rows, newest = silver.agg(F.count("*"), F.unix_micros(F.max("etl_run_ts"))).first()
-    gold.save(GoldState(hourly_buckets=buckets_for(rows, PLANNED_MONTHS)))
-    _FullRun(gold, options, revision=0).publish(silver)
-    gold.save(replace(gold.state, read_until=newest))
+    with materialized(star.outline(silver)) as outlined:
+        months = outlined.groupBy("event_month").agg(F.sum("count"), F.max("newest")).collect()
+        sizes = {month: rows for month, rows, _ in months}
+        buckets = buckets_for(sum(sizes.values()), PLANNED_MONTHS)
+        gold.save(GoldState(buckets, outdated=MONTHLY_ANSWERS))
+        _FullRun(gold, options, 0, sizes).publish(silver, outlined)
+    newest = max((loaded for _, _, loaded in months), default=None)
+    gold.save(replace(gold.state, read_until=newest, outdated=options.skipped_answers))
+    _complete(gold, options)
     return gold
 
 
@@ -104,7 +111,7 @@ def refresh_gold(silver: DataFrame, location: str, options: GoldOptions = GoldOp
     """Bring gold up to date with the rows loaded since it last read silver. Safe to repeat.
 
     Bounds pool a city's calendar month over all years, so that much is scored again for a new
-    row, and nothing else.
+    row, and nothing else. The answers asked for end up current also if no row is new.
     """
     gold = Gold(silver.sparkSession, location, options.rows_per_file)
     if gold.state.read_until is None:
@@ -112,36 +119,56 @@ def refresh_gold(silver: DataFrame, location: str, options: GoldOptions = GoldOp
 
     arrived = silver.where(F.col("etl_run_ts") > F.timestamp_micros(F.lit(gold.state.read_until)))
     latest_load = F.unix_micros(F.max("etl_run_ts")).alias("newest")
-    with materialized(arrived.groupBy(*BOUND_KEYS).agg(latest_load)) as affected:
+    with Scratch(silver.sparkSession) as scratch:
+        affected = scratch.store(arrived.groupBy(*BOUND_KEYS).agg(latest_load))
         newest, months = affected.agg(F.max("newest"), F.collect_set("event_month")).first()
-        if newest is None:
-            return gold
-        in_season = silver.where(Selection(months=tuple(months)).condition()).select(*GOLD_INPUT)
-        with materialized(Groups.of(affected.drop("newest")).within(in_season)) as stale:
-            _update(stale, gold, options, newest)
+        if newest is not None:
+            in_season = silver.where(Selection(months=tuple(months)).condition())
+            stale = Groups.of(affected.drop("newest")).within(in_season.select(*GOLD_INPUT))
+            _update(scratch.store(stale), gold, options)
+            gold.save(replace(gold.state, read_until=newest))
+    _complete(gold, options)
     return gold
 
 
-def _update(silver: DataFrame, gold: Gold, options: GoldOptions, read_until: int | None) -> None:
-    """Replace the city-months of these rows. The state moves on only once all tables have."""
-    months = silver.select(F.col("city").alias("city_name"), "event_year", "event_month").distinct()
-    under_all_names = months.select(
-        *answers.city_month(),
-        city_key(F.col("city_name")).alias("city_key"),
-        "event_year",
-        "event_month",
-    )
-    with materialized(under_all_names) as scope:
-        if scope.isEmpty():
-            return
-        revision = gold.state.revision + 1
-        _PartialRun(gold, options, revision, scope).publish(silver)
-    gold.save(replace(gold.state, revision=revision, read_until=read_until))
+def _update(silver: DataFrame, gold: Gold, options: GoldOptions) -> bool:
+    """Replace the city-months of these rows, if there are any.
+
+    Answers that lag behind already are left to :func:`_complete`. Until the run ends, all do.
+    """
+    before = gold.state
+    current = tuple(name for name in options.only_answers if name not in before.outdated)
+    run_options = replace(options, only_answers=current)
+    with materialized(star.outline(silver)) as outlined:
+        if outlined.isEmpty():
+            return False
+        gold.save(replace(before, outdated=MONTHLY_ANSWERS, compared=()))
+        _PartialRun(gold, run_options, before.revision + 1, outlined).publish(silver, outlined)
+    outdated = run_options.skipped_answers
+    gold.save(replace(gold.state, revision=before.revision + 1, outdated=outdated))
+    return True
+
+
+def _complete(gold: Gold, options: GoldOptions) -> None:
+    """Make the wanted answers that lag behind anew from the stored facts, and take the snapshot."""
+    lagging = tuple(name for name in options.only_answers if name in gold.state.outdated)
+    if lagging:
+        run = _FullRun(gold, replace(options, only_answers=lagging), gold.state.revision, {})
+        together(gold.spark, run.answer_from_hours, run.answer_from_days)
+        gold.save(replace(gold.state, outdated=sorted({*gold.state.outdated} - {*lagging})))
+    if COMPARISON not in options.only_answers:
+        return
+    daily = gold.read(DAILY)
+    date = options.compare_date or daily.agg(F.max("event_date")).first()[0]
+    if date is not None and str(date) not in gold.state.compared:
+        comparison = answers.day_vs_last_year(daily, date, "city_key")
+        gold.write_snapshot(star.with_city_names(comparison, gold.read("dim_city")), date)
+        gold.save(replace(gold.state, compared=[*gold.state.compared, str(date)]))
 
 
 @dataclass(frozen=True)
 class _Run(ABC):
-    """One pass over all tables. The kinds of run differ in how they store rows."""
+    """One pass over the dimensions, facts and monthly answers. Runs differ in how they store."""
 
     gold: Gold
     options: GoldOptions
@@ -159,54 +186,63 @@ class _Run(ABC):
     def store_members(self, table: Table, members: DataFrame) -> None:
         """Store the members of a dimension that this run has seen."""
 
-    def store_hours(self, table: Table, silver: DataFrame) -> None:
-        self.store(table, star.hourly_facts(silver, self.options.scoring))
+    def store_hours(self, table: Table, silver: DataFrame, outlined: DataFrame) -> None:
+        self.store(table, star.hourly_facts(silver, self.options.scoring, Placement(outlined)))
 
-    def publish(self, silver: DataFrame) -> None:
+    def publish(self, silver: DataFrame, outlined: DataFrame) -> None:
         def store_dimension(name: str) -> None:
-            self.store_members(self.gold.table(name), DIMENSIONS[name](silver))
+            self.store_members(self.gold.table(name), DIMENSIONS[name](outlined))
+
+        def publish_days() -> None:
+            days = star.daily_facts(self.stored(facts), "city_key")
+            self.store(self.gold.table(DAILY), days.withColumn("revision", F.lit(self.revision)))
+            self.answer_from_days()
 
         spark, facts = self.gold.spark, self.gold.table(HOURLY)
         dimensions = (partial(store_dimension, name) for name in DIMENSIONS)
-        together(spark, partial(self.store_hours, facts, silver), *dimensions)
-        hourly = self.stored(facts)
-        steps = {name: partial(self._answer_from_hours, name, hourly) for name in HOUR_ANSWERS}
-        together(spark, partial(self._publish_days, hourly), *self._asked_for(steps))
-
-    def _publish_days(self, hourly: DataFrame) -> None:
-        facts = self.gold.table(DAILY)
-        days = star.daily_facts(hourly, "city_key")
-        self.store(facts, days.withColumn("revision", F.lit(self.revision)))
-        daily = self.stored(facts)
-        steps = {name: partial(self._rank_days, name, daily) for name in DAY_RANKINGS}
-        together(self.gold.spark, *self._asked_for(steps | {COMPARISON: self._compare}))
-
-    def _asked_for(self, steps: dict[str, Callable[[], None]]) -> list[Callable[[], None]]:
-        return [step for name, step in steps.items() if name in self.options.only_answers]
-
-    def _answer_from_hours(self, name: str, hourly: DataFrame) -> None:
-        if name == BY_CONDITION:
-            hourly = star.with_members(hourly, self.gold.table("dim_weather_condition").read())
-        self.store(self.gold.table(name), self._named(HOUR_ANSWERS[name](hourly, "city_key")))
-
-    def _rank_days(self, name: str, daily: DataFrame) -> None:
-        ranked = DAY_RANKINGS[name](daily, self.options.top_k, "city_key")
-        self.store(self.gold.table(name), self._named(ranked))
-
-    def _compare(self) -> None:
-        """The snapshot takes all stored days, whichever this run has stored."""
-        daily = self.gold.table(DAILY).read()
-        date = self.options.compare_date or daily.agg(F.max("event_date")).first()[0]
-        if date is not None:
-            comparison = answers.day_vs_last_year(daily, date, "city_key")
-            self.gold.write_snapshot(self._named(comparison), date)
-
-    def _named(self, answer: DataFrame) -> DataFrame:
-        return star.with_city_names(answer, self.gold.table("dim_city").read())
+        together(spark, partial(self.store_hours, facts, silver, outlined), *dimensions)
+        together(spark, publish_days, self.answer_from_hours)
+
+    def answer_from_hours(self) -> None:
+        steps = {self._profile_hours: (SOLAR, WIND), self._score_conditions: (BY_CONDITION,)}
+        wanted = [step for step, names in steps.items() if self._asked_for(names)]
+        if wanted:
+            hourly = self.stored(self.gold.table(HOURLY))
+            together(self.gold.spark, *(partial(step, hourly) for step in wanted))
+
+    def answer_from_days(self) -> None:
+        if names := self._asked_for(DAY_RANKINGS):
+            daily = self.stored(self.gold.table(DAILY))
+            self._answer(
+                {name: DAY_RANKINGS[name](daily, self.options.top_k, "city_key") for name in names}
+            )
+
+    def _profile_hours(self, hourly: DataFrame) -> None:
+        with materialized(answers.sun_and_wind_by_hour(hourly, "city_key")) as profiles:
+            self._answer({SOLAR: profiles.dropna(subset="obs_days"), WIND: profiles})
+
+    def _score_conditions(self, hourly: DataFrame) -> None:
+        named = star.with_members(hourly, self.gold.read("dim_weather_condition"))
+        self._answer({BY_CONDITION: answers.score_by_condition(named, "city_key")})
 
+    def _asked_for(self, names: Iterable[str]) -> list[str]:
+        return [name for name in names if name in self.options.only_answers]
 
+    def _answer(self, by_key: dict[str, DataFrame]) -> None:
+        def store_answer(name: str) -> None:
+            named = star.with_city_names(by_key[name], self.gold.read("dim_city"))
+            self.store(self.gold.table(name), named)
+
+        together(
+            self.gold.spark, *(partial(store_answer, name) for name in self._asked_for(by_key))
+        )
+
+
+@dataclass(frozen=True)
 class _FullRun(_Run):
-    """Overwrites the tables."""
+    """Overwrites the tables. ``month_sizes`` has the silver rows of each calendar month."""
+
+    month_sizes: dict[int, int]
 
     def store(self, table: Table, rows: DataFrame) -> None:
         table.overwrite(rows)
@@ -217,22 +253,21 @@ class _FullRun(_Run):
     def store_members(self, table: Table, members: DataFrame) -> None:
         table.overwrite(star.with_unique_key(members, members.columns[0]))
 
-    def store_hours(self, table: Table, silver: DataFrame) -> None:
-        write_hourly_facts(table, silver, self.options.scoring)
+    def store_hours(self, table: Table, silver: DataFrame, outlined: DataFrame) -> None:
+        _write_hours(table, silver, self.options.scoring, outlined, self.month_sizes)
 
 
 @dataclass(frozen=True)
 class _PartialRun(_Run):
-    """Replaces the city-months in ``scope`` and leaves all others as they are."""
+    """Replaces the city-months in an outline and leaves all others as they are."""
 
-    scope: DataFrame
+    outlined: DataFrame
 
     def store(self, table: Table, rows: DataFrame) -> None:
         table.replace(rows, self._scope_in(table))
 
     def stored(self, table: Table) -> DataFrame:
-        scope = self._scope_in(table)
-        return attach(table.read_near(scope), scope, scope.columns, "left_semi")
+        return table.read_matching(self._scope_in(table))
 
     def store_members(self, table: Table, members: DataFrame) -> None:
         def extended(stored: DataFrame) -> DataFrame:
@@ -242,20 +277,34 @@ class _PartialRun(_Run):
             newest = [column for column in ("position_ts", "is_new") if column in both.columns]
             return star.with_unique_key(keep_latest(both, table.order, newest), members.columns[0])
 
-        table.merge(members, extended)
+        table.merge(members.select(members.columns[0]), extended)
 
     def _scope_in(self, table: Table) -> DataFrame:
-        return self.scope.select(table.order[0], *table.folders)
+        city = city_key(F.col("city")) if table.order[0] == "city_key" else F.col("city")
+        months = self.outlined.select(city, "event_year", "event_month").distinct()
+        return months.toDF(table.order[0], *table.folders)
 
 
 def write_hourly_facts(table: Table, silver: DataFrame, scoring: Scoring = Scoring()) -> None:
-    """Score the silver rows and make them the whole hourly fact, in one shuffle.
+    """Score the silver rows and make them the whole hourly fact, apart from any other table."""
+    with materialized(silver.groupBy(*BOUND_KEYS).count()) as sizes:
+        month_sizes = dict(sizes.groupBy("event_month").sum("count").collect())
+        _write_hours(table, silver, scoring, sizes, month_sizes)
+
+
+def _write_hours(
+    table: Table, silver: DataFrame, scoring: Scoring, sizes: DataFrame, month_sizes: dict[int, int]
+) -> None:
+    """Score and lay out the rows in one shuffle.
 
     Shuffled by calendar month and share of the cities, a task has all the rows that its cities'
     bounds need, and they belong in only a few folders. A fuller month is cut into more shares.
     """
-    sizes = dict(silver.groupBy("event_month").count().collect())
-    cuts = [math.ceil(sizes.get(month, 1) / table.buckets / ROWS_PER_SHARE) for month in range(13)]
-    share = table.city_share(city_key(F.col("city")), F.lit(cuts)[F.col("event_month")])
-    facts = star.hourly_facts(silver.withColumn("share", share), scoring, ("event_month", "share"))
-    table.overwrite(facts, gathered=True)
+    per_bucket = (month_sizes.get(month, 1) / table.buckets / ROWS_PER_SHARE for month in range(13))
+    shares = [table.buckets * math.ceil(count) for count in per_bucket]
+    share = city_share(city_key(F.col("city")), F.lit(shares)[F.col("event_month")])
+    tasks = math.ceil(sum(month_sizes.values()) / ROWS_PER_SHARE)
+    placement = Placement(sizes, ("event_month", "share"), tasks)
+    table.overwrite(
+        star.hourly_facts(silver.withColumn("share", share), scoring, placement), gathered=True
+    )

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from gustlake.operators import reports
 from gustlake.plans.gold import MONTHLY_ANSWERS
 from gustlake.plans.together import together
-from gustlake.schemas import CITY_MONTH
+from gustlake.sources import files
 from gustlake.sources.lake import Gold
-from gustlake.sources.table import Table
 
 COMPARED_BY_DEFAULT = 2
 
@@ -45,7 +44,7 @@ def build_reports(
         "peak_hours": reports.peak_hours(solar.unionByName(wind, allowMissingColumns=True)),
         "score_delta_monthly": reports.score_delta_monthly(answers["score_by_condition"]),
         "best_worst_summary": reports.best_worst_summary(
-            answers["best_days"], answers["worst_days"]
+            reports.stack("type", best=answers["best_days"], worst=answers["worst_days"])
         ),
         "record_temperature_days": reports.record_temperature_days(hot, cold),
         "monthly_temperature_extremes": reports.monthly_temperature_extremes(hot.unionByName(cold)),
@@ -54,41 +53,28 @@ def build_reports(
 
 def write_reports(
     spark: SparkSession, built: dict[str, DataFrame], location: str
-) -> dict[str, Table]:
-    """Store each report under its name, in place of its earlier version, sorted for plotting."""
-
-    def table_for(name: str, rows: DataFrame) -> Table:
-        labels = tuple(column for column, data_type in rows.dtypes if data_type != "double")
-        return Table(spark, f"{location}/{name}", dict(rows.dtypes), order=labels)
-
-    tables = {name: table_for(name, rows) for name, rows in built.items()}
-    together(spark, *(partial(tables[name].overwrite, rows) for name, rows in built.items()))
-    return tables
-
-
-def export_by_city(spark: SparkSession, gold: str, cities: Sequence[str], location: str) -> None:
-    """Copy the cities' monthly answers to ``<answer>/city_name=/year=/month=`` folders.
-
-    This serves notebooks and other tools that pick a city-month by its path. Cities that were
-    exported before stay.
-    """
-    if not cities:
-        raise ValueError("name the cities to export; each gets a folder per answer and month")
+) -> dict[str, DataFrame]:
+    """Store each report as plain Parquet, sorted for plotting, in place of its earlier version."""
 
-    def export(name: str, answer: DataFrame) -> None:
-        order = Gold(spark, gold).table(name).order
-        filed = answer.repartition(*CITY_MONTH).sortWithinPartitions(*CITY_MONTH, *order)
-        writer = filed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{location}/{name}", "overwrite", [*CITY_MONTH], "snappy")
+    def write(name: str) -> DataFrame:
+        rows, path = built[name], f"{location}/{name}"
+        labels = [column for column, data_type in rows.dtypes if data_type != "double"]
+        rows.sortWithinPartitions(*labels).write.parquet(path, "overwrite", compression="snappy")
+        return spark.read.schema(rows.schema).parquet(files.literal(path))
 
-    answers = _read_answers(Gold(spark, gold), cities)
-    together(spark, *(partial(export, name, answer) for name, answer in answers.items()))
+    return dict(zip(built, together(spark, *(partial(write, name) for name in built)), strict=True))
 
 
 def _read_answers(gold: Gold, cities: Sequence[str]) -> dict[str, DataFrame]:
-    missing = [name for name in MONTHLY_ANSWERS if not gold.table(name).exists()]
+    missing = [
+        name
+        for name in MONTHLY_ANSWERS
+        if name in gold.state.outdated or not gold.table(name).exists()
+    ]
     if missing:
-        raise FileNotFoundError(f"{gold.location} lacks the answers {missing}; run the gold job")
+        raise FileNotFoundError(
+            f"{gold.location} lacks current answers {missing}; run the gold job"
+        )
     answers = {name: gold.table(name).read(cities or None) for name in MONTHLY_ANSWERS}
     if cities and answers["wind_hour_by_month"].isEmpty():
         raise ValueError(f"{gold.location} has no answers for any of {list(cities)}")

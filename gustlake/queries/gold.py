@@ -23,6 +23,7 @@ from gustlake.queries.stages import (
     new_gold,
     new_lake,
     silver_rows,
+    stored_days,
     stored_in_gold,
 )
 from gustlake.schemas import DAILY_MEASURES, DIM_CITY, HOURLY_MEASURES, SILVER_KEY
@@ -219,13 +220,8 @@ def gold_build(spark: SparkSession, data_dir: str, options: GoldOptions = OPTION
     )
 
 
-def _stored_days(gold: Gold) -> DataFrame:
-    daily = gold.table("fact_weather_daily").read()
-    return star.with_city_names(daily, gold.table("dim_city").read())
-
-
 def _scores_marked_if_revised(gold: Gold, flag: str) -> DataFrame:
-    return _stored_days(gold).select(*CITY_DAY, *DAILY_SCORES, (F.col("revision") > 0).alias(flag))
+    return stored_days(gold).select(*CITY_DAY, *DAILY_SCORES, (F.col("revision") > 0).alias(flag))
 
 
 def gold_build_filtered(
@@ -257,4 +253,4 @@ def lake_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily facts of a lake rebuilt from the uploads and API readings alone."""
     lake = lake_with(spark, data_dir, "history_uploads", "api_readings")
     rebuild_lake(spark, lake, read_table(spark, data_dir, "cities"), FACTS_ONLY)
-    return _stored_days(Gold(spark, lake.gold)).select(*CITY_DAY, *DAILY_MEASURES)
+    return stored_days(Gold(spark, lake.gold)).select(*CITY_DAY, *DAILY_MEASURES)

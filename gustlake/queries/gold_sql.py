@@ -15,7 +15,7 @@ from gustlake.queries.silver_sql import (
 )
 
 _SCORES = "hours_observed, solar_idx_day, wind_idx_day, rps_day"
-_MEASURES = f"""{_SCORES}, precip_1d_sum, hours_daylight, avg_clouds, avg_humidity, max_temp,
+DAILY_MEASURES = f"""{_SCORES}, precip_1d_sum, hours_daylight, avg_clouds, avg_humidity, max_temp,
     min_temp, pct_sunny_hours, pct_windy_hours"""
 _CITY_MONTH = "city_name, event_year AS year, event_month AS month"
 
@@ -53,7 +53,7 @@ FROM scored_rows JOIN ({_bounds("FROM scored_rows")}) USING (city, event_month)
 """
 
 
-def _daily(silver: str) -> str:
+def daily_facts(silver: str) -> str:
     return f"""
 SELECT city_name, event_date, date_key, event_year, event_month, count(*) AS hours_observed,
     avg(solar_norm) FILTER (is_daylight = 1) AS solar_idx_day, avg(wind_norm) AS wind_idx_day,
@@ -83,7 +83,7 @@ def _snapshot(daily: str, date: str) -> str:
 
 PERCENTILE_BOUNDS = _bounds(SILVER_ROWS)
 HOURLY_ROWS = _hourly(SILVER_ROWS)
-FACT_WEATHER_DAILY = _daily(SILVER_ROWS)
+FACT_WEATHER_DAILY = daily_facts(SILVER_ROWS)
 
 HOURLY_SCORES = f"""
 SELECT city, event_ts, is_daylight, solar_norm, wind_norm, rps_hour FROM ({HOURLY_ROWS})
@@ -141,7 +141,7 @@ FROM ({HOURLY_ROWS})
 def _ranked_days(order: str) -> str:
     return f"""
 SELECT city_name, event_date AS date, event_year AS year, event_month AS month,
-    day(event_date)::INTEGER AS day, {_MEASURES}
+    day(event_date)::INTEGER AS day, {DAILY_MEASURES}
 FROM ({FACT_WEATHER_DAILY})
 QUALIFY row_number() OVER (PARTITION BY city_name, event_year, event_month
     ORDER BY {order} NULLS LAST, event_date) <= 5
@@ -188,7 +188,7 @@ GOLD_BUILD = control_totals(
 )
 
 GOLD_BUILD_FILTERED = f"""
-WITH rerun AS ({_daily(f"SELECT * FROM ({SILVER_ROWS}) WHERE {IS_IN_PAIR}")})
+WITH rerun AS ({daily_facts(f"SELECT * FROM ({SILVER_ROWS}) WHERE {IS_IN_PAIR}")})
 SELECT city_name, event_date, {_SCORES}, true AS rebuilt FROM rerun
 UNION ALL
 SELECT city_name, event_date, {_SCORES}, false
@@ -203,11 +203,11 @@ FROM ({FACT_WEATHER_DAILY}) JOIN (
 """
 
 DAILY_RUN = _snapshot(
-    _daily(enriched(upserted(STORED_READINGS, api_winners("sync_date = '2025-10-23'")))),
+    daily_facts(enriched(upserted(STORED_READINGS, api_winners("sync_date = '2025-10-23'")))),
     "2025-10-23",
 )
 
 LAKE_REBUILD = f"""
-SELECT city_name, event_date, {_MEASURES}
-FROM ({_daily(enriched(upserted(UPLOAD_WINNERS, api_winners())))})
+SELECT city_name, event_date, {DAILY_MEASURES}
+FROM ({daily_facts(enriched(upserted(UPLOAD_WINNERS, api_winners())))})
 """

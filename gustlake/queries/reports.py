@@ -99,8 +99,7 @@ def score_delta_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_worst_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score of each city's best days and of its worst."""
-    daily = daily_rows(spark, data_dir)
-    return reports.best_worst_summary(answers.best_days(daily), answers.worst_days(daily))
+    return reports.best_worst_summary(answers.best_and_worst_days(daily_rows(spark, data_dir)))
 
 
 def record_temperature_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +121,5 @@ def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = write_reports(spark, built, new_folder(spark, "reports"))
     return control_totals(
         "report_name",
-        {name: (table.read(), F.abs(CONTROL_COLUMNS[name])) for name, table in tables.items()},
+        {name: (table, F.abs(CONTROL_COLUMNS[name])) for name, table in tables.items()},
     )

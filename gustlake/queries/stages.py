@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,14 @@ from gustlake.operators.enrich import enrich
 from gustlake.plans.silver import adopt_silver
 from gustlake.plans.together import together
 from gustlake.sources.api_files import land_api_readings
+from gustlake.sources.files import Logbook
 from gustlake.sources.inputs import read_table
 from gustlake.sources.lake import Gold, Lake
-from gustlake.sources.scratch import new_folder
+from gustlake.sources.scratch import new_folder, shared_root
 from gustlake.sources.upload_files import land_uploads
 
+log = logging.getLogger(__name__)
+
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations with all derived columns."""
@@ -63,3 +67,14 @@ def stored_in_gold(name: str, rows: DataFrame) -> DataFrame:
     table = new_gold(rows.sparkSession).table(name)
     table.overwrite(rows)
     return table.read()
+
+
+def stored_days(gold: Gold) -> DataFrame:
+    """The stored daily facts with the names of their cities."""
+    return star.with_city_names(gold.read("fact_weather_daily"), gold.read("dim_city"))
+
+
+def report_figures(spark: SparkSession, query: str, **figures: object) -> None:
+    """Log what a query has to say besides its rows, and keep it in ``<shared>/figures/<query>``."""
+    Logbook(spark, f"{shared_root(spark)}/figures/{query}").append(figures)
+    log.info("%s: %s", query, figures)

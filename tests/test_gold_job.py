@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from gustlake.operators.selection import Selection
 from gustlake.plans import schedule
+from gustlake.plans.export import export_by_city, read_export
 from gustlake.plans.gold import GoldOptions, build_gold, refresh_gold
-from gustlake.plans.report import build_reports, export_by_city, write_reports
+from gustlake.plans.report import build_reports, write_reports
 from gustlake.plans.silver import adopt_silver
 from gustlake.sources.api_files import land_api_readings
 from gustlake.sources.lake import COMPARISON, GOLD_TABLES, Gold, Lake, silver_table
 from tests.building import api_reading, at, city, frame, observation, silver_frame
-from tests.comparing import assert_rows, data_files
+from tests.comparing import assert_rows, data_files, rows_in
 
 OPTIONS = GoldOptions(compare_date=dt.date(2025, 10, 2), top_k=2, rows_per_file=20)
 
@@ -70,12 +72,12 @@ def test_a_selective_run_changes_its_city_months_and_nothing_else(spark, tmp_pat
 
     outdated = [row | {"wind_speed": 1.0} if is_selected(row) else row for row in history()]
     build_gold(silver_frame(spark, outdated), str(tmp_path), OPTIONS)
-    october = data_files(tmp_path / "fact_weather_hourly/event_year=2025")
+    october = data_files(tmp_path / "fact_weather_hourly", "event_year=2025")
 
     silver = silver_frame(spark, history())
     gold = build_gold(silver, str(tmp_path), OPTIONS, Selection.parse(months="9", cities="A"))
     assert_same_tables(gold, built)
-    assert data_files(tmp_path / "fact_weather_hourly/event_year=2025") == october
+    assert october and data_files(tmp_path / "fact_weather_hourly", "event_year=2025") == october
 
     everything = data_files(tmp_path)
     build_gold(silver, str(tmp_path), OPTIONS, Selection.parse(cities="Nowhere"))
@@ -106,6 +108,28 @@ def test_a_resumed_refresh_equals_a_full_build(spark, tmp_path, monkeypatch):
     assert data_files(location) == everything
 
 
+def test_a_rerun_for_one_city_leaves_the_files_of_others_alone(spark, tmp_path):
+    options = replace(OPTIONS, rows_per_file=9, only_answers=())
+    silver, facts = silver_frame(spark, history()), tmp_path / "fact_weather_hourly"
+    build_gold(silver, str(tmp_path), options)
+    before = data_files(facts)
+    build_gold(silver, str(tmp_path), options, Selection.parse(cities="A"))
+    assert rows_in(data_files(facts) - before) == len(history()) / 2
+
+
+def test_a_refresh_without_new_rows_catches_up_on_skipped_answers(spark, tmp_path, built):
+    late = [row | {"etl_run_ts": at("2025-11-01")} for row in history()[:4]]
+    silver, location = silver_frame(spark, late + history()[4:]), str(tmp_path)
+    build_gold(silver_frame(spark, history()[4:]), location, OPTIONS)
+    refresh_gold(silver, location, replace(OPTIONS, only_answers=("best_days",)))
+    with pytest.raises(FileNotFoundError, match="wind_hour_by_month"):
+        build_reports(spark, location)
+    assert_same_tables(refresh_gold(silver, location, OPTIONS), built)
+
+    gold = refresh_gold(silver, location, replace(OPTIONS, compare_date=dt.date(2025, 10, 3)))
+    assert gold.read(COMPARISON).where("date = '2025-10-03'").count() == 2
+
+
 def test_snapshots_accumulate_and_default_to_the_latest_date(spark, tmp_path):
     silver = silver_frame(spark, history())
     for date in (None, dt.date(2025, 10, 1), dt.date(2020, 1, 1), None):
@@ -145,13 +169,27 @@ def test_reports_are_stored_in_order_whatever_the_cities_are_called(spark, built
 
 def test_an_export_has_a_folder_per_city_month_and_keeps_earlier_cities(spark, built, tmp_path):
     for name in "ABA":
-        export_by_city(spark, built.location, [name], str(tmp_path))
+        export_by_city(built, str(tmp_path), [name])
     answer = built.table("best_days").read()
     assert_rows(spark.read.parquet(f"{tmp_path}/best_days").select(*answer.columns), answer)
     month = pq.read_table(tmp_path / "wind_hour_by_month/city_name=B/year=2024/month=9")
-    assert month["local_hour"].to_pylist() == [3, 9, 15]
-    with pytest.raises(ValueError, match="name the cities"):
-        export_by_city(spark, built.location, [], str(tmp_path))
+    assert month["local_hour"].to_pylist() == [3, 9, 15] and "city_name" not in month.column_names
+
+
+def test_a_whole_export_holds_the_stored_rows_and_keeps_other_snapshots(spark, built, tmp_path):
+    for _ in range(2):
+        export_by_city(built, str(tmp_path))
+    for name in GOLD_TABLES:
+        exported = read_export(spark, str(tmp_path), name)
+        assert_rows(exported, built.read(name).select(exported.columns))
+    assert len(
+        [*tmp_path.glob("fact_weather_hourly/city_key=*/event_year=*/event_month=*/event_date=*")]
+    ) == 18
+
+    snapshots = tmp_path / COMPARISON
+    (snapshots / "date=2025-10-02").rename(snapshots / "date=2020-01-01")
+    export_by_city(built, str(tmp_path))
+    assert read_export(spark, str(tmp_path), COMPARISON).select("date").distinct().count() == 2
 
 
 @pytest.mark.parametrize(

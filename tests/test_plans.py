@@ -8,14 +8,17 @@ import pytest
 
 from gustlake.operators import answers
 from gustlake.operators.selection import Selection
-from gustlake.plans.gold import write_hourly_facts
+from gustlake.plans.gold import build_gold, write_hourly_facts
 from gustlake.plans.silver import adopt_silver
 from gustlake.queries import bronze, gold, live, reports
+from gustlake.queries.silver import silver_history_load
+from gustlake.queries.silver_sql import SILVER_HISTORY_LOAD
 from gustlake.queries.stages import daily_rows, hourly_rows, silver_rows
 from gustlake.session import BROADCAST_BYTES, GROUP_ROWS
 from gustlake.sources.inputs import read_table, spread
 from gustlake.sources.lake import Gold, GoldState, SilverLayout
-from tests.comparing import assert_rows, data_files
+from gustlake.sources.scratch import Scratch
+from tests.comparing import assert_matches_sql, assert_rows, data_files
 
 
 @pytest.fixture
@@ -71,7 +74,7 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, configure, tiny_dir,
 @pytest.mark.parametrize(
     "query",
     [
-        bronze.history_records,
+        reports.best_worst_summary,
         live.feed_health_approx,
         reports.peak_hours,
         reports.monthly_temperature_extremes,
@@ -83,6 +86,50 @@ def test_input_is_read_and_parsed_once_and_without_python(spark, tiny_dir, plan_
     assert len(re.findall("from_json|parseJson", plan)) <= 1 and "Python" not in plan
 
 
+def test_an_upload_is_split_once_and_each_record_parsed_once(spark, tiny_dir, plan_of):
+    plan = plan_of(bronze.history_records(spark, tiny_dir))
+    assert (
+        count("Scan parquet", plan),
+        plan.count("ltrim("),
+        plan.count("StructField(dt,"),
+    ) == (1, 1, 1)
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_load_shuffles_no_document_even_without_broadcasts(
+    spark, configure, tiny_dir, plan_of, monkeypatch
+):
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans, store = [], Scratch.store
+
+    def explained_store(scratch, rows):
+        plans.append(plan_of(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", explained_store)
+    assert_matches_sql(silver_history_load(spark, tiny_dir), SILVER_HISTORY_LOAD, tiny_dir)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("body" in columns for columns in shuffled)
+    assert sum("body" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(("group_rows", "scans"), [(10**6, 2), (700, 3)])
+def test_an_uncrowded_gold_build_scans_silver_at_most_three_times(
+    spark, configure, tiny_dir, tmp_path, group_rows, scans
+):
+    configure(GROUP_ROWS, group_rows)
+    silver, rows_read = silver_rows(spark, tiny_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    build_gold(silver.mapInArrow(counting, silver.schema), str(tmp_path))
+    assert rows_read.value == scans * silver.count()
+
+
 def test_flattening_stays_small_enough_for_the_jvm_to_compile(spark, configure, tiny_dir, capsys):
     configure("spark.sql.adaptive.enabled", False)
     bronze.history_records(spark, tiny_dir).explain("codegen")
