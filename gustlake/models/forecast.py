@@ -39,17 +39,28 @@ def forecast_cases(daily: DataFrame) -> DataFrame:
     """The city-days that follow an observed day, with features made of earlier days only."""
     calendar = Window.partitionBy("city_name").orderBy("day_number")
 
-    def mean_before(column: str, days: int) -> Column:
-        return F.avg(column).over(calendar.rangeBetween(-days, -1))
+    def previous(column: str) -> Column:
+        return F.avg(column).over(calendar.rangeBetween(-1, -1))
+
+    def total_before(value: Column, days: int) -> Column:
+        """A difference of running sums; a sliding frame would be added up anew for every row."""
+        until, since = (calendar.rangeBetween(Window.unboundedPreceding, -n) for n in (1, days + 1))
+        return F.sum(value).over(until) - F.coalesce(F.sum(value).over(since), F.lit(0))
+
+    def trailing_score(days: int) -> Column:
+        score = F.col("rps_day")
+        return F.try_divide(
+            total_before(score, days), total_before(score.isNotNull().cast("int"), days)
+        )
 
     history = daily.withColumn("day_number", F.unix_date("event_date")).select(
         "city_name",
         "event_date",
         "rps_day",
-        mean_before("rps_day", 1).alias("rps_previous"),
-        mean_before("wind_idx_day", 1).alias("wind_previous"),
-        mean_before("hours_observed", 1).alias("hours_previous"),
-        *(mean_before("rps_day", days).alias(f"rps_last_{days}") for days in TRAILING_DAYS),
+        previous("rps_day").alias("rps_previous"),
+        previous("wind_idx_day").alias("wind_previous"),
+        previous("hours_observed").alias("hours_previous"),
+        *(trailing_score(days).alias(f"rps_last_{days}") for days in TRAILING_DAYS),
     )
     # A day of one or two readings says less about the weather than a full one.
     trust = F.least(F.col("hours_previous") / 24, F.lit(1.0))

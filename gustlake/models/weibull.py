@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.operators.iteration import refine_groups
-from gustlake.sources.scratch import materialize
+from gustlake.sources.scratch import materialized
 
 FEWEST_SPEEDS = 30
 # The error squares with each step, so a step this small leaves about twelve correct digits.
@@ -25,9 +25,10 @@ def fit_weibull(silver: DataFrame, fewest_speeds: int = FEWEST_SPEEDS) -> DataFr
     """Shape and scale for each city with enough positive speeds that are not all equal."""
     windy = silver.where(F.col("wind_speed") > 0)
     counted = windy.groupBy("city", "wind_speed").count()
-    speeds = materialize(counted.select("city", F.log("wind_speed").alias("log_speed"), "count"))
-    start = _first_guess(speeds).where(F.col("speed_count") >= fewest_speeds)
-    fitted = refine_groups(speeds, start, ["city"], _improve, is_open=F.col("scale").isNull())
+    logged = counted.select("city", F.log("wind_speed").alias("log_speed"), "count")
+    with materialized(logged) as speeds:
+        start = _first_guess(speeds).where(F.col("speed_count") >= fewest_speeds)
+        fitted = refine_groups(speeds, start, ["city"], _improve, is_open=F.col("scale").isNull())
     return fitted.select(
         "city",
         "speed_count",

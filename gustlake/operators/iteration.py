@@ -6,9 +6,12 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gustlake.operators.joins import attach, measured_bytes
-from gustlake.sources.scratch import materialize
+from gustlake.operators.joins import attach, row_bytes
+from gustlake.sources.scratch import Scratch, materialize
+
+WORTHWHILE_SHRINKING = 8
 
 
 def refine_groups(
@@ -21,15 +24,21 @@ def refine_groups(
     """The final state of each group.
 
     ``state`` has one row per group. While some are open, ``step`` gets their data with the state
-    attached and aggregates it to their next state. Only the state is stored between passes, and no
-    group's data has to meet in one task.
+    attached and aggregates it to their next state. No group's data has to meet in one task. Once
+    most groups have settled, the data of the others is stored, and later passes read only that.
     """
-    settled = []
-    while True:
-        state = materialize(state)
-        settled.append(state.where(~is_open))
-        unsettled = state.where(is_open)
-        size = measured_bytes(unsettled)
-        if size == 0:
-            return reduce(DataFrame.unionByName, settled)
-        state = step(attach(data, unsettled, keys, "inner", size))
+    settled, open_bytes = [], None
+    with Scratch(data.sparkSession) as scratch:
+        while True:
+            state = scratch.store(state)
+            settled.append(state.where(~is_open))
+            total, size = (
+                state.agg(F.sum(row_bytes(state)), F.sum(F.when(is_open, row_bytes(state)))).first()
+            )
+            if not size:
+                return materialize(reduce(DataFrame.unionByName, settled))
+            unsettled, open_bytes = state.where(is_open), open_bytes or total
+            if size * WORTHWHILE_SHRINKING <= open_bytes:
+                data = scratch.store(attach(data, unsettled, keys, "left_semi", size))
+                open_bytes = size
+            state = step(attach(data, unsettled, keys, "inner", size))

@@ -21,6 +21,8 @@ HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 
 # The hours without any change from which an instrument is suspected of being stuck.
 STUCK_HOURS = {"temp": 12, "wind_speed": 12, "humidity": 24}
+# Some cities report only every few hours.
+LONGEST_REPORTING_STEP = 3
 
 
 def _covered_hours(silver: DataFrame) -> DataFrame:
@@ -76,15 +78,21 @@ def gaps(silver: DataFrame) -> DataFrame:
     )
 
 
-def stuck_runs(readings: DataFrame, min_hours: Mapping[str, int] = STUCK_HOURS) -> DataFrame:
-    """Runs of consecutive clock hours in which all of a city's values of a measure are the same.
+def stuck_runs(
+    readings: DataFrame,
+    min_hours: Mapping[str, int] = STUCK_HOURS,
+    longest_step: int = LONGEST_REPORTING_STEP,
+) -> DataFrame:
+    """Runs of clock hours in which all of a city's values of a measure are the same.
 
-    An hour without a value ends a run.
+    A run ends at an hour whose readings lack the value, and where the next hour with readings is
+    more than ``longest_step`` hours on. ``hour_count`` runs from its first hour to its last.
     """
-    return within_each_group(readings, ["city"], partial(_stuck_runs, min_hours=min_hours))
+    find = partial(_stuck_runs, min_hours=min_hours, longest_step=longest_step)
+    return within_each_group(readings, ["city"], find)
 
 
-def _stuck_runs(readings: DataFrame, min_hours: Mapping[str, int]) -> DataFrame:
+def _stuck_runs(readings: DataFrame, min_hours: Mapping[str, int], longest_step: int) -> DataFrame:
     """One sort of each city's hours serves all measures."""
     hour, in_order = F.col("hour"), Window.partitionBy("city").orderBy("hour")
 
@@ -92,7 +100,7 @@ def _stuck_runs(readings: DataFrame, min_hours: Mapping[str, int]) -> DataFrame:
         return F.when(F.min(name) == F.max(name), F.min(name)).cast("double").alias(name)
 
     def breaks_off(name: str, step: int) -> Column:
-        is_adjacent = F.lead(hour, step).over(in_order) == hour + step
+        is_adjacent = F.abs(F.lead(hour, step).over(in_order) - hour) <= longest_step
         return ~F.col(name).eqNullSafe(F.when(is_adjacent, F.lead(name, step).over(in_order)))
 
     def run_ending_here(name: str) -> Column:

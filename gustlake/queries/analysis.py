@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +15,10 @@ from gustlake.operators import siting, yields
 from gustlake.operators.scoring import score_hours
 from gustlake.plans.summaries import stored_wind_percentiles, summarise_wind
 from gustlake.queries.gold import DAILY_SCORES
-from gustlake.queries.stages import daily_rows, hourly_rows, silver_rows
+from gustlake.queries.stages import daily_rows, hourly_rows, report_figures, silver_rows
 from gustlake.schemas import SILVER_KEY
 from gustlake.sources.scratch import new_folder
 
-log = logging.getLogger(__name__)
-
 FORECAST_FROM = dt.date(2025, 10, 10)
 
 
@@ -105,7 +102,7 @@ def city_profile_clusters(
     clustering = cluster_profiles(weighted_hour_profile(spark, data_dir))
     centres_path = centres_path or new_folder(spark, "cluster-centres")
     clustering.centres.write.parquet(centres_path)
-    log.info("the clusters' mean profiles are in %s", centres_path)
+    report_figures(spark, "city_profile_clusters", centres_path=centres_path)
     return clustering.cities
 
 
@@ -113,10 +110,15 @@ def next_day_score_forecast(
     spark: SparkSession, data_dir: str, test_from: dt.date = FORECAST_FROM
 ) -> DataFrame:
     """Each city's score predicted a day ahead from a date on, by a model of the days before it."""
-    return forecast_scores(daily_rows(spark, data_dir), test_from).predictions
+    figures = vars(forecast_scores(daily_rows(spark, data_dir), test_from)).copy()
+    predictions = figures.pop("predictions")
+    report_figures(spark, "next_day_score_forecast", **figures)
+    return predictions
 
 
 def condition_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted condition of the unlabelled observations and of those held out of training."""
-    predictions = classify_conditions(silver_rows(spark, data_dir)).predictions
+    figures = vars(classify_conditions(silver_rows(spark, data_dir))).copy()
+    predictions = figures.pop("predictions")
+    report_figures(spark, "condition_classifier", **figures)
     return predictions.select(*SILVER_KEY, "weather_main", "predicted_main")

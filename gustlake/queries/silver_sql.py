@@ -147,17 +147,23 @@ WHERE hour_ts < next_ts AND next_ts <= event_ts + INTERVAL 6 HOUR
 
 STUCK_SENSOR_RUNS = f"""
 WITH steady AS (
-    SELECT city, column_name, date_trunc('hour', event_ts) AS hour_ts, min(value) AS stuck_value
+    SELECT city, column_name, date_trunc('hour', event_ts) AS hour_ts,
+        if(min(value) = max(value), min(value), NULL) AS stuck_value
     FROM (SELECT city, event_ts, unnest(['temp', 'wind_speed', 'humidity']) AS column_name,
             unnest([temp, wind_speed, humidity]) AS value
         FROM ({STORED_READINGS}))
-    GROUP BY ALL HAVING min(value) = max(value))
+    GROUP BY ALL),
+marked AS (
+    SELECT *, stuck_value IS DISTINCT FROM lag(stuck_value) OVER series
+        OR hour_ts > lag(hour_ts) OVER series + INTERVAL 3 HOUR AS opens
+    FROM steady WINDOW series AS (PARTITION BY city, column_name ORDER BY hour_ts))
 SELECT city, column_name, min(hour_ts) AS first_hour, max(hour_ts) AS last_hour,
-    count(*) AS hour_count, stuck_value
-FROM (SELECT *, hour_ts - to_hours(row_number()
-    OVER (PARTITION BY city, column_name, stuck_value ORDER BY hour_ts)) AS run FROM steady)
+    date_diff('hour', min(hour_ts), max(hour_ts)) + 1 AS hour_count, stuck_value
+FROM (SELECT *, count(*) FILTER (opens)
+    OVER (PARTITION BY city, column_name ORDER BY hour_ts) AS run FROM marked)
+WHERE stuck_value IS NOT NULL
 GROUP BY city, column_name, stuck_value, run
-HAVING count(*) >= if(column_name = 'humidity', 24, 12)
+HAVING hour_count >= if(column_name = 'humidity', 24, 12)
 """
 
 

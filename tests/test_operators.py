@@ -93,11 +93,18 @@ def test_a_stuck_run_ends_at_a_change_a_gap_or_a_missing_value(spark):
     rows = [observation("A", when, temp=temp) for when, temp in zip(times, temps, strict=True)]
     rows += [observation("A", "2025-10-02T00:30", temp=None), observation("A", "2025-10-02T10:30")]
     rows += [observation("Gappy", when) for when in (*times[:2], *times[3:5])]
-    runs = timeline.stuck_runs(silver_frame(spark, rows), {"temp": 3})
+    runs = timeline.stuck_runs(silver_frame(spark, rows), {"temp": 3}, longest_step=1)
     expected = [("A", dt.datetime(2025, 10, 1, 23), 3), ("A", dt.datetime(2025, 10, 2, 5), 4)]
     assert_rows(runs.select("city", "first_hour", "hour_count"), expected)
 
 
+def test_a_city_that_reports_every_three_hours_can_be_stuck(spark):
+    hours = [0, 3, 6, 9, 12, 16, 19]
+    rows = [observation("A", f"2025-10-01T{hour:02}:00", wind_speed=hour / 2) for hour in hours]
+    runs = timeline.stuck_runs(silver_frame(spark, rows))
+    assert_rows(runs.select("column_name", "hour_count"), [("temp", 13)])
+
+
 def test_weight_ahead_runs_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(n % 3 // 2, n, n % 7) for n in range(300)]
