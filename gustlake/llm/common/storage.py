@@ -6,32 +6,19 @@ one attempt per task as the folder's manifest, and only the files that it names
 
 from __future__ import annotations
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gustlake.functions.paths import arrow_uri
 from gustlake.sources import files
 
 MANIFEST = "manifest"
 
 
-def task_uri(spark: SparkSession, folder: str) -> str:
-    """The URI under which tasks reach a folder through Arrow."""
-    return spark.range(1).select(arrow_uri(F.lit(files.full_uri(spark, folder)))).first()[0]
-
-
 def start_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder that has no finished content yet, and return its :func:`task_uri`."""
+    """Create a folder that has no finished content yet, and return its URI."""
     if files.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} has been written already; choose a new folder")
     files.make_folder(spark, folder)
-    return task_uri(spark, folder)
-
-
-def locate(uri: str, name: str) -> tuple[fs.FileSystem, str]:
-    store, folder = fs.FileSystem.from_uri(uri)
-    return store, f"{folder}/{name}"
+    return files.full_uri(spark, folder)
 
 
 def publish_manifest(entries: DataFrame, folder: str) -> DataFrame:

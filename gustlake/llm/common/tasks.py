@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-import gustlake
 from gustlake.llm.common.arrays import offsets_of, run_offsets
 from gustlake.llm.common.columns import columns_except, named
 from gustlake.session import SHUFFLE_PARTITIONS
-from gustlake.sources import files
-from gustlake.sources.scratch import new_folder
+from gustlake.sources.package import supply_package
 
 SLICE_BYTES = 2 * 2**20
 # What a row counts beyond its content, which bounds the rows of a slice of empty texts.
@@ -30,23 +23,6 @@ ROW_BYTES = 128
 
 Batches = Iterator[pa.RecordBatch]
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, unless it already came to them as an archive."""
-    root = Path(gustlake.__file__).parent
-    if spark.sparkContext in _supplied or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(root.rglob("*.py")):
-            archive.write(source, source.relative_to(root.parent))
-    path = f"{new_folder(spark, 'package')}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -75,7 +51,10 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: pa.Schema
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: pa.Schema,
 ) -> DataFrame:
     """Apply a function to each whole group. The caller sees to it that groups are bounded."""
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from gustlake.llm.common.columns import boxed, lower_ascii, unboxed, whole_text
 from gustlake.llm.common.skew import SALTS, BusyKeys
+from gustlake.llm.common.workspace import Workspace
 from gustlake.operators.ranking import top_per_group
-from gustlake.sources.scratch import Scratch, materialize
+from gustlake.sources.scratch import materialize
 
 TextFunction = Callable[[Column], Column]
 
@@ -41,7 +42,7 @@ def find_copies(
     """
     texts = docs.select("doc_id", normalise(whole_text()).alias("content"))
     texts = texts.withColumn("digest", digest(F.col("content")))
-    with Scratch(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         members = scratch.store(texts.drop("content"))
         busy = BusyKeys.of(members, ["digest"])
         groups = scratch.store(_combine(busy.with_salts(texts)))
@@ -60,7 +61,9 @@ def drop_copies(docs: DataFrame, normalise: TextFunction = lower_ascii) -> DataF
     # As members of a struct, null ids are equal in a join.
     rows = rows.withColumn("identity", F.struct("doc_id", "digest")).drop("doc_id", "digest")
     once = top_per_group(rows, ["identity"], [F.col("row.text")], 1)
-    identities = winners.select(F.struct(F.col("keep_id").alias("doc_id"), "digest").alias("identity"))
+    identities = winners.select(
+        F.struct(F.col("keep_id").alias("doc_id"), "digest").alias("identity")
+    )
     return unboxed(once.join(identities, "identity", "left_semi"))
 
 

@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.llm.common.arrays import Ragged, offsets_of, opens_run, run_offsets, scramble
-from gustlake.llm.common.tasks import ROW_BYTES, Batches, map_batches, map_groups, slices, task_count
+from gustlake.llm.common.tasks import (
+    ROW_BYTES,
+    Batches,
+    map_batches,
+    map_groups,
+    slices,
+    task_count,
+)
 from gustlake.llm.jaccard.shingles import hashed_shingles
 
 # With ROW_BYTES per document, the positions within a block fit 16 bits.

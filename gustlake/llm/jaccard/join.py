@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from gustlake.llm.common.columns import boxed, unboxed, whole_text
 from gustlake.llm.common.skew import salted_join
 from gustlake.llm.common.tasks import map_groups
+from gustlake.llm.common.workspace import Workspace
 from gustlake.llm.jaccard.components import smallest_reachable
 from gustlake.llm.jaccard.frequencies import CountedBlock, count_shingles
 from gustlake.llm.jaccard.prefixes import SIGNED_SETS, PrefixScheme
 from gustlake.llm.jaccard.shingles import Similarity
 from gustlake.llm.jaccard.verification import verified_links
 from gustlake.operators.ranking import top_per_group
-from gustlake.sources.scratch import Scratch, materialize
+from gustlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def near_copy_groups(
     def sign(parcels: pa.RecordBatch) -> pa.RecordBatch:
         return scheme.sign(CountedBlock.of(parcels))
 
-    with Scratch(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         counted = count_shingles(texts, similarity.words)
         sets = scratch.store(map_groups(counted, "block", sign, SIGNED_SETS))
         linkable = sets.where("size > 0 AND doc_id IS NOT NULL")

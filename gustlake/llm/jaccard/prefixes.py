@@ -67,7 +67,9 @@ class PrefixScheme:
         order = np.argsort(signers, kind="stable")
         offsets = offsets_of(np.bincount(signers, minlength=len(block.sizes)))
         lists = [Ragged(values[order], offsets).to_list() for values in (signatures, reaches)]
-        return pa.record_batch([block.doc_ids, block.sizes, block.digests, *lists], schema=SIGNED_SETS)
+        return pa.record_batch(
+            [block.doc_ids, block.sizes, block.digests, *lists], schema=SIGNED_SETS
+        )
 
     def _subclasses(self, levels: np.ndarray) -> np.ndarray:
         """The subclasses per class; none where sets are too small to be sure of a combination."""
@@ -98,7 +100,9 @@ class PrefixScheme:
 
         completes = earlier >= arity - 1
         completed, sets = offsets_of(completes), run_offsets(owners)
-        missing = block.unshared[owners] + completed[:-1] - np.repeat(completed[sets[:-1]], np.diff(sets))
+        missing = (
+            block.unshared[owners] + completed[:-1] - np.repeat(completed[sets[:-1]], np.diff(sets))
+        )
         in_prefix = completes & (missing <= sizes - self.similarity.least_overlap(sizes))
         reaches, level_end = self.similarity.reach(sizes, missing), 2 ** (levels + 1)
         reaches = np.where(sizes < level_end, reaches, np.minimum(reaches, level_end - 1))

@@ -17,7 +17,7 @@ NO_WORD = -1
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of shingles of ``words`` words overlap by ``percent`` of the union."""
+    """Texts link if they share ``percent`` of the union of their shingles of ``words`` words."""
 
     words: int = 5
     percent: int = 80

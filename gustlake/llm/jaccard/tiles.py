@@ -20,9 +20,9 @@ MERGES = pa.schema([(name, pa.int64()) for name in ("canopy", "group", "head", "
 def merge_within_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Find the groups that have similar documents in a common tile.
 
-    The rows have ``canopy``, ``tile``, ``doc_id``, ``group``, ``size``, ``reach`` and ``text``. Each
-    group that merges with others in a tile gives one row, with the ``lowest`` of their labels and
-    their ``head``, the label of the document that reaches farthest for its size.
+    The rows have ``canopy``, ``tile``, ``doc_id``, ``group``, ``size``, ``reach`` and ``text``.
+    Each group that merges with others in a tile gives one row, with the ``lowest`` of their labels
+    and their ``head``, the label of the document that reaches farthest for its size.
     """
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "canopy", "tile")
     ordered = dealt.sortWithinPartitions("canopy", "tile", F.expr("-reach / size"), "doc_id")
@@ -47,7 +47,9 @@ def _whole_tiles(batches: Batches) -> Batches:
 def _merge_tiles(batches: Batches, similarity: Similarity) -> Batches:
     for batch in _whole_tiles(batches):
         sets = exact_sets(batch["text"], similarity.words)
-        canopies, groups, reaches = (batch[name].to_numpy() for name in ("canopy", "group", "reach"))
+        canopies, groups, reaches = (
+            batch[name].to_numpy() for name in ("canopy", "group", "reach")
+        )
         marks = np.zeros(sets.values.max(initial=0) + 1, bool)
         merges = []
         for first, end in pairwise(_tile_offsets(batch)):

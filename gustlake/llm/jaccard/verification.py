@@ -1,4 +1,4 @@
-"""Verifying candidates without listing them, for a third of a corpus may be near copies of one text.
+"""Verifying candidates without listing them, for much of a corpus may be near copies of one text.
 
 The documents with a common signature follow a leader, and all followers of a leader form its
 *canopy*. Near copies share most signatures and leaders, so they meet in a few canopies instead of
@@ -52,7 +52,7 @@ def verified_links(
 
 
 def _is_in_reach() -> Column:
-    """Whether a document can have a partner among others of this smallest size and farthest reach."""
+    """Whether a document can have a partner among others of the attached :func:`_extent`."""
     return (F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("farthest"))
 
 
@@ -105,19 +105,23 @@ class _Verifier:
         return F.least(F.ceil(self._load), F.count("*")).alias("blocks")
 
     def with_blocks(self, members: DataFrame) -> DataFrame:
-        return salted_join(members, members.groupBy("canopy").agg(self._blocks), ["canopy"], "doc_id")
+        return salted_join(
+            members, members.groupBy("canopy").agg(self._blocks), ["canopy"], "doc_id"
+        )
 
     def next_heads(self, regrouped: DataFrame) -> DataFrame:
         """The heads of the groups, in the canopies where they fill at most half as many blocks."""
         heads = self.scratch.store(regrouped.where("doc_id = group AND blocks > 1"))
         reblocked = self.with_blocks(heads.withColumnRenamed("blocks", "blocks_before"))
-        return self.scratch.store(reblocked.where("2 * blocks <= blocks_before").drop("blocks_before"))
+        return self.scratch.store(
+            reblocked.where("2 * blocks <= blocks_before").drop("blocks_before")
+        )
 
     def merge_blocks(self, blocked: DataFrame) -> DataFrame:
         return self._merge(blocked.join(self.texts, "doc_id").withColumn("tile", _block("blocks")))
 
     def merge_across_blocks(self, members: DataFrame) -> DataFrame:
-        """Give each large group a lane and the small ones a common lane, and pair the lanes' blocks.
+        """Give each large group a lane and the small ones a common one, and pair the lanes' blocks.
 
         A large group's lane is not paired with itself. Pairing is by lane, never by document.
         """
@@ -135,7 +139,9 @@ class _Verifier:
         other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
         visits = meetings.join(self.texts, "doc_id").withColumn("other_block", other_block)
         sides = F.xxhash64("lane", _block("blocks")), F.xxhash64("other_lane", "other_block")
-        return self._merge(visits.withColumn("tile", F.xxhash64(F.least(*sides), F.greatest(*sides))))
+        return self._merge(
+            visits.withColumn("tile", F.xxhash64(F.least(*sides), F.greatest(*sides)))
+        )
 
     def _merge(self, tiled: DataFrame) -> DataFrame:
         rows = tiled.select(*MEMBER, "tile", "text")

@@ -96,7 +96,10 @@ TEXTS = {
     "ISC": (ISC_GRANT + ISC_CONDITION + ISC_DISCLAIMER, ("ISC License",)),
     "0BSD": (ISC_GRANT + ISC_DISCLAIMER, ("BSD Zero Clause License",)),
     "BSD-2-Clause": (BSD_CONDITIONS + BSD_DISCLAIMER, ("BSD 2-Clause License",)),
-    "BSD-3-Clause": (BSD_CONDITIONS + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER, ("BSD 3-Clause License",)),
+    "BSD-3-Clause": (
+        BSD_CONDITIONS + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER,
+        ("BSD 3-Clause License",),
+    ),
     "Apache-2.0": (APACHE_HEADER, ()),
     "MPL-2.0": (MPL_HEADER, ()),
     RESERVED: ("All rights reserved.", ()),

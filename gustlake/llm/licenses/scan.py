@@ -60,7 +60,7 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
 
 
 def catalog_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A catalog from a folder with one text per licence, named ``<identifier>`` or with ``.txt``."""
+    """A catalog from a folder with one text per licence, named ``<identifier>[.txt]``."""
     texts = spark.read.text(files.literal(folder), wholetext=True)
     identifier = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     return texts.select(identifier.alias("license"), F.col("value").alias("text"))
@@ -108,7 +108,9 @@ def _with_canonical_lines(rows: DataFrame, key: str) -> DataFrame:
     ignored = f"{LINE_START}(?:{COPYRIGHT_LINE}|{LIST_MARKER})"
     bare = rows.select(key, F.regexp_replace(F.lower(whole_text()), ignored, "").alias("text"))
     text = F.col("text")
-    respelled = reduce(lambda done, pair: F.regexp_replace(done, *pair), EQUIVALENT_SPELLINGS.items(), text)
+    respelled = reduce(
+        lambda done, pair: F.regexp_replace(done, *pair), EQUIVALENT_SPELLINGS.items(), text
+    )
     # One search for all spellings spares most texts the many replacements.
     uniform = F.when(text.rlike("|".join(EQUIVALENT_SPELLINGS)), respelled).otherwise(text)
     return bare.select(key, F.regexp_replace(uniform, NOT_ESSENTIAL, "").alias("lines"))

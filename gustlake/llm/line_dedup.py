@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gustlake.llm.common.columns import columns_except, named, unboxed, whole_text
 from gustlake.llm.common.skew import BusyKeys
-from gustlake.sources.scratch import Scratch, materialize
+from gustlake.llm.common.workspace import Workspace
+from gustlake.sources.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # An optional scheme and user, then a bracketed IPv6 address or a name up to the port or path.
@@ -72,14 +73,18 @@ def _verdicts(numbered: DataFrame, max_ratio: float, min_pages: int) -> DataFram
     """For each page with a host: ``host_pages`` and the positions of its ``dropped`` lines."""
     bare = F.transform("lines", _bare)
     hashes = F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line))).alias("hashes")
-    with Scratch(numbered.sparkSession) as scratch:
+    with Workspace(numbered.sparkSession) as scratch:
         hashed = scratch.store(numbered.where("host IS NOT NULL").select("page", "host", hashes))
         hosts = BusyKeys.of(hashed, ["host"])
         totals = hashed.groupBy("host").agg(F.count("*").alias("host_pages"))
         sized = scratch.store(hosts.join(hashed, totals, "page"))
 
         present = F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line")
-        counts = sized.select("host", "host_pages", present).groupBy("host", "host_pages", "line").count()
+        counts = (
+            sized.select("host", "host_pages", present)
+            .groupBy("host", "host_pages", "line")
+            .count()
+        )
         is_frequent = F.col("count") / F.col("host_pages") > max_ratio
         boilerplate = counts.where(is_frequent & (F.col("count") >= min_pages))
 

@@ -113,7 +113,9 @@ def plan_mix(
     budget = settings.budget * (totals.agg(F.sum("source_size")).first()[0] or 0)
     block = int(max(1, min(settings.block_tokens, budget // settings.fewest_blocks)))
 
-    sources = materialize(_with_seats(_with_targets(totals, weights, budget, settings), block, settings))
+    sources = materialize(
+        _with_seats(_with_targets(totals, weights, budget, settings), block, settings)
+    )
     quotas = materialize(_shard_quotas(sources, block, settings.shard_blocks))
     placed = materialize(_placed_in_rings(sized, sources, settings.seed))
     spans = _spans(placed, quotas, block, settings.max_passes)
@@ -142,7 +144,9 @@ def mix_documents(
 
     A document that is taken in part is rounded to the nearest whole number of times.
     """
-    chosen = plan_mix(docs, weights, settings, size).documents.where("2 * taken >= size AND size > 0")
+    chosen = plan_mix(docs, weights, settings, size).documents.where(
+        "2 * taken >= size AND size > 0"
+    )
     identity = F.struct("doc_id", _ring().alias("ring"), "size").alias("identity")
     times = F.expr("(2 * taken + size) DIV (2 * size)").cast("int").alias("times")
     rows = _sized(docs, size).select(F.struct("doc_id", "ring", "size").alias("identity"), "row")
@@ -175,10 +179,14 @@ def _with_targets(
     cap = F.when(F.col("weight") > 0, settings.max_passes * F.col("source_size")).otherwise(0)
     order = Window.orderBy(F.try_divide(cap, F.col("weight")), "ring")
     capped = F.sum(cap).over(order) - cap
-    sharing = F.sum("weight").over(Window.partitionBy()) - F.sum("weight").over(order) + F.col("weight")
+    sharing = (
+        F.sum("weight").over(Window.partitionBy()) - F.sum("weight").over(order) + F.col("weight")
+    )
     rates = weighted.withColumn("rate", F.try_divide(budget - capped, sharing))
     rate = F.coalesce(F.max("rate").over(Window.partitionBy()), F.lit(0.0))
-    return rates.withColumn("target", F.least(cap.cast("double"), rate * F.col("weight"))).drop("rate")
+    return (
+        rates.withColumn("target", F.least(cap.cast("double"), rate * F.col("weight"))).drop("rate")
+    )
 
 
 def _with_seats(sources: DataFrame, block: int, settings: MixSettings) -> DataFrame:

@@ -141,7 +141,9 @@ def _failed_lines(lines: pa.Array, words: Words, rules: QualityRules) -> list[np
 
     separators = ids.sums(flagged(MENU_SEPARATOR))
     is_menu = (separators >= 2) & (counts - separators <= rules.menu_entry_words * (separators + 1))
-    navigation = is_menu | _has_phrase(lines, rules.navigation_labels, r"^[^\pL\pN]*({})[^\pL\pN]*$")
+    navigation = (
+        is_menu | _has_phrase(lines, rules.navigation_labels, r"^[^\pL\pN]*({})[^\pL\pN]*$")
+    )
 
     boilerplate = counts <= rules.boilerplate_words
     short_lines = lines.filter(boilerplate)
@@ -179,7 +181,9 @@ def _judge(texts: pa.Array, rules: QualityRules) -> list[pa.Array | np.ndarray]:
     failed = np.logical_or.reduce(failures)
     line_chars = words.ids.sums(pc.utf8_length(vocabulary).to_numpy()[words.ids.values])
     word_chars, removed_chars = by_text.sums(line_chars), by_text.sums(line_chars * failed)
-    surviving = pa.LargeListArray.from_arrays(offsets_of(by_text.sums(~failed)), lines.filter(~failed))
+    surviving = pa.LargeListArray.from_arrays(
+        offsets_of(by_text.sums(~failed)), lines.filter(~failed)
+    )
 
     n_words = text_words.lengths
     symbols = pc.count_substring_regex(vocabulary, SYMBOL).to_numpy()

@@ -75,12 +75,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
     coded = encode_and_decode(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(
+            F.array_join(F.col("token_ids").cast("array<string>"), " "), 256
+        ).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -149,6 +151,8 @@ def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and tell from them where each document lies."""
     folder = new_folder(spark, "tokens")
-    write_token_files(_texts(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT)
+    write_token_files(
+        _texts(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT
+    )
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

@@ -86,7 +86,7 @@ def _read_supported(path: str) -> str:
 
 
 def _byte_alphabet() -> dict[str, int]:
-    """Byte-level vocabularies spell visible Latin-1 bytes as themselves, the rest from U+0100 on."""
+    """Visible Latin-1 bytes are spelled as themselves, and the others from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
     hidden = [byte for byte in range(256) if byte not in visible]
     return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}

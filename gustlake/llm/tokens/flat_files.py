@@ -35,6 +35,7 @@ from gustlake.llm.common import storage
 from gustlake.llm.common.arrays import Ragged, run_offsets
 from gustlake.llm.common.tasks import SLICE_BYTES, Batches, map_batches, slices, task_count
 from gustlake.llm.tokens.pieces import PieceEncoder
+from gustlake.sources import files
 
 DOCS_PER_SHARD = 100_000
 OFFSET, DOC_ID = np.dtype("<u8"), np.dtype("<i8")
@@ -96,7 +97,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers, whatever the files' width.
     """
     shards = storage.read_manifest(spark, folder)
-    uri = storage.task_uri(spark, folder)
+    uri = files.full_uri(spark, folder)
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
@@ -124,7 +125,7 @@ def _write_shard(batches: Batches, uri: str, source: str, end_id: int, token_byt
         return
     number = TaskContext.get().partitionId()
     shard = f"shard-{number:06d}-{uuid4().hex}"
-    store, path = storage.locate(uri, shard)
+    store, path = files.in_task(f"{uri}/{shard}")
     n_documents = n_null_ids = n_tokens = 0
     with ExitStack() as stack:
         tokens, offsets, doc_ids = (
@@ -146,8 +147,10 @@ def _write_shard(batches: Batches, uri: str, source: str, end_id: int, token_byt
 
 def _open_mapped(uri: str, name: str) -> pa.NativeFile:
     """A memory map of a mounted file. Other stores cannot be mapped and are read by ranges."""
-    store, path = storage.locate(uri, name)
-    return pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
+    store, path = files.in_task(f"{uri}/{name}")
+    return pa.memory_map(path) if isinstance(
+        store, fs.LocalFileSystem
+    ) else store.open_input_file(path)
 
 
 def _view(file: pa.NativeFile, dtype: np.dtype, first: int, end: int) -> np.ndarray:
@@ -158,7 +161,8 @@ def _view(file: pa.NativeFile, dtype: np.dtype, first: int, end: int) -> np.ndar
 def _read_shard(uri: str, entry: dict[str, Any]) -> Batches:
     with ExitStack() as stack:
         token_file, offset_file, id_file = (
-            stack.enter_context(_open_mapped(uri, f"{entry['shard']}.{suffix}")) for suffix in SUFFIXES
+            stack.enter_context(_open_mapped(uri, f"{entry['shard']}.{suffix}"))
+            for suffix in SUFFIXES
         )
         token = np.dtype(f"<u{entry['token_bytes']}")
         offsets = _view(offset_file, OFFSET, 0, entry["n_documents"] + 1).astype(np.int64)

@@ -51,7 +51,9 @@ def allows_pieces(definition: Definition) -> bool:
     return (
         keeps_matches
         and first["pattern"] == {"Regex": WORDS_WITHOUT_SPACE}
-        and all(step["type"] in ("NFC", "Lowercase") or step == SQUEEZE_SPACE for step in normalizers)
+        and all(
+            step["type"] in ("NFC", "Lowercase") or step == SQUEEZE_SPACE for step in normalizers
+        )
     )
 
 
@@ -59,7 +61,9 @@ def split_pieces(texts: pa.Array) -> Words:
     """Cut texts before each ASCII white space character that surely starts a run of white space."""
     raw = Ragged.of_bytes(texts)
     spaces = np.flatnonzero(is_space(raw.values))
-    last, second_last, third_last = (raw.values.take(spaces - back, mode="clip") for back in (1, 2, 3))
+    last, second_last, third_last = (
+        raw.values.take(spaces - back, mode="clip") for back in (1, 2, 3)
+    )
     after_wide = (second_last == TWO_BYTE_SPACE_LEAD) | np.isin(third_last, THREE_BYTE_SPACE_LEADS)
     is_cut = np.zeros(len(raw.values) + 1, bool)
     is_cut[spaces[(last > 0x20) & ~after_wide]] = True
@@ -89,7 +93,9 @@ class PieceEncoder:
         new = [position for position, ids in enumerate(packed) if ids is None]
         if len(self._known) > CACHED_PIECES:
             self._known.clear()
-        encoded = self._encode_pieces([pieces[position].decode(errors="replace") for position in new])
+        encoded = self._encode_pieces(
+            [pieces[position].decode(errors="replace") for position in new]
+        )
         for position, ids in zip(new, encoded, strict=True):
             packed[position] = array("i", ids).tobytes()
             if len(pieces[position]) <= LONGEST_CACHED_PIECE:

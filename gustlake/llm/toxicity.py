@@ -28,7 +28,7 @@ from gustlake.llm.common.arrays import Ragged, offsets_of, run_offsets, scramble
 from gustlake.llm.common.columns import boxed, unboxed, whole_text
 from gustlake.llm.common.tasks import Batches, add_columns, map_batches, shuffle_partitions, slices
 from gustlake.llm.common.words import split_words
-from gustlake.sources.scratch import Scratch
+from gustlake.llm.common.workspace import Workspace
 
 # Punctuation that is taken off both ends of a word.
 EDGE_MARKS = string.punctuation + "¡¿«»‘’“”…"
@@ -83,14 +83,16 @@ class ToxicityModel:
         return _sigmoid(self.bias + found.scales * np.bincount(found.texts, evidence, len(texts)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a label; ``toxic`` is 1 for toxic and 0 for clean.
 
     Rows with a null id or label teach nothing, and equal texts with equal labels count once.
     Unless both labels occur, the model gives every text the smoothed share of toxic examples,
     which is one half without any.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         examples = scratch.store(_sample(docs, labels, training.max_examples))
         sizes = dict(examples.groupBy("toxic").count().collect())
         toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
@@ -135,7 +137,9 @@ def _ngram_hashes(vocabulary: pa.Array, lengths: range) -> Iterator[tuple[np.nda
     words = pc.utf8_lower(pc.utf8_trim(vocabulary.view(pa.string()), EDGE_MARKS))
     padded = pc.binary_join_element_wise("", words, "", " ")
     spelled = Ragged.of_bytes(padded).values.tobytes().decode().encode("utf-32-le")
-    characters = Ragged(np.frombuffer(spelled, "<u4"), offsets_of(pc.utf8_length(padded).to_numpy()))
+    characters = Ragged(
+        np.frombuffer(spelled, "<u4"), offsets_of(pc.utf8_length(padded).to_numpy())
+    )
     owners = characters.owners
     room = characters.offsets[owners + 1] - np.arange(len(owners))
     starts, hashes = np.arange(len(owners)), np.zeros(len(owners), np.uint64)
@@ -153,7 +157,7 @@ def _by_word(numbers: np.ndarray, words: np.ndarray, vocabulary: pa.Array) -> Ra
 
 
 class _Matches(NamedTuple):
-    """The nonzero ``counts`` of ``features`` in ``texts``, and each text's factor for its length."""
+    """The nonzero ``counts`` of ``features`` in ``texts``, and each text's length factor."""
 
     texts: np.ndarray
     features: np.ndarray
@@ -193,13 +197,17 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     usable = known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(size)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return texts.drop("doc_id").distinct().repartition(shuffle_partitions(docs.sparkSession), "text")
+    return (
+        texts.drop("doc_id").distinct().repartition(shuffle_partitions(docs.sparkSession), "text")
+    )
 
 
 def _count_ngrams(batches: Batches, lengths: range) -> Batches:
     for part in slices(batches, "text", COUNTED_BYTES):
         words = split_words(part["text"])
-        hashes, owners = map(np.concatenate, zip(*_ngram_hashes(words.vocabulary, lengths), strict=True))
+        hashes, owners = map(
+            np.concatenate, zip(*_ngram_hashes(words.vocabulary, lengths), strict=True)
+        )
         encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
         table = _by_word(encoded.indices.to_numpy(), owners, words.vocabulary)
         found = words.ids.distinct().expand(table).distinct()
@@ -223,7 +231,9 @@ def _telling_ngrams(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams with the most information about the label, and their log-count ratios."""
     counts = map_batches(examples, partial(_count_ngrams, lengths=training.ngram_lengths), COUNTS)
-    totals = counts.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    totals = counts.groupBy("ngram").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    )
     toxic, clean = F.col("toxic"), F.col("clean")
     information = _label_log_likelihood(toxic, clean) + _label_log_likelihood(
         all_toxic - toxic, all_clean - clean

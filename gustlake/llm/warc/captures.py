@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.llm.common.skew import salted_join
+from gustlake.llm.common.workspace import Workspace
 from gustlake.llm.warc.reader import RECORDS
 from gustlake.operators.ranking import top_per_group
 from gustlake.sources.scratch import Scratch, materialize
@@ -19,7 +20,7 @@ COMPANIONS = ("request", "metadata")
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``capture_id``, ``target_uri``, ``response``, ``requests``, ``metadata``.
+    """Per capture: ``capture_id``, ``target_uri``, ``response``, ``requests``, ``metadata``.
 
     ``response`` is the response, revisit or resource record, and gives the capture its id. The two
     arrays hold the records that are concurrent to it, or to one that is, in the order of their ids.
@@ -32,8 +33,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     kind = F.col("record_type")
     relevant = records.select(RECORDS.names).where(kind.isin(*ANSWERS, *COMPANIONS))
     by_content = F.concat(F.lit("urn:sha1:"), F.sha1(F.to_json(F.struct("*"))))
-    with Scratch(records.sparkSession) as scratch:
-        stored = scratch.store(relevant.withColumn("record_id", F.coalesce("record_id", by_content)))
+    with Workspace(records.sparkSession) as scratch:
+        stored = scratch.store(
+            relevant.withColumn("record_id", F.coalesce("record_id", by_content))
+        )
         owners = _owners(stored, scratch)
         once = top_per_group(stored, ["record_id"], ["record_type", "date", "payload_digest"], 1)
         placed = once.join(owners, "record_id", "left").select(
@@ -56,8 +59,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add ``original``, the capture that a revisit refers to; null if there is none among these."""
     asking = captures.withColumn("wanted", F.col("response.refers_to"))
-    originals = captures.select(F.col("capture_id").alias("wanted"), F.struct("*").alias("original"))
-    resolved = salted_join(asking.where("wanted IS NOT NULL"), originals, ["wanted"], "capture_id", "left")
+    originals = captures.select(
+        F.col("capture_id").alias("wanted"), F.struct("*").alias("original")
+    )
+    resolved = salted_join(
+        asking.where("wanted IS NOT NULL"), originals, ["wanted"], "capture_id", "left"
+    )
     others = asking.where("wanted IS NULL")
     return resolved.unionByName(others, allowMissingColumns=True).drop("wanted")
 

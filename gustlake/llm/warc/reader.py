@@ -8,11 +8,9 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.functions.paths import arrow_uri
 from gustlake.llm.common import storage
 from gustlake.llm.common.tasks import SLICE_BYTES, Batches, map_batches
 from gustlake.llm.warc.records import (
@@ -23,6 +21,7 @@ from gustlake.llm.warc.records import (
     sha1_base32,
     split_http,
 )
+from gustlake.sources import files
 
 # The types of record whose block holds content that was fetched.
 WITH_CONTENT = ("response", "resource")
@@ -48,7 +47,7 @@ RECORDS = pa.schema(
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``uri`` of each file in the manifest of a folder that ``write_archives`` filled."""
-    prefix = F.lit(f"{storage.task_uri(spark, folder)}/")
+    prefix = F.lit(f"{files.full_uri(spark, folder)}/")
     return storage.read_manifest(spark, folder).select(F.concat(prefix, "name").alias("uri"))
 
 
@@ -56,7 +55,7 @@ def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``uri`` of each WARC file in the folders that match a pattern, whoever wrote it."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     found = reader.format("binaryFile").load(pattern)
-    return found.select(arrow_uri(F.col("_metadata.file_path")).alias("uri"))
+    return found.select(F.col("_metadata.file_path").alias("uri"))
 
 
 def read_records(archives: DataFrame, payloads: bool = True) -> DataFrame:
@@ -74,10 +73,14 @@ def read_records(archives: DataFrame, payloads: bool = True) -> DataFrame:
 def _as_row(fields: Fields, block: bytes, payloads: bool) -> dict[str, Any]:
     first = {name: values[0].strip("<>") for name, values in fields.items()}
     kind, content_type = first.get("warc-type"), first.get("content-type", "").lower()
-    head, payload = split_http(block) if content_type.startswith("application/http") else (None, block)
+    head, payload = (
+        split_http(block) if content_type.startswith("application/http") else (None, block)
+    )
     named = None
     if content_type.startswith("application/warc-fields"):
-        named = [(name, "\n".join(values)) for name, values in parse_fields(io.BytesIO(block)).items()]
+        named = [
+            (name, "\n".join(values)) for name, values in parse_fields(io.BytesIO(block)).items()
+        ]
     return {
         "record_id": first.get("warc-record-id"),
         "record_type": kind,
@@ -95,7 +98,7 @@ def _as_row(fields: Fields, block: bytes, payloads: bool) -> dict[str, Any]:
 
 
 def _file_records(uri: str) -> Iterator[tuple[Fields, bytes]]:
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = files.in_task(uri)
     with io.BufferedReader(store.open_input_stream(path), 2**20) as stream:
         try:
             yield from parse_records(stream)

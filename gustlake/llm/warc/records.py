@@ -52,7 +52,7 @@ def parse_fields(lines: Iterator[bytes]) -> Fields:
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[Fields, bytes]]:
-    """The fields and block of each record. Blocks are taken by length, so they may hold anything."""
+    """The fields and block of each record. Blocks are taken by length, whatever they hold."""
     for line in stream:
         if not line.strip():
             continue

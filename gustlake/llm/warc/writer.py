@@ -26,9 +26,10 @@ from gustlake.llm.common import storage
 from gustlake.llm.common.columns import whole_text
 from gustlake.llm.common.skew import salted_join
 from gustlake.llm.common.tasks import Batches, map_batches, slices
+from gustlake.llm.common.workspace import Workspace
 from gustlake.llm.warc.records import CRLF, format_fields, format_record, sha1_base32
 from gustlake.operators.ranking import top_per_group
-from gustlake.sources.scratch import Scratch
+from gustlake.sources import files
 
 FILE_BYTES = 10**9
 PAGE_ID_FIELD = "page-id"
@@ -69,7 +70,7 @@ def write_archives(
         level=compression_level,
     )
     captures = _identified(pages)
-    with Scratch(spark) as scratch:
+    with Workspace(spark) as scratch:
         shareable = captures.where(F.octet_length("payload") >= min_revisit_bytes)
         revisits = _revisits(scratch.store(shareable.drop("payload")))
         once = top_per_group(captures.drop("digest"), ["capture"], ["page_id"], 1)
@@ -79,17 +80,21 @@ def write_archives(
 
 def _identified(pages: DataFrame) -> DataFrame:
     payload = whole_text("html").cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+    )
     return rows.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
 
 
 def _revisits(index: DataFrame) -> DataFrame:
-    """The captures whose payload another holds, with that one's ``original`` and ``original_url``."""
+    """The captures whose payload another holds, with that ``original`` and its URL."""
     holder = F.max(F.struct("page_id", "capture", "url")).alias("holder")
     shared = index.groupBy("digest").agg(holder, F.count("*").alias("pages")).where("pages > 1")
     matched = salted_join(index.select("digest", "capture"), shared, ["digest"], "capture")
     others = matched.where("capture != holder.capture")
-    return others.selectExpr("capture", "holder.capture original", "holder.url original_url").distinct()
+    return others.selectExpr(
+        "capture", "holder.capture original", "holder.url original_url"
+    ).distinct()
 
 
 def _record_id(capture: str, role: str) -> str:
@@ -153,7 +158,7 @@ def _write_files(batches: Batches, uri: str, date: str, file_bytes: int, level:
     pages = (page for part in slices(batches, "payload") for page in part.to_pylist())
     for first in pages:
         name, captures = f"{uuid4().hex}.warc.gz", 0
-        store, path = storage.locate(uri, name)
+        store, path = files.in_task(f"{uri}/{name}")
         with store.open_output_stream(path, compression=None, buffer_size=2**20) as stream:
             size = stream.write(zlib.compress(_file_header(name, date), level, GZIP_FRAMING))
             for page in chain([first], pages):

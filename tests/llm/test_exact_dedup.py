@@ -29,7 +29,14 @@ def test_groups_equal_brute_force_whatever_the_digest(spark, digest):
     texts += [chance.choice(["Busy text", "BUSY TEXT"]) for _ in range(600)]
     texts += [f"text {chance.randrange(500)}" for _ in range(1200)]
     chance.shuffle(texts)
-    rows = [*enumerate(texts), (None, "one"), (None, "alone"), (None, "alike"), (-1, "twice"), (-1, "twice")]
+    rows = [
+        *enumerate(texts),
+        (None, "one"),
+        (None, "alone"),
+        (None, "alike"),
+        (-1, "twice"),
+        (-1, "twice"),
+    ]
     found = find_copies(documents(spark, rows).repartition(5), digest=digest)
     assert_rows(found.drop("digest"), brute_force(rows))
 
@@ -39,4 +46,7 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     docs = with_clashing(documents(spark, rows), "digest", "keep_id", "kept", "content")
     kept = drop_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "text", "digest"), [(2, "A", "extra"), (4, None, "extra"), (None, "b", "extra")])
+    assert_rows(
+        kept.select("doc_id", "text", "digest"),
+        [(2, "A", "extra"), (4, None, "extra"), (None, "b", "extra")],
+    )

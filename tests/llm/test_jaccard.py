@@ -23,7 +23,9 @@ def shingles(text, length):
 
 def similar_pairs(sets, percent):
     for (one, left), (other, right) in combinations(sets.items(), 2):
-        if left and right and 100 * min(len(left), len(right)) >= percent * max(len(left), len(right)):
+        if left and right and 100 * min(len(left), len(right)) >= percent * max(
+            len(left), len(right)
+        ):
             overlap = len(left & right)
             if 100 * overlap >= percent * (len(left) + len(right) - overlap):
                 yield one, other
@@ -48,7 +50,9 @@ def edited(chance, text, edits):
     words = text.split()
     for _ in range(edits):
         at = chance.randrange(len(words))
-        words[at : at + 1] = chance.choice([[prose(chance, 1)], [words[at], "x"], words[at + 1 : at + 2] or ["y"]])
+        words[at : at + 1] = chance.choice(
+            [[prose(chance, 1)], [words[at], "x"], words[at + 1 : at + 2] or ["y"]]
+        )
     return " ".join(words)
 
 
@@ -58,14 +62,23 @@ def tangled_corpus(seed):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two words", "école", "ÉCOLE", "a " * 50, "a " * 5]
     for size, copies in ((120, 200), (118, 30), (66, 40), (20, 20), (9, 10), (270, 10)):
         original = prose(chance, size)
-        texts += [edited(chance, original, chance.randint(0, 1 + size // 25)) for _ in range(copies)]
+        texts += [
+            edited(chance, original, chance.randint(0, 1 + size // 25)) for _ in range(copies)
+        ]
         texts += [" ".join(original.split()[: chance.randint(size // 2, size)]) for _ in range(10)]
     texts.append(prose(chance, 70))
     for _ in range(40):
         texts.append(edited(chance, texts[-1], 1))
     passages = [prose(chance, 55) for _ in range(3)]
     for _ in range(150):
-        texts.append(" ".join([*chance.sample(passages, chance.randint(1, 2)), prose(chance, chance.randint(1, 30))]))
+        texts.append(
+            " ".join(
+                [
+                    *chance.sample(passages, chance.randint(1, 2)),
+                    prose(chance, chance.randint(1, 30)),
+                ]
+            )
+        )
     return list(zip(chance.sample(range(-500, 10**6), len(texts)), texts, strict=True))
 
 
@@ -119,7 +132,9 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     text, other = prose(random.Random(1), 50), prose(random.Random(2), 50)
     staying = [(1, text), (None, text), (7, None), (8, "")]
     going = [(1, text), (2, f"{text} more"), (2, other), (3, f"{other} more")]
-    docs = with_clashing(documents(spark, staying + going), "component_id", "size", "digest", "block")
+    docs = with_clashing(
+        documents(spark, staying + going), "component_id", "size", "digest", "block"
+    )
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), staying)

@@ -22,7 +22,9 @@ def test_layout_case_copyright_lines_and_spelling_do_not_matter(spark):
         f"MIT Licence\n\nCopyright (c) 2021 Ada Example\n{known.MIT}",
         f"© Example Ltd.\r\nAll rights reserved.\r\n{known.MIT.upper()}",
         textwrap.indent(f"(C) 1999 Someone\n{textwrap.fill(known.MIT, 31)}", " * "),
-        known.MIT.replace("sublicense", "sub-licence").replace('"AS IS"', "“as is”").replace(" and ", " & "),
+        known.MIT.replace(
+            "sublicense", "sub-licence"
+        ).replace('"AS IS"', "“as is”").replace(" and ", " & "),
         known.MIT.replace("COPYRIGHT HOLDERS", "copyright\n# owners"),
     ]
     assert findings(spark, texts) == [(["MIT"], True)] * len(texts)
@@ -61,6 +63,15 @@ def test_a_catalog_can_come_from_files_and_name_a_text_twice(spark, tmp_path):
 
 
 def test_odd_rows_in_documents_and_catalog(spark):
-    catalog = table(spark, [("A", "a a"), ("A", "a a"), (None, "b"), ("C", None)], license=pa.string(), text=pa.string())
-    docs = with_clashing(documents(spark, [(1, "a a"), (1, "a a"), (None, "b"), (2, None)]), "lines", "license")
-    assert_rows(scan_licenses(docs, catalog).select("doc_id", "licenses"), [(1, ["A"]), (None, []), (2, [])])
+    catalog = table(
+        spark,
+        [("A", "a a"), ("A", "a a"), (None, "b"), ("C", None)],
+        license=pa.string(),
+        text=pa.string(),
+    )
+    docs = with_clashing(
+        documents(spark, [(1, "a a"), (1, "a a"), (None, "b"), (2, None)]), "lines", "license"
+    )
+    assert_rows(
+        scan_licenses(docs, catalog).select("doc_id", "licenses"), [(1, ["A"]), (None, []), (2, [])]
+    )

@@ -20,8 +20,14 @@ def brute_force(rows):
         return [line.strip(WHITE_SPACE) for line in (text or "").split("\n")]
 
     totals = Counter(host for _, host, _ in rows if host is not None)
-    counts = Counter((host, line) for _, host, text in rows for line in set(bare_lines(text)) - {""})
-    frequent = {(host, line) for (host, line), n in counts.items() if host in totals and n > 1 and n / totals[host] > 0.3}
+    counts = Counter(
+        (host, line) for _, host, text in rows for line in set(bare_lines(text)) - {""}
+    )
+    frequent = {
+        (host, line)
+        for (host, line), n in counts.items()
+        if host in totals and n > 1 and n / totals[host] > 0.3
+    }
     for page_id, host, text in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if (host, line.strip(WHITE_SPACE)) not in frequent]
@@ -34,7 +40,9 @@ def test_cleaning_equals_brute_force_with_a_busy_host(spark):
     hosts = ["busy"] * 500 + [None] * 50 + [f"h{chance.randrange(150)}" for _ in range(500)]
 
     def text():
-        lines = (f"{chance.choice(['', ' '])}line {int(chance.expovariate(0.15))}" for _ in range(5))
+        lines = (
+            f"{chance.choice(['', ' '])}line {int(chance.expovariate(0.15))}" for _ in range(5)
+        )
         return "\n".join([*lines, "", "menu\r"][: chance.randint(1, 7)])
 
     rows = [(n, host, text()) for n, host in enumerate(hosts)]
@@ -45,7 +53,9 @@ def test_cleaning_equals_brute_force_with_a_busy_host(spark):
 
 def test_a_line_must_exceed_the_ratio_on_its_own_host(spark):
     rows = [(1, "a", "x\ny\nx"), (2, "a", "x\ny"), (3, "a", "x"), (4, "a", None), (5, "b", "x\nx")]
-    cleaned = drop_site_boilerplate(with_clashing(pages(spark, rows), "page", "lines", "n_lines"), 0.5)
+    cleaned = drop_site_boilerplate(
+        with_clashing(pages(spark, rows), "page", "lines", "n_lines"), 0.5
+    )
     assert [row.text for row in cleaned.orderBy("page_id").collect()] == ["y", "y", "", "", "x\nx"]
     assert cleaned.first().page == "extra" and dict(cleaned.dtypes)["n_lines"] == "bigint"
 
@@ -73,7 +83,10 @@ def test_hosts(spark, url, host):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ('<title>t</title><script>x="</p>"</script><p>a <b>b</b><BR>c</p> <!-- <p>d --><li>e', "a b\nc\ne"),
+        (
+            '<title>t</title><script>x="</p>"</script><p>a <b>b</b><BR>c</p> <!-- <p>d --><li>e',
+            "a b\nc\ne",
+        ),
         ("1 < 2 &amp;lt; &quot;3&quot;<style>never closed", '1 < 2 &lt; "3"'),
         ("<p>" * 50_000 + "x" + "<a " * 50_000, "x"),
     ],

@@ -69,8 +69,12 @@ def test_quotas_equal_handing_out_seats_one_by_one(mix):
 def test_spans_fill_every_block_exactly_and_stay_within_documents(mix):
     sizes, blocks = by_id(mix.documents), defaultdict(list)
     for span in mix.spans.collect():
-        assert 0 <= span.first_token < span.first_token + span.n_tokens <= sizes[span.doc_id]["size"]
-        blocks[span.shard, span.source, span.block] += range(span.block_offset, span.block_offset + span.n_tokens)
+        assert (
+            0 <= span.first_token < span.first_token + span.n_tokens <= sizes[span.doc_id]["size"]
+        )
+        blocks[span.shard, span.source, span.block] += range(
+            span.block_offset, span.block_offset + span.n_tokens
+        )
     assert all(sorted(places) == [*range(16)] for places in blocks.values())
     quotas = {(row.shard, row.source): row.quota for row in mix.quotas.collect()}
     assert Counter(key[:2] for key in blocks) == quotas
@@ -100,7 +104,13 @@ def test_the_number_of_shuffle_partitions_does_not_matter(docs, mix, configure):
 
 
 def test_whole_rows_are_repeated_or_left_out(spark):
-    rows = [(1, "w w", "up"), (1, "w w", "up"), (None, "w w", None), (2, "w w w w", "out"), (3, "", "void")]
+    rows = [
+        (1, "w w", "up"),
+        (1, "w w", "up"),
+        (None, "w w", None),
+        (2, "w w w w", "out"),
+        (3, "", "void"),
+    ]
     docs = with_clashing(sourced(spark, rows), "size", "ring", "times", "col")
     mixed = mix_documents(docs, named_weights({"up": 3, None: 1, "void": 4}))
     assert mixed.dtypes == docs.dtypes

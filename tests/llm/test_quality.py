@@ -63,8 +63,12 @@ def test_a_document_is_rejected_only_beyond_the_limit_of_lost_text(spark):
     sentence = "a b c d e f g h i j k."
     docs = documents(spark, [(1, f"{sentence}\n12345678"), (2, f"{sentence}\n123456789")])
     found = by_id(clean_lines(docs))
-    assert [(row["removed_chars"], row["kept"]) for row in (found[1], found[2])] == [(8, True), (9, False)]
-    assert clean_lines(docs, QualityRules(max_removed=50, navigation_labels=())).where("kept").count() == 2
+    assert [
+        (row["removed_chars"], row["kept"]) for row in (found[1], found[2])
+    ] == [(8, True), (9, False)]
+    assert clean_lines(
+        docs, QualityRules(max_removed=50, navigation_labels=())
+    ).where("kept").count() == 2
 
 
 def test_repeated_rows_null_ids_and_other_columns_pass_through(spark):

@@ -65,7 +65,9 @@ def test_quality_verdicts_follow_the_labels(spark, small_dir):
     found = by_id(queries.line_quality(spark, small_dir))
     labels = column_by_id(small_dir, "labels", "quality")
     outcomes = Counter((label, found[doc_id]["kept"]) for doc_id, label in labels.items())
-    assert outcomes[1, True] > 20 * outcomes[1, False] and outcomes[0, False] > 10 * outcomes[0, True]
+    assert (
+        outcomes[1, True] > 20 * outcomes[1, False] and outcomes[0, False] > 10 * outcomes[0, True]
+    )
 
 
 def test_held_out_toxic_documents_are_found(spark, data_root):
@@ -73,17 +75,24 @@ def test_held_out_toxic_documents_are_found(spark, data_root):
     found = by_id(queries.toxicity_scores(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in found.items())
     labels = column_by_id(folder, "labels", "toxic")
-    outcomes = Counter((label, found[n]["predicted"]) for n, label in labels.items() if found[n]["held_out"])
+    outcomes = Counter(
+        (label, found[n]["predicted"]) for n, label in labels.items() if found[n]["held_out"]
+    )
     assert outcomes[1, 1] > 20 * (outcomes[1, 0] + outcomes[0, 1])
 
 
 def test_token_digests_equal_the_library(spark, small_dir, texts):
-    words, raw = (Tokenizer.from_file(tokenizer_file(name)) for name in (queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER))
+    words, raw = (
+        Tokenizer.from_file(tokenizer_file(name))
+        for name in (queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER)
+    )
     round_trips, stored, start = [], [], 0
     for doc_id, text in sorted(texts.items()):
         ids = words.encode(text, add_special_tokens=False).ids
         outputs = " ".join(map(str, ids)), words.decode(ids, skip_special_tokens=False)
-        round_trips.append((doc_id, len(ids), *(hashlib.sha256(one.encode()).hexdigest() for one in outputs)))
+        round_trips.append(
+            (doc_id, len(ids), *(hashlib.sha256(one.encode()).hexdigest() for one in outputs))
+        )
         ids = np.array([*raw.encode(text, add_special_tokens=False).ids, 2], "<u4")
         stored.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
@@ -92,11 +101,19 @@ def test_token_digests_equal_the_library(spark, small_dir, texts):
 
 
 def test_archived_payloads_equal_the_pages(spark, small_dir):
-    payloads = {n: html.encode() for n, html in sorted(column_by_id(small_dir, "pages", "html").items())}
+    payloads = {
+        n: html.encode() for n, html in sorted(column_by_id(small_dir, "pages", "html").items())
+    }
     holders = {payload: page_id for page_id, payload in payloads.items()}
     expected = [
         (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
-        + (("response", None, 3) if holders[payload] == page_id else ("revisit", holders[payload], 3))
+        + (
+            ("response", None, 3) if holders[payload] == page_id else (
+                "revisit",
+                holders[payload],
+                3,
+            )
+        )
         for page_id, payload in payloads.items()
     ]
     assert_rows(queries.warc_captures(spark, small_dir).drop("target_uri"), expected)
@@ -104,7 +121,11 @@ def test_archived_payloads_equal_the_pages(spark, small_dir):
 
 def test_every_licence_line_is_recognised(spark, small_dir, texts):
     found = queries.license_findings(spark, small_dir).where("n_licenses > 0")
-    stated = {n for n, text in texts.items() if "license" in text.lower() or "rights reserved" in text.lower()}
+    stated = {
+        n
+        for n, text in texts.items()
+        if "license" in text.lower() or "rights reserved" in text.lower()
+    }
     assert stated and by_id(found).keys() == stated
 
 

@@ -93,7 +93,9 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, end_id, width)
     mapped = [np.memmap(folder / f"{shard.shard}.tokens", width, "r") for shard in shards]
     assert len(shards) > 1 and np.array_equal(np.concatenate(mapped), np.concatenate(ids))
     starts = np.cumsum([0, *map(len, ids)])[:-1].tolist()
-    offsets = [row.base + np.fromfile(folder / f"{row.shard}.offsets", "<u8")[:-1] for row in shards]
+    offsets = [
+        row.base + np.fromfile(folder / f"{row.shard}.offsets", "<u8")[:-1] for row in shards
+    ]
     assert np.concatenate(offsets).tolist() == starts
     (folder / "shard-000000-lost.tokens").write_bytes(b"left by a lost executor")
     expected = [

@@ -25,7 +25,9 @@ def examples(spark):
     chance = random.Random(1)
     endings = "", "s", "er", "ish", "y"
     texts = [
-        insulting(chance, chance.randint(5, 200), endings) if n % 6 == 0 else prose(chance, chance.randint(5, 200))
+        insulting(chance, chance.randint(5, 200), endings) if n % 6 == 0 else prose(
+            chance, chance.randint(5, 200)
+        )
         for n in range(600)
     ]
     labels = [(n, int(n % 6 == 0)) for n in range(600)]
@@ -46,13 +48,18 @@ def test_unseen_forms_are_caught_at_any_length_and_clean_texts_are_not(spark, mo
     clean = [*(prose(chance, size) for size in sizes), *ODD_TEXTS]
     scores = by_id(score_toxicity(documents(spark, enumerate(toxic + clean)), model))
     assert all(0 <= row["score"] <= 1 for row in scores.values())
-    assert {doc_id for doc_id, row in scores.items() if row["score"] >= 0.7} == set(range(len(toxic)))
+    assert (
+        {doc_id for doc_id, row in scores.items() if row["score"] >= 0.7} == set(range(len(toxic)))
+    )
 
 
 def test_the_model_does_not_depend_on_the_partitioning(examples, model, configure):
     configure("spark.sql.shuffle.partitions", 3)
     again = fit_toxicity(examples[0].repartition(5), examples[1])
-    assert (again.ngrams.tolist(), again.weights.tolist()) == (model.ngrams.tolist(), model.weights.tolist())
+    assert (again.ngrams.tolist(), again.weights.tolist()) == (
+        model.ngrams.tolist(),
+        model.weights.tolist(),
+    )
 
 
 def test_features_are_scaled_by_their_log_count_ratio(spark):
@@ -66,8 +73,12 @@ def test_features_are_scaled_by_their_log_count_ratio(spark):
 @pytest.mark.parametrize(("bound", "score"), [(0, 1 / 2), (2, 1 / 4), (9, 1 / 5)])
 def test_one_class_gives_the_smoothed_share_of_the_bounded_sample(spark, bound, score):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c")])
-    model = fit_toxicity(docs, labelled(spark, [(1, 0), (2, 0), (3, 0)]), Training(max_examples=bound))
-    assert [row.score for row in score_toxicity(docs, model).collect()] == pytest.approx([score] * 3)
+    model = fit_toxicity(
+        docs, labelled(spark, [(1, 0), (2, 0), (3, 0)]), Training(max_examples=bound)
+    )
+    assert (
+        [row.score for row in score_toxicity(docs, model).collect()] == pytest.approx([score] * 3)
+    )
 
 
 def test_examples_without_any_ngram_give_their_share(spark):

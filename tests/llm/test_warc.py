@@ -22,7 +22,9 @@ def record(kind, name, *concurrent, block=b""):
     """A record as another crawler might write it, made up for the tests."""
     lines = ["WARC/1.0", f"warc-type: {kind}", *([f"WARC-Record-ID:\r\n <{name}>"] if name else [])]
     lines += [f"WARC-Concurrent-To: <{other}>" for other in concurrent]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    return "\r\n".join(
+        [*lines, f"Content-Length: {len(block)}", "", ""]
+    ).encode() + block + b"\r\n\r\n"
 
 
 def test_pages_come_back_as_whole_captures(spark, tmp_path):
@@ -30,7 +32,11 @@ def test_pages_come_back_as_whole_captures(spark, tmp_path):
     bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", "é" * 2_000_000, *["<p>busy</p>"] * 300]
     rows = [(n, f"https://example.org/{n}", body) for n, body in enumerate(bodies)]
     rows += [(None, "https://example.org/a b\r\nWARC-Type: é", "one"), (-1, None, "no url")]
-    write_archives(with_clashing(pages(spark, rows + rows[-5:]), "capture", "payload"), folder, file_bytes=30_000)
+    write_archives(
+        with_clashing(pages(spark, rows + rows[-5:]), "capture", "payload"),
+        folder,
+        file_bytes=30_000,
+    )
 
     archives = written_archives(spark, folder)
     captures = resolve_revisits(assemble_captures(read_records(archives))).collect()
@@ -47,7 +53,8 @@ def test_pages_come_back_as_whole_captures(spark, tmp_path):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert page_id(holder) == holders[html or ""] and holder.response.payload == payload
         assert capture.response.record_type == ("response" if holder is capture else "revisit")
-        assert capture.response.declared_digest == f"sha1:{digest}" == f"sha1:{holder.response.payload_digest}"
+        assert capture.response.declared_digest == f"sha1:{digest}"
+        assert holder.response.payload_digest == digest
         assert [request.concurrent_to for request in capture.requests] == [[capture.capture_id]]
     assert found["3"].requests[0].http_head == "GET /3 HTTP/1.1\r\nHost: example.org"
     assert found[None].target_uri == "https://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9"
@@ -57,7 +64,9 @@ def test_pages_come_back_as_whole_captures(spark, tmp_path):
 def test_small_payloads_are_always_stored_and_records_are_gzip_members(spark, tmp_path):
     rows = [(1, "u:1", "abc"), (2, "u:2", "abc"), (3, "u:3", "abcd"), (4, "u:4", "abcd")]
     noon = dt.datetime(2025, 1, 2, 12, tzinfo=dt.UTC)
-    manifest = write_archives(pages(spark, rows), str(tmp_path), noon, min_revisit_bytes=4).collect()
+    manifest = (
+        write_archives(pages(spark, rows), str(tmp_path), noon, min_revisit_bytes=4).collect()
+    )
     (tmp_path / "lost.warc.gz").write_bytes(b"left by a lost executor")
 
     records = read_records(written_archives(spark, str(tmp_path)), payloads=False)
@@ -73,24 +82,41 @@ def test_small_payloads_are_always_stored_and_records_are_gzip_members(spark, tm
 
 def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
     one = [record("warcinfo", "i"), record("request", "q1"), record("metadata", "m1", "q1")]
-    one += [record("response", "r2"), record("metadata", "m3", "r3", "r2"), record("request", "lone", "gone")]
-    other = [record("response", "r1", "q1"), record("request", "q2", "r2"), record("metadata", "m2", "r2")]
+    one += [
+        record("response", "r2"),
+        record("metadata", "m3", "r3", "r2"),
+        record("request", "lone", "gone"),
+    ]
+    other = [
+        record("response", "r1", "q1"),
+        record("request", "q2", "r2"),
+        record("metadata", "m2", "r2"),
+    ]
     other += [record("revisit", "r3"), record("response", "r2"), record("request", "q2", "r2")]
     other += [record("resource", None, block=b"a"), record("resource", None, block=b"b")]
     (tmp_path / "one.warc").write_bytes(b"".join(one))
     (tmp_path / "other.warc.gz").write_bytes(gzip.compress(b"".join(other)))
 
-    captures = assemble_captures(with_clashing(read_records(find_archives(spark, str(tmp_path))), "capture_id"))
+    captures = assemble_captures(
+        with_clashing(read_records(find_archives(spark, str(tmp_path))), "capture_id")
+    )
 
     named = captures.where("capture_id NOT LIKE 'urn:sha1:%'")
     assert captures.count() == 6
     assert_rows(
         named.selectExpr("response.record_id a", "requests.record_id b", "metadata.record_id c"),
-        [("r1", ["q1"], ["m1"]), ("r2", ["q2"], ["m2", "m3"]), ("r3", [], []), (None, ["lone"], [])],
+        [
+            ("r1", ["q1"], ["m1"]),
+            ("r2", ["q2"], ["m2", "m3"]),
+            ("r3", [], []),
+            (None, ["lone"], []),
+        ],
     )
 
 
-@pytest.mark.parametrize("content", [record("response", "r", block=b"x" * 50)[:-20], b"plain text"], ids=["cut", "text"])
+@pytest.mark.parametrize(
+    "content", [record("response", "r", block=b"x" * 50)[:-20], b"plain text"], ids=["cut", "text"]
+)
 def test_a_damaged_file_is_named(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)
     with pytest.raises(Exception, match="while reading .*damaged.warc"):
