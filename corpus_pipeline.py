@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustlake.llm.common.workspace import Workspace
 from gustlake.llm.exact_dedup import drop_copies
 from gustlake.llm.jaccard.join import drop_near_copies
 from gustlake.llm.mixing import mix_documents
@@ -18,7 +19,7 @@ from gustlake.llm.tokens import bpe
 from gustlake.llm.tokens.pieces import tokenizer_file
 from gustlake.llm.toxicity import drop_toxic
 from gustlake.sources.inputs import read_table
-from gustlake.sources.scratch import Scratch, materialize
+from gustlake.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, their number, and a digest of what they decode to."""
     coded = bpe.encode_and_decode(docs, tokenizer_file(WORD_TOKENIZER))
-    derived = {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}
+    derived = {
+        "n_tokens": F.size("token_ids").cast("bigint"),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
     return coded.withColumns(derived).drop("decoded")
 
 
@@ -61,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``."""
     *earlier, (_, last) = STAGES
     docs, spent = read_table(spark, sf_dir, "documents"), []
-    with Scratch(spark) as scratch:
+    with Workspace(spark) as scratch:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
             scratch.release(*spent)
