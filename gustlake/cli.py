@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gustlake.operators.answers import TOP_DAYS
 from gustlake.operators.scoring import Scoring, exact_bounds
 from gustlake.operators.selection import Selection, split_list
+from gustlake.plans.audit import audit_silver
+from gustlake.plans.cleanup import clean_up
+from gustlake.plans.export import export_by_city
 from gustlake.plans.gold import ANSWERS, GoldOptions, build_gold, refresh_gold
-from gustlake.plans.report import build_reports, export_by_city, write_reports
+from gustlake.plans.migration import migrate_short_keys, write_short_key_gold
+from gustlake.plans.report import build_reports, write_reports
 from gustlake.plans.schedule import RETRY_SECONDS, rebuild_lake, run_day
 from gustlake.plans.silver import Mode, adopt_silver, load_silver, parse_date
 from gustlake.plans.summaries import summarise_wind
@@ -20,10 +24,10 @@ from gustlake.queries.catalog import CATALOG
 from gustlake.session import SHUFFLE_PARTITIONS, job_session
 from gustlake.sources.bronze import CityChoice
 from gustlake.sources.inputs import preview, read_tree
-from gustlake.sources.lake import Lake, SilverLayout, silver_table
+from gustlake.sources.lake import Gold, Lake, SilverLayout, silver_table
 from gustlake.sources.live import KafkaTopic, MessageLog, MessageSource
 from gustlake.sources.scratch import materialized
-from gustlake.sources.table import ROWS_PER_FILE
+from gustlake.sources.table import ROWS_PER_FILE, Table, Version
 from gustlake.streaming import api_days, archive, hourly, readings, sessions, wind
 from gustlake.streaming.sinks import DAILY, supervise
 
@@ -119,8 +123,35 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Copy some cities' answers into one folder per city, year and month."""
-    export_by_city(spark, args.gold, args.cities, args.output)
+    """Copy gold to plain Parquet with a folder per city."""
+    export_by_city(Gold(spark, args.gold, args.max_records_per_file), args.output, args.cities)
+
+
+def export_short_keys(spark: SparkSession, args: Namespace) -> None:
+    """Copy the facts and their dimensions with six-digit keys, for readers that need those."""
+    write_short_key_gold(Gold(spark, args.gold), args.output)
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Give facts with six-digit keys the current ones, and set the ambiguous facts aside."""
+    migrate_short_keys(spark, args.old, args.gold)
+
+
+def cleanup(spark: SparkSession, args: Namespace) -> None:
+    """Move implausible measurements from silver to a quarantine, and bring gold in line."""
+    clean_up(spark, args.silver, args.gold, _gold_options(args))
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List the readings in bronze that silver lacks or holds otherwise."""
+    days = audit_silver(spark, args.bronze, args.silver, _cities(spark, args), args.output)
+    days.groupBy().sum().show()
+
+
+def relayout(spark: SparkSession, args: Namespace) -> None:
+    """Write silver anew in few, well-filled files, laid out for its present or a planned size."""
+    layout = _layout(args) or SilverLayout.for_rows(silver_table(spark, args.silver).read().count())
+    silver_table(spark, args.silver, layout).compact()
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -165,7 +196,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print the columns, the row count and some rows of any Parquet table."""
-    rows = read_tree(spark, args.table, args.plain_folders)
+    version = Version.of(spark, args.table)
+    if version is None:
+        rows = read_tree(spark, args.table, args.plain_folders)
+    else:
+        rows = Table(spark, args.table, version.schema).read()
     rows.printSchema()
     print(f"{rows.count()} rows")
     preview(rows, args.rows, args.last_by).show(args.rows)
@@ -181,7 +216,7 @@ def _options(*locations: str) -> ArgumentParser:
 
 def _layout_options() -> ArgumentParser:
     group = _options("silver")
-    group.add_argument("--planned-rows", type=int, help="the size to lay a new table out for")
+    group.add_argument("--planned-rows", type=int, help="the size to lay the table out for")
     return group
 
 
@@ -258,7 +293,14 @@ def build_parser() -> ArgumentParser:
     add("--month", type=lambda text: parse_date(f"{text}-01"), metavar="YYYY-MM")
 
     add = command(export, _options("gold", "output"))
-    add("--cities", required=True, type=split_list, metavar="A,B")
+    add("--cities", type=split_list, default=(), metavar="A,B", help="default: all")
+    add("--max-records-per-file", type=int, default=ROWS_PER_FILE)
+
+    command(export_short_keys, _options("gold", "output"))
+    command(migrate, _options("old", "gold"))
+    command(cleanup, _gold_job_options())
+    command(audit, _options("bronze", "silver", "cities-table", "output"))
+    command(relayout, _layout_options())
 
     command(consume, _feed_options())("job", choices=CONSUMERS)
     command(live_silver, _feed_options(), _options("silver", "cities-table"))

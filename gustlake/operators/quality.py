@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,14 +136,16 @@ def temperature_agreement(
     )
 
 
+def has_implausible(limits: dict[str, tuple[float, float]] = PLAUSIBLE) -> Column:
+    """A filter for the rows with a value outside its limits."""
+    return reduce(or_, (~F.col(name).between(*ends) for name, ends in limits.items()))
+
+
 def implausible_readings(
     observations: DataFrame, limits: dict[str, tuple[float, float]] = PLAUSIBLE
 ) -> DataFrame:
     """One row per stored value outside its limits. Takes the rows as stored, NaN included."""
 
-    def fails(name: str) -> Column:
-        return ~F.col(name).between(*limits[name])
-
     def finding(name: str) -> Column:
         value = finite(F.col(name).cast("double"))
         problem = (
@@ -153,15 +156,24 @@ def implausible_readings(
         described = F.struct(
             F.lit(name).alias("column_name"), problem.alias("problem"), value.alias("bad_value")
         )
-        return F.when(fails(name), described)
+        return F.when(has_implausible({name: limits[name]}), described)
 
     return (
-        observations.where(reduce(lambda one, other: one | other, map(fails, limits)))
+        observations.where(has_implausible(limits))
         .select(*SILVER_KEY, F.inline(F.array(*map(finding, limits))), "src_system")
         .where(F.col("problem").isNotNull())
     )
 
 
+def without_implausible(
+    readings: DataFrame, limits: dict[str, tuple[float, float]] = PLAUSIBLE
+) -> DataFrame:
+    """The rows with null in place of each value outside its limits."""
+    return readings.withColumns(
+        {name: F.when(F.col(name).between(*ends), F.col(name)) for name, ends in limits.items()}
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: its type, missing and distinct values and, for numbers, its range.
 

@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustlake.queries import analysis, bronze, gold, live, reports, silver
+from gustlake.queries import analysis, bronze, gold, live, reports, silver, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 CATALOG: dict[str, Query] = {
     name: function
-    for area in (bronze, silver, gold, reports, analysis, live)
+    for area in (bronze, silver, gold, reports, analysis, live, upkeep)
     for name, function in inspect.getmembers(area, inspect.isfunction)
     if function.__module__ == area.__name__ and not name.startswith("_")
 }

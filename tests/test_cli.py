@@ -54,6 +54,13 @@ def test_load_and_rebuild(spark, run, tmp_path, tiny_dir):
     facts = Gold(spark, f"{tmp_path}/gold").table("fact_weather_hourly").read()
     assert facts.count() == silver_table(spark, f"{tmp_path}/silver").read().count() > 400
 
+    run("relayout {silver} --planned-rows 1000000000")
+    run("audit {bronze} {silver} {cities} --output {out}/audit")
+    assert spark.read.parquet(f"{tmp_path}/audit/findings").isEmpty()
+    run("export-short-keys {gold} --output {out}/old")
+    run("migrate --old {out}/old --gold {out}/migrated")
+    assert Gold(spark, f"{tmp_path}/migrated").read("fact_weather_hourly").count() == facts.count()
+
 
 def test_live_jobs(spark, run, tmp_path):
     run("consume archive {log} --output {out}/skipped --once")
