@@ -96,14 +96,9 @@ def write_short_key_gold(gold: Gold, location: str) -> None:
     def write_fact(name: str) -> None:
         rows = gold.read(name)
         for dimension in _dimensions_of(rows):
-            lookup = gold.read(dimension.table).select(
-                dimension.key, dimension.short_key.alias("short")
-            )
-            rows = (
-                star.with_members(rows, lookup)
-                .withColumn(dimension.key, F.col("short"))
-                .drop("short")
-            )
+            key, short = dimension.key, dimension.short_key.alias("short")
+            rows = star.with_members(rows, gold.read(dimension.table).select(key, short))
+            rows = rows.drop(key).withColumnRenamed("short", key)
         write(name, rows, FACTS[name])
 
     dimensions = (partial(write_dimension, dimension) for dimension in (CITY, CONDITION))
@@ -120,63 +115,48 @@ def migrate_short_keys(spark: SparkSession, old: str, location: str) -> Gold:
     def read_old(name: str, schema: Schema) -> DataFrame:
         return spark.read.schema(ddl(_shortened(schema))).parquet(files.literal(f"{old}/{name}"))
 
-    members = {
-        dimension.label: read_old(dimension.table, dimension.schema)
-        for dimension in (CITY, CONDITION)
-    }
+    cities, conditions = (read_old(one.table, one.schema) for one in (CITY, CONDITION))
     facts = {name: read_old(name, schema) for name, schema in FACTS.items()}
-    gold = Gold(spark, location)
-    gold.save(
-        GoldState(buckets_for(facts[HOURLY].count(), PLANNED_MONTHS), outdated=MONTHLY_ANSWERS)
-    )
-    key_map = key_map_table(gold)
-    key_map.overwrite(
-        _mapped(CITY, members[CITY.label]).union(_mapped(CONDITION, members[CONDITION.label]))
-    )
-
-    def store_dimension(dimension: _Dimension, rows: DataFrame) -> None:
-        rekeyed = rows.withColumn(dimension.key, dimension.new_key).distinct()
-        gold.table(dimension.table).overwrite(star.with_unique_key(rekeyed, dimension.key))
-
-    def store_fact(name: str) -> None:
-        rows, new_keys = facts[name], {}
-        for dimension in _dimensions_of(rows):
-            own = key_map.read().where(
-                (F.col("dimension") == dimension.label) & (F.col("members_sharing") == 1)
-            )
-            rows = attach(
-                rows,
-                own.select("short_key", "new_key").toDF(dimension.key, dimension.label),
-                [dimension.key],
-            )
-            new_keys[dimension.key] = F.col(dimension.label)
-        if CONDITION.key in new_keys:
-            unknown = keys.weather_key(F.lit(None), F.lit(None))
-            new_keys[CONDITION.key] = F.nvl2(CONDITION.key, CONDITION.label, unknown)
-        is_clear = F.size(F.array_compact(F.array(*new_keys.values()))) == len(new_keys)
-        migrated = rows.where(is_clear).withColumns(new_keys | {"revision": F.lit(0)})
-        together(
-            spark,
-            partial(gold.table(name).overwrite, migrated),
-            partial(quarantine_table(gold, name).overwrite, rows.where(~is_clear)),
-        )
+    gold, buckets = Gold(spark, location), buckets_for(facts[HOURLY].count(), PLANNED_MONTHS)
+    gold.save(GoldState(buckets, outdated=MONTHLY_ANSWERS))
+    key_map_table(gold).overwrite(_mapped(CITY, cities).union(_mapped(CONDITION, conditions)))
 
+    undated_cities = cities.withColumn("position_ts", F.lit(None).cast("timestamp"))
     unlabelled = facts[HOURLY].where(F.col(CONDITION.key).isNull()).limit(1)
-    unknown_member = unlabelled.select(CONDITION.key, F.lit(keys.UNKNOWN), F.lit(keys.UNKNOWN))
+    unknown = unlabelled.select(CONDITION.key, F.lit(keys.UNKNOWN), F.lit(keys.UNKNOWN))
     together(
         spark,
-        partial(
-            store_dimension,
-            CITY,
-            members[CITY.label].withColumn("position_ts", F.lit(None).cast("timestamp")),
-        ),
-        partial(store_dimension, CONDITION, members[CONDITION.label].union(unknown_member)),
+        partial(_store_dimension, gold, CITY, undated_cities),
+        partial(_store_dimension, gold, CONDITION, conditions.union(unknown)),
         partial(gold.table("dim_date").overwrite, star.date_dimension(facts[DAILY])),
-        *(partial(store_fact, name) for name in FACTS),
+        *(partial(_store_fact, gold, name, rows) for name, rows in facts.items()),
     )
     return gold
 
 
+def _store_dimension(gold: Gold, dimension: _Dimension, members: DataFrame) -> None:
+    rekeyed = members.withColumn(dimension.key, dimension.new_key).distinct()
+    gold.table(dimension.table).overwrite(star.with_unique_key(rekeyed, dimension.key))
+
+
+def _store_fact(gold: Gold, name: str, rows: DataFrame) -> None:
+    unshared, new_keys = key_map_table(gold).read().where("members_sharing = 1"), {}
+    for dimension in _dimensions_of(rows):
+        pairs = unshared.where(F.col("dimension") == dimension.label).select("short_key", "new_key")
+        rows = attach(rows, pairs.toDF(dimension.key, dimension.label), [dimension.key])
+        new_keys[dimension.key] = F.col(dimension.label)
+    if CONDITION.key in new_keys:
+        unknown = keys.weather_key(F.lit(None), F.lit(None))
+        new_keys[CONDITION.key] = F.nvl2(CONDITION.key, CONDITION.label, unknown)
+    is_clear = F.size(F.array_compact(F.array(*new_keys.values()))) == len(new_keys)
+    migrated = rows.where(is_clear).withColumns(new_keys | {"revision": F.lit(0)})
+    together(
+        gold.spark,
+        partial(gold.table(name).overwrite, migrated),
+        partial(quarantine_table(gold, name).overwrite, rows.where(~is_clear)),
+    )
+
+
 def _mapped(dimension: _Dimension, members: DataFrame) -> DataFrame:
     name, detail, *_ = *dimension.names, F.lit("")
     sharing = F.count("*").over(Window.partitionBy(dimension.key))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -36,6 +37,8 @@ from gustlake.sources.scratch import Store, materialize
 REQUIRED_COLUMNS = ("dt", "timezone", "main", "wind", "clouds")
 DELIVERY = ("record_id", "city", "sync_date", "extracted_at")
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+WHOLE_NUMBER = r"^-?\d{1,18}$"
+INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)$"
 
 ROW_GROUPS = pa.schema(
     {
@@ -157,32 +160,22 @@ def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             for number in range(footer.num_row_groups):
                 group = footer.row_group(number)
-                parts.append(
-                    file | {
-                        "row_group": number,
-                        "first_row": first_row,
-                        "bytes": group.total_byte_size,
-                    }
-                )
+                place = {"row_group": number, "first_row": first_row}
+                parts.append(file | place | {"bytes": group.total_byte_size})
                 first_row += group.num_rows
         yield pa.RecordBatch.from_pylist(parts, ROW_GROUPS)
 
 
 def _read_row_group(part: dict, shape: pa.Schema) -> Iterator[list[pa.Array]]:
+    from_file = [pa.scalar(part[field.name], field.type) for field in FROM_FILE]
+    row = part["first_row"]
     with _open(part["uri"]) as parquet:
-        wanted, row = (
-            [name for name in shape.names if name in parquet.schema_arrow.names],
-            part["first_row"],
-        )
-        for batch in parquet.iter_batches(
-            row_groups=[part["row_group"]], columns=wanted, use_threads=False
-        ):
+        wanted = [name for name in shape.names if name in parquet.schema_arrow.names]
+        options = {"row_groups": [part["row_group"]], "columns": wanted, "use_threads": False}
+        for batch in parquet.iter_batches(**options):
             own = _conformed(batch.to_struct_array(), pa.struct(shape)).flatten()
-            shared = [
-                pa.repeat(pa.scalar(part[field.name], field.type), len(batch))
-                for field in FROM_FILE
-            ]
-            yield [*own, *shared, pa.array(range(row, row + len(batch)), pa.int64())]
+            shared = [pa.repeat(value, len(batch)) for value in from_file]
+            yield [*own, *shared, pa.array(np.arange(row, row + len(batch)))]
             row += len(batch)
 
 
@@ -206,9 +199,9 @@ def _conformed(values: pa.Array, wanted: pa.DataType) -> pa.Array:
     if types.is_floating(wanted) and not (types.is_floating(given) or types.is_integer(given)):
         return _parsed(values, DECIMAL).cast(wanted)
     if types.is_integer(wanted) and not types.is_integer(given):
-        return _parsed(values, r"^-?\d{1,18}$").cast(wanted)
+        return _parsed(values, WHOLE_NUMBER).cast(wanted)
     if types.is_timestamp(wanted) and not types.is_timestamp(given):
-        return _parsed(values, r"^\d{4}-\d\d-\d\d[T ][\d:.]{8,15}(Z|[+-]\d\d:\d\d)$").cast(wanted)
+        return _parsed(values, INSTANT).cast(wanted)
     return values.cast(wanted, safe=False)
 
 

@@ -133,9 +133,8 @@ class Table:
         """The rows that equal a scope row in all its columns. Only their folders are read."""
         version = self._current()
         sized = self._sized(scope, version)
-        return sized.join(
-            _select(self._scan(version).where(sized.in_folders), self.schema), "left_semi"
-        )
+        near = _select(self._scan(version).where(sized.in_folders), self.schema)
+        return sized.join(near, "left_semi")
 
     def overwrite(self, rows: DataFrame, gathered: bool = False, **progress: Any) -> None:
         """Make the rows, which may come from this table, its whole content.
@@ -162,12 +161,11 @@ class Table:
         """Replace the stored rows that equal one of the scope rows by ``combine`` of them."""
         version = self.version()
         if version is None:
-            self.overwrite(
-                combine(self._given_columns(no_rows(self.spark, self.schema))), **progress
-            )
+            nothing = self._given_columns(no_rows(self.spark, self.schema))
+            self.overwrite(combine(nothing), **progress)
             return
         sized = self._sized(scope, version)
-        located = self._scan(version, located=True).where(sized.in_folders)
+        located = self._scan(version).where(sized.in_folders)
         holders = sized.join(located, "left_semi").select(FILE, FILE_BYTES).distinct()
         affected = dict(holders.collect())
 
@@ -225,8 +223,8 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).option("basePath", base).parquet(*patterns)
 
-    def _scan(self, version: Version, located: bool = False) -> DataFrame:
-        """The rows that count. Skipped files are pruned when the scan is planned, not read."""
+    def _scan(self, version: Version) -> DataFrame:
+        """The rows that count, with their files. Skipped files are pruned before any is opened."""
         writes = [f"{WRITE}={number}" for number in version.writes]
         # An overwrite without rows leaves no folder.
         if writes and not files.exists(self.spark, f"{self.path}/{version.side}/{writes[0]}"):
@@ -237,9 +235,7 @@ class Table:
         file = F.substring_index("_metadata.file_path", "/", -len(version.levels) - 2)
         if version.skipped:
             rows = rows.where(~file.isin(version.skipped))
-        return rows.withColumns(
-            {FILE: file, FILE_BYTES: F.col("_metadata.file_size")}
-        ) if located else rows
+        return rows.withColumns({FILE: file, FILE_BYTES: F.col("_metadata.file_size")})
 
     def _dealt(self, rows: DataFrame, version: Version, ranged: bool) -> DataFrame:
         """A small folder's rows in one task and so in one file, a large folder's in many."""
