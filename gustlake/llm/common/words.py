@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from gustlake.llm.common.arrays import Ragged, offsets_of
 
@@ -42,6 +43,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words.numbered(words, np.searchsorted(starts, raw.offsets))
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary word, the same in every process."""
+    spellings = words.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+
+
 def number_tuples(columns: list[np.ndarray]) -> np.ndarray:
     """A number per row of 32-bit columns that only equal rows share."""
     table = np.stack(columns, axis=1, dtype=np.int32)

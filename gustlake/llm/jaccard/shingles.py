@@ -7,10 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from gustlake.llm.common.arrays import Ragged, offsets_of, ranges, scramble
-from gustlake.llm.common.words import number_tuples, split_words
+from gustlake.llm.common.words import hash_words, number_tuples, split_words
 
 NO_WORD = -1
 
@@ -52,9 +51,8 @@ def _word_columns(words: Ragged, length: int) -> tuple[list[np.ndarray], np.ndar
 def hashed_shingles(texts: pa.Array, length: int) -> Ragged:
     """Each text's shingles, repeats included, as 64-bit hashes that agree across batches."""
     words = split_words(pc.ascii_lower(texts))
-    # The last entry, which no word can equal, is what NO_WORD picks.
-    spellings = [*words.vocabulary.to_numpy(zero_copy_only=False), b""]
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    # The last entry is what NO_WORD picks.
+    word_hashes = np.append(hash_words(words.vocabulary), np.uint64(0))
     columns, offsets = _word_columns(words.ids, length)
     hashes = np.zeros(offsets[-1], np.uint64)
     for column in columns:

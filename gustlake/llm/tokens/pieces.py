@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import os
-from array import array
+import re
+import string
 from collections.abc import Callable, Iterable
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gustlake.llm.common.arrays import Ragged
-from gustlake.llm.common.words import Words, is_space
+from gustlake.llm.common.words import Words, hash_words, is_space
 
-CACHED_PIECES = 500_000
-LONGEST_CACHED_PIECE = 64
+CACHE_BYTES = 64 * 2**20
 
 # The bytes with which white space other than ASCII begins in UTF-8.
 TWO_BYTE_SPACE_LEAD = 0xC2
 THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
+# Latin-1 letters begin with this byte; so do the two signs that are not letters, × and ÷.
+LATIN_LEAD = 0xC3
+LATIN_SIGNS = (0x97, 0xB7)
+# Marks that are cut off the word before them, or each would make it a piece never seen before.
+CLOSING_MARKS = ".,;:!?"
 # The split pattern of word-end vocabularies; none of its matches holds white space.
 WORDS_WITHOUT_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -40,7 +46,8 @@ def allows_pieces(definition: Definition) -> bool:
     normalizers = _steps(definition["normalizer"], "normalizers")
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
     if not splitters or any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+        any(token[flag] for flag in ("single_word", "lstrip", "rstrip"))
+        or re.search(rf"[\s{CLOSING_MARKS}]", token["content"])
         for token in definition["added_tokens"]
     ):
         return False
@@ -58,29 +65,42 @@ def allows_pieces(definition: Definition) -> bool:
 
 
 def split_pieces(texts: pa.Array) -> Words:
-    """Cut texts before each ASCII white space character that surely starts a run of white space."""
+    """Cut texts where a run of white space surely starts, and between a letter and a mark."""
     raw = Ragged.of_bytes(texts)
+    is_cut = np.zeros(len(raw.values) + 1, bool)
+
+    def preceding(positions: np.ndarray, back: int) -> np.ndarray:
+        return raw.values.take(positions - back, mode="clip")
+
     spaces = np.flatnonzero(is_space(raw.values))
-    last, second_last, third_last = (
-        raw.values.take(spaces - back, mode="clip") for back in (1, 2, 3)
+    after_wide = preceding(spaces, 2) == TWO_BYTE_SPACE_LEAD
+    after_wide |= np.isin(preceding(spaces, 3), THREE_BYTE_SPACE_LEADS)
+    is_cut[spaces] = (preceding(spaces, 1) > 0x20) & ~after_wide
+
+    marks = np.flatnonzero(
+        np.logical_or.reduce([raw.values == ord(mark) for mark in CLOSING_MARKS])
     )
-    after_wide = (second_last == TWO_BYTE_SPACE_LEAD) | np.isin(third_last, THREE_BYTE_SPACE_LEADS)
-    is_cut = np.zeros(len(raw.values) + 1, bool)
-    is_cut[spaces[(last > 0x20) & ~after_wide]] = True
+    last = preceding(marks, 1)
+    after_latin = (preceding(marks, 2) == LATIN_LEAD) & ~np.isin(last, LATIN_SIGNS)
+    is_cut[marks] = after_latin | np.isin(last, [*string.ascii_letters.encode()])
+
     is_cut[raw.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Words.numbered(Ragged(raw.values, cuts), np.searchsorted(cuts, raw.offsets))
 
 
 class PieceEncoder:
-    """Encodes batches of texts and remembers the ids of a bounded number of short pieces."""
+    """Encodes batches of texts, and remembers about ``CACHE_BYTES`` of pieces with their ids.
+
+    They are held in flat arrays, in a quarter of the memory that a dictionary would take.
+    """
 
     def __init__(
         self, definition: Definition, encode_pieces: Callable[[list[str]], Iterable[list[int]]]
     ) -> None:
         self._in_pieces = allows_pieces(definition)
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as 32-bit integers."""
@@ -88,16 +108,38 @@ class PieceEncoder:
             words = split_pieces(texts)
         else:
             words = Words.numbered(Ragged.of_bytes(texts), np.arange(len(texts) + 1))
-        pieces = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, pieces))
-        new = [position for position, ids in enumerate(packed) if ids is None]
-        if len(self._known) > CACHED_PIECES:
-            self._known.clear()
+        rows = self._rows_of(words.vocabulary)
+        ids = self._ids.take(rows)
+        if sum(
+            held.nbytes for held in (self._pieces, self._ids, self._hashes, self._rows)
+        ) > CACHE_BYTES:
+            self._forget()
+        return words.ids.expand(Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()))
+
+    def _forget(self) -> None:
+        """Keep only the empty piece. ``_hashes`` is sorted, and ``_rows`` has each one's piece."""
+        self._pieces, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._rows = hash_words(self._pieces), np.zeros(1, np.int32)
+
+    def _rows_of(self, pieces: pa.Array) -> np.ndarray:
+        """The row of each of these distinct pieces, after adding those that are new."""
+        hashes = hash_words(pieces)
+        order = np.argsort(hashes)
+        hashes, pieces = hashes[order], pieces.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(places, mode="clip")
+        is_new = pc.not_equal(self._pieces.take(rows), pieces).to_numpy(zero_copy_only=False)
+
+        new = pieces.filter(is_new)
         encoded = self._encode_pieces(
-            [pieces[position].decode(errors="replace") for position in new]
+            [piece.decode(errors="replace") for piece in new.to_numpy(False)]
         )
-        for position, ids in zip(new, encoded, strict=True):
-            packed[position] = array("i", ids).tobytes()
-            if len(pieces[position]) <= LONGEST_CACHED_PIECE:
-                self._known[pieces[position]] = packed[position]
-        return words.ids.expand(Ragged.of_binary(pa.array(packed, pa.large_binary()), np.int32))
+        self._ids = pa.concat_arrays([self._ids, pa.array([*encoded], self._ids.type)])
+        rows[is_new] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+        self._rows = np.insert(self._rows, places[is_new], rows[is_new])
+
+        unsorted = np.empty_like(rows)
+        unsorted[order] = rows
+        return unsorted

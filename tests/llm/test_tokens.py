@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gustlake.llm.tokens import bpe
+from gustlake.llm.tokens import bpe, pieces
 from gustlake.llm.tokens.flat_files import read_token_files, write_token_files
 from gustlake.llm.tokens.merges import Merges
 from gustlake.llm.tokens.pieces import tokenizer_file
@@ -21,11 +21,15 @@ WORD_BPE, BYTE_BPE = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_b
 
 def awkward_texts():
     chance = random.Random(1)
-    parts = [*"aeZ1'.é🙂Σ́ \n\t\r\x0b\x1c\x85\xa0 　", " ", "'s", "the", "<|endoftext|>"]
+    parts = [*"aeZ1'.,?×é🙂Σ́ \n\t\r\x0b\x1c\x85\xa0 　", " ", "'s", "the", "<|endoftext|>"]
     mixed = ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(2000)]
     return [*ODD_TEXTS, *mixed, prose(chance, 50_000), "".join(chance.choices("ant", k=100_000))]
 
 
+def colliding_hashes(words):
+    return np.array([len(word) % 3 for word in words.to_pylist()], np.uint64)
+
+
 def changed(tmp_path, path, change):
     definition = json.loads(Path(path).read_text())
     change(definition)
@@ -52,6 +56,16 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(spark, tmp_path):
     assert_like_the_library(spark, path, ["one\ntwo three", "\nx", "y"])
 
 
+@pytest.mark.parametrize("hash_words", [pieces.hash_words, colliding_hashes])
+def test_neither_a_full_cache_nor_colliding_hashes_change_any_id(monkeypatch, hash_words):
+    monkeypatch.setattr(pieces, "CACHE_BYTES", 20_000)
+    monkeypatch.setattr(pieces, "hash_words", hash_words)
+    definition, chance = json.loads(Path(BYTE_BPE).read_text()), random.Random(1)
+    encoder = pieces.PieceEncoder(definition, lambda texts: [[*text.encode()] for text in texts])
+    for text in (prose(chance, 100) for _ in range(40)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == [*text.encode()]
+
+
 def test_byte_level_ids_decode_to_the_original_in_a_separate_pass(spark):
     rows = [(None, text) for text in ODD_TEXTS * 2]
     docs = with_clashing(documents(spark, rows).coalesce(1), "token_ids", "decoded")
