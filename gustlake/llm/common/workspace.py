@@ -1,4 +1,4 @@
-"""Disk space for jobs whose intermediate data is as large as the corpus."""
+"""Disk space and memory for jobs whose intermediate data is as large as the corpus."""
 
 from __future__ import annotations
 
@@ -6,21 +6,27 @@ from typing import Self
 
 from gustlake.sources.scratch import Scratch
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SETTINGS = {
+    # Nothing is ever recomputed from the shuffles that led to a stored table, so their files can go
+    # at once instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time. Larger batches only take memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Workspace(Scratch):
-    """Scratch tables, with shuffle files that live no longer than the step that needs them.
-
-    Nothing is ever recomputed from the shuffles that led to a stored table. So within the block
-    Spark is told to drop their files at once instead of at some later garbage collection.
-    """
+    """Scratch tables, and for as long as they live the session's ``SETTINGS``."""
 
     def __enter__(self) -> Self:
-        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
-        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        self._settings_before = {name: self._spark.conf.get(name) for name in SETTINGS}
+        self._apply(SETTINGS)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
+        self._apply(self._settings_before)
         super().__exit__(*error)
+
+    def _apply(self, settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            self._spark.conf.set(name, value)

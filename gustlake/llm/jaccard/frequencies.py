@@ -21,22 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.llm.common.arrays import Ragged, offsets_of, opens_run, run_offsets, scramble
-from gustlake.llm.common.tasks import (
-    ROW_BYTES,
-    Batches,
-    map_batches,
-    map_groups,
-    slices,
-    task_count,
-)
+from gustlake.llm.common.tasks import ROW_BYTES, Batches, map_batches, slices, task_count
 from gustlake.llm.jaccard.shingles import hashed_shingles
 
 # With ROW_BYTES per document, the positions within a block fit 16 bits.
 BLOCK_BYTES = 4 * 2**20
 # The amount of text whose shingles one bucket counts in memory.
 BUCKET_BYTES = 8 * 2**20
-# Hashing puts some buckets in the same task, so it takes several per task to even them out.
-BUCKETS_PER_TASK = 4
 
 ROSTER = pa.struct(
     [
@@ -106,14 +97,15 @@ class CountedBlock:
 def count_shingles(texts: DataFrame, length: int) -> DataFrame:
     """Rows that, grouped by ``block``, make a :class:`CountedBlock` each."""
     volume = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    tasks = task_count(texts.sparkSession, volume, BUCKETS_PER_TASK * BUCKET_BYTES)
-    bucket_bits = math.ceil(math.log2(BUCKETS_PER_TASK * tasks))
+    tasks = task_count(texts.sparkSession, volume, BUCKET_BYTES)
+    bucket_bits = math.ceil(math.log2(tasks))
     # The order makes a repeated task cut the same blocks, whose parcels may have been read in part.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     parcels = map_batches(ordered, partial(_pack, length=length, bucket_bits=bucket_bits), PARCELS)
-    return map_groups(parcels.repartition(tasks, "bucket"), "bucket", _count, PARCELS).repartition(
-        tasks, "block"
+    answers = map_batches(
+        parcels.repartitionById(2**bucket_bits, F.col("bucket").cast("int")), _count, PARCELS
     )
+    return answers.repartition(tasks, "block")
 
 
 def _set_digests(hashes: np.ndarray, owners: np.ndarray, documents: int) -> pa.Array:
@@ -158,8 +150,14 @@ def _pack(batches: Batches, length: int, bucket_bits: int) -> Batches:
         yield pa.RecordBatch.from_pylist([row], PARCELS)
 
 
-def _count(parcels: pa.RecordBatch) -> pa.RecordBatch:
-    """Put each token's total in place of its count, and leave out the tokens that occur once."""
+def _count(batches: Batches) -> Batches:
+    """Put each token's total in place of its count, and leave out the tokens that occur once.
+
+    A task has exactly one bucket.
+    """
+    if not (received := [*batches]):
+        return
+    parcels = pa.concat_batches(received)
     tokens = Ragged.of_binary(parcels["tokens"], np.uint32)
     numbers = pa.array(tokens.values).dictionary_encode().indices.to_numpy()
     totals = np.bincount(numbers, Ragged.of_binary(parcels["counts"], np.uint32).values)
@@ -170,4 +168,4 @@ def _count(parcels: pa.RecordBatch) -> pa.RecordBatch:
     columns = [Ragged(values[is_shared], offsets_of(lengths)).to_binary() for values in packed]
     answers = [parcels["block"], parcels["bucket"], *columns, parcels["roster"]]
     has_roster = parcels["roster"].is_valid().to_numpy(zero_copy_only=False)
-    return pa.record_batch(answers, schema=PARCELS).filter((lengths > 0) | has_roster)
+    yield pa.record_batch(answers, schema=PARCELS).filter((lengths > 0) | has_roster)
