@@ -96,7 +96,7 @@ class PrefixScheme:
         groups = run_offsets(owners[grouped], arity[grouped], subclass[grouped])
         place, earlier = np.empty_like(grouped), np.empty_like(grouped)
         place[grouped] = np.arange(len(grouped))
-        earlier[grouped] = ranges(np.zeros(len(groups) - 1, np.int64), np.diff(groups))
+        earlier[grouped] = ranges(0, np.diff(groups))
 
         completes = earlier >= arity - 1
         completed, sets = offsets_of(completes), run_offsets(owners)

@@ -4,7 +4,7 @@ A feature is the number of different words in a text that hold an n-gram, times
 more often toxic texts have that n-gram than others (Wang and Manning, "Baselines and Bigrams", ACL
 2012). N-grams catch inflected and misspelt insults in any language. Counting different words keeps
 one repeated word from deciding, and dividing by the root of their number keeps a long text from
-adding up chance matches.
+adding up chance matches. A long text is scored by its worst passage, so length hides nothing.
 
 The n-grams of the labelled sample are counted by Spark. Only the most telling ones, and a byte per
 example for each, come together for the fit. Scoring is one pass without a shuffle.
@@ -24,10 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.llm.common.arrays import Ragged, offsets_of, run_offsets, scramble
+from gustlake.llm.common.arrays import Ragged, offsets_of, ranges, run_offsets, scramble
 from gustlake.llm.common.columns import boxed, unboxed, whole_text
 from gustlake.llm.common.tasks import Batches, add_columns, map_batches, shuffle_partitions, slices
-from gustlake.llm.common.words import split_words
+from gustlake.llm.common.words import Words, split_words
 from gustlake.llm.common.workspace import Workspace
 
 # Punctuation that is taken off both ends of a word.
@@ -39,6 +39,7 @@ SCREEN_BITS = 20
 HIGHEST_COUNT = 255
 # Texts with this many different words have their counts as they are; shorter ones gain little.
 PIVOT_WORDS = 100
+PASSAGE_WORDS = 500
 # The most by which one step of the fit changes an example's log odds.
 LONGEST_STEP = 2.0
 
@@ -53,16 +54,17 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the
     ``max_features`` n-grams that say most about the label. ``smoothing`` is added to the counts of
-    the log-count ratio. In the summed log loss a toxic example weighs ``toxic_weight`` clean ones,
-    and ``l1`` and ``l2`` penalise the weights against that sum.
+    the log-count ratio. ``l1`` and ``l2`` penalise the weights against the summed log loss, in
+    which both labels weigh the same for a ``balance`` of 1, and all examples for 0. ``l1`` is per
+    square root of the examples, as that is how chance correlations grow.
     """
 
     ngram_lengths: range = range(3, 9)
     max_examples: int = 20_000
     max_features: int = 2048
     smoothing: float = 1.0
-    toxic_weight: float = 3.0
-    l1: float = 2.0
+    balance: float = 0.5
+    l1: float = 0.04
     l2: float = 0.2
     sweeps: int = 100
 
@@ -78,9 +80,12 @@ class ToxicityModel:
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        found = _Matches.of(texts, self.ngrams, self.ngram_lengths)
+        words = split_words(texts)
+        passages, firsts = _passages(words.ids)
+        found = _Matches.of(Words(passages, words.vocabulary), self.ngrams, self.ngram_lengths)
         evidence = found.counts * (self.ratios * self.weights)[found.features]
-        return _sigmoid(self.bias + found.scales * np.bincount(found.texts, evidence, len(texts)))
+        margins = found.scales * np.bincount(found.texts, evidence, len(passages))
+        return _sigmoid(self.bias + np.maximum.reduceat(margins, firsts))
 
 
 def fit_toxicity(
@@ -132,6 +137,14 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def _passages(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Each text cut evenly into passages of at most ``PASSAGE_WORDS``, and each one's first."""
+    counts = np.maximum(-(-texts.lengths // PASSAGE_WORDS), 1)
+    owners, places = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
+    starts = texts.offsets[owners] + places * texts.lengths[owners] // counts[owners]
+    return Ragged(texts.values, np.append(starts, texts.offsets[-1])), offsets_of(counts)[:-1]
+
+
 def _ngram_hashes(vocabulary: pa.Array, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the n-grams of all words between spaces, and the word that each is from."""
     words = pc.utf8_lower(pc.utf8_trim(vocabulary.view(pa.string()), EDGE_MARKS))
@@ -165,8 +178,7 @@ class _Matches(NamedTuple):
     scales: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, ngrams: np.ndarray, lengths: range) -> _Matches:
-        words = split_words(texts)
+    def of(cls, words: Words, ngrams: np.ndarray, lengths: range) -> _Matches:
         different = words.ids.distinct()
         found = different.expand(_known_ngrams(words.vocabulary, ngrams, lengths))
         pairs = np.sort(found.owners.astype(np.int64) << 32 | found.values)
@@ -249,7 +261,7 @@ def _telling_ngrams(
 
 def _describe(batches: Batches, ngrams: np.ndarray, lengths: range) -> Batches:
     for part in slices(batches, "text", COUNTED_BYTES):
-        found = _Matches.of(part["text"], ngrams, lengths)
+        found = _Matches.of(split_words(part["text"]), ngrams, lengths)
         table = np.zeros((len(part), len(ngrams)), np.uint8)
         table[found.texts, found.features] = found.counts
         rows = [row.tobytes() for row in table]
@@ -268,8 +280,9 @@ def _fit_weights(
     ``counts`` has a row per feature. Weights are not negative, so a feature can only count in the
     direction of its ratio. Unused features are retried every tenth sweep.
     """
-    importance = np.where(is_toxic, training.toxic_weight, 1.0)
-    weights, bias = np.zeros(len(ratios)), float(np.log(is_toxic.sum() / (~is_toxic).sum()))
+    odds = is_toxic.sum() / (~is_toxic).sum()
+    importance = np.where(is_toxic, odds**-training.balance, 1.0)
+    weights, bias = np.zeros(len(ratios)), float(np.log(odds))
     margins = np.full(len(is_toxic), bias)
 
     def newton_step(rows: np.ndarray, values: np.ndarray, penalty_slope: float) -> float:
@@ -279,13 +292,14 @@ def _fit_weights(
         longest = LONGEST_STEP / np.abs(values).max()
         return float(max(min(-slope / curvature, longest), -longest))
 
+    l1 = training.l1 * np.sqrt(len(is_toxic))
     support = np.abs(ratios) * [np.count_nonzero(row) for row in counts]
     strongest_first = np.argsort(-support, kind="stable")[: np.count_nonzero(support)]
     for sweep in range(training.sweeps):
         for feature in strongest_first[(weights[strongest_first] > 0) | (sweep % 10 == 0)]:
             rows, weight = np.flatnonzero(counts[feature] > 0), weights[feature]
             values = ratios[feature] * scales[rows] * counts[feature, rows]
-            step = max(newton_step(rows, values, training.l1 + training.l2 * weight), -weight)
+            step = max(newton_step(rows, values, l1 + training.l2 * weight), -weight)
             weights[feature] += step
             margins[rows] += step * values
         step = newton_step(np.arange(len(margins)), np.ones(len(margins)), 0.0)

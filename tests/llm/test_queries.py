@@ -74,11 +74,13 @@ def test_held_out_toxic_documents_are_found(spark, data_root):
     folder = str(data_root / "sf0.1")
     found = by_id(queries.toxicity_scores(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in found.items())
-    labels = column_by_id(folder, "labels", "toxic")
-    outcomes = Counter(
-        (label, found[n]["predicted"]) for n, label in labels.items() if found[n]["held_out"]
-    )
-    assert outcomes[1, 1] > 20 * (outcomes[1, 0] + outcomes[0, 1])
+    toxic, is_prose = (column_by_id(folder, "labels", name) for name in ("toxic", "quality"))
+    verdicts = {n: (toxic[n], found[n]["predicted"]) for n in toxic if found[n]["held_out"]}
+    # Some junk texts are labelled toxic without having any toxic word, so no model finds them all.
+    overall = Counter(verdicts.values())
+    assert overall[1, 1] > 8 * overall[1, 0] and overall[1, 1] > 50 * overall[0, 1]
+    in_prose = Counter(verdict for n, verdict in verdicts.items() if is_prose[n])
+    assert in_prose[1, 1] > 20 * (in_prose[1, 0] + in_prose[0, 1])
 
 
 def test_token_digests_equal_the_library(spark, small_dir, texts):
