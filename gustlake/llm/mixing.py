@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gustlake.llm.common.columns import boxed, unboxed, whole_text, word_count
 from gustlake.llm.common.tasks import shuffle_partitions
+from gustlake.llm.common.workspace import Workspace
 from gustlake.operators.ranking import top_per_group
 from gustlake.sources.scratch import materialize
 
@@ -83,7 +84,8 @@ class Mix:
 
     ``sources``: ``source``, ``source_size``, ``weight``, ``target`` and ``blocks``.
     ``quotas``: per ``shard`` and ``source`` the ``quota`` of blocks, from its ``first_block`` on.
-    ``documents``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``.
+    ``documents``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and
+    a ``fingerprint`` of the text.
     ``spans``: what a writer puts in each ``shard``. For the ``block`` of a ``source``, from its
     token ``block_offset`` on, ``n_tokens`` tokens of ``doc_id`` starting at ``first_token``.
     """
@@ -105,23 +107,26 @@ def plan_mix(
 
     Each source's tokens taken are within one block of its target, and no document is taken more
     than ``max_passes`` times. Rows without a source form a source of their own. Empty documents and
-    sources without a positive weight give nothing. Rows that agree in id, source and size are one
+    sources without a positive weight give nothing. Rows that agree in id, source and text are one
     document, also where the id is null.
     """
-    sized = materialize(_sized(docs, size).drop("row").distinct())
-    totals = materialize(sized.groupBy("ring").agg(F.sum("size").alias("source_size")))
-    budget = settings.budget * (totals.agg(F.sum("source_size")).first()[0] or 0)
-    block = int(max(1, min(settings.block_tokens, budget // settings.fewest_blocks)))
-
-    sources = materialize(
-        _with_seats(_with_targets(totals, weights, budget, settings), block, settings)
-    )
-    quotas = materialize(_shard_quotas(sources, block, settings.shard_blocks))
-    placed = materialize(_placed_in_rings(sized, sources, settings.seed))
+    with Workspace(docs.sparkSession) as scratch:
+        tokens = word_count(whole_text()) if size is None else F.greatest(size, F.lit(0))
+        sized = scratch.store(
+            docs.select(*_identity(), tokens.cast("bigint").alias("size")).distinct()
+        )
+        totals = scratch.store(sized.groupBy("ring").agg(F.sum("size").alias("source_size")))
+        budget = settings.budget * (totals.agg(F.sum("source_size")).first()[0] or 0)
+        block = int(max(1, min(settings.block_tokens, budget // settings.fewest_blocks)))
+
+        targets = _with_targets(totals, weights, budget, settings)
+        sources = materialize(_with_seats(targets, block, settings))
+        quotas = materialize(_shard_quotas(sources, block, settings.shard_blocks))
+        placed = materialize(_placed_in_rings(sized, sources, settings.seed))
     spans = _spans(placed, quotas, block, settings.max_passes)
 
     taken = F.sum("n_tokens").alias("taken")
-    described = ["doc_id", "ring", "size", "source_size", "target"]
+    described = ["doc_id", "ring", "fingerprint", "size", "source_size", "target"]
     untaken = placed.select(*described, F.lit(0).alias("n_tokens"))
     documents = spans.select(untaken.columns).unionByName(untaken).groupBy(described).agg(taken)
     source = F.col("ring.source").alias("source")
@@ -129,7 +134,7 @@ def plan_mix(
         block,
         sources.select(source, "source_size", "weight", "target", "blocks"),
         quotas.select("shard", source, "first_block", "quota"),
-        documents.select("doc_id", source, "size", "source_size", "target", "taken"),
+        documents.select("doc_id", source, "size", "source_size", "target", "taken", "fingerprint"),
         spans.select("shard", source, "block", "block_offset", "doc_id", "first_token", "n_tokens"),
     )
 
@@ -144,25 +149,23 @@ def mix_documents(
 
     A document that is taken in part is rounded to the nearest whole number of times.
     """
-    chosen = plan_mix(docs, weights, settings, size).documents.where(
-        "2 * taken >= size AND size > 0"
+    documents = plan_mix(docs, weights, settings, size).documents
+    chosen = documents.where("size > 0 AND 2 * taken >= size").select(
+        F.struct("doc_id", _ring(), "fingerprint").alias("identity"),
+        F.expr("(2 * taken + size) DIV (2 * size)").alias("times"),
     )
-    identity = F.struct("doc_id", _ring().alias("ring"), "size").alias("identity")
-    times = F.expr("(2 * taken + size) DIV (2 * size)").cast("int").alias("times")
-    rows = _sized(docs, size).select(F.struct("doc_id", "ring", "size").alias("identity"), "row")
-    once = top_per_group(rows, ["identity"], [F.col("row.text")], 1)
-    matched = once.join(chosen.select(identity, times), "identity")
+    rows = boxed(docs, F.struct(*_identity()).alias("identity"))
+    matched = top_per_group(rows, ["identity"], [F.col("row.text")], 1).join(chosen, "identity")
     return unboxed(matched.select("row", F.explode(F.sequence(F.lit(1), "times"))))
 
 
 def _ring() -> Column:
     """The source as a key under which nulls meet in joins."""
-    return F.struct(F.col("source").cast("string").alias("source"))
+    return F.struct(F.col("source").cast("string").alias("source")).alias("ring")
 
 
-def _sized(docs: DataFrame, size: Column | None) -> DataFrame:
-    tokens = word_count(whole_text()) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    return boxed(docs, "doc_id", _ring().alias("ring"), tokens.alias("size"))
+def _identity() -> list[Column]:
+    return [F.col("doc_id"), _ring(), F.xxhash64(whole_text()).alias("fingerprint")]
 
 
 def _with_targets(
@@ -175,18 +178,14 @@ def _with_targets(
     afterwards. So the true rate is the highest of them.
     """
     weight = F.greatest(weights(F.col("ring.source")).cast("double"), F.lit(0.0))
-    weighted = totals.withColumn("weight", weight)
-    cap = F.when(F.col("weight") > 0, settings.max_passes * F.col("source_size")).otherwise(0)
-    order = Window.orderBy(F.try_divide(cap, F.col("weight")), "ring")
-    capped = F.sum(cap).over(order) - cap
-    sharing = (
-        F.sum("weight").over(Window.partitionBy()) - F.sum("weight").over(order) + F.col("weight")
-    )
+    cap = F.when(F.col("weight") > 0, settings.max_passes * F.col("source_size")).otherwise(0.0)
+    weighted = totals.withColumn("weight", weight).withColumn("cap", cap)
+    order = [F.try_divide("cap", "weight"), "ring"]
+    capped = _ahead("cap", [], order)
+    sharing = F.sum("weight").over(Window.partitionBy()) - _ahead("weight", [], order)
     rates = weighted.withColumn("rate", F.try_divide(budget - capped, sharing))
     rate = F.coalesce(F.max("rate").over(Window.partitionBy()), F.lit(0.0))
-    return (
-        rates.withColumn("target", F.least(cap.cast("double"), rate * F.col("weight"))).drop("rate")
-    )
+    return rates.withColumn("target", F.least("cap", rate * F.col("weight"))).drop("cap", "rate")
 
 
 def _with_seats(sources: DataFrame, block: int, settings: MixSettings) -> DataFrame:
@@ -200,7 +199,7 @@ def _strata(rows: DataFrame) -> int:
     return STRATA_PER_TASK * shuffle_partitions(rows.sparkSession)
 
 
-def _ahead(amount: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+def _ahead(amount: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(amount).over(window) - F.col(amount)
 
@@ -232,7 +231,7 @@ def _shard_quotas(sources: DataFrame, block: int, shard_blocks: int) -> DataFram
 
 def _placed_in_rings(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add ``start``, the distance of a document's first token from its source's first block."""
-    lot = F.xxhash64(F.lit(seed), "doc_id")
+    lot = F.xxhash64(F.lit(seed), "doc_id", "fingerprint")
     stratum = F.shiftright(lot, 64 - _strata(sized).bit_length())
     drawn = sized.withColumns({"lot": lot, "stratum": stratum})
     strata = drawn.groupBy("ring", "stratum").agg(F.sum("size").alias("tokens"))

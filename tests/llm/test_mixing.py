@@ -117,6 +117,11 @@ def test_whole_rows_are_repeated_or_left_out(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 3, None: 1}
 
 
+def test_different_texts_under_one_id_stay_apart(spark):
+    docs = sourced(spark, [(1, "a", "s"), (1, "b", "s"), (None, "c", "s"), (None, "d", "s")])
+    assert_rows(mix_documents(docs, WEIGHTS), docs)
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="below 1"):
         MixSettings(block_tokens=0)
