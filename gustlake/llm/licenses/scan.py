@@ -10,8 +10,6 @@ Only DataFrame functions are used. The texts are read once, and only matches are
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from gustlake.operators.joins import attach
 from gustlake.sources import files
 
 # The start of a line, up to its first letter or digit.
-LINE_START = r"(?m)^[^\p{L}\p{N}©\n]*+"
+LINE_START = r"(?md)^[^\p{L}\p{N}©\n]*+"
 # A line that says who holds the copyright, with the reservation that often follows it.
 COPYRIGHT_LINE = (
     r"(?:(?:portions )?copyright:?\h*(?:\(c\)|©|\d{4}|[<\[{])|©|(?<=\()c\)\h*\d{4}).*"
@@ -107,10 +105,9 @@ def _with_canonical_lines(rows: DataFrame, key: str) -> DataFrame:
     """The key and ``lines``: the canonical form, but with the line feeds still in it."""
     ignored = f"{LINE_START}(?:{COPYRIGHT_LINE}|{LIST_MARKER})"
     bare = rows.select(key, F.regexp_replace(F.lower(whole_text()), ignored, "").alias("text"))
-    text = F.col("text")
-    respelled = reduce(
-        lambda done, pair: F.regexp_replace(done, *pair), EQUIVALENT_SPELLINGS.items(), text
-    )
+    text = respelled = F.col("text")
+    for pattern, spelling in EQUIVALENT_SPELLINGS.items():
+        respelled = F.regexp_replace(respelled, pattern, spelling)
     # One search for all spellings spares most texts the many replacements.
     uniform = F.when(text.rlike("|".join(EQUIVALENT_SPELLINGS)), respelled).otherwise(text)
     return bare.select(key, F.regexp_replace(uniform, NOT_ESSENTIAL, "").alias("lines"))
