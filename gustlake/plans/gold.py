@@ -103,7 +103,6 @@ def build_gold(
         _FullRun(gold, options, 0, sizes).publish(silver, outlined)
     newest = max((loaded for _, _, loaded in months), default=None)
     gold.save(replace(gold.state, read_until=newest, outdated=options.skipped_answers))
-    _complete(gold, options)
     return gold
 
 
@@ -156,6 +155,11 @@ def _complete(gold: Gold, options: GoldOptions) -> None:
         run = _FullRun(gold, replace(options, only_answers=lagging), gold.state.revision, {})
         together(gold.spark, run.answer_from_hours, run.answer_from_days)
         gold.save(replace(gold.state, outdated=sorted({*gold.state.outdated} - {*lagging})))
+    _take_snapshot(gold, options)
+
+
+def _take_snapshot(gold: Gold, options: GoldOptions) -> None:
+    """Compare a date of all stored days with last year, unless they are as when that was done."""
     if COMPARISON not in options.only_answers:
         return
     daily = gold.read(DAILY)
@@ -196,7 +200,8 @@ class _Run(ABC):
         def publish_days() -> None:
             days = star.daily_facts(self.stored(facts), "city_key")
             self.store(self.gold.table(DAILY), days.withColumn("revision", F.lit(self.revision)))
-            self.answer_from_days()
+            snapshot = partial(_take_snapshot, self.gold, self.options)
+            together(spark, self.answer_from_days, snapshot)
 
         spark, facts = self.gold.spark, self.gold.table(HOURLY)
         dimensions = (partial(store_dimension, name) for name in DIMENSIONS)
@@ -212,10 +217,8 @@ class _Run(ABC):
 
     def answer_from_days(self) -> None:
         if names := self._asked_for(DAY_RANKINGS):
-            daily = self.stored(self.gold.table(DAILY))
-            self._answer(
-                {name: DAY_RANKINGS[name](daily, self.options.top_k, "city_key") for name in names}
-            )
+            daily, count = self.stored(self.gold.table(DAILY)), self.options.top_k
+            self._answer({name: DAY_RANKINGS[name](daily, count, "city_key") for name in names})
 
     def _profile_hours(self, hourly: DataFrame) -> None:
         with materialized(answers.sun_and_wind_by_hour(hourly, "city_key")) as profiles:
@@ -233,9 +236,8 @@ class _Run(ABC):
             named = star.with_city_names(by_key[name], self.gold.read("dim_city"))
             self.store(self.gold.table(name), named)
 
-        together(
-            self.gold.spark, *(partial(store_answer, name) for name in self._asked_for(by_key))
-        )
+        wanted = self._asked_for(by_key)
+        together(self.gold.spark, *(partial(store_answer, name) for name in wanted))
 
 
 @dataclass(frozen=True)

@@ -82,6 +82,5 @@ def keep_api_daily_weather(
             touched = fresh.select(*CITY_DAY).distinct()
             days.replace(_daily_weather(readings.read_matching(touched)), touched)
 
-    return for_each_batch(
-        watch_api_files(spark, api_files, files_per_batch), location, merge, trigger_seconds
-    )
+    arrivals = watch_api_files(spark, api_files, files_per_batch)
+    return for_each_batch(arrivals, location, merge, trigger_seconds)

@@ -155,40 +155,39 @@ def publish_final_hours(
     table = _outcomes_table(spark, location)
 
     def judged(messages: DataFrame) -> DataFrame:
-        reasoned = _with_hour(messages).withColumn(
-            "reason", cutoff.reason(table.progress().get("closed_until"))
-        )
-        payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        return reasoned.withColumn("payload", payload).select(
-            *SET_ASIDE, "event_ts", "temp_c", "wind_speed"
+        reason = cutoff.reason(table.progress().get("closed_until"))
+        return (
+            _with_hour(messages)
+            .withColumn("reason", reason)
+            .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+            .select(*SET_ASIDE, "event_ts", "temp_c", "wind_speed")
         )
 
-    def advance(messages: DataFrame, batch_id: int) -> None:
-        progress = table.progress()
-        if progress.get("batch_id") == batch_id:
-            return
-        counting = messages.where(F.col("reason").isNull())
-        reached = F.unix_seconds(F.max("event_ts")) - cutoff.delay
-        closed_until = (
-            counting.agg(F.greatest(reached, F.lit(progress.get("closed_until")))).first()[0]
-        )
-        aside = _dated(
-            messages.dropna(subset="reason").select(*SET_ASIDE, F.lit(ASIDE).alias("output"))
-        )
+    advance = partial(_advance, table, cutoff)
+    return sinks.merge_messages(spark, source, location, judged, advance, trigger_seconds)
 
-        def outcomes(open_hours: DataFrame) -> DataFrame:
-            fresh = _summarise(counting)
-            hours = _add_up(open_hours.select(fresh.columns).unionByName(fresh))
-            placed = hours.withColumn(
-                "output", F.when(_has_ended(closed_until), PUBLISHED).otherwise(OPEN)
-            )
-            both = placed.unionByName(aside, allowMissingColumns=True)
-            return both.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-        scope = spark.range(1, numPartitions=1).select(F.lit(OPEN).alias("output"))
-        table.merge(scope, outcomes, batch_id=batch_id, closed_until=closed_until)
+def _advance(table: Table, cutoff: Cutoff, messages: DataFrame, batch_id: int) -> None:
+    """Add a batch to the open hours and publish those that it closes. A replay does nothing."""
+    progress = table.progress()
+    if progress.get("batch_id") == batch_id:
+        return
+    counting, aside = messages.where("reason IS NULL"), messages.where("reason IS NOT NULL")
+    reached = F.unix_seconds(F.max("event_ts")) - cutoff.delay
+    (closed_until,) = counting.agg(F.greatest(reached, F.lit(progress.get("closed_until")))).first()
 
-    return sinks.merge_messages(spark, source, location, judged, advance, trigger_seconds)
+    def outcomes(open_hours: DataFrame) -> DataFrame:
+        fresh = _summarise(counting)
+        set_aside = _dated(aside.select(*SET_ASIDE, F.lit(ASIDE).alias("output")))
+        return (
+            _add_up(open_hours.select(fresh.columns).unionByName(fresh))
+            .withColumn("output", F.when(_has_ended(closed_until), PUBLISHED).otherwise(OPEN))
+            .unionByName(set_aside, allowMissingColumns=True)
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
+
+    scope = table.spark.range(1, numPartitions=1).select(F.lit(OPEN).alias("output"))
+    table.merge(scope, outcomes, batch_id=batch_id, closed_until=closed_until)
 
 
 def _read_output(spark: SparkSession, location: str, output: str) -> DataFrame:

@@ -160,10 +160,10 @@ def test_reports_follow_the_city_list(spark, built):
 
 def test_reports_are_stored_in_order_whatever_the_cities_are_called(spark, built, tmp_path):
     compared = ["A", "007", "Peña 1e3"]
-    tables = write_reports(spark, build_reports(spark, built.location, (), compared), str(tmp_path))
-    pivot = pq.read_table(tables["solar_month_pivot"].path)
+    write_reports(spark, build_reports(spark, built.location, (), compared), str(tmp_path))
+    pivot = pq.read_table(tmp_path / "solar_month_pivot")
     assert pivot.column_names == ["local_hour", "a", "007", "peña_1e3"]
-    months = pq.read_table(tables["score_delta_monthly"].path)["year_month"].to_pylist()
+    months = pq.read_table(tmp_path / "score_delta_monthly")["year_month"].to_pylist()
     assert months == ["2024-09", "2024-10", "2025-10"] * 2
 
 
