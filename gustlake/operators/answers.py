@@ -156,10 +156,8 @@ def worst_days(daily: DataFrame, count: int = TOP_DAYS, city: str = BY_NAME) ->
 
 def best_and_worst_days(daily: DataFrame, count: int = TOP_DAYS) -> DataFrame:
     """Both rankings from one pass, told apart by ``type``. A day may be in both."""
-    month, score = (
-        Window.partitionBy(BY_NAME, "event_year", "event_month"),
-        comparable(F.col("rps_day")),
-    )
+    month = Window.partitionBy(BY_NAME, "event_year", "event_month")
+    score = comparable(F.col("rps_day"))
     ranked = daily.withColumns(
         {
             "best": F.row_number().over(month.orderBy(score.desc(), "event_date")),

@@ -32,9 +32,8 @@ def refine_groups(
         while True:
             state = scratch.store(state)
             settled.append(state.where(~is_open))
-            total, size = (
-                state.agg(F.sum(row_bytes(state)), F.sum(F.when(is_open, row_bytes(state)))).first()
-            )
+            each = row_bytes(state)
+            total, size = state.agg(F.sum(each), F.sum(F.when(is_open, each))).first()
             if not size:
                 return materialize(reduce(DataFrame.unionByName, settled))
             unsettled, open_bytes = state.where(is_open), open_bytes or total

@@ -135,10 +135,8 @@ def bronze_readings(
 
     def feed(mode: Mode) -> tuple[DataFrame, LoadReport]:
         screened = _screen(mode, bronze, CityChoice(cities), None, scratch)
-        return (
-            screened.where("is_accepted").select(*SILVER_KEY, *MEASURED),
-            _count(screened, mode, now),
-        )
+        accepted = screened.where("is_accepted").select(*SILVER_KEY, *MEASURED)
+        return accepted, _count(screened, mode, now)
 
     feeds = together(spark, partial(feed, Mode.HISTORY), partial(feed, Mode.DAY))
     (uploaded, synced), reports = zip(*feeds, strict=True)

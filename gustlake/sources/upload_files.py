@@ -72,11 +72,10 @@ def read_upload_files(
     # No folder name has a slash, so an owner named by its key is never taken for a folder.
     owner = F.when(is_shared, F.concat(F.lit("/"), F.get(numbers, 1))).otherwise(F.col("folder"))
     named_id = F.get(numbers, 0).try_cast("bigint")
+    date = F.regexp_extract("day_folder", "^ingest_date=([^/]+)$", 1).try_cast("date")
     listing = list_feed(spark, root, cities.folders("upload_prefix"), days, ".json").select(
         owner.alias("owner"),
-        F.regexp_extract(
-            "day_folder", "^ingest_date=([^/]+)$", 1
-        ).try_cast("date").alias("ingest_date"),
+        date.alias("ingest_date"),
         F.when(is_shared, named_id).otherwise(F.unix_micros("modified")).alias("file_id"),
         F.col("name").alias("file_name"),
         "uri",
