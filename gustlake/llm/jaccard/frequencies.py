@@ -26,8 +26,6 @@ from gustlake.llm.jaccard.shingles import hashed_shingles
 
 # With ROW_BYTES per document, the positions within a block fit 16 bits.
 BLOCK_BYTES = 4 * 2**20
-# The amount of text whose shingles one bucket counts in memory.
-BUCKET_BYTES = 8 * 2**20
 
 ROSTER = pa.struct(
     [
@@ -94,18 +92,16 @@ class CountedBlock:
         )
 
 
-def count_shingles(texts: DataFrame, length: int) -> DataFrame:
+def count_shingles(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Rows that, grouped by ``block``, make a :class:`CountedBlock` each."""
     volume = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    tasks = task_count(texts.sparkSession, volume, BUCKET_BYTES)
+    tasks = task_count(texts.sparkSession, volume, bucket_bytes)
     bucket_bits = math.ceil(math.log2(tasks))
     # The order makes a repeated task cut the same blocks, whose parcels may have been read in part.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     parcels = map_batches(ordered, partial(_pack, length=length, bucket_bits=bucket_bits), PARCELS)
-    answers = map_batches(
-        parcels.repartitionById(2**bucket_bits, F.col("bucket").cast("int")), _count, PARCELS
-    )
-    return answers.repartition(tasks, "block")
+    by_bucket = parcels.repartitionById(2**bucket_bits, F.col("bucket").cast("int"))
+    return map_batches(by_bucket, _count, PARCELS).repartition(tasks, "block")
 
 
 def _set_digests(hashes: np.ndarray, owners: np.ndarray, documents: int) -> pa.Array:

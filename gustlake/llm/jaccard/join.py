@@ -27,10 +27,14 @@ class Tuning:
 
     Shingles found in at least ``class_limits[0]`` documents are indexed in pairs, from the next
     limit on in triples, and so on. A block for verification holds about ``block_weight`` shingles.
+
+    A task counts the shingles of ``bucket_bytes`` of text, in about ten times as much memory. For
+    terabytes, raise it as far as the workers allow: fewer buckets mean fuller shuffle rows.
     """
 
     class_limits: tuple[int, ...] = (64, 4096)
     block_weight: int = 250_000
+    bucket_bytes: int = 8 * 2**20
 
 
 def near_copy_groups(
@@ -54,7 +58,7 @@ def near_copy_groups(
         return scheme.sign(CountedBlock.of(parcels))
 
     with Workspace(docs.sparkSession) as scratch:
-        counted = count_shingles(texts, similarity.words)
+        counted = count_shingles(texts, similarity.words, tuning.bucket_bytes)
         sets = scratch.store(map_groups(counted, "block", sign, SIGNED_SETS))
         linkable = sets.where("size > 0 AND doc_id IS NOT NULL")
         distinct_sets = scratch.store(_one_per_set(linkable))

@@ -100,9 +100,8 @@ class PrefixScheme:
 
         completes = earlier >= arity - 1
         completed, sets = offsets_of(completes), run_offsets(owners)
-        missing = (
-            block.unshared[owners] + completed[:-1] - np.repeat(completed[sets[:-1]], np.diff(sets))
-        )
+        in_earlier_sets = np.repeat(completed[sets[:-1]], np.diff(sets))
+        missing = block.unshared[owners] + completed[:-1] - in_earlier_sets
         in_prefix = completes & (missing <= sizes - self.similarity.least_overlap(sizes))
         reaches, level_end = self.similarity.reach(sizes, missing), 2 ** (levels + 1)
         reaches = np.where(sizes < level_end, reaches, np.minimum(reaches, level_end - 1))

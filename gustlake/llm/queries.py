@@ -77,12 +77,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     coded = encode_and_decode(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
+    spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(
-            F.array_join(F.col("token_ids").cast("array<string>"), " "), 256
-        ).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -148,9 +148,9 @@ def _write_shard(batches: Batches, uri: str, source: str, end_id: int, token_byt
 def _open_mapped(uri: str, name: str) -> pa.NativeFile:
     """A memory map of a mounted file. Other stores cannot be mapped and are read by ranges."""
     store, path = files.in_task(f"{uri}/{name}")
-    return pa.memory_map(path) if isinstance(
-        store, fs.LocalFileSystem
-    ) else store.open_input_file(path)
+    if isinstance(store, fs.LocalFileSystem):
+        return pa.memory_map(path)
+    return store.open_input_file(path)
 
 
 def _view(file: pa.NativeFile, dtype: np.dtype, first: int, end: int) -> np.ndarray:

@@ -110,9 +110,8 @@ class PieceEncoder:
             words = Words.numbered(Ragged.of_bytes(texts), np.arange(len(texts) + 1))
         rows = self._rows_of(words.vocabulary)
         ids = self._ids.take(rows)
-        if sum(
-            held.nbytes for held in (self._pieces, self._ids, self._hashes, self._rows)
-        ) > CACHE_BYTES:
+        held = self._pieces, self._ids, self._hashes, self._rows
+        if sum(array.nbytes for array in held) > CACHE_BYTES:
             self._forget()
         return words.ids.expand(Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()))
 

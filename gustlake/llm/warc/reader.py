@@ -73,10 +73,9 @@ def read_records(archives: DataFrame, payloads: bool = True) -> DataFrame:
 def _as_row(fields: Fields, block: bytes, payloads: bool) -> dict[str, Any]:
     first = {name: values[0].strip("<>") for name, values in fields.items()}
     kind, content_type = first.get("warc-type"), first.get("content-type", "").lower()
-    head, payload = (
-        split_http(block) if content_type.startswith("application/http") else (None, block)
-    )
-    named = None
+    head, payload, named = None, block, None
+    if content_type.startswith("application/http"):
+        head, payload = split_http(block)
     if content_type.startswith("application/warc-fields"):
         named = [
             (name, "\n".join(values)) for name, values in parse_fields(io.BytesIO(block)).items()

@@ -91,10 +91,8 @@ def _revisits(index: DataFrame) -> DataFrame:
     holder = F.max(F.struct("page_id", "capture", "url")).alias("holder")
     shared = index.groupBy("digest").agg(holder, F.count("*").alias("pages")).where("pages > 1")
     matched = salted_join(index.select("digest", "capture"), shared, ["digest"], "capture")
-    others = matched.where("capture != holder.capture")
-    return others.selectExpr(
-        "capture", "holder.capture original", "holder.url original_url"
-    ).distinct()
+    others = matched.where("capture != holder.capture").distinct()
+    return others.selectExpr("capture", "holder.capture AS original", "holder.url AS original_url")
 
 
 def _record_id(capture: str, role: str) -> str:

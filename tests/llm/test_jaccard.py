@@ -100,7 +100,7 @@ def test_components_equal_brute_force(spark, similarity, tuning):
 @pytest.fixture(scope="module")
 def counted(spark):
     rows = tangled_corpus(1)
-    parcels = count_shingles(documents(spark, rows).coalesce(1), 5).toArrow()
+    parcels = count_shingles(documents(spark, rows).coalesce(1), 5, 2**14).toArrow()
     return rows, CountedBlock.of(pa.concat_batches(parcels.to_batches()))
 
 
