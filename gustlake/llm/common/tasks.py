@@ -17,6 +17,8 @@ from gustlake.llm.common.columns import columns_except, named
 from gustlake.session import SHUFFLE_PARTITIONS
 from gustlake.sources.package import supply_package
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2 * 2**20
 # What a row counts beyond its content, which bounds the rows of a slice of empty texts.
 ROW_BYTES = 128
@@ -24,6 +26,15 @@ ROW_BYTES = 128
 Batches = Iterator[pa.RecordBatch]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Spark's default batches of 64 MiB would only fill memory outside the heap, on both sides.
+
+    Plans run later, so the limit has to stay in the session. One that is set already is kept.
+    """
+    supply_package(spark)
+    spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, str(BATCH_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
@@ -34,19 +45,20 @@ def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
-    """Cut batches so that a column holds about ``size`` bytes or elements, and rows stay whole."""
+    """Cut batches evenly, between rows, so that a column holds about ``size`` bytes or items."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        starts = offsets_of(measure(values).fill_null(0).to_numpy() + ROW_BYTES)[:-1]
-        for first, end in pairwise(run_offsets(starts // size)):
+        offsets = offsets_of(measure(values).fill_null(0).to_numpy() + ROW_BYTES)
+        count = max(round(offsets[-1] / size), 1)
+        for first, end in pairwise(run_offsets(offsets[:-1] * count // offsets[-1])):
             yield batch.slice(first, end - first)
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
@@ -61,7 +73,7 @@ def map_groups(
     def apply(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([function(pa.concat_batches(group.to_batches()))])
 
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(apply, from_arrow_schema(schema))
 
 
@@ -92,5 +104,5 @@ def add_columns(
     schema = narrowed.schema[: len(kept)]
     for field in from_arrow_schema(added):
         schema.add(field)
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return narrowed.mapInArrow(extend, schema).toDF(*kept, *added.names)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.llm.common.arrays import Ragged, offsets_of, ranges, run_offsets, scramble
-from gustlake.llm.common.columns import boxed, unboxed, whole_text
+from gustlake.llm.common.columns import whole_text
 from gustlake.llm.common.tasks import Batches, add_columns, map_batches, shuffle_partitions, slices
 from gustlake.llm.common.words import Words, split_words
 from gustlake.llm.common.workspace import Workspace
@@ -33,7 +33,7 @@ from gustlake.llm.common.workspace import Workspace
 # Punctuation that is taken off both ends of a word.
 EDGE_MARKS = string.punctuation + "¡¿«»‘’“”…"
 # A text has some twenty n-grams per word, so they are counted in smaller slices.
-COUNTED_BYTES = 2**20
+COUNTED_BYTES = 2**19
 SCREEN_BITS = 20
 # A feature's count saturates here, in training and in scoring alike.
 HIGHEST_COUNT = 255
@@ -129,8 +129,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows that score below the threshold, unchanged."""
-    scored = score_toxicity(boxed(docs, "text"), model)
-    return unboxed(scored.where(F.col("score") < threshold))
+    unused_name = max(docs.columns, key=len) + "_"
+    scored = score_toxicity(docs.withColumnRenamed("score", unused_name), model)
+    return scored.where(F.col("score") < threshold).drop("score").toDF(*docs.columns)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
