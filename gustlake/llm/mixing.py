@@ -85,7 +85,7 @@ class Mix:
     ``sources``: ``source``, ``source_size``, ``weight``, ``target`` and ``blocks``.
     ``quotas``: per ``shard`` and ``source`` the ``quota`` of blocks, from its ``first_block`` on.
     ``documents``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and
-    a ``fingerprint`` of the text.
+    the ``identity`` that tells documents apart.
     ``spans``: what a writer puts in each ``shard``. For the ``block`` of a ``source``, from its
     token ``block_offset`` on, ``n_tokens`` tokens of ``doc_id`` starting at ``first_token``.
     """
@@ -112,9 +112,8 @@ def plan_mix(
     """
     with Workspace(docs.sparkSession) as scratch:
         tokens = word_count(whole_text()) if size is None else F.greatest(size, F.lit(0))
-        sized = scratch.store(
-            docs.select(*_identity(), tokens.cast("bigint").alias("size")).distinct()
-        )
+        measured = docs.select("doc_id", _ring(), _identity(), tokens.cast("bigint").alias("size"))
+        sized = scratch.store(measured.distinct())
         totals = scratch.store(sized.groupBy("ring").agg(F.sum("size").alias("source_size")))
         budget = settings.budget * (totals.agg(F.sum("source_size")).first()[0] or 0)
         block = int(max(1, min(settings.block_tokens, budget // settings.fewest_blocks)))
@@ -126,7 +125,7 @@ def plan_mix(
     spans = _spans(placed, quotas, block, settings.max_passes)
 
     taken = F.sum("n_tokens").alias("taken")
-    described = ["doc_id", "ring", "fingerprint", "size", "source_size", "target"]
+    described = ["doc_id", "ring", "identity", "size", "source_size", "target"]
     untaken = placed.select(*described, F.lit(0).alias("n_tokens"))
     documents = spans.select(untaken.columns).unionByName(untaken).groupBy(described).agg(taken)
     source = F.col("ring.source").alias("source")
@@ -134,7 +133,7 @@ def plan_mix(
         block,
         sources.select(source, "source_size", "weight", "target", "blocks"),
         quotas.select("shard", source, "first_block", "quota"),
-        documents.select("doc_id", source, "size", "source_size", "target", "taken", "fingerprint"),
+        documents.select("doc_id", source, "size", "source_size", "target", "taken", "identity"),
         spans.select("shard", source, "block", "block_offset", "doc_id", "first_token", "n_tokens"),
     )
 
@@ -150,11 +149,9 @@ def mix_documents(
     A document that is taken in part is rounded to the nearest whole number of times.
     """
     documents = plan_mix(docs, weights, settings, size).documents
-    chosen = documents.where("size > 0 AND 2 * taken >= size").select(
-        F.struct("doc_id", _ring(), "fingerprint").alias("identity"),
-        F.expr("(2 * taken + size) DIV (2 * size)").alias("times"),
-    )
-    rows = boxed(docs, F.struct(*_identity()).alias("identity"))
+    times = F.expr("(2 * taken + size) DIV (2 * size)").alias("times")
+    chosen = documents.where("size > 0 AND 2 * taken >= size").select("identity", times)
+    rows = boxed(docs, _identity())
     matched = top_per_group(rows, ["identity"], [F.col("row.text")], 1).join(chosen, "identity")
     return unboxed(matched.select("row", F.explode(F.sequence(F.lit(1), "times"))))
 
@@ -164,8 +161,9 @@ def _ring() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("ring")
 
 
-def _identity() -> list[Column]:
-    return [F.col("doc_id"), _ring(), F.xxhash64(whole_text()).alias("fingerprint")]
+def _identity() -> Column:
+    parts = F.struct("doc_id", "source", F.xxhash64(whole_text()).alias("text"))
+    return F.unhex(F.md5(F.to_json(parts))).alias("identity")
 
 
 def _with_targets(
@@ -231,12 +229,12 @@ def _shard_quotas(sources: DataFrame, block: int, shard_blocks: int) -> DataFram
 
 def _placed_in_rings(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add ``start``, the distance of a document's first token from its source's first block."""
-    lot = F.xxhash64(F.lit(seed), "doc_id", "fingerprint")
+    lot = F.xxhash64(F.lit(seed), "identity")
     stratum = F.shiftright(lot, 64 - _strata(sized).bit_length())
     drawn = sized.withColumns({"lot": lot, "stratum": stratum})
     strata = drawn.groupBy("ring", "stratum").agg(F.sum("size").alias("tokens"))
     bases = strata.withColumn("base", _ahead("tokens", ["ring"], ["stratum"])).join(sources, "ring")
-    position = F.col("base") + _ahead("size", ["ring", "stratum"], ["lot", "doc_id", "size"])
+    position = F.col("base") + _ahead("size", ["ring", "stratum"], ["lot", "identity", "size"])
     circumference = F.greatest("source_size", F.lit(1))
     first_block = F.pmod(F.xxhash64(F.lit(seed), "ring"), circumference)
     return drawn.join(bases, ["ring", "stratum"]).select(
