@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,7 +21,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The configured shared folder. Only a single-machine session may do without one."""
+    """The configured shared folder. Without one, a single machine gets one until Python exits."""
     configured = spark.conf.get(SHARED_FOLDER, None)
     if configured:
         return configured
@@ -27,7 +29,9 @@ def shared_root(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gustlake-"))
+        own = tempfile.mkdtemp(prefix="gustlake-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -6,7 +6,7 @@ anew just the files that hold affected rows, and its note tells readers to skip
 
 An overwrite uses the side that is not being read, where it takes the place of the version before
 last. That is also how space is reclaimed: a table is overwritten with itself once its skipped files
-outweigh the others. A table has one writer at a time.
+and small writes outweigh the rest. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from gustlake.sources.inputs import no_rows
 
 ROWS_PER_FILE = 150_000
 FEWEST_RECLAIMED_BYTES = 128 * 2**20
+# What it costs readers to list and open the files of one more write, in bytes.
+WRITE_BYTES = 4 * 2**20
 BUCKET, WRITE, FILE, FILE_BYTES = "city_bucket", "write", "stored_in", "stored_bytes"
 SIDES = ("a", "b")
 
@@ -184,7 +186,8 @@ class Table:
             progress=version.progress | progress,
         )
         self._commit(merged)
-        if merged.skipped_bytes > max(merged.live_bytes, FEWEST_RECLAIMED_BYTES):
+        waste = merged.skipped_bytes + WRITE_BYTES * len(version.writes)
+        if waste > max(merged.live_bytes, FEWEST_RECLAIMED_BYTES):
             self.compact()
 
     def compact(self) -> None:

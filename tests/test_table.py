@@ -101,7 +101,9 @@ def test_a_table_whose_first_write_was_stopped_does_not_exist(spark, tmp_path, r
     assert not table.exists() and table.read().isEmpty()
 
 
-def test_skipped_files_do_not_pile_up(table, rows, monkeypatch):
+@pytest.mark.parametrize("write_bytes", [0, 10**6])
+def test_skipped_files_and_writes_do_not_pile_up(table, rows, monkeypatch, write_bytes):
+    monkeypatch.setattr("gustlake.sources.table.WRITE_BYTES", write_bytes)
     monkeypatch.setattr("gustlake.sources.table.FEWEST_RECLAIMED_BYTES", 0)
     for number in range(6):
         table.merge(rows(*START).select("day").distinct(), lambda stored: stored, number=number)
