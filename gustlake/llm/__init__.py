@@ -4,6 +4,7 @@ The operators take and return DataFrames. A table of documents has an integer ``
 ``text``. These rules hold everywhere unless an operator says otherwise:
 
 * A null text is an empty text, and texts are always processed whole.
+* Bytes that are not valid UTF-8 are read as U+FFFD wherever characters matter.
 * An empty table gives an empty result with the usual columns.
 * Other columns never affect a result. Where an operator adds columns, they replace input columns
   of the same names; where it filters, the input columns come back as they were.

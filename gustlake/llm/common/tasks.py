@@ -77,6 +77,16 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(apply, from_arrow_schema(schema))
 
 
+def _mended(values: pa.Array) -> pa.Array:
+    """Spark's strings may hold any bytes. Those that are not UTF-8 become U+FFFD."""
+    try:
+        values.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = values.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], values.type)
+    return values
+
+
 def add_columns(
     rows: DataFrame,
     source: str,
@@ -97,7 +107,7 @@ def add_columns(
 
     def extend(batches: Batches) -> Batches:
         for part in slices(batches, argument):
-            results = pa.record_batch(compute(part[argument]), schema=added)
+            results = pa.record_batch(compute(_mended(part[argument])), schema=added)
             columns = [*(part[name] for name in carried), *results.columns]
             yield pa.record_batch(columns, names=[*carried, *added.names])
 

@@ -151,9 +151,8 @@ def _ngram_hashes(vocabulary: pa.Array, lengths: range) -> Iterator[tuple[np.nda
     words = pc.utf8_lower(pc.utf8_trim(vocabulary.view(pa.string()), EDGE_MARKS))
     padded = pc.binary_join_element_wise("", words, "", " ")
     spelled = Ragged.of_bytes(padded).values.tobytes().decode().encode("utf-32-le")
-    characters = Ragged(
-        np.frombuffer(spelled, "<u4"), offsets_of(pc.utf8_length(padded).to_numpy())
-    )
+    lengths_in_characters = pc.utf8_length(padded).to_numpy()
+    characters = Ragged(np.frombuffer(spelled, "<u4"), offsets_of(lengths_in_characters))
     owners = characters.owners
     room = characters.offsets[owners + 1] - np.arange(len(owners))
     starts, hashes = np.arange(len(owners)), np.zeros(len(owners), np.uint64)
@@ -210,9 +209,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     usable = known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(size)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return (
-        texts.drop("doc_id").distinct().repartition(shuffle_partitions(docs.sparkSession), "text")
-    )
+    examples = texts.select(F.make_valid_utf8("text").alias("text"), "toxic").distinct()
+    return examples.repartition(shuffle_partitions(docs.sparkSession), "text")
 
 
 def _count_ngrams(batches: Batches, lengths: range) -> Batches:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -52,6 +53,20 @@ def test_empty_tables_give_no_rows(spark, tiny_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", QUERIES[:-1], ids=lambda query: query.__name__)
+def test_null_columns_and_broken_encodings_cost_no_row(spark, tiny_dir, tmp_path, query):
+    # The broken bytes are made up for the test.
+    broken = (
+        pa.array([None, b"", b"caf\xe9 \xff\xfe cut \xe2\x82", b"whole words."]).view(pa.string())
+    )
+    given = {"text": broken, "html": broken, "toxic": pa.array([None, 0, 1, 0], pa.int32())}
+    for name in ("documents", "labels", "pages"):
+        key, *others = pq.read_schema(f"{tiny_dir}/{name}.parquet")
+        columns = {field.name: given.get(field.name, pa.nulls(4, field.type)) for field in others}
+        pq.write_table(pa.table({key.name: [0, 1, 7, 8], **columns}), tmp_path / f"{name}.parquet")
+    assert sorted(row[0] for row in query(spark, str(tmp_path)).collect()) == [0, 1, 7, 8]
+
+
 def test_exact_copies_equal_their_sql(spark, small_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
