@@ -55,7 +55,8 @@ def drop_site_boilerplate(
     verdicts = _verdicts(numbered, max_ratio, min_pages)
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
-    cleaned = numbered.join(verdicts, "page", "left").withColumns(
+    # There is a verdict per page, so they are never broadcast; hashing them spares sorting texts.
+    cleaned = numbered.join(verdicts.hint("shuffle_hash"), "page", "left").withColumns(
         {
             "text": F.array_join(F.transform(positions, lambda at: F.get("lines", at)), "\n"),
             "n_lines": F.size(F.filter("lines", lambda line: _bare(line) != "")).cast("bigint"),
