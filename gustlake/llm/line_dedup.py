@@ -1,4 +1,4 @@
-"""Removing the lines that a site repeats on a large share of its pages: menus, banners, footers.
+"""Removing the lines that a site repeats on many of its pages: menus, banners, footers.
 
 Lines are counted as 64-bit hashes, per host and at most once per page. The joins on the host and
 on its frequent lines are salted, and the texts meet their verdicts by page, so a host with a third
@@ -27,7 +27,7 @@ def url_host(url: Column) -> Column:
 
 
 def drop_site_boilerplate(
-    pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2
+    pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 2
 ) -> DataFrame:
     """Each row with its ``text`` cleaned, plus ``host_pages``, ``n_lines`` and ``n_dropped``.
 

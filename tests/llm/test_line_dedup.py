@@ -15,7 +15,7 @@ def pages(spark, rows):
     return table(spark, rows, page_id=pa.int64(), host=pa.string(), text=pa.string())
 
 
-def brute_force(rows):
+def brute_force(rows, ratio):
     def bare_lines(text):
         return [line.strip(WHITE_SPACE) for line in (text or "").split("\n")]
 
@@ -26,7 +26,7 @@ def brute_force(rows):
     frequent = {
         (host, line)
         for (host, line), n in counts.items()
-        if host in totals and n > 1 and n / totals[host] > 0.3
+        if host in totals and n > 1 and n / totals[host] > ratio
     }
     for page_id, host, text in rows:
         lines = (text or "").split("\n")
@@ -35,7 +35,8 @@ def brute_force(rows):
         yield page_id, host, "\n".join(kept), totals.get(host), worded, len(lines) - len(kept)
 
 
-def test_cleaning_equals_brute_force_with_a_busy_host(spark):
+@pytest.mark.parametrize("ratio", [0.1, 0.3])
+def test_cleaning_equals_brute_force_with_a_busy_host(spark, ratio):
     chance = random.Random(1)
     hosts = ["busy"] * 500 + [None] * 50 + [f"h{chance.randrange(150)}" for _ in range(500)]
 
@@ -48,7 +49,7 @@ def test_cleaning_equals_brute_force_with_a_busy_host(spark):
     rows = [(n, host, text()) for n, host in enumerate(hosts)]
     rows += [(None, "odd", text) for text in ODD_TEXTS] + rows[-3:]
     rows += [(-n, "long", "\n".join(map(str, range(n, 100_000, n)))) for n in (1, 2)]
-    assert_rows(drop_site_boilerplate(pages(spark, rows)), brute_force(rows))
+    assert_rows(drop_site_boilerplate(pages(spark, rows), ratio), brute_force(rows, ratio))
 
 
 def test_a_line_must_exceed_the_ratio_on_its_own_host(spark):
