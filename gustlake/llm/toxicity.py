@@ -35,6 +35,8 @@ EDGE_MARKS = string.punctuation + "¡¿«»‘’“”…"
 # A text has some twenty n-grams per word, so they are counted in smaller slices.
 COUNTED_BYTES = 2**19
 SCREEN_BITS = 20
+# Each task sends its best n-grams to one place. The sample is bounded, so few tasks are enough.
+RANKING_TASKS = 8
 # A feature's count saturates here, in training and in scoring alike.
 HIGHEST_COUNT = 255
 # Texts with this many different words have their counts as they are; shorter ones gain little.
@@ -251,7 +253,8 @@ def _telling_ngrams(
     )
     toxic_rate = (toxic + training.smoothing) / (all_toxic + 2 * training.smoothing)
     clean_rate = (clean + training.smoothing) / (all_clean + 2 * training.smoothing)
-    best = totals.orderBy(information.desc(), "ngram").limit(training.max_features)
+    ranked = totals.coalesce(RANKING_TASKS).orderBy(information.desc(), "ngram")
+    best = ranked.limit(training.max_features)
     chosen = best.select("ngram", F.log(toxic_rate / clean_rate).alias("ratio")).toArrow()
     ngrams = chosen["ngram"].to_numpy().view(np.uint64)
     order = np.argsort(ngrams)
