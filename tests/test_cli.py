@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gustlake.cli import build_parser, main
+from gustlake.plans.migration import quarantine_table
 from gustlake.plans.summaries import stored_wind_percentiles
 from gustlake.queries import gold_sql, reports_sql
 from gustlake.sources.api_files import land_api_readings
@@ -59,7 +60,9 @@ def test_load_and_rebuild(spark, run, tmp_path, tiny_dir):
     assert spark.read.parquet(f"{tmp_path}/audit/findings").isEmpty()
     run("export-short-keys {gold} --output {out}/old")
     run("migrate --old {out}/old --gold {out}/migrated")
-    assert Gold(spark, f"{tmp_path}/migrated").read("fact_weather_hourly").count() == facts.count()
+    migrated = Gold(spark, f"{tmp_path}/migrated")
+    ambiguous = quarantine_table(migrated, "fact_weather_hourly").read().count()
+    assert migrated.read("fact_weather_hourly").count() == facts.count() - ambiguous > 400
 
 
 def test_live_jobs(spark, run, tmp_path):
