@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.llm.common.skew import salted_join
+from gustlake.llm.jaccard.components import smallest_reachable
 from gustlake.llm.jaccard.shingles import Similarity
 from gustlake.llm.jaccard.tiles import merge_within_tiles
 from gustlake.sources.scratch import Scratch
 
 # What a document weighs beyond its shingles, which bounds the documents of a block.
 DOCUMENT_WEIGHT = 100
+# With more than this left to compare, it pays to find out first what other canopies connect.
+BLOCKS_WORTH_CLOSING = 8
 MEMBER = ("canopy", "doc_id", "group", "size", "reach")
 
 
@@ -40,14 +43,23 @@ def verified_links(
     blocked = scratch.store(verifier.with_blocks(members))
     merges = [verifier.merge_blocks(blocked)]
     split = heads = blocked.where("blocks > 1")
-    if not split.isEmpty():
-        while True:
-            split = scratch.store(_regrouped(split, merges[-1]))
-            heads = verifier.next_heads(_regrouped(heads, merges[-1]))
-            if heads.isEmpty():
-                break
-            merges.append(verifier.merge_blocks(heads))
-        merges.append(verifier.merge_across_blocks(split.select(*MEMBER)))
+    split_weight = DOCUMENT_WEIGHT * split.count()
+    if split_weight == 0:
+        return _links(merges)
+    while True:
+        split = scratch.store(_regrouped(split, merges[-1]))
+        heads = verifier.next_heads(_regrouped(heads, merges[-1]))
+        if heads.isEmpty():
+            break
+        merges.append(verifier.merge_blocks(heads))
+    if split_weight > BLOCKS_WORTH_CLOSING * block_weight:
+        roots = smallest_reachable(_links(merges), scratch).withColumnRenamed("node", "doc_id")
+        rooted = split.join(roots, "doc_id", "left")
+        split = scratch.store(rooted.withColumn("group", F.coalesce("root", "doc_id")))
+    return _links([*merges, verifier.merge_across_blocks(split.select(*MEMBER))])
+
+
+def _links(merges: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, merges).select("group", "lowest")
 
 
@@ -105,17 +117,15 @@ class _Verifier:
         return F.least(F.ceil(self._load), F.count("*")).alias("blocks")
 
     def with_blocks(self, members: DataFrame) -> DataFrame:
-        return salted_join(
-            members, members.groupBy("canopy").agg(self._blocks), ["canopy"], "doc_id"
-        )
+        counts = members.groupBy("canopy").agg(self._blocks)
+        return salted_join(members, counts, ["canopy"], "doc_id")
 
     def next_heads(self, regrouped: DataFrame) -> DataFrame:
         """The heads of the groups, in the canopies where they fill at most half as many blocks."""
         heads = self.scratch.store(regrouped.where("doc_id = group AND blocks > 1"))
         reblocked = self.with_blocks(heads.withColumnRenamed("blocks", "blocks_before"))
-        return self.scratch.store(
-            reblocked.where("2 * blocks <= blocks_before").drop("blocks_before")
-        )
+        halved = reblocked.where("2 * blocks <= blocks_before")
+        return self.scratch.store(halved.drop("blocks_before"))
 
     def merge_blocks(self, blocked: DataFrame) -> DataFrame:
         return self._merge(blocked.join(self.texts, "doc_id").withColumn("tile", _block("blocks")))
@@ -139,9 +149,8 @@ class _Verifier:
         other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
         visits = meetings.join(self.texts, "doc_id").withColumn("other_block", other_block)
         sides = F.xxhash64("lane", _block("blocks")), F.xxhash64("other_lane", "other_block")
-        return self._merge(
-            visits.withColumn("tile", F.xxhash64(F.least(*sides), F.greatest(*sides)))
-        )
+        tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
+        return self._merge(visits.withColumn("tile", tile))
 
     def _merge(self, tiled: DataFrame) -> DataFrame:
         rows = tiled.select(*MEMBER, "tile", "text")
