@@ -20,6 +20,7 @@ from gustlake.sources.bronze import (
     dealt_for_reading,
     list_feed,
 )
+from gustlake.sources.package import supply_package
 from gustlake.sources.scratch import Store, materialize
 
 
@@ -29,8 +30,10 @@ def land_uploads(uploads: DataFrame, bronze: str) -> int:
     A file is named ``<file_id>_<city key>.json``. Spark's writers choose names themselves, so the
     tasks write the files, each under a hidden name first; a repeated task writes the same ones.
     """
-    shared = files.full_uri(uploads.sparkSession, f"{bronze}/{UPLOAD_FOLDER}/{SHARED_FOLDER}")
-    files.make_folder(uploads.sparkSession, f"{bronze}/{UPLOAD_FOLDER}")
+    spark = uploads.sparkSession
+    shared = files.full_uri(spark, f"{bronze}/{UPLOAD_FOLDER}/{SHARED_FOLDER}")
+    files.make_folder(spark, f"{bronze}/{UPLOAD_FOLDER}")
+    supply_package(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = files.in_task(shared)
