@@ -2,5 +2,5 @@
 
 ``frequencies`` counts in how many documents each shingle occurs, ``prefixes`` turns each document's
 rarest shingles into signatures, ``verification`` compares documents with a common signature, and
-``components`` closes the links. ``join`` runs them in this order.
+``components`` closes the links. ``join`` runs them in this order, and ``link_counts`` on request.
 """

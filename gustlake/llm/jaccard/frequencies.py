@@ -104,7 +104,21 @@ def count_shingles(texts: DataFrame, length: int, bucket_bytes: int) -> DataFram
     return map_batches(by_bucket, _count, PARCELS).repartition(tasks, "block")
 
 
-def _set_digests(hashes: np.ndarray, owners: np.ndarray, documents: int) -> pa.Array:
+def set_digests(texts: pa.Array, length: int) -> pa.Array:
+    """The digest of each text's set of shingles, as a :class:`CountedBlock` has it."""
+    return _summed(*_sorted_shingles(texts, length), len(texts))
+
+
+def _sorted_shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' distinct shingles in ascending order, and the text of each."""
+    shingles = hashed_shingles(texts, length)
+    order = np.argsort(shingles.values, kind="stable")
+    hashes, owners = shingles.values[order], shingles.owners[order]
+    distinct = opens_run(hashes, owners)
+    return hashes[distinct], owners[distinct]
+
+
+def _summed(hashes: np.ndarray, owners: np.ndarray, documents: int) -> pa.Array:
     sums = np.zeros((2, documents), np.uint64)
     np.add.at(sums[0], owners, hashes)
     np.add.at(sums[1], owners, scramble(hashes))
@@ -114,16 +128,13 @@ def _set_digests(hashes: np.ndarray, owners: np.ndarray, documents: int) -> pa.A
 def _pack(batches: Batches, length: int, bucket_bits: int) -> Batches:
     for number, part in enumerate(slices(batches, "text", BLOCK_BYTES)):
         block = TaskContext.get().partitionId() << 32 | number
-        shingles = hashed_shingles(part["text"], length)
-        order = np.argsort(shingles.values, kind="stable")
-        hashes, owners = shingles.values[order], shingles.owners[order].astype(np.uint16)
-        distinct = opens_run(hashes, owners)
-        sizes = np.bincount(owners[distinct], minlength=len(part))
-        digests = _set_digests(hashes[distinct], owners[distinct], len(part))
+        hashes, owners = _sorted_shingles(part["text"], length)
+        sizes = np.bincount(owners, minlength=len(part))
+        digests = _summed(hashes, owners, len(part))
 
         tokens = (hashes >> np.uint64(32 - bucket_bits)).view(np.int64)
         distinct = opens_run(tokens, owners)
-        tokens, owners = tokens[distinct], owners[distinct]
+        tokens, owners = tokens[distinct], owners[distinct].astype(np.uint16)
         runs = run_offsets(tokens)
         firsts, is_repeat = runs[:-1], ~opens_run(tokens)
         buckets = tokens[firsts] >> 32

@@ -14,6 +14,7 @@ from gustlake.llm.common.tasks import map_groups
 from gustlake.llm.common.workspace import Workspace
 from gustlake.llm.jaccard.components import smallest_reachable
 from gustlake.llm.jaccard.frequencies import CountedBlock, count_shingles
+from gustlake.llm.jaccard.link_counts import links_per_set
 from gustlake.llm.jaccard.prefixes import SIGNED_SETS, PrefixScheme
 from gustlake.llm.jaccard.shingles import Similarity
 from gustlake.llm.jaccard.verification import verified_links
@@ -38,7 +39,10 @@ class Tuning:
 
 
 def near_copy_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), tuning: Tuning = Tuning()
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tuning: Tuning = Tuning(),
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -50,6 +54,10 @@ def near_copy_groups(
     document, linked through any of their texts. Rows with a null id link with nothing and have a
     null component. Equal sets are recognised, and shingles counted, by hashes of 128 and 64 bits;
     all other links are verified on the words themselves.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with directly; a
+    repeated row links with its repeats. Unlike the groups, that costs the square of the number of
+    different texts in a group.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     scheme = PrefixScheme(similarity, tuning.class_limits)
@@ -66,13 +74,17 @@ def near_copy_groups(
         copies = salted_join(linkable.select("digest", "doc_id"), firsts, ["digest"], "doc_id")
         links = verified_links(distinct_sets, texts, similarity, tuning.block_weight, scratch)
         roots = smallest_reachable(links.union(copies.select("doc_id", "first")), scratch)
-        return materialize(
-            sets.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("root", "doc_id").alias("component_id"),
-            )
-        )
+        results = [
+            F.col("doc_id"),
+            F.col("size").alias("n_shingles"),
+            F.coalesce("root", "doc_id").alias("component_id"),
+        ]
+        if count_links:
+            counts = links_per_set(distinct_sets, texts, similarity, tuning.block_weight, scratch)
+            sets = salted_join(sets, counts, ["digest"], "doc_id", "left")
+            results.append(F.nvl2("doc_id", F.zeroifnull("n_links"), F.lit(0)).alias("n_links"))
+        rooted = sets.join(roots, F.col("doc_id") == F.col("node"), "left")
+        return materialize(rooted.select(results))
 
 
 def drop_near_copies(

@@ -7,14 +7,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.llm.common.arrays import Ragged, run_offsets
+from gustlake.llm.common.arrays import Ragged, offsets_of, run_offsets
 from gustlake.llm.common.tasks import Batches, map_batches, shuffle_partitions, slices
 from gustlake.llm.jaccard.shingles import Similarity, exact_sets
 
 MERGES = pa.schema([(name, pa.int64()) for name in ("canopy", "group", "head", "lowest")])
+LINK_COUNTS = pa.schema([("digest", pa.binary()), ("n_links", pa.int64())])
+VISIT = ("canopy", "tile", "block", "other_block", "earlier_canopies", "digest", "copies", "text")
 
 
 def merge_within_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -24,11 +26,25 @@ def merge_within_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     Each group that merges with others in a tile gives one row, with the ``lowest`` of their labels
     and their ``head``, the label of the document that reaches farthest for its size.
     """
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "canopy", "tile")
-    ordered = dealt.sortWithinPartitions("canopy", "tile", F.expr("-reach / size"), "doc_id")
+    ordered = _by_tile(rows, F.expr("-reach / size"), F.col("doc_id"))
     return map_batches(ordered, partial(_merge_tiles, similarity=similarity), MERGES)
 
 
+def count_within_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each set and tile, how many ``copies`` the similar sets of its ``other_block`` have.
+
+    The rows have the columns of a ``VISIT``. Two sets may meet in several canopies, so a pair is
+    passed over if it has one of its ``earlier_canopies`` in common.
+    """
+    ordered = _by_tile(rows.select(*VISIT))
+    return map_batches(ordered, partial(_count_tiles, similarity=similarity), LINK_COUNTS)
+
+
+def _by_tile(rows: DataFrame, *order: Column) -> DataFrame:
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "canopy", "tile")
+    return dealt.sortWithinPartitions("canopy", "tile", *order)
+
+
 def _tile_offsets(batch: pa.RecordBatch) -> np.ndarray:
     return run_offsets(batch["canopy"].to_numpy(), batch["tile"].to_numpy())
 
@@ -77,11 +93,42 @@ def _connect(
         others = row + 1 + np.flatnonzero(in_reach & (labels[later] != labels[row]))
         if len(others) == 0:
             continue
-        candidates = sets.take(others)
-        marks[sets[row]] = True
-        overlaps = candidates.sums(marks[candidates.values])
-        marks[sets[row]] = False
+        overlaps = _overlaps(sets, row, others, marks)
         linked = others[similarity.is_met(overlaps, sizes[row], sizes[others])]
         if len(linked):
             labels[np.isin(labels, labels[linked])] = labels[row]
     return labels
+
+
+def _count_tiles(batches: Batches, similarity: Similarity) -> Batches:
+    for batch in _whole_tiles(batches):
+        sets = exact_sets(batch["text"], similarity.words)
+        earlier = _renumbered(batch["earlier_canopies"])
+        blocks, other_blocks, copies = (
+            batch[name].to_numpy() for name in ("block", "other_block", "copies")
+        )
+        marks = np.zeros(max(len(sets.values), len(earlier.values)), bool)
+        sizes, links = sets.lengths, np.zeros(len(batch), np.int64)
+        for first, end in pairwise(_tile_offsets(batch)):
+            for row in range(first, end - 1):
+                others = row + 1 + np.flatnonzero(blocks[row + 1 : end] == other_blocks[row])
+                others = others[_overlaps(earlier, row, others, marks) == 0]
+                overlaps = _overlaps(sets, row, others, marks)
+                linked = others[similarity.is_met(overlaps, sizes[row], sizes[others])]
+                links[row] += copies[linked].sum()
+                links[linked] += copies[row]
+        yield pa.record_batch([batch["digest"], links], schema=LINK_COUNTS).filter(links > 0)
+
+
+def _renumbered(lists: pa.Array) -> Ragged:
+    numbers = lists.flatten().dictionary_encode().indices.to_numpy()
+    return Ragged(numbers, offsets_of(lists.value_lengths().to_numpy()))
+
+
+def _overlaps(sets: Ragged, row: int, others: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """How many members one set shares with each of some others. ``marks`` is left all false."""
+    candidates = sets.take(others)
+    marks[sets[row]] = True
+    overlaps = candidates.sums(marks[candidates.values])
+    marks[sets[row]] = False
+    return overlaps

@@ -36,11 +36,11 @@ def verified_links(
     signed: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int, scratch: Scratch
 ) -> DataFrame:
     """Pairs of ids that connect exactly the documents which the similar pairs connect."""
-    members = scratch.store(_canopies(signed))
+    members = scratch.store(canopy_members(signed))
     wanted = scratch.store(texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct())
     verifier = _Verifier(wanted, similarity, block_weight, scratch)
 
-    blocked = scratch.store(verifier.with_blocks(members))
+    blocked = scratch.store(with_blocks(members, block_weight))
     merges = [verifier.merge_blocks(blocked)]
     split = heads = blocked.where("blocks > 1")
     split_weight = DOCUMENT_WEIGHT * split.count()
@@ -72,8 +72,11 @@ def _extent() -> list[Column]:
     return [F.min("size").alias("smallest"), F.max("reach").alias("farthest")]
 
 
-def _canopies(signed: DataFrame) -> DataFrame:
-    """The smaller of two similar sets reaches its own size, so each needs a leader that does."""
+def canopy_members(signed: DataFrame) -> DataFrame:
+    """A ``MEMBER`` row per canopy and document, such that similar documents share a canopy.
+
+    The smaller of two similar sets reaches its own size, so a canopy needs a leader that does.
+    """
     postings = signed.select("doc_id", "size", F.inline(F.arrays_zip("signatures", "reaches")))
     postings = postings.toDF("doc_id", "size", "signature", "reach")
     buckets = postings.groupBy("signature").agg(
@@ -96,10 +99,26 @@ def _regrouped(members: DataFrame, merges: DataFrame) -> DataFrame:
     return moved.withColumn("group", F.coalesce("head", "group")).drop("head")
 
 
-def _block(blocks: str) -> Column:
+def block_among(blocks: str) -> Column:
+    """A document's block, given the column that says how many there are."""
     return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
 
+def with_blocks(members: DataFrame, block_weight: int) -> DataFrame:
+    """Add ``blocks``, the number of blocks into which the member's canopy is cut."""
+    counts = members.groupBy("canopy").agg(_blocks(block_weight))
+    return salted_join(members, counts, ["canopy"], "doc_id")
+
+
+def _load(block_weight: int) -> Column:
+    """The number of blocks that the aggregated members fill."""
+    return F.sum(F.col("size") + DOCUMENT_WEIGHT) / block_weight
+
+
+def _blocks(block_weight: int) -> Column:
+    return F.least(F.ceil(_load(block_weight)), F.count("*")).alias("blocks")
+
+
 @dataclass(frozen=True)
 class _Verifier:
     texts: DataFrame
@@ -107,40 +126,29 @@ class _Verifier:
     block_weight: int
     scratch: Scratch
 
-    @property
-    def _load(self) -> Column:
-        """The number of blocks that the aggregated members fill."""
-        return F.sum(F.col("size") + DOCUMENT_WEIGHT) / self.block_weight
-
-    @property
-    def _blocks(self) -> Column:
-        return F.least(F.ceil(self._load), F.count("*")).alias("blocks")
-
-    def with_blocks(self, members: DataFrame) -> DataFrame:
-        counts = members.groupBy("canopy").agg(self._blocks)
-        return salted_join(members, counts, ["canopy"], "doc_id")
-
     def next_heads(self, regrouped: DataFrame) -> DataFrame:
         """The heads of the groups, in the canopies where they fill at most half as many blocks."""
         heads = self.scratch.store(regrouped.where("doc_id = group AND blocks > 1"))
-        reblocked = self.with_blocks(heads.withColumnRenamed("blocks", "blocks_before"))
-        halved = reblocked.where("2 * blocks <= blocks_before")
+        before = heads.withColumnRenamed("blocks", "blocks_before")
+        halved = with_blocks(before, self.block_weight).where("2 * blocks <= blocks_before")
         return self.scratch.store(halved.drop("blocks_before"))
 
     def merge_blocks(self, blocked: DataFrame) -> DataFrame:
-        return self._merge(blocked.join(self.texts, "doc_id").withColumn("tile", _block("blocks")))
+        spelled = blocked.join(self.texts, "doc_id")
+        return self._merge(spelled.withColumn("tile", block_among("blocks")))
 
     def merge_across_blocks(self, members: DataFrame) -> DataFrame:
         """Give each large group a lane and the small ones a common one, and pair the lanes' blocks.
 
         A large group's lane is not paired with itself. Pairing is by lane, never by document.
         """
-        loads = members.groupBy("canopy", "group").agg((self._load >= 0.5).alias("is_large"))
+        is_large = (_load(self.block_weight) >= 0.5).alias("is_large")
+        loads = members.groupBy("canopy", "group").agg(is_large)
         laned = salted_join(members, loads, ["canopy", "group"], "doc_id")
         lane = F.struct(F.when(F.col("is_large"), F.col("group")).alias("large_group"))
         laned = self.scratch.store(laned.select(*MEMBER, lane.alias("lane")))
 
-        lanes = laned.groupBy("canopy", "lane").agg(self._blocks, *_extent())
+        lanes = laned.groupBy("canopy", "lane").agg(_blocks(self.block_weight), *_extent())
         others = lanes.withColumnsRenamed({"lane": "other_lane", "blocks": "other_blocks"})
         pairs = lanes.select("canopy", "lane", "blocks").join(others, "canopy")
         pairs = pairs.where("lane != other_lane OR lane.large_group IS NULL")
@@ -148,7 +156,7 @@ class _Verifier:
 
         other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
         visits = meetings.join(self.texts, "doc_id").withColumn("other_block", other_block)
-        sides = F.xxhash64("lane", _block("blocks")), F.xxhash64("other_lane", "other_block")
+        sides = F.xxhash64("lane", block_among("blocks")), F.xxhash64("other_lane", "other_block")
         tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
         return self._merge(visits.withColumn("tile", tile))
 

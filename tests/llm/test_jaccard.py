@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pyarrow as pa
 import pytest
@@ -97,6 +98,28 @@ def test_components_equal_brute_force(spark, similarity, tuning):
     assert_rows(found, brute_force(rows, similarity))
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = tangled_corpus(7)
+    sets = {doc_id: shingles(text, 5) for doc_id, text in rows}
+    links = Counter(chain.from_iterable(similar_pairs(sets, 80)))
+    small_blocks = Tuning(class_limits=(3, 30), block_weight=8000)
+    found = near_copy_groups(documents(spark, rows), tuning=small_blocks, count_links=True)
+    assert_rows(found, [(*row, links[row[0]]) for row in brute_force(rows)])
+
+
+def test_links_are_counted_by_row(spark):
+    text, other = prose(random.Random(1), 50), prose(random.Random(2), 40)
+    longer = f"{text} more"
+    rows = [(1, text), (1, text), (1, longer), (1, other), (2, longer), (None, text), (3, None)]
+    found = near_copy_groups(documents(spark, [*rows, (4, "")]), count_links=True)
+    linked = [(1, 46, 1, 3), (1, 46, 1, 3), (1, 47, 1, 3), (2, 47, 1, 3)]
+    assert_rows(found, [*linked, (1, 36, 1, 0), (None, 46, None, 0), (3, 0, 3, 0), (4, 0, 4, 0)])
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert near_copy_groups(documents(spark, []), count_links=True).collect() == []
+
+
 @pytest.fixture(scope="module")
 def counted(spark):
     rows = tangled_corpus(1)
