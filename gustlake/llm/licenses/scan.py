@@ -26,7 +26,10 @@ COPYRIGHT_LINE = (
     r"(?:(?:portions )?copyright:?\h*(?:\(c\)|©|\d{4}|[<\[{])|©|(?<=\()c\)\h*\d{4}).*"
     r"(?:\R[^\p{L}\p{N}\n]*+all rights reserved)?"
 )
-LIST_MARKER = r"(?:\d{1,2}|[a-z])[.)]\h"
+# The number or letter of a list item; not the "v." of "v. 2.0".
+LIST_MARKER = r"(?:\d{1,2}|[a-z])[.)](?!\S|\s++\d)"
+# In reflowed text, an item follows the end of a clause on the same line.
+CLAUSE_END = r"[.:;](?<=\p{L}{2}.)\h++\(?"
 NOT_ESSENTIAL = r"[^\p{L}\p{N}\n]+"
 
 # Spellings that licences use interchangeably, as patterns, and the one that stands for each.
@@ -103,7 +106,7 @@ def _joined(lines: Column) -> Column:
 
 def _with_canonical_lines(rows: DataFrame, key: str) -> DataFrame:
     """The key and ``lines``: the canonical form, but with the line feeds still in it."""
-    ignored = f"{LINE_START}(?:{COPYRIGHT_LINE}|{LIST_MARKER})"
+    ignored = rf"{LINE_START}(?:{COPYRIGHT_LINE}|{LIST_MARKER}\h)|{CLAUSE_END}{LIST_MARKER}"
     bare = rows.select(key, F.regexp_replace(F.lower(whole_text()), ignored, "").alias("text"))
     text = respelled = F.col("text")
     for pattern, spelling in EQUIVALENT_SPELLINGS.items():

@@ -18,13 +18,12 @@ def findings(spark, texts, catalog=None):
 
 def test_layout_case_copyright_lines_and_spelling_do_not_matter(spark):
     # The copyright holders are made up for the test.
+    respelled = known.MIT.replace("sublicense", "sub-licence").replace(" and ", " & ")
     texts = [
         f"MIT Licence\n\nCopyright (c) 2021 Ada Example\n{known.MIT}",
         f"© Example Ltd.\r\nAll rights reserved.\r\n{known.MIT.upper()}",
         textwrap.indent(f"(C) 1999 Someone\n{textwrap.fill(known.MIT, 31)}", " * "),
-        known.MIT.replace(
-            "sublicense", "sub-licence"
-        ).replace('"AS IS"', "“as is”").replace(" and ", " & "),
+        respelled.replace('"AS IS"', "“as is”"),
         known.MIT.replace("COPYRIGHT HOLDERS", "copyright\n# owners"),
     ]
     assert findings(spark, texts) == [(["MIT"], True)] * len(texts)
@@ -32,6 +31,22 @@ def test_layout_case_copyright_lines_and_spelling_do_not_matter(spark):
     assert findings(spark, [bulleted]) == [(["BSD-3-Clause"], True)]
 
 
+def test_a_licence_is_found_wherever_its_lines_break(spark):
+    reflowed = [
+        (name, textwrap.fill(" ".join(text.split()), width, break_long_words=False))
+        for name, (text, _) in known.TEXTS.items()
+        for width in (*range(30, 101), 10_000)
+    ]
+    names, texts = zip(*reflowed, strict=True)
+    assert findings(spark, texts) == [([name], True) for name in names]
+
+
+def test_a_version_is_not_taken_for_a_list_marker(spark):
+    notice = "Licensed under the GNU General Public License v. {}.\nMore follows."
+    found = findings(spark, [notice.format(2), notice.format(3)])
+    assert found == [(["GPL-2.0-only"], False), (["GPL-3.0-only"], False)]
+
+
 def test_a_changed_word_or_a_mention_is_no_licence(spark):
     texts = [
         known.MIT.replace("without restriction", "with restriction"),
