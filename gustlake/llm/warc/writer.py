@@ -56,7 +56,7 @@ def write_archives(
     Payloads below ``min_revisit_bytes`` are stored every time. Records are dated ``captured_at``,
     by default now.
 
-    A null ``html`` is an empty payload and a null ``url`` is ``about:blank``. Characters that a URI
+    A null ``html`` is an empty payload and a null ``url`` is ``about:blank``. Bytes that a URI
     cannot hold are percent-encoded. A null ``page_id`` is left out of the metadata and loses to any
     other. Record ids follow from the three columns, so a repeated row is captured once.
     """
@@ -79,9 +79,9 @@ def write_archives(
 
 
 def _identified(pages: DataFrame) -> DataFrame:
-    payload = whole_text("html").cast("binary")
+    url, payload = F.col("url").cast("string").cast("binary"), whole_text("html").cast("binary")
     rows = pages.select(
-        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+        "page_id", url.alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )
     return rows.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
 
@@ -99,7 +99,7 @@ def _record_id(capture: str, role: str) -> str:
     return f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{capture}/{role}')}>"
 
 
-def _target(url: str | None) -> str:
+def _target(url: bytes | None) -> str:
     return quote(url or NO_URL, safe=re.sub("[<>]", "", string.punctuation))
 
 

@@ -35,22 +35,7 @@ def lowered(text: str | None) -> str:
 
 def prose(chance: random.Random, words: int) -> str:
     """One sentence of invented words."""
-    syllables = (
-        "ba",
-        "del",
-        "fi",
-        "gon",
-        "ha",
-        "ké",
-        "lu",
-        "mor",
-        "ni",
-        "pa",
-        "ru",
-        "sa",
-        "te",
-        "vo",
-    )
+    syllables = "ba del fi gon ha ké lu mor ni pa ru sa te vo".split()
     made = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
     return " ".join(made) + "."
 

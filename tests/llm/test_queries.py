@@ -56,10 +56,9 @@ def test_empty_tables_give_no_rows(spark, tiny_dir, tmp_path, query):
 @pytest.mark.parametrize("query", QUERIES[:-1], ids=lambda query: query.__name__)
 def test_null_columns_and_broken_encodings_cost_no_row(spark, tiny_dir, tmp_path, query):
     # The broken bytes are made up for the test.
-    broken = (
-        pa.array([None, b"", b"caf\xe9 \xff\xfe cut \xe2\x82", b"whole words."]).view(pa.string())
-    )
-    given = {"text": broken, "html": broken, "toxic": pa.array([None, 0, 1, 0], pa.int32())}
+    broken = pa.array([None, b"", b"caf\xe9 \xff\xfe cut \xe2\x82", b"whole words."])
+    given = dict.fromkeys(("text", "html", "url"), broken.view(pa.string()))
+    given["toxic"] = pa.array([None, 0, 1, 0], pa.int32())
     for name in ("documents", "labels", "pages"):
         key, *others = pq.read_schema(f"{tiny_dir}/{name}.parquet")
         columns = {field.name: given.get(field.name, pa.nulls(4, field.type)) for field in others}
@@ -80,9 +79,8 @@ def test_quality_verdicts_follow_the_labels(spark, small_dir):
     found = by_id(queries.line_quality(spark, small_dir))
     labels = column_by_id(small_dir, "labels", "quality")
     outcomes = Counter((label, found[doc_id]["kept"]) for doc_id, label in labels.items())
-    assert (
-        outcomes[1, True] > 20 * outcomes[1, False] and outcomes[0, False] > 10 * outcomes[0, True]
-    )
+    assert outcomes[1, True] > 20 * outcomes[1, False]
+    assert outcomes[0, False] > 10 * outcomes[0, True]
 
 
 def test_held_out_toxic_documents_are_found(spark, data_root):
@@ -122,17 +120,11 @@ def test_archived_payloads_equal_the_pages(spark, small_dir):
         n: html.encode() for n, html in sorted(column_by_id(small_dir, "pages", "html").items())
     }
     holders = {payload: page_id for page_id, payload in payloads.items()}
-    expected = [
-        (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
-        + (
-            ("response", None, 3) if holders[payload] == page_id else (
-                "revisit",
-                holders[payload],
-                3,
-            )
-        )
-        for page_id, payload in payloads.items()
-    ]
+    expected = []
+    for page_id, payload in payloads.items():
+        digest, holder = base64.b32encode(hashlib.sha1(payload).digest()), holders[payload]
+        stored_as = ("response", None) if holder == page_id else ("revisit", holder)
+        expected.append((page_id, len(payload), digest.decode(), *stored_as, 3))
     assert_rows(queries.warc_captures(spark, small_dir).drop("target_uri"), expected)
 
 
