@@ -153,6 +153,14 @@ class Table:
         size = self._write(numbered, f"{self.path}/{side}", [WRITE, *version.levels])
         self._commit(replace(version, live_bytes=size))
 
+    def append(self, rows: DataFrame, **progress: Any) -> None:
+        """Add the rows in new files."""
+        version = self.version()
+        if version is None:
+            self.overwrite(rows, **progress)
+        else:
+            self._add(version, self._given_columns(rows), {}, self.ranged, progress)
+
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put the rows in place of the stored rows that equal a scope row in all its columns."""
         self.merge(scope, lambda _: rows)
@@ -173,14 +181,30 @@ class Table:
 
         stored = self._given_columns(self._scan_paths(version, affected))
         changed = self._given_columns(combine(sized.join(stored, "left_semi")))
-        rows = self._with_bucket(sized.join(stored, "left_anti").unionByName(changed), version)
-        number, freed = max(version.writes) + 1, sum(affected.values())
-        dealt = self._dealt(rows, version, self.ranged or len(affected) > sized.folder_count)
+        rows = sized.join(stored, "left_anti").unionByName(changed)
+        ranged = self.ranged or len(affected) > sized.folder_count
+        self._add(version, rows, affected, ranged, progress)
+
+    def compact(self) -> None:
+        """Write the table anew, in this object's layout and without skipped or fragmented files."""
+        self.overwrite(self.read(), **self.progress())
+
+    def _add(
+        self,
+        version: Version,
+        rows: DataFrame,
+        superseded: dict[str, int],
+        ranged: bool,
+        progress: dict[str, Any],
+    ) -> None:
+        """Commit one more write, in place of the ``superseded`` files of these sizes."""
+        number, freed = max(version.writes) + 1, sum(superseded.values())
+        dealt = self._dealt(self._with_bucket(rows, version), version, ranged)
         size = self._write(dealt, f"{self.path}/{version.side}/{WRITE}={number}", version.levels)
         merged = replace(
             version,
             writes=[*version.writes, number],
-            skipped=[*version.skipped, *affected],
+            skipped=[*version.skipped, *superseded],
             live_bytes=version.live_bytes + size - freed,
             skipped_bytes=version.skipped_bytes + freed,
             progress=version.progress | progress,
@@ -190,10 +214,6 @@ class Table:
         if waste > max(merged.live_bytes, FEWEST_RECLAIMED_BYTES):
             self.compact()
 
-    def compact(self) -> None:
-        """Write the table anew, in this object's layout and without skipped or fragmented files."""
-        self.overwrite(self.read(), **self.progress())
-
     def _nothing_stored(self) -> Version:
         return Version(self.schema, [*self.folders], self.buckets, SIDES[0])
 

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.functions import clock
 from gustlake.operators.enrich import with_wind_power
-from gustlake.operators.joins import attach
-from gustlake.operators.messages import usable_messages
+from gustlake.operators.joins import attach, measured_bytes
 from gustlake.operators.scoring import BOUND_KEYS, norm
 from gustlake.schemas import Schema
 from gustlake.sources.live import MessageSource
-from gustlake.streaming.sinks import DAILY, append_rows, checkpoint_of, read_appended
+from gustlake.sources.table import Table
+from gustlake.streaming.sinks import DAILY, merge_messages
 
 WIND_SCORES: Schema = {
     "message_id": "bigint",
@@ -27,6 +27,19 @@ WIND_SCORES: Schema = {
 }
 
 
+def _scores_table(spark: SparkSession, location: str) -> Table:
+    return Table(spark, f"{location}/scores", WIND_SCORES, ("event_date",), ("city", "event_ts"))
+
+
+def _wind_readings(messages: DataFrame) -> DataFrame:
+    event_date = clock.utc_date(F.col("event_ts"))
+    return (
+        with_wind_power(messages, temp="temp_c")
+        .select("message_id", "city", "event_ts", "air_density", "wind_power_wm2")
+        .withColumns({"event_date": event_date, "event_month": F.month(event_date)})
+    )
+
+
 def score_live_wind(
     spark: SparkSession,
     source: MessageSource,
@@ -34,20 +47,24 @@ def score_live_wind(
     bounds: DataFrame,
     trigger_seconds: int | None = DAILY,
 ) -> StreamingQuery:
-    """Append a score for each usable message. Every batch reads ``bounds``, so store them first."""
-    event_date = clock.utc_date(F.col("event_ts"))
-    messages = (
-        usable_messages(source.open(spark, checkpoint_of(location)))
-        .transform(with_wind_power, temp="temp_c")
-        .withColumns({"event_date": event_date, "event_month": F.month(event_date)})
-    )
+    """Append a score for each usable message. Every batch reads ``bounds``, so store them first.
+
+    Batches are joined one by one: where the bounds are too many to broadcast, a batch's busiest
+    cities can then be counted and served apart. A replayed batch adds nothing.
+    """
+    table = _scores_table(spark, location)
     wind_bounds = bounds.select(*BOUND_KEYS, "wind_p5", "wind_p95")
-    scored = attach(messages, wind_bounds, BOUND_KEYS).withColumns(
-        {"has_bounds": F.col("wind_p5").isNotNull(), "wind_norm": norm("wind")}
-    )
-    return append_rows(scored.select(*WIND_SCORES), location, ["event_date"], trigger_seconds)
+    bound_bytes = measured_bytes(wind_bounds)
+    scores = {"has_bounds": F.col("wind_p5").isNotNull(), "wind_norm": norm("wind")}
+
+    def append(readings: DataFrame, batch_id: int) -> None:
+        if table.progress().get("batch_id") != batch_id:
+            bounded = attach(readings, wind_bounds, BOUND_KEYS, lookup_bytes=bound_bytes)
+            table.append(bounded.withColumns(scores), batch_id=batch_id)
+
+    return merge_messages(spark, source, location, _wind_readings, append, trigger_seconds)
 
 
 def read_wind_scores(spark: SparkSession, location: str) -> DataFrame:
     """All messages scored so far."""
-    return read_appended(spark, location, WIND_SCORES)
+    return _scores_table(spark, location).read()

@@ -15,6 +15,7 @@ from gustlake.operators.scoring import exact_bounds
 from gustlake.plans.silver import adopt_silver
 from gustlake.queries import bronze_sql, live, live_sql
 from gustlake.queries.stages import silver_rows
+from gustlake.session import BROADCAST_BYTES, GROUP_ROWS
 from gustlake.sources.inputs import read_table
 from gustlake.sources.live import KafkaTopic, MessageLog, from_kafka_records
 from gustlake.sources.scratch import materialize
@@ -104,8 +105,15 @@ def test_an_older_poll_never_overwrites_silver(spark, awkward_dir, log, location
     assert_holds(silver.read(), live_sql.STREAM_TO_SILVER, awkward_dir)
 
 
-def test_wind_scores_are_appended_once(spark, awkward_dir, log, location, feed_roughly):
+@pytest.mark.parametrize(
+    "limits", [{}, {BROADCAST_BYTES: 0, GROUP_ROWS: 5}], ids=["broadcast", "busy cities apart"]
+)
+def test_wind_scores_are_appended_once(
+    spark, awkward_dir, log, location, feed_roughly, configure, limits
+):
     bounds = materialize(exact_bounds(silver_rows(spark, awkward_dir)))
+    for name, value in limits.items():
+        configure(name, value)
     feed_roughly(lambda: wind.score_live_wind(spark, log, location, bounds, None))
     assert_holds(wind.read_wind_scores(spark, location), live_sql.STREAM_WIND_SCORE, awkward_dir)
 

@@ -44,6 +44,15 @@ def test_replace_rewrites_only_the_touched_folders(table, rows):
     assert_rows(table.read(["b", "nobody"]), [("b", 1, 0), ("b", 3, 0)])
 
 
+def test_an_append_leaves_all_stored_files_alone(table, rows):
+    before = data_files(table.path, "day=1")
+    table.append(rows(("a", 1, 9)), batch=1)
+    table.append(rows(), batch=2)
+    assert_rows(table.read(), [*START, ("a", 1, 9)])
+    assert set(before) < set(data_files(table.path, "day=1"))
+    assert table.progress() == {"batch": 2} and not table.version().skipped
+
+
 def test_a_change_writes_only_the_files_that_hold_its_rows_and_only_once(table, rows):
     content = [(f"{n:03}", 1, n) for n in range(200)]
     table = replace(table, rows_per_file=10)
