@@ -192,6 +192,14 @@ def test_a_whole_export_holds_the_stored_rows_and_keeps_other_snapshots(spark, b
     assert read_export(spark, str(tmp_path), COMPARISON).select("date").distinct().count() == 2
 
 
+def test_no_single_process_commits_or_plans_the_files_of_an_export(spark, built, tmp_path):
+    export_by_city(built, str(tmp_path))
+    written = data_files(tmp_path / "fact_weather_hourly")
+    assert {file.name for file in written} == {"part-00000.snappy.parquet"}
+    exported = read_export(spark, str(tmp_path), "fact_weather_hourly")
+    assert exported.inputFiles() == [] and exported.count() == len(history())
+
+
 @pytest.mark.parametrize(
     ("failures", "expected_calls"),
     [(1, ["load_silver"] * 2 + ["build_gold"] * 2), (2, ["load_silver"] * 2)],
