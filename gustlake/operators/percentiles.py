@@ -39,12 +39,14 @@ class Placement:
 
     ``sizes`` has the keys and a ``count`` that add up to the groups' sizes, which saves counting.
     ``gather_by`` names columns that follow from the keys; each task then ends up with few of their
-    values, as a writer wants it. ``tasks`` is how many tasks that takes at least.
+    values, as a writer wants it. ``tasks`` is how many tasks that takes at least. ``is_filed``
+    says that the rows are read as the writer wants them, so they move only if ranking needs it.
     """
 
     sizes: DataFrame | None = None
     gather_by: Sequence[str] = ()
     tasks: int = 1
+    is_filed: bool = False
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         if not self.gather_by:
@@ -87,7 +89,8 @@ class Percentiles:
         crowded, row_count, result_bytes = self._census(sizes)
         is_small = row_count <= SMALL_TABLE_GROUPS * group_limit(rows.sparkSession)
         if not is_small and result_bytes <= broadcast_limit(rows.sparkSession):
-            return self._by_broadcast(rows, crowded, placement.gather_by)
+            gather_by = () if placement.is_filed else placement.gather_by
+            return self._by_broadcast(rows, crowded, gather_by)
         if crowded is None:
             return self._by_window(rows, placement)
         busy = crowded.within(rows)

@@ -26,6 +26,7 @@ from gustlake.operators.scoring import BOUND_KEYS, Scoring
 from gustlake.operators.selection import Selection
 from gustlake.plans.together import together
 from gustlake.schemas import FACT_HOURLY, SILVER
+from gustlake.session import broadcast_limit
 from gustlake.sources.lake import COMPARISON, PLANNED_MONTHS, Gold, GoldState, buckets_for
 from gustlake.sources.scratch import Scratch, materialized
 from gustlake.sources.table import ROWS_PER_FILE, Table, city_share
@@ -54,6 +55,8 @@ GOLD_INPUT = (
 
 # The rows of one calendar month and one share of the cities, which are scored and written together.
 ROWS_PER_SHARE = 300_000
+# Up to this part of the rows searched, a refresh copies the stale ones out before it scores them.
+MOST_COPIED = 0.25
 
 
 @dataclass(frozen=True)
@@ -123,8 +126,12 @@ def refresh_gold(silver: DataFrame, location: str, options: GoldOptions = GoldOp
         newest, months = affected.agg(F.max("newest"), F.collect_set("event_month")).first()
         if newest is not None:
             in_season = silver.where(Selection(months=tuple(months)).condition())
-            stale = Groups.of(affected.drop("newest")).within(in_season.select(*GOLD_INPUT))
-            _update(scratch.store(stale), gold, options)
+            groups = Groups.of(affected.drop("newest"))
+            stale = groups.within(in_season.select(*GOLD_INPUT))
+            is_shuffled = groups.key_bytes > broadcast_limit(silver.sparkSession)
+            if is_shuffled or stale.count() <= MOST_COPIED * in_season.count():
+                stale = scratch.store(stale)
+            _update(stale, gold, options)
             gold.save(replace(gold.state, read_until=newest))
     _complete(gold, options)
     return gold
@@ -190,8 +197,9 @@ class _Run(ABC):
     def store_members(self, table: Table, members: DataFrame) -> None:
         """Store the members of a dimension that this run has seen."""
 
+    @abstractmethod
     def store_hours(self, table: Table, silver: DataFrame, outlined: DataFrame) -> None:
-        self.store(table, star.hourly_facts(silver, self.options.scoring, Placement(outlined)))
+        """Score the silver rows and store them as this run's hourly facts."""
 
     def publish(self, silver: DataFrame, outlined: DataFrame) -> None:
         def store_dimension(name: str) -> None:
@@ -281,6 +289,14 @@ class _PartialRun(_Run):
 
         table.merge(members.select(members.columns[0]), extended)
 
+    def store_hours(self, table: Table, silver: DataFrame, outlined: DataFrame) -> None:
+        scoring, month_sizes = self.options.scoring, _month_sizes(outlined)
+        if sum(month_sizes.values()) <= ROWS_PER_SHARE:
+            self.store(table, star.hourly_facts(silver, scoring, Placement(outlined)))
+        else:
+            hours = _gathered_hours(table, silver, scoring, outlined, month_sizes)
+            table.replace(hours, self._scope_in(table), gathered=True)
+
     def _scope_in(self, table: Table) -> DataFrame:
         city = city_key(F.col("city")) if table.order[0] == "city_key" else F.col("city")
         months = self.outlined.select(city, "event_year", "event_month").distinct()
@@ -290,23 +306,33 @@ class _PartialRun(_Run):
 def write_hourly_facts(table: Table, silver: DataFrame, scoring: Scoring = Scoring()) -> None:
     """Score the silver rows and make them the whole hourly fact, apart from any other table."""
     with materialized(silver.groupBy(*BOUND_KEYS).count()) as sizes:
-        month_sizes = dict(sizes.groupBy("event_month").sum("count").collect())
-        _write_hours(table, silver, scoring, sizes, month_sizes)
+        _write_hours(table, silver, scoring, sizes, _month_sizes(sizes))
+
+
+def _month_sizes(sizes: DataFrame) -> dict[int, int]:
+    return dict(sizes.groupBy("event_month").sum("count").collect())
 
 
 def _write_hours(
     table: Table, silver: DataFrame, scoring: Scoring, sizes: DataFrame, month_sizes: dict[int, int]
 ) -> None:
-    """Score and lay out the rows in one shuffle.
+    table.overwrite(_gathered_hours(table, silver, scoring, sizes, month_sizes), gathered=True)
+
+
+def _gathered_hours(
+    table: Table, silver: DataFrame, scoring: Scoring, sizes: DataFrame, month_sizes: dict[int, int]
+) -> DataFrame:
+    """Score and lay out the rows in at most one shuffle.
 
     Shuffled by calendar month and share of the cities, a task has all the rows that its cities'
     bounds need, and they belong in only a few folders. A fuller month is cut into more shares.
+    Rows that are read from month folders and get their bounds by broadcast need no shuffle.
     """
     per_bucket = (month_sizes.get(month, 1) / table.buckets / ROWS_PER_SHARE for month in range(13))
     shares = [table.buckets * math.ceil(count) for count in per_bucket]
     share = city_share(city_key(F.col("city")), F.lit(shares)[F.col("event_month")])
     tasks = math.ceil(sum(month_sizes.values()) / ROWS_PER_SHARE)
-    placement = Placement(sizes, ("event_month", "share"), tasks)
-    table.overwrite(
-        star.hourly_facts(silver.withColumn("share", share), scoring, placement), gathered=True
-    )
+    sources = silver.inputFiles()
+    is_filed = bool(sources) and all("/event_month=" in source for source in sources)
+    placement = Placement(sizes, ("event_month", "share"), tasks, is_filed and table.buckets == 1)
+    return star.hourly_facts(silver.withColumn("share", share), scoring, placement)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +31,14 @@ SINGLE_MACHINE_SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 BROADCAST_BYTES = "spark.gustlake.broadcastBytes"
 GROUP_ROWS = "spark.gustlake.groupRows"
 
+# Per session and lowered setting, the number of open blocks and the value before the first.
+_lowered: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_lowering = Lock()
+
 
 def job_session(app_name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
     """A session with the job settings and the given ones. The rest is left to ``spark-submit``."""
@@ -43,6 +50,33 @@ def job_session(app_name: str, settings: Mapping[str, object] | None = None) ->
     return spark
 
 
+@contextmanager
+def lowered(spark: SparkSession, setting: str, size: int) -> Iterator[None]:
+    """Hold a size setting at no more than that many bytes for the jobs of a block.
+
+    Other jobs of the session see it meanwhile, so this is only for settings that affect no result.
+    """
+    key = (spark, setting)
+    with _lowering:
+        before = spark.conf.get(setting, None)
+        blocks, original = _lowered.get(key, (0, before))
+        sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+        if before is None or sizes.byteStringAsBytes(before) > size:
+            spark.conf.set(setting, str(size))
+        _lowered[key] = (blocks + 1, original)
+    try:
+        yield
+    finally:
+        with _lowering:
+            blocks, _ = _lowered.pop(key)
+            if blocks > 1:
+                _lowered[key] = (blocks - 1, original)
+            elif original is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, original)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

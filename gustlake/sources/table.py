@@ -6,13 +6,15 @@ anew just the files that hold affected rows, and its note tells readers to skip
 
 An overwrite uses the side that is not being read, where it takes the place of the version before
 last. That is also how space is reclaimed: a table is overwritten with itself once its skipped files
-and small writes outweigh the rest. A table has one writer at a time.
+and small writes outweigh the rest. A change that would lead to that is made as an overwrite right
+away. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gustlake.operators.joins import JoinType, attach, rebalanced, row_bytes
 from gustlake.schemas import Schema, ddl
+from gustlake.session import SPLIT_BYTES, broadcast_limit, lowered
 from gustlake.sources import files
 from gustlake.sources.inputs import no_rows
 
@@ -27,6 +30,10 @@ ROWS_PER_FILE = 150_000
 FEWEST_RECLAIMED_BYTES = 128 * 2**20
 # What it costs readers to list and open the files of one more write, in bytes.
 WRITE_BYTES = 4 * 2**20
+# A change rewrites a file of this size in the task that reads it, and gathers the smaller ones.
+LARGE_FILE_BYTES = 2**20
+# What a writing task reads. It sorts those rows, which take ten times as much in memory.
+WRITER_SPLIT_BYTES = 16 * 2**20
 BUCKET, WRITE, FILE, FILE_BYTES = "city_bucket", "write", "stored_in", "stored_bytes"
 SIDES = ("a", "b")
 
@@ -65,6 +72,11 @@ class Version:
     def levels(self) -> list[str]:
         return [*self.folders, BUCKET] if self.buckets > 1 else self.folders
 
+    def is_wasteful(self, more_bytes: int = 0) -> bool:
+        """Whether skipped files and small writes, with that much more, outweigh the rest."""
+        waste = self.skipped_bytes + WRITE_BYTES * len(self.writes) + more_bytes
+        return waste > max(self.live_bytes, FEWEST_RECLAIMED_BYTES)
+
 
 @dataclass(frozen=True)
 class Derivation:
@@ -85,6 +97,18 @@ class _Scope(NamedTuple):
     def join(self, stored: DataFrame, how: JoinType) -> DataFrame:
         return attach(stored, self.keys, self.keys.columns, how, self.key_bytes)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.key_bytes <= broadcast_limit(self.keys.sparkSession)
+
+    def misses(self, stored: DataFrame) -> DataFrame:
+        """The rows outside the scope, as far as they are found without a shuffle."""
+        return self.join(stored, "left_anti") if self.is_broadcast else stored.limit(0)
+
+    def near_misses(self, stored: DataFrame) -> DataFrame:
+        """The other rows outside a scope that is not broadcast."""
+        return self.join(stored, "left_anti")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -159,47 +183,68 @@ class Table:
         if version is None:
             self.overwrite(rows, **progress)
         else:
-            self._add(version, self._given_columns(rows), {}, self.ranged, progress)
+            placed = self._with_bucket(self._given_columns(rows), version)
+            self._add(version, self._dealt(placed, version, self.ranged), {}, progress)
 
-    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+    def replace(self, rows: DataFrame, scope: DataFrame, gathered: bool = False) -> None:
         """Put the rows in place of the stored rows that equal a scope row in all its columns."""
-        self.merge(scope, lambda _: rows)
+        self.merge(scope, lambda _: rows, gathered)
 
     def merge(
-        self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
+        self,
+        scope: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        gathered: bool = False,
+        **progress: Any,
     ) -> None:
-        """Replace the stored rows that equal one of the scope rows by ``combine`` of them."""
+        """Replace the stored rows that equal one of the scope rows by ``combine`` of them.
+
+        ``gathered`` says of the combined rows what it says in :meth:`overwrite`.
+        """
         version = self.version()
         if version is None:
             nothing = self._given_columns(no_rows(self.spark, self.schema))
-            self.overwrite(combine(nothing), **progress)
+            self.overwrite(combine(nothing), gathered, **progress)
             return
-        sized = self._sized(scope, version)
-        located = self._scan(version).where(sized.in_folders)
-        holders = sized.join(located, "left_semi").select(FILE, FILE_BYTES).distinct()
-        affected = dict(holders.collect())
+        sized, everything = self._sized(scope, version), self._scan(version)
+        holders = sized.join(everything.where(sized.in_folders), "left_semi")
+        affected = dict(holders.select(FILE, FILE_BYTES).distinct().collect())
+        touched = self._scan_paths(version, affected)
+        changed = combine(sized.join(self._given_columns(touched), "left_semi"))
+
+        has_layout = (version.folders, version.buckets) == ([*self.folders], self.buckets)
+        is_renewed = has_layout and version.is_wasteful(sum(affected.values()) + WRITE_BYTES)
+        stored, is_large = everything if is_renewed else touched, F.lit(False)
+        moving, staying = ([], [changed]) if gathered else ([changed], [])
+        if is_renewed or max(affected.values(), default=0) >= LARGE_FILE_BYTES:
+            is_large = F.col(FILE_BYTES) >= LARGE_FILE_BYTES
+            staying.append(sized.misses(stored.where(is_large)))
+        moving.append(sized.misses(stored.where(~is_large)))
+        if not sized.is_broadcast:
+            moving.append(sized.near_misses(stored))
+
+        def placed(parts: list[DataFrame]) -> DataFrame:
+            rows = reduce(DataFrame.unionByName, map(self._given_columns, parts))
+            return self._with_bucket(rows, version)
 
-        stored = self._given_columns(self._scan_paths(version, affected))
-        changed = self._given_columns(combine(sized.join(stored, "left_semi")))
-        rows = sized.join(stored, "left_anti").unionByName(changed)
         ranged = self.ranged or len(affected) > sized.folder_count
-        self._add(version, rows, affected, ranged, progress)
+        rows = self._dealt(placed(moving), version, ranged)
+        if staying:
+            rows = rows.unionByName(placed(staying))
+        if is_renewed:
+            self.overwrite(rows, True, **(version.progress | progress))
+        else:
+            self._add(version, rows, affected, progress)
 
     def compact(self) -> None:
         """Write the table anew, in this object's layout and without skipped or fragmented files."""
         self.overwrite(self.read(), **self.progress())
 
     def _add(
-        self,
-        version: Version,
-        rows: DataFrame,
-        superseded: dict[str, int],
-        ranged: bool,
-        progress: dict[str, Any],
+        self, version: Version, dealt: DataFrame, superseded: dict[str, int], progress: dict
     ) -> None:
         """Commit one more write, in place of the ``superseded`` files of these sizes."""
         number, freed = max(version.writes) + 1, sum(superseded.values())
-        dealt = self._dealt(self._with_bucket(rows, version), version, ranged)
         size = self._write(dealt, f"{self.path}/{version.side}/{WRITE}={number}", version.levels)
         merged = replace(
             version,
@@ -210,8 +255,7 @@ class Table:
             progress=version.progress | progress,
         )
         self._commit(merged)
-        waste = merged.skipped_bytes + WRITE_BYTES * len(version.writes)
-        if waste > max(merged.live_bytes, FEWEST_RECLAIMED_BYTES):
+        if merged.is_wasteful():
             self.compact()
 
     def _nothing_stored(self) -> Version:
@@ -243,8 +287,9 @@ class Table:
         base = f"{self.path}/{version.side}"
         patterns = [files.literal(f"{base}/{path}") for path in paths]
         if not patterns:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).option("basePath", base).parquet(*patterns)
+            return no_rows(self.spark, schema | {FILE_BYTES: "bigint"})
+        rows = self.spark.read.schema(ddl(schema)).option("basePath", base).parquet(*patterns)
+        return rows.withColumn(FILE_BYTES, F.col("_metadata.file_size"))
 
     def _scan(self, version: Version) -> DataFrame:
         """The rows that count, with their files. Skipped files are pruned before any is opened."""
@@ -254,11 +299,11 @@ class Table:
             del writes[0]
         rows = self._scan_paths(version, writes)
         if not writes:
-            return rows.withColumns({FILE: F.lit(""), FILE_BYTES: F.lit(0)})
+            return rows.withColumn(FILE, F.lit(""))
         file = F.substring_index("_metadata.file_path", "/", -len(version.levels) - 2)
         if version.skipped:
             rows = rows.where(~file.isin(version.skipped))
-        return rows.withColumns({FILE: file, FILE_BYTES: F.col("_metadata.file_size")})
+        return rows.withColumn(FILE, file)
 
     def _dealt(self, rows: DataFrame, version: Version, ranged: bool) -> DataFrame:
         """A small folder's rows in one task and so in one file, a large folder's in many."""
@@ -274,7 +319,8 @@ class Table:
         writer = filed.write.options(
             partitionOverwriteMode="static", maxRecordsPerFile=self.rows_per_file
         )
-        writer.parquet(folder, "overwrite", levels, "snappy")
+        with lowered(rows.sparkSession, SPLIT_BYTES, WRITER_SPLIT_BYTES):
+            writer.parquet(folder, "overwrite", levels, "snappy")
         return files.folder_bytes(self.spark, folder)
 
 

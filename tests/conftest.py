@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -45,6 +47,26 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffles_of(spark):
+    """Runs a step, and gives the number of rows in each of its shuffles."""
+    context = spark.sparkContext
+
+    def measured(step: Callable[[], object]) -> list[int]:
+        group, tracker, core = uuid4().hex, context.statusTracker(), context._jsc.sc()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            step()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        core.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return [core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages]
+
+    return measured
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

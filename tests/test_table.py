@@ -120,6 +120,23 @@ def test_skipped_files_and_writes_do_not_pile_up(table, rows, monkeypatch, write
     assert table.progress() == {"number": 5} and rows_in(data_files(table.path)) <= 5 * len(START)
 
 
+def test_a_change_to_every_large_file_writes_each_row_once_and_moves_only_its_own(
+    spark, table, rows, monkeypatch, shuffles_of
+):
+    monkeypatch.setattr("gustlake.sources.table.FEWEST_RECLAIMED_BYTES", 0)
+    monkeypatch.setattr("gustlake.sources.table.LARGE_FILE_BYTES", 1)
+    content = [("a", n % 3, n) for n in range(300)]
+    table.overwrite(rows(*content), batch=1)
+    before, incoming = data_files(table.path), [("b", day, -1) for day in range(3)]
+
+    shuffles = shuffles_of(lambda: table.replace(rows(*incoming), rows(*content[:3])))
+
+    assert max(shuffles) < 10 and rows_in(data_files(table.path) - before) == len(content)
+    assert_rows(table.read(), [*incoming, *content[3:]])
+    assert table.progress() == {"batch": 1} and not table.version().skipped
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_a_logbook_finds_its_last_note(spark, tmp_path):
     logbook = Logbook(spark, str(tmp_path))
     assert logbook.latest() is None

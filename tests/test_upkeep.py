@@ -21,6 +21,7 @@ from gustlake.plans.migration import (
 from gustlake.plans.silver import adopt_silver, rebuild_silver
 from gustlake.queries import upkeep, upkeep_sql
 from gustlake.queries.gold import FACTS_ONLY
+from gustlake.session import GROUP_ROWS
 from gustlake.sources.api_files import land_api_readings
 from gustlake.sources.lake import Lake
 from gustlake.sources.table import Table
@@ -131,6 +132,33 @@ def test_a_resumed_cleanup_equals_a_full_build_and_a_second_does_nothing(
     assert data_files(tmp_path) == everything
 
 
+def test_a_cleanup_of_a_large_lake_shuffles_neither_silver_nor_the_hourly_fact(
+    spark, configure, tmp_path, monkeypatch, shuffles_of
+):
+    configure(GROUP_ROWS, 100)
+    monkeypatch.setattr("gustlake.plans.gold.ROWS_PER_SHARE", 100)
+    monkeypatch.setattr("gustlake.sources.table.LARGE_FILE_BYTES", 1)
+
+    def readings(first_speed: float | None) -> list[dict]:
+        return [
+            observation(name, f"2025-0{month}-01T12:{n:02}", wind_speed=n / 9 or first_speed)
+            for name in "AB"
+            for month in (1, 2, 3, 4)
+            for n in range(60)
+        ]
+
+    lake = Lake.under(str(tmp_path))
+    silver = adopt_silver(frame(spark, "observations", readings(500.0)), lake.silver)
+    gold = build_gold(silver.read(), lake.gold, FACTS_ONLY)
+
+    shuffles = shuffles_of(lambda: clean_up(spark, lake.silver, lake.gold, FACTS_ONLY))
+
+    assert max(shuffles) < len(readings(None)) / 4
+    expected = build_gold(silver_frame(spark, readings(None)), f"{tmp_path}/whole", FACTS_ONLY)
+    for name in (HOURLY, DAILY):
+        assert_rows(gold.read(name).drop("revision"), expected.read(name).drop("revision"))
+
+
 def test_an_audit_names_the_readings_that_a_load_has_not_taken_in(spark, tmp_path):
     def land(*readings: tuple[int, int, float | None]) -> None:
         rows = [
