@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.operators.joins import attach, crowded_groups, measured_bytes
+from gustlake.session import group_limit
 from gustlake.sources.scratch import materialize
 
 LISTED_GROUPS = 10_000
@@ -74,9 +76,14 @@ def within_each_group(
 ) -> DataFrame:
     """Apply steps that first thin each group out and then need what is left of it together.
 
-    That takes two shuffles, which only crowded groups get. The others are gathered at once.
+    That takes two shuffles, which only crowded groups get. The others are gathered at once, in
+    tasks that are sized by rows. Spark would size them by compressed bytes, and narrow rows take
+    some forty times that once they are grouped and sorted.
     """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / group_limit(spark)))
     crowded = Groups.crowded(rows, keys)
     if crowded is None:
-        return steps(rows.repartition(*keys))
-    return steps(crowded.outside(rows).repartition(*keys)).unionByName(steps(crowded.within(rows)))
+        return steps(rows.repartition(tasks, *keys))
+    ordinary = crowded.outside(rows).repartition(tasks, *keys)
+    return steps(ordinary).unionByName(steps(crowded.within(rows)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from gustlake.operators import answers
+from gustlake.operators import answers, timeline
 from gustlake.operators.selection import Selection
 from gustlake.plans.gold import build_gold, write_hourly_facts
 from gustlake.plans.silver import adopt_silver
@@ -172,3 +173,23 @@ def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def steady_days(spark, cities: int):
+    """A made-up day of hourly readings without any change, for each of that many cities."""
+    return spark.range(24 * cities).selectExpr(
+        "string(id div 24) AS city",
+        "timestamp_seconds(id % 24 * 3600) AS event_ts",
+        "1D AS temp",
+    )
+
+
+def most_cities_in_a_task(rows) -> int:
+    placed = rows.select("city", F.spark_partition_id().alias("task")).toPandas()
+    return placed.groupby("task")["city"].nunique().max()
+
+
+def test_more_cities_make_more_tasks_of_a_grid_and_not_larger_ones(spark, configure):
+    configure(GROUP_ROWS, 24 * 50)
+    grid = timeline.hourly_grid(steady_days(spark, 1500))
+    assert grid.count() == 24 * 1500 and most_cities_in_a_task(grid) <= 2 * 50
