@@ -193,3 +193,11 @@ def test_more_cities_make_more_tasks_of_a_grid_and_not_larger_ones(spark, config
     configure(GROUP_ROWS, 24 * 50)
     grid = timeline.hourly_grid(steady_days(spark, 1500))
     assert grid.count() == 24 * 1500 and most_cities_in_a_task(grid) <= 2 * 50
+
+
+def test_stuck_runs_are_found_in_small_tasks_also_beside_a_crowded_city(spark, configure):
+    configure(GROUP_ROWS, 24 * 50)
+    crowded = steady_days(spark, 60).withColumn("city", F.lit("busy"))
+    runs = timeline.stuck_runs(steady_days(spark, 1500).union(crowded), {"temp": 12})
+    assert_rows(runs.groupBy("hour_count").count(), [(24, 1501)])
+    assert most_cities_in_a_task(runs) <= 2 * 50
