@@ -36,6 +36,7 @@ from gustlake.sources.scratch import Store, materialize
 
 REQUIRED_COLUMNS = ("dt", "timezone", "main", "wind", "clouds")
 DELIVERY = ("record_id", "city", "sync_date", "extracted_at")
+BATCH_ROWS = 8_192
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 WHOLE_NUMBER = r"^-?\d{1,18}$"
 INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)$"
@@ -172,7 +173,7 @@ def _read_row_group(part: dict, shape: pa.Schema) -> Iterator[list[pa.Array]]:
     with _open(part["uri"]) as parquet:
         wanted = [name for name in shape.names if name in parquet.schema_arrow.names]
         options = {"row_groups": [part["row_group"]], "columns": wanted, "use_threads": False}
-        for batch in parquet.iter_batches(**options):
+        for batch in parquet.iter_batches(BATCH_ROWS, **options):
             own = _conformed(batch.to_struct_array(), pa.struct(shape)).flatten()
             shared = [pa.repeat(value, len(batch)) for value in from_file]
             yield [*own, *shared, pa.array(np.arange(row, row + len(batch)))]
