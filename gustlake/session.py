@@ -32,6 +32,7 @@ SINGLE_MACHINE_SETTINGS = {
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 BROADCAST_BYTES = "spark.gustlake.broadcastBytes"
 GROUP_ROWS = "spark.gustlake.groupRows"
 

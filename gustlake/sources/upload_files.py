@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.functions.keys import city_key
+from gustlake.session import ARROW_BATCH_BYTES, lowered
 from gustlake.sources import files
 from gustlake.sources.bronze import (
     SHARED_FOLDER,
@@ -23,6 +24,9 @@ from gustlake.sources.bronze import (
 from gustlake.sources.package import supply_package
 from gustlake.sources.scratch import Store, materialize
 
+# The documents that a Python task is handed at a time. A larger one still comes whole.
+LANDED_BYTES = 2 * 2**20
+
 
 def land_uploads(uploads: DataFrame, bronze: str) -> int:
     """Write each ``body`` to the shared folder of its ``ingest_date``; returns the file count.
@@ -53,7 +57,8 @@ def land_uploads(uploads: DataFrame, bronze: str) -> int:
         F.format_string("%d_%d.json", "file_id", city_key(F.col("city"))).alias("name"),
         F.col("body").cast("binary").alias("content"),
     )
-    return named.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    with lowered(spark, ARROW_BATCH_BYTES, LANDED_BYTES):
+        return named.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
 def read_upload_files(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from gustlake.session import ARROW_BATCH_BYTES
 from gustlake.sources.bronze import list_feed
+from gustlake.sources.upload_files import land_uploads
 from tests.comparing import assert_rows
 
 
@@ -41,3 +43,19 @@ def test_a_full_folder_is_listed_in_pieces(spark, tmp_path, refuse_batches):
             listing.select("folder", "day_folder", "name"),
             [("shared", "year=1/day=2", name) for name in names],
         )
+
+
+def test_uploads_are_landed_a_few_at_a_time_and_whole(spark, configure, tmp_path, refuse_batches):
+    configure(ARROW_BATCH_BYTES, "64m")
+    # The bodies are filler, made up for the test.
+    uploads = spark.range(100, numPartitions=1).selectExpr(
+        "id AS file_id",
+        "'A' AS city",
+        "DATE '2025-10-22' AS ingest_date",
+        "repeat('x', if(id = 50, 3000000, 200000)) AS body",
+    )
+    refuse_batches(rows=100, size=8 * 2**20)
+    assert land_uploads(uploads, str(tmp_path)) == 100
+    sizes = sorted(file.stat().st_size for file in tmp_path.rglob("*.json"))
+    assert sizes == [200_000] * 99 + [3_000_000]
+    assert spark.conf.get(ARROW_BATCH_BYTES) == "64m"
