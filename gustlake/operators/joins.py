@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustlake.schemas import Schema
 from gustlake.session import broadcast_limit, group_limit
-from gustlake.sources.scratch import materialize
+from gustlake.sources.scratch import Store, materialize
 
 BUSY_KEYS = 10_000
 BYTES_PER_COLUMN = 16
+# With three bits for each, about one in a hundred other keys passes a sieve.
+KEYS_PER_WORD = 4
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
@@ -73,3 +78,50 @@ def _split_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinTy
     busy_rows = rows.join(F.broadcast(busy.join(lookup, keys, how)), keys)
     quiet_rows = rows.join(F.broadcast(busy), keys, "left_anti").join(lookup, keys, how)
     return busy_rows.unionByName(quiet_rows)
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter of keys that are too many to broadcast, as a table that is small enough.
+
+    Only the rows that pass it need to be shuffled to the keys. Once it has reached the broadcast
+    limit, more keys let more of the other rows pass; a row with one of the keys always does.
+    """
+
+    types: Schema
+    word_count: int
+    words: DataFrame
+
+    @classmethod
+    def of(cls, keys: DataFrame, schema: Schema, store: Store = materialize) -> Sieve:
+        """For rows of that schema, since equal numbers of different types hash differently."""
+        types = {name: schema[name] for name in keys.columns}
+        most = broadcast_limit(keys.sparkSession) // (2 * BYTES_PER_COLUMN)
+        word_count = max(1, min(keys.count() // KEYS_PER_WORD, most))
+        word, bits = _sieve_place(types, word_count)
+        words = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+        return cls(types, word_count, store(words))
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return self._sifted(rows, True)
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return self._sifted(rows, False)
+
+    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        word, bits = _sieve_place(self.types, self.word_count)
+        marked = rows.withColumn("sieve_word", word).join(
+            F.broadcast(self.words), "sieve_word", "left"
+        )
+        passes = F.coalesce("sieve_bits", F.lit(0)).bitwiseAND(bits) == bits
+        return marked.where(passes == passing).drop(*self.words.columns)
+
+
+def _sieve_place(types: Schema, word_count: int) -> tuple[Column, Column]:
+    """A key's word, and its three bits there, from different parts of one hash."""
+    hashed = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in types.items()))
+    positions = (F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in positions)
+    return F.pmod(F.shiftright(hashed, 18), word_count), reduce(lambda a, b: a.bitwiseOR(b), bits)

@@ -20,11 +20,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.operators.joins import JoinType, attach, rebalanced, row_bytes
+from gustlake.operators.joins import JoinType, Sieve, attach, rebalanced, row_bytes
 from gustlake.schemas import Schema, ddl
 from gustlake.session import SPLIT_BYTES, broadcast_limit, lowered
 from gustlake.sources import files
 from gustlake.sources.inputs import no_rows
+from gustlake.sources.scratch import Scratch, Store, materialize
 
 ROWS_PER_FILE = 150_000
 FEWEST_RECLAIMED_BYTES = 128 * 2**20
@@ -87,27 +88,30 @@ class Derivation:
 
 
 class _Scope(NamedTuple):
-    """Rows that select stored rows, their size, and their folders' number and filter."""
+    """Rows that select stored rows, their size, and their folders' number and filter.
+
+    If they are too many to broadcast, a ``sieve`` spares most other stored rows the shuffle.
+    """
 
     keys: DataFrame
     key_bytes: int
     folder_count: int
     in_folders: Column
+    sieve: Sieve | None
 
-    def join(self, stored: DataFrame, how: JoinType) -> DataFrame:
-        return attach(stored, self.keys, self.keys.columns, how, self.key_bytes)
-
-    @property
-    def is_broadcast(self) -> bool:
-        return self.key_bytes <= broadcast_limit(self.keys.sparkSession)
+    def matches(self, stored: DataFrame) -> DataFrame:
+        return self._join(self.sieve.passed(stored) if self.sieve else stored, "left_semi")
 
     def misses(self, stored: DataFrame) -> DataFrame:
         """The rows outside the scope, as far as they are found without a shuffle."""
-        return self.join(stored, "left_anti") if self.is_broadcast else stored.limit(0)
+        return self.sieve.stopped(stored) if self.sieve else self._join(stored, "left_anti")
 
     def near_misses(self, stored: DataFrame) -> DataFrame:
-        """The other rows outside a scope that is not broadcast."""
-        return self.join(stored, "left_anti")
+        """The rows outside the scope that pass its sieve."""
+        return self._join(self.sieve.passed(stored), "left_anti")
+
+    def _join(self, stored: DataFrame, how: JoinType) -> DataFrame:
+        return attach(stored, self.keys, self.keys.columns, how, self.key_bytes)
 
 
 @dataclass(frozen=True)
@@ -160,7 +164,7 @@ class Table:
         version = self._current()
         sized = self._sized(scope, version)
         near = _select(self._scan(version).where(sized.in_folders), self.schema)
-        return sized.join(near, "left_semi")
+        return sized.matches(near)
 
     def overwrite(self, rows: DataFrame, gathered: bool = False, **progress: Any) -> None:
         """Make the rows, which may come from this table, its whole content.
@@ -206,11 +210,23 @@ class Table:
             nothing = self._given_columns(no_rows(self.spark, self.schema))
             self.overwrite(combine(nothing), gathered, **progress)
             return
-        sized, everything = self._sized(scope, version), self._scan(version)
-        holders = sized.join(everything.where(sized.in_folders), "left_semi")
+        with Scratch(self.spark) as scratch:
+            sized = self._sized(scope, version, scratch.store)
+            self._merge(version, sized, combine, gathered, progress)
+
+    def _merge(
+        self,
+        version: Version,
+        sized: _Scope,
+        combine: Callable[[DataFrame], DataFrame],
+        gathered: bool,
+        progress: dict[str, Any],
+    ) -> None:
+        everything = self._scan(version)
+        holders = sized.matches(everything.where(sized.in_folders))
         affected = dict(holders.select(FILE, FILE_BYTES).distinct().collect())
         touched = self._scan_paths(version, affected)
-        changed = combine(sized.join(self._given_columns(touched), "left_semi"))
+        changed = combine(sized.matches(self._given_columns(touched)))
 
         has_layout = (version.folders, version.buckets) == ([*self.folders], self.buckets)
         is_renewed = has_layout and version.is_wasteful(sum(affected.values()) + WRITE_BYTES)
@@ -220,7 +236,7 @@ class Table:
             is_large = F.col(FILE_BYTES) >= LARGE_FILE_BYTES
             staying.append(sized.misses(stored.where(is_large)))
         moving.append(sized.misses(stored.where(~is_large)))
-        if not sized.is_broadcast:
+        if sized.sieve:
             moving.append(sized.near_misses(stored))
 
         def placed(parts: list[DataFrame]) -> DataFrame:
@@ -275,12 +291,15 @@ class Table:
             return rows
         return rows.withColumn(BUCKET, city_share(F.col(self.order[0]), version.buckets))
 
-    def _sized(self, scope: DataFrame, version: Version) -> _Scope:
+    def _sized(self, scope: DataFrame, version: Version, store: Store = materialize) -> _Scope:
         """Fetches a line per folder: at most the calendar times the buckets."""
         placed = self._with_bucket(scope, version)
         folder = F.concat_ws("/", *(level for level in version.levels if level in placed.columns))
         sizes = dict(placed.groupBy(folder).agg(F.sum(row_bytes(scope))).collect())
-        return _Scope(scope, sum(sizes.values()), len(sizes), folder.isin(*sizes))
+        size = sum(sizes.values())
+        is_broadcast = size <= broadcast_limit(self.spark)
+        sieve = None if is_broadcast else Sieve.of(scope, self.schema, store)
+        return _Scope(scope, size, len(sizes), folder.isin(*sizes), sieve)
 
     def _scan_paths(self, version: Version, paths: Iterable[str]) -> DataFrame:
         schema = self.schema | {WRITE: "int"} | ({BUCKET: "int"} if version.buckets > 1 else {})

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gustlake.session import BROADCAST_BYTES
 from gustlake.sources.files import Logbook
 from gustlake.sources.inputs import preview, read_tree
 from gustlake.sources.scratch import Scratch, materialized, shared_root
@@ -137,6 +138,25 @@ def test_a_change_to_every_large_file_writes_each_row_once_and_moves_only_its_ow
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+@pytest.mark.parametrize(("limit", "most_shuffled"), [(4000, 300), (0, 3001)])
+def test_a_scope_too_large_to_broadcast_moves_only_the_rows_that_pass_its_sieve(
+    table, rows, configure, monkeypatch, shuffles_of, limit, most_shuffled
+):
+    configure(BROADCAST_BYTES, limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("gustlake.sources.table.LARGE_FILE_BYTES", 1)
+    content = [*((f"{n % 7}", n % 2, n) for n in range(3000)), (None, 1, None)]
+    table.overwrite(rows(*content))
+    scope = rows(*content[:100], content[-1]).withColumn("value", F.col("value").cast("bigint"))
+
+    def negated(stored):
+        return stored.withColumn("value", -F.col("value"))
+
+    assert max(shuffles_of(lambda: table.merge(scope, negated))) <= most_shuffled
+    changed = [(city, day, -value) for city, day, value in content[:100]]
+    assert_rows(table.read(), [*changed, *content[100:]])
+
+
 def test_a_logbook_finds_its_last_note(spark, tmp_path):
     logbook = Logbook(spark, str(tmp_path))
     assert logbook.latest() is None
