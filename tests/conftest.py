@@ -61,7 +61,8 @@ def shuffles_of(spark):
             context.setLocalProperty("spark.jobGroup.id", None)
         core.listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = {stage for job in jobs for stage in job.stageIds}
+        # A long session forgets its skipped stages first, and those shuffled nothing.
+        stages = {n for job in jobs for n in job.stageIds if tracker.getStageInfo(n)}
         return [core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages]
 
     return measured
